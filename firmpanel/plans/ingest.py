@@ -43,7 +43,7 @@ def read_xml_folder(spark: SparkSession, input_dir: str, error_log: str) -> Data
 def read_archive_folder(spark: SparkSession, input_dir: str, error_log: str) -> DataFrame:
     """Firm-months from a folder of ZIP snapshots. Failed members are added to ``error_log``."""
     decoded = decode_archives(snapshot_archives(list_folder(spark, input_dir)))
-    return _set_failures_aside(parse_documents(decoded), error_log)
+    return _set_failures_aside(parse_documents(decoded), error_log).drop("member_index")
 
 
 def ingest_archives(

@@ -24,12 +24,11 @@ from firmpanel.support.treatment import with_cohorts
 MAX_GROUPS = 4_000
 
 _GROUP = schema_of(okved_section=STRING, support_year=INT)
-_PARAMETERS = schema_of(_GROUP, target=ArrayType(DOUBLE), tilt=ArrayType(DOUBLE))
+_PARAMETERS = schema_of(_GROUP, target=ArrayType(DOUBLE), tilt=ArrayType(DOUBLE), shift=DOUBLE)
 
-# A small penalty on the tilt keeps it finite when no mix of donors can match the group.
+# A penalty on the tilt keeps it finite when no mix of donors can match the group. It is this share
+# of the donors' mean squared gap, so it is equally mild for groups of similar and of varied firms.
 _PENALTY = 1e-3
-# Gaps are at most 2, so below this total tilt no squared weight overflows.
-_MAX_TILT = 150.0
 _TOLERANCE = 1e-4
 _MAX_STEPS = 30
 
@@ -44,7 +43,6 @@ def synthetic_controls(
     of equally weighted firms that would be as precise as the mix.
     """
     treated, weight, ratio = F.col("treated"), F.col("weight"), F.col("ratio")
-    donor_weight = F.when(~treated, weight)
     return (
         weighted_members(panel, grants, firm_months, past_years)
         .select("*", F.explode("history").alias("year", "ratio"))
@@ -54,11 +52,11 @@ def synthetic_controls(
         .agg(
             F.count_if(treated).alias("n_treated"),
             F.count_if(~treated).alias("n_donors"),
-            (F.sum(donor_weight) ** 2 / F.sum(donor_weight**2)).alias("effective_donors"),
+            F.try_divide(F.sum(weight) ** 2, F.sum(weight**2)).alias("effective_donors"),
             F.avg(F.when(treated, ratio)).alias("treated_ratio"),
-            (F.sum(donor_weight * ratio) / F.sum(donor_weight)).alias("synthetic_ratio"),
+            F.try_divide(F.sum(weight * ratio), F.sum(weight)).alias("synthetic_ratio"),
         )
-        .filter((F.col("n_treated") > 0) & (F.col("n_donors") > 0))
+        .filter((F.col("n_treated") > 0) & F.col("effective_donors").isNotNull())
         .withColumn("gap", F.col("treated_ratio") - F.col("synthetic_ratio"))
     )
 
@@ -66,7 +64,7 @@ def synthetic_controls(
 def weighted_members(
     panel: DataFrame, grants: DataFrame, firm_months: DataFrame, past_years: int = 3
 ) -> DataFrame:
-    """The supported firms and donors of every group, with each donor's relative ``weight``.
+    """The supported firms and donors of every group, with each donor's ``weight``.
 
     Members have a statement in each of the ``past_years`` and were listed in the last of them.
     """
@@ -77,37 +75,58 @@ def weighted_members(
         raise ValueError(f"over {MAX_GROUPS} groups: okved_section should be a letter")
     searches = {(section, year): _TiltSearch(target) for section, year, target in targets}
 
+    donors, weight = members.filter(~F.col("treated")), _weight(past_years)
+    moments = _moments(past_years)
     unsettled = searches
     for _ in range(_MAX_STEPS):
-        moments = _moments(_weigh(members.filter(~F.col("treated")), unsettled), past_years)
-        unsettled = {key: searches[key] for key, row in moments if searches[key].advance(row)}
+        trials = [(*key, search.target, *search.trial) for key, search in unsettled.items()]
+        sums = _weigh(donors, trials, weight).groupBy(*_GROUP.names).agg(moments).collect()
+        unsettled = {
+            (section, year): searches[section, year]
+            for section, year, group_moments in sums
+            if searches[section, year].advance(group_moments)
+        }
         if not unsettled:
             break
-    for search in searches.values():
-        search.trial = search.best
-    return _weigh(members, searches).select(*members.columns, "weight")
+    best = [(*key, search.target, *search.best) for key, search in searches.items()]
+    return _weigh(members, best, F.when(~F.col("treated"), weight)).select(*members.columns, "weight")
+
+
+class _Weighting(NamedTuple):
+    """Weights ``exp(tilt . gaps - shift)``; the shift keeps their sum near one."""
+
+    tilt: np.ndarray
+    shift: float
 
 
 class _TiltSearch:
-    """Newton's method on one group's convex objective, halving any step that does not lower it."""
+    """Newton's method on one group's convex objective, within a radius that adapts to its success."""
 
     def __init__(self, target: list[float]) -> None:
         self.target = target
-        self.best = self.trial = np.zeros(len(target))
+        self.best = self.trial = _Weighting(np.zeros(len(target)), 0.0)
         self._lowest = np.inf
 
     def advance(self, moments: Row) -> bool:
-        """Take in the donors' moments at the trial tilt; return whether to try another."""
-        objective = np.log(moments.total) + _PENALTY / 2 * self.trial @ self.trial
-        if objective >= self._lowest:
-            self.trial = (self.best + self.trial) / 2
-            return np.abs(self.trial - self.best).max() > _TOLERANCE
-        self.best, self._lowest = self.trial, objective
-        mean = np.array(moments.first) / moments.total
-        covariance = np.array(moments.second) / moments.total - np.outer(mean, mean)
-        gradient = mean + _PENALTY * self.best
-        trial = self.best - np.linalg.solve(covariance + _PENALTY * np.eye(len(mean)), gradient)
-        self.trial = trial * _MAX_TILT / max(np.abs(trial).sum(), _MAX_TILT)
+        """Take in the donors' moments under the trial weights; return whether to try others."""
+        total, tilt = moments.total, self.trial.tilt
+        if self._lowest == np.inf:
+            spread = max(np.trace(moments.second) / total / len(tilt), _TOLERANCE**2)
+            self._penalty, self._radius = _PENALTY * spread, 4 / np.sqrt(spread)
+        log_total = self.trial.shift + np.log(total)
+        objective = log_total + self._penalty / 2 * tilt @ tilt
+        if objective < self._lowest:
+            self.best, self._lowest = _Weighting(tilt, log_total), objective
+            self._mean = np.array(moments.first) / total
+            self._covariance = np.array(moments.second) / total - np.outer(self._mean, self._mean)
+            self._radius *= 2
+        else:
+            self._radius = np.linalg.norm(tilt - self.best.tilt) / 4
+
+        gradient = self._mean + self._penalty * self.best.tilt
+        step = -np.linalg.solve(self._covariance + self._penalty * np.eye(len(tilt)), gradient)
+        step *= self._radius / max(np.linalg.norm(step), self._radius)
+        self.trial = _Weighting(self.best.tilt + step, self.best.shift + self._mean @ step)
         return np.abs(gradient).max() > _TOLERANCE
 
 
@@ -136,29 +155,30 @@ def _members(
     )
 
 
-def _weigh(members: DataFrame, searches: dict[tuple, _TiltSearch]) -> DataFrame:
-    """The members of the searched groups with their ``gaps`` and their ``weight`` at the trial."""
-    rows = [(*key, search.target, search.trial.tolist()) for key, search in searches.items()]
-    parameters = local_table(members.sparkSession, rows, _PARAMETERS)
-    terms = F.zip_with("tilt", "gaps", lambda tilt, gap: tilt * gap)
-    return (
-        members.join(F.broadcast(parameters), _GROUP.names)
-        .withColumn("gaps", F.zip_with("past", "target", lambda own, target: own - target))
-        .withColumn("weight", F.exp(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)))
-    )
+def _weigh(members: DataFrame, parameters: list[tuple], weight: Column) -> DataFrame:
+    """The members of the groups that have ``parameters``, with their ``weight``."""
+    groups = local_table(members.sparkSession, parameters, _PARAMETERS)
+    return members.join(F.broadcast(groups), _GROUP.names).withColumn("weight", weight)
+
+
+def _gaps(past_years: int) -> list[Column]:
+    return [F.col("past")[lag] - F.col("target")[lag] for lag in range(past_years)]
+
+
+def _weight(past_years: int) -> Column:
+    terms = [F.col("tilt")[lag] * gap for lag, gap in enumerate(_gaps(past_years))]
+    return F.exp(sum(terms) - F.col("shift"))
 
 
-def _moments(donors: DataFrame, past_years: int) -> list[tuple[tuple, Row]]:
-    """Per group, the donors' total weight and the weighted sums of their gaps and products."""
-    weight = F.col("weight")
-    gaps = [F.col("gaps")[lag] for lag in range(past_years)]
+def _moments(past_years: int) -> Column:
+    """Aggregate: the total weight, and the weighted sums of the gaps and of their products."""
+    weight, gaps = F.col("weight"), _gaps(past_years)
 
     def weighted_sums(factor: Column) -> Column:
         return F.array(*(F.sum(factor * gap) for gap in gaps))
 
-    rows = donors.groupBy(*_GROUP.names).agg(
+    return F.struct(
         F.sum(weight).alias("total"),
         weighted_sums(weight).alias("first"),
         F.array(*(weighted_sums(weight * gap) for gap in gaps)).alias("second"),
     )
-    return [((row.okved_section, row.support_year), row) for row in rows.collect()]

@@ -94,7 +94,8 @@ def _statements(spark: SparkSession, args: Namespace) -> None:
 def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
     """Prepare the statements, then audit and clean the register."""
     folders = (args.statements, args.register, args.output)
-    return run_preprocessing(spark, *folders, args.statement_years, args.register_years, args.stages)
+    years = (args.statement_years, args.register_years)
+    return run_preprocessing(spark, *folders, *years, args.stages)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:

@@ -87,7 +87,8 @@ def entry_cohort_survival(firm_months: DataFrame) -> DataFrame:
     """
     first, last = F.col("first"), F.col("last")
     cohort = Window.partitionBy("entry_year")
-    at_risk = F.sum(F.col("n_exited") + F.col("n_censored")).over(cohort.orderBy(F.desc("duration")))
+    n_ended = F.col("n_exited") + F.col("n_censored")
+    at_risk = F.sum(n_ended).over(cohort.orderBy(F.desc("duration")))
     staying = (F.col("n_at_risk") - F.col("n_exited")) / F.col("n_at_risk")
     return (
         firm_months.groupBy("inn")

@@ -20,7 +20,7 @@ _HEADLINE_FIGURES = {
 
 
 def balanced_panel(firm_months: DataFrame, cohort: DataFrame, years: Iterable[int]) -> DataFrame:
-    """The firms that are listed and have exactly one, filed, statement in every one of ``years``."""
+    """The firms that are listed and have a single, filed, statement in each of ``years``."""
     years = set(years)
     listed = (
         filter_years(firm_months, years)

@@ -26,7 +26,8 @@ def filer_raking_weights(cohort: DataFrame, sweeps: int = 20) -> DataFrame:
         for margin in margins * sweeps:
             wanted = np.bincount(margin, cells["n_rows"])
             reached = np.bincount(margin, filers * weight)
-            weight *= np.divide(wanted, reached, out=np.ones_like(wanted), where=reached > 0)[margin]
+            factors = np.divide(wanted, reached, out=np.ones_like(wanted), where=reached > 0)
+            weight *= factors[margin]
         return cells.assign(weight=weight).loc[filers > 0, _WEIGHT.names]
 
     filed = F.col("filed").cast("int") == 1

@@ -60,7 +60,7 @@ def filter_firm_id_present(records: DataFrame) -> DataFrame:
 
 def license_flag(license_numbers: Column) -> Column:
     """Yes if any licence element has a number attribute, even an empty one, else no."""
-    return F.when(F.exists(license_numbers, lambda number: number.isNotNull()), YES).otherwise(NO)
+    return F.when(F.array_max(license_numbers).isNotNull(), YES).otherwise(NO)
 
 
 def status_year_month(status_raw: Column) -> list[Column]:

@@ -1,9 +1,12 @@
 """Monthly register rows to one row per firm and year.
 
-The roll-up works on *tallies*: one row per firm, year, attribute and value, with the number of
-monthly rows that carry the value. Counting starts before the first shuffle, so a placeholder
-taxpayer number with a third of all rows reaches the last step as one row per distinct code.
-Tallies of separate loads add up, which lets a stream keep the table current.
+The rows are condensed in two aggregations, each of which starts before its shuffle:
+
+* A *profile* sums up the rows of a firm-year that agree on all five coded attributes. Firms rarely
+  change, so most firm-years have one or two. Profiles of separate loads can simply be put
+  together, which lets a stream keep the table current.
+* A *tally* counts the rows of a firm-year that have one value of one attribute. A placeholder
+  taxpayer number with a third of all rows ends up with just one tally per distinct code.
 """
 
 from collections.abc import Sequence
@@ -45,30 +48,29 @@ def firm_year_rollup(firm_months: DataFrame, *, nulls_compete: bool = True) -> D
     Repeated rows all count. The most frequent value smooths over one-month slips; ties go to
     null and then to the lowest value. With ``nulls_compete=False`` any value beats null.
     """
-    return finish_tallies(tally_firm_years(firm_months), nulls_compete=nulls_compete)
+    return finish_tallies(tally_profiles(profile_months(firm_months)), nulls_compete=nulls_compete)
 
 
-def tally_firm_years(firm_months: DataFrame) -> DataFrame:
-    """The tallies of ``firm_months``. Those of ``category`` also carry the partial measures."""
+def profile_months(firm_months: DataFrame) -> DataFrame:
+    """The profiles of ``firm_months``."""
     absent = [name for name in _OPTIONAL_ATTRIBUTES if not has_column(firm_months, name)]
     firm_months = firm_months.withColumns({name: F.lit(None).cast("string") for name in absent})
-    # A firm rarely changes within a year, so this leaves about one row in ten to fan out.
-    profiles = _measure(firm_months, by=list(MODAL_COLUMNS))
-    return merge_tallies(
-        profiles.select("*", F.posexplode(F.array(*MODAL_COLUMNS)).alias("attribute", "value"))
-        .withColumns({name: F.when(_is_tally_of("category"), F.col(name)) for name in _MERGES})
-    )
+    return _measure(firm_months, by=list(MODAL_COLUMNS))
 
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up tallies that were taken from separate sets of rows."""
-    return tallies.groupBy(*FIRM_YEAR_KEY, "attribute", "value").agg(
-        F.sum("n_rows").alias("n_rows"), *_merged_measures()
+def tally_profiles(profiles: DataFrame) -> DataFrame:
+    """The tallies of ``profiles``. Those of ``category`` also carry the other measures."""
+    carries_measures = _is_tally_of("category")
+    return (
+        profiles.select("*", F.posexplode(F.array(*MODAL_COLUMNS)).alias("attribute", "value"))
+        .withColumns({name: F.when(carries_measures, F.col(name)) for name in _MERGES})
+        .groupBy(*FIRM_YEAR_KEY, "attribute", "value")
+        .agg(F.sum("n_rows").alias("n_rows"), *_merged_measures())
     )
 
 
 def finish_tallies(tallies: DataFrame, *, nulls_compete: bool = True) -> DataFrame:
-    """The firm-year table from merged tallies."""
+    """The firm-year table from tallies."""
     votes = F.col("n_rows")
     if not nulls_compete:
         votes = F.when(F.col("value").isNotNull(), votes).otherwise(0)

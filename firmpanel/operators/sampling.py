@@ -66,7 +66,8 @@ def stratified_firm_sample(firm_months: DataFrame, one_in: int, seed: int) -> Da
     )
     # Digests are uniform, so their leading digits cut even the largest region into equal ranges.
     leading_share = F.conv(F.substring("lot", 1, 8), 16, 10).cast("long") / 16**8
-    firms = materialize(firms.withColumn("value_range", F.floor(leading_share * range_count(firms))))
+    value_range = F.floor(leading_share * range_count(firms))
+    firms = materialize(firms.withColumn("value_range", value_range))
     quota = F.ceil(F.col("n_total") / one_in)
     in_range = Window.partitionBy("region", "value_range").orderBy("lot", "inn")
     return (

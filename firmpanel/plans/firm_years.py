@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from firmpanel.operators.duplicates import deduplicate
 from firmpanel.operators.joins import broadcast_if_small
 from firmpanel.operators.periods import filter_years, years_of
-from firmpanel.operators.rollup import finish_tallies, firm_year_rollup, tally_firm_years
+from firmpanel.operators.rollup import (
+    finish_tallies,
+    firm_year_rollup,
+    profile_months,
+    tally_profiles,
+)
 from firmpanel.plans.duplicates import audit_duplicates
 from firmpanel.plans.ingest import ingest_archives, read_register
 from firmpanel.schemas import BOOLEAN, FIRM_YEAR, FIRM_YEAR_KEY, schema_of
@@ -36,22 +41,22 @@ def refresh_firm_years(firm_months: DataFrame, new_rows: DataFrame, firm_years_d
     ``firm_months`` is the whole register, the new rows included. Years without new rows are
     neither read nor rewritten.
     """
-    revise_firm_years(tally_firm_years(firm_months), new_rows, firm_years_dir)
+    revise_firm_years(profile_months(firm_months), new_rows, firm_years_dir)
 
 
-def revise_firm_years(tallies: DataFrame, new_rows: DataFrame, firm_years_dir: str) -> None:
-    """Insert or replace the firm-years of ``new_rows``, computed from their complete ``tallies``.
+def revise_firm_years(profiles: DataFrame, new_rows: DataFrame, firm_years_dir: str) -> None:
+    """Insert or replace the firm-years of ``new_rows``, computed from all their ``profiles``.
 
     If few firm-years are touched they are broadcast, and Spark then selects them at the scan,
-    below the tallying. Otherwise they are joined to the tallies, in which no firm is hot.
+    below the aggregations. Otherwise they are joined to the tallies, in which no firm is hot.
     """
     key = list(FIRM_YEAR_KEY)
     touched = broadcast_if_small(new_rows.select(*key).distinct())
     years = years_of(touched)
-    stored = read_for_rewrite(tallies.sparkSession, firm_years_dir, STORED_FIRM_YEAR, BY_YEAR)
+    stored = read_for_rewrite(profiles.sparkSession, firm_years_dir, STORED_FIRM_YEAR, BY_YEAR)
     kept = filter_years(stored, years).join(touched, key, "left_anti")
-    revised = finish_tallies(filter_years(tallies, years).join(touched, key, "left_semi"))
-    revised = revised.withColumn("refreshed", F.lit(True))
+    tallies = tally_profiles(filter_years(profiles, years)).join(touched, key, "left_semi")
+    revised = finish_tallies(tallies).withColumn("refreshed", F.lit(True))
     rewrite_partitions(kept.unionByName(revised), firm_years_dir, BY_YEAR)
 
 

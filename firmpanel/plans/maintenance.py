@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import latest_loaded
 from firmpanel.operators.periods import filter_months_of
@@ -39,15 +40,20 @@ def read_current_firm_months(spark: SparkSession, current_dir: str) -> DataFrame
 
 
 def compact_register(
-    spark: SparkSession, register_dir: str, output_dir: str, file_bytes: int = DEFAULT_FILE_BYTES
+    spark: SparkSession,
+    register_dir: str,
+    output_dir: str,
+    schema: StructType | None = None,
+    file_bytes: int = DEFAULT_FILE_BYTES,
 ) -> DataFrame:
     """Copy a register into files of about ``file_bytes``, by year and month; return the copy.
 
     Sources come to share files, and no month gets more files than it had. The job fails if any
-    month of the copy does not have the row count of the input.
+    month of the copy does not have the row count of the input. Declaring the ``schema`` saves a
+    pass over the footers of all files.
     """
     require_apart(spark, register_dir, output_dir)
-    register = read_table(spark, register_dir)
+    register = read_table(spark, register_dir, schema)
     located = register.select("*", "_metadata.file_path", "_metadata.file_size")
     months = materialize(_plan_files(located, file_bytes))
     run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _RUN_ROWS))

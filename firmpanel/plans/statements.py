@@ -5,8 +5,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmpanel.operators.periods import filter_years
 from firmpanel.operators.statements import statement_cohort
-from firmpanel.sources.paths import require_apart
+from firmpanel.sources.paths import exists, require_apart, year_folder
 from firmpanel.sources.sinks import BY_YEAR, replace_partitions
 from firmpanel.sources.tables import read_or_empty, read_table
 
@@ -21,14 +22,18 @@ def read_cohort(spark: SparkSession, statements_dir: str, years: Iterable[int])
 def prepare_statements(
     spark: SparkSession, statements_dir: str, cohort_dir: str, years: Iterable[int]
 ) -> DataFrame:
-    """Store the cohort of ``years`` by year, without a shuffle, and return the whole stored table.
+    """Store the cohort of ``years`` by year, log each year's size and return the stored table.
 
     Only years that receive rows are replaced, so a new release can be loaded over an old one
-    and a year that it lacks, or has no usable row for, stays as it was.
+    and a year that it lacks, or has no usable row for, stays as it was. Input that is already
+    stored by year is not shuffled.
     """
     require_apart(spark, statements_dir, cohort_dir)
+    years = set(years)
     cohort = read_cohort(spark, statements_dir, years)
-    replace_partitions(cohort, cohort_dir, BY_YEAR, gather=False)
-    for year, n_rows in sorted(cohort.groupBy("year").count().collect()):
-        logger.info("%d: stored %d statements", year, n_rows)
-    return read_or_empty(spark, cohort_dir, cohort.schema)
+    stored_by_year = any(exists(spark, year_folder(statements_dir, year)) for year in years)
+    replace_partitions(cohort, cohort_dir, BY_YEAR, gather=not stored_by_year)
+    stored = read_or_empty(spark, cohort_dir, cohort.schema)
+    for year, n_rows in sorted(filter_years(stored, years).groupBy("year").count().collect()):
+        logger.info("%d: %d statements are stored", year, n_rows)
+    return stored

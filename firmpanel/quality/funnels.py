@@ -42,19 +42,15 @@ def cohort_funnel(statements: DataFrame) -> DataFrame:
 
 def cast_failures(export: DataFrame, schema: StructType = CORE_FIRM_MONTH) -> DataFrame:
     """Per year, each value that would stop conforming ``export``, with its rows and firms."""
-    suspects = []
+    bad_values = []
     for found, wanted in zip(select_core_columns(export, schema).schema, schema):
         value = F.col(wanted.name)
         fails = convert(value, found.dataType, wanted.dataType).isNull()
-        suspects.append(
-            F.struct(
-                F.lit(wanted.name).alias("column_name"),
-                F.when(fails, value.cast("string")).alias("bad_value"),
-            )
-        )
-    faults = F.filter(F.array(*suspects), lambda suspect: suspect["bad_value"].isNotNull())
+        bad_values.append(F.when(fails, value.cast("string")).alias(wanted.name))
     return (
-        export.select(F.col("year").cast("int"), "inn", F.inline(faults))
+        export.select(F.col("year").cast("int"), F.col("inn").alias("firm"), *bad_values)
+        .unpivot(["year", "firm"], None, "column_name", "bad_value")
+        .dropna(subset="bad_value")
         .groupBy("year", "column_name", "bad_value")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("inn").alias("n_firms"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("firm").alias("n_firms"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmpanel.functions.months import date_period, row_period, year_and_month
 from firmpanel.functions.numbers import sum_where, usable_headcount
 from firmpanel.operators.conform import union_by_name
+from firmpanel.operators.duplicates import duplicate_rows
 from firmpanel.operators.joins import join_lookup
 from firmpanel.operators.periods import calendar_of, filter_months_of
 from firmpanel.schemas import FIRM_MONTH, FIRM_MONTH_KEY, SIZE_CATEGORIES, WIDE_ATTRIBUTES
@@ -48,17 +49,25 @@ def duplicate_conflicts(firm_months: DataFrame) -> DataFrame:
 def source_overlap(firm_months: DataFrame) -> DataFrame:
     """The pairs of deliveries that supplied the same firm-months, and how many they share.
 
-    Firm-months are first counted by the set of deliveries that supplied them. Pairs are read off
-    those few distinct sets, never off rows or keys.
+    Repeated firm-months are first counted by the set of deliveries that supplied them. Pairs are
+    read off those few distinct sets, never off rows or keys.
     """
-    supplier_sets = materialize(
-        firm_months.groupBy(*FIRM_MONTH_KEY)
-        .agg(F.sort_array(F.collect_set("source_tag")).alias("tags"))
+    keys = firm_months.select(*FIRM_MONTH_KEY, F.col("source_tag").alias("tag_a"))
+    repeats = materialize(duplicate_rows(keys).groupBy(*keys.columns).count())
+    members = (
+        repeats.groupBy(*FIRM_MONTH_KEY)
+        .agg(F.sort_array(F.collect_list("tag_a")).alias("tags"))
         .groupBy("tags")
         .agg(F.count("*").alias("n_keys"))
+        .withColumn("tag_a", F.explode("tags"))
+    )
+    # A delivery's distinct keys are its rows less its own surplus copies.
+    sizes_a = materialize(
+        keys.select("tag_a", F.lit(1).alias("n_keys"))
+        .union(repeats.select("tag_a", 1 - F.col("count")))
+        .groupBy("tag_a")
+        .agg(F.sum("n_keys").alias("n_keys_a"))
     )
-    members = supplier_sets.select("*", F.explode("tags").alias("tag_a"))
-    sizes_a = members.groupBy("tag_a").agg(F.sum("n_keys").alias("n_keys_a"))
     later_tags = F.filter("tags", lambda tag: tag > F.col("tag_a"))
     return (
         members.repartition(shuffle_width(firm_months.sparkSession), "tag_a")

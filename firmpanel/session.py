@@ -5,10 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of more than 8000 bytes, and Spark generates one for a table as
+# wide as the statements. Splitting such stages instead makes them about five times faster.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _DEFAULTS = {
+    **WIDE_ROW_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,11 +42,16 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def sql_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the duration of a block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the duration of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -84,7 +84,9 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
         is_list = isinstance(table.select(column).schema[0].dataType, ArrayType)
         items = table.select((F.explode(column) if is_list else F.col(column)).alias("item"))
         return items.dropna().agg(
-            F.lit(column).alias("column_name"), F.count("*").alias("n_items"), top_items.alias("top")
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("n_items"),
+            top_items.alias("top"),
         )
 
     return (

@@ -7,14 +7,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firmpanel.session import sql_setting
+from firmpanel.session import WIDE_ROW_SETTINGS, sql_settings
 from firmpanel.sources.paths import year_folder
 
 BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
 BY_SOURCE = ("year", "month", "source_tag")
 
-_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+WRITE_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    # Creating a file costs more than filling a small one, so even a small write uses every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    # A task that feeds only a few folders keeps their files open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def replace_partitions(
@@ -46,6 +52,5 @@ def _write(table: DataFrame, path: str, by: Sequence[str], gather: bool, overwri
     if gather:
         table = table.hint("rebalance", *by)
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    # Creating a file costs more than filling a small one, so even a small write uses every core.
-    with sql_setting(table.sparkSession, _MIN_TASK_SIZE, "1"):
+    with sql_settings(table.sparkSession, WRITE_SETTINGS):
         writer.partitionBy(*by).parquet(str(path))

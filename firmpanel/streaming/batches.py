@@ -18,8 +18,8 @@ from firmpanel.sources.tables import read_or_empty
 def stream_table(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in ``inbox``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that appear in or below ``inbox``, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(inbox))
@@ -67,14 +67,15 @@ class BatchTable:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
         replace_partitions(numbered, self.root, [*self.by, "batch"], gather=bool(self.by))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All stored rows, each with its ``batch``."""
-        return read_or_empty(spark, self.root, schema_of(self.schema, batch=LONG))
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The stored rows, each with its ``batch``.
 
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of earlier batches, without any left by a failed attempt at this one."""
-        return self.read(spark).filter(F.col("batch") < batch_id).drop("batch")
+        A running batch passes its number as ``before``, to ignore what a failed attempt left.
+        """
+        rows = read_or_empty(spark, self.root, schema_of(self.schema, batch=LONG))
+        return rows if before is None else rows.filter(F.col("batch") < before)
 
-    def read_latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """For each key, the row of the last batch that has one."""
-        return deduplicate(self.read(spark), keys, prefer=[F.desc("batch")]).drop("batch")
+
+def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key of a :class:`BatchTable`, the row of the last batch that has one."""
+    return deduplicate(rows, keys, prefer=[F.desc("batch")]).drop("batch")

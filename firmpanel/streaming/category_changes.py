@@ -1,25 +1,21 @@
-"""Reporting firms that change size category, with corrections when late rows arrive."""
+"""Reporting firms that change size category, with corrections when late rows arrive.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+Spark's state store keeps each firm's *sightings*: the distinct months and categories it was seen
+with, each packed into one integer that sorts by month and then by category. The set is built
+before the shuffle and has at most three entries per calendar month, however many rows a firm has.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmpanel.functions.months import period_start, row_period, year_and_month
-from firmpanel.operators.joins import broadcast_if_small
 from firmpanel.schemas import DATE, FIRM_MONTH_KEY, INT, SIZE_CATEGORIES, STRING, schema_of
 from firmpanel.sources.paths import child
-from firmpanel.streaming.batches import BatchTable, start
+from firmpanel.streaming.batches import BatchTable, latest_versions, start
 
-_SIGHTING = schema_of(inn=STRING, period=INT, size=INT)
-_NOTICE = schema_of(
-    inn=STRING,
-    year=INT,
-    month=INT,
-    category=STRING,
-    previous_month=DATE,
-    previous_category=STRING,
-    action=STRING,
-)
+_CHANGE = schema_of(category=STRING, previous_month=DATE, previous_category=STRING)
+_NOTICE = schema_of(schema_of(inn=STRING, year=INT, month=INT), _CHANGE, action=STRING)
 
 
 def start_category_changes(
@@ -30,21 +26,19 @@ def start_category_changes(
     A change is a month whose category differs from that of the firm's latest earlier month.
     Only the categories 1 to 3 count, and a month with several takes the lowest.
     """
-    sightings = BatchTable(child(output_dir, "sightings"), _SIGHTING)
+    notices = _notices(output_dir)
+    sighting = row_period() * 4 + F.col("category").try_cast("int")
+    histories = (
+        firm_months.filter(F.col("category").isin(*SIZE_CATEGORIES))
+        .groupBy("inn")
+        .agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
+    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        sightings.write(
-            batch.filter(F.col("category").isin(*SIZE_CATEGORIES))
-            .groupBy("inn", row_period().alias("period"))
-            .agg(F.min(F.col("category").try_cast("int")).alias("size")),
-            batch_id,
-        )
-        seen = sightings.read(batch.sparkSession)
-        firms = seen.filter(F.col("batch") == batch_id).select("inn").distinct()
-        histories = seen.join(broadcast_if_small(firms), "inn", "left_semi")
-        _notices(output_dir).write(_differences(histories, batch_id), batch_id)
+    def publish(touched_histories: DataFrame, batch_id: int) -> None:
+        published = _standing(notices.read(touched_histories.sparkSession, before=batch_id))
+        notices.write(_corrections(_changes(touched_histories), published), batch_id)
 
-    return start(firm_months, publish, output_dir, every)
+    return start(histories, publish, output_dir, every, "update")
 
 
 def read_change_notices(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -54,38 +48,59 @@ def read_change_notices(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_category_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     """The changes that stand after all corrections."""
-    latest = _notices(output_dir).read_latest(spark, FIRM_MONTH_KEY)
-    return latest.filter(F.col("action") != "withdraw").drop("action")
+    return _standing(read_change_notices(spark, output_dir))
 
 
 def _notices(output_dir: str) -> BatchTable:
     return BatchTable(child(output_dir, "notices"), _NOTICE)
 
 
-def _change(size: str) -> Column:
-    """The change that a month shows according to the column ``size``, or null."""
-    earlier = Window.partitionBy("inn").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    known_period = F.when(F.col(size).isNotNull(), F.col("period"))
-    previous_size = F.last(size, ignorenulls=True).over(earlier)
-    change = F.struct(
-        F.col(size).cast("string").alias("category"),
-        period_start(F.max(known_period).over(earlier)).alias("previous_month"),
-        previous_size.cast("string").alias("previous_category"),
+def _standing(notices: DataFrame) -> DataFrame:
+    latest = latest_versions(notices, FIRM_MONTH_KEY)
+    return latest.filter(F.col("action") != "withdraw").drop("action")
+
+
+def _period(sighting: Column) -> Column:
+    return F.shiftright(sighting, 2)
+
+
+def _category(sighting: Column) -> Column:
+    return sighting % 4
+
+
+def _changes(histories: DataFrame) -> DataFrame:
+    """For each firm, ``now`` maps the period of each of its changes to that change."""
+
+    def opens_month(sighting: Column, index: Column) -> Column:
+        return ~_period(sighting).eqNullSafe(_period(F.get("sightings", index - 1)))
+
+    def as_change(sighting: Column, index: Column) -> Column:
+        previous = F.get("months", index - 1)
+        change = F.struct(_category(sighting), period_start(_period(previous)), _category(previous))
+        entry = F.struct(_period(sighting), change.cast(_CHANGE))
+        return F.when(_category(sighting) != _category(previous), entry)
+
+    changes = F.map_from_entries(F.array_compact(F.transform("months", as_change)))
+    return histories.withColumn("months", F.filter("sightings", opens_month)).select(
+        "inn", changes.alias("now")
     )
-    return F.when(F.col(size) != previous_size, change)
 
 
-def _differences(histories: DataFrame, batch_id: int) -> DataFrame:
-    """Compare each firm's changes with and without the sightings of one batch."""
-    size_before = F.when(F.col("batch") < batch_id, F.col("size"))
+def _corrections(changes: DataFrame, published: DataFrame) -> DataFrame:
+    """The notices that turn what is ``published`` about some firms into their ``changes``."""
     before, now = F.col("before"), F.col("now")
+    entry = F.struct(row_period(), F.struct(*_CHANGE.names))
+    known = published.groupBy("inn").agg(F.map_from_entries(F.collect_list(entry)).alias("before"))
+    side_by_side = F.map_zip_with(
+        F.coalesce(before, F.create_map()),
+        now,
+        lambda _, old, new: F.struct(old.alias("before"), new.alias("now")),
+    )
     action = F.when(before.isNull(), "add").when(now.isNull(), "withdraw").otherwise("alter")
     return (
-        # A firm has at most one sighting per month and batch, so it fits one task.
-        histories.repartition("inn")
-        .groupBy("inn", "period")
-        .agg(F.min("size").alias("size_now"), F.min(size_before).alias("size_before"))
-        .withColumns({"before": _change("size_before"), "now": _change("size_now")})
+        changes.join(known, "inn", "left")
+        .select("inn", F.explode(side_by_side).alias("period", "versions"))
+        .select("inn", "period", "versions.*")
         .filter(~before.eqNullSafe(now))
         .withColumn("change", F.coalesce(now, before))
         .select("inn", *year_and_month(F.col("period")), "change.*", action.alias("action"))

@@ -9,7 +9,7 @@ from firmpanel.operators.conform import union_by_name
 from firmpanel.operators.joins import join_lookup
 from firmpanel.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from firmpanel.sources.paths import child
-from firmpanel.streaming.batches import BatchTable, start
+from firmpanel.streaming.batches import BatchTable, latest_versions, start
 
 _KEY = ["inn", "period"]
 _LISTING = schema_of(inn=STRING, period=INT, loaded_at=TIMESTAMP)
@@ -53,7 +53,7 @@ def start_confirmations(
 
 def read_confirmations(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per confirmed grant: when both sides were known, and whether the grant waited."""
-    return _confirmations(output_dir).read_latest(spark, ["grant_id"])
+    return latest_versions(_confirmations(output_dir).read(spark), ["grant_id"])
 
 
 def _confirmations(output_dir: str) -> BatchTable:

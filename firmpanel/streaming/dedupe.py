@@ -23,11 +23,10 @@ def start_dedupe(
     table = _table(output_dir)
 
     def store_new_keys(batch: DataFrame, batch_id: int) -> None:
-        seen = filter_months_of(table.read_before(batch.sparkSession, batch_id), batch)
-        candidates = deduplicate(batch.select(*WIDE_FIRM_MONTH.names))
-        table.write(candidates.join(seen, list(FIRM_MONTH_KEY), "left_anti"), batch_id)
+        seen = filter_months_of(table.read(batch.sparkSession, before=batch_id), batch)
+        table.write(deduplicate(batch).join(seen, list(FIRM_MONTH_KEY), "left_anti"), batch_id)
 
-    return start(firm_months, store_new_keys, output_dir, every)
+    return start(firm_months.select(*WIDE_FIRM_MONTH.names), store_new_keys, output_dir, every)
 
 
 def read_deduped(spark: SparkSession, output_dir: str) -> DataFrame:

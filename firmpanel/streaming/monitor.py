@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firmpanel.functions.months import row_period, utc_period
 from firmpanel.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
 from firmpanel.sources.paths import child
-from firmpanel.streaming.batches import BatchTable, start
+from firmpanel.streaming.batches import BatchTable, latest_versions, start
 
 _LOAD_HOUR = schema_of(
     window_start=TIMESTAMP,
@@ -51,7 +51,7 @@ def start_load_monitor(
 
 def read_load_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest counts of every hour and delivery."""
-    return _table(output_dir).read_latest(spark, ["window_start", "source_tag"])
+    return latest_versions(_table(output_dir).read(spark), ["window_start", "source_tag"])
 
 
 def _table(output_dir: str) -> BatchTable:

@@ -4,32 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmpanel.operators.rollup import merge_tallies, tally_firm_years
+from firmpanel.operators.rollup import profile_months
 from firmpanel.plans.firm_years import read_firm_years, revise_firm_years
 from firmpanel.schemas import FIRM_YEAR
 from firmpanel.sources.paths import child
 from firmpanel.sources.sinks import BY_YEAR
 from firmpanel.streaming.batches import BatchTable, start
 
+_UNUSED_COLUMNS = ("other_okved", "source_tag", "loaded_at")
+
 
 def start_rollup(
     firm_months: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """After each batch, revise the stored firm-years that it touches.
 
-    Each batch leaves its tallies, and a touched firm-year is finished afresh from the tallies of
-    all batches. Monthly rows are never read twice, and a replayed batch is not counted twice.
+    Each batch leaves its profiles, and a touched firm-year is finished afresh from the profiles
+    of all batches. Monthly rows are read only once, and a replayed batch is not counted twice.
     """
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new_tallies = tally_firm_years(batch)
-        table = BatchTable(child(output_dir, "tallies"), new_tallies.schema, BY_YEAR)
-        table.write(new_tallies, batch_id)
-        tallies = table.read(batch.sparkSession)
-        touched = tallies.filter(F.col("batch") == batch_id)
-        revise_firm_years(merge_tallies(tallies), touched, child(output_dir, "firm_years"))
-
-    return start(firm_months, revise, output_dir, every)
+        new_profiles = profile_months(batch)
+        table = BatchTable(child(output_dir, "profiles"), new_profiles.schema, BY_YEAR)
+        table.write(new_profiles, batch_id)
+        profiles = table.read(batch.sparkSession)
+        touched = profiles.filter(F.col("batch") == batch_id)
+        revise_firm_years(profiles, touched, child(output_dir, "firm_years"))
+
+    # Columns are not pruned across foreachBatch, so the unused ones are dropped before it.
+    return start(firm_months.drop(*_UNUSED_COLUMNS), revise, output_dir, every)
 
 
 def read_rollup(spark: SparkSession, output_dir: str) -> DataFrame:

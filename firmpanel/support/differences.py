@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firmpanel.schemas import BOOLEAN, DOUBLE, INT, schema_of
 from firmpanel.session import shuffle_width
 from firmpanel.sources.scratch import materialize
-from firmpanel.support.treatment import with_cohorts
+from firmpanel.support.treatment import by_year, with_cohorts
 
 _DRAW_SUMS = schema_of(support_year=INT, treated=BOOLEAN, draw=INT, copies=DOUBLE, total=DOUBLE)
 _FIRMS_PER_BLOCK = 256
@@ -29,16 +29,12 @@ def cohort_changes(panel: DataFrame, grants: DataFrame) -> DataFrame:
     A firm's history has one entry per year and is unpacked in place, so the changes themselves
     need no shuffle.
     """
-    histories = panel.groupBy("inn").agg(
-        F.map_from_entries(F.collect_list(F.struct("year", "equity_ratio"))).alias("history")
-    )
-    base_year = F.col("support_year") - 1
+    histories = panel.groupBy("inn").agg(by_year(F.col("equity_ratio")).alias("history"))
     return (
         with_cohorts(histories, grants)
-        .withColumn("base", F.try_element_at("history", base_year))
-        .filter(F.col("base").isNotNull())
+        .withColumn("base", F.col("history")[F.col("base_year")])
         .select("*", F.explode("history").alias("year", "ratio"))
-        .filter(F.col("year") != base_year)
+        .filter(F.col("year") != F.col("base_year"))
         .withColumn("change", F.col("ratio") - F.col("base"))
         .select("inn", "treated", "support_year", "year", "change")
     )

@@ -37,7 +37,8 @@ def effects_by_firm(
 
     ``observed_change`` is the change in its equity ratio, clipped to -1 to 1, over those two
     years; ``expected_change`` is what it would have been without support. ``effect`` is predicted
-    by a model that never saw this firm, so it can be checked against their difference.
+    by a regression on other firms. Its spread is then scaled by how well such predictions hold, so
+    without any real variation every firm gets about the average effect.
     """
     cases = materialize(_cases(panel, grants, firm_months))
     treated, observed = F.col("treated"), F.col("observed_change")
@@ -46,12 +47,16 @@ def effects_by_firm(
     )
     gain = observed - F.col("expected_change")
     fold = F.pmod(F.xxhash64("inn"), F.lit(n_folds))
-    return union_by_name(
+    predicted = union_by_name(
         with_prediction(
             supported.filter(fold == k), supported.filter(fold != k), gain, "effect", _PRIOR_FIRMS
         )
         for k in range(n_folds)
     ).drop("treated", "features")
+    slope, mean_gain, mean_effect = predicted.agg(
+        F.greatest(F.regr_slope(gain, "effect"), F.lit(0.0)), F.avg(gain), F.avg("effect")
+    ).first()
+    return predicted.withColumn("effect", (F.col("effect") - mean_effect) * slope + mean_gain)
 
 
 def _cases(panel: DataFrame, grants: DataFrame, firm_months: DataFrame) -> DataFrame:

@@ -113,8 +113,8 @@ def _controls_around(ranged: DataFrame) -> DataFrame:
     )
 
     def closest(edge: str, direction: Column) -> Column:
-        passed = Window.partitionBy(*_MARKET).orderBy(direction)
-        return F.last(edge, ignorenulls=True).over(passed.rowsBetween(Window.unboundedPreceding, -1))
+        passed = Window.partitionBy(*_MARKET).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(edge, ignorenulls=True).over(passed.orderBy(direction))
 
     # A sharded range holds one amount of assets, and its best control may be in another shard.
     equal = F.when(F.col("is_sharded"), F.col("lowest"))

@@ -20,7 +20,7 @@ from firmpanel.models.features import share_of_assets
 from firmpanel.schemas import DOUBLE, FIRM_YEAR_KEY, INT, STRING, schema_of
 from firmpanel.sources.scratch import materialize
 from firmpanel.sources.tables import local_table
-from firmpanel.support.treatment import with_cohorts
+from firmpanel.support.treatment import by_year, with_cohorts
 
 # Bounds what is collected and broadcast: enough for every section letter over 150 years.
 MAX_GROUPS = 4_000
@@ -91,7 +91,8 @@ def weighted_members(
         if not unsettled:
             break
     best = [(*key, search.target, *search.best) for key, search in searches.items()]
-    return _weigh(members, best, F.when(~F.col("treated"), weight)).select(*members.columns, "weight")
+    weighted = _weigh(members, best, F.when(~F.col("treated"), weight))
+    return weighted.select(*members.columns, "weight")
 
 
 class _Weighting(NamedTuple):
@@ -102,7 +103,7 @@ class _Weighting(NamedTuple):
 
 
 class _TiltSearch:
-    """Newton's method on one group's convex objective, within a radius that adapts to its success."""
+    """Newton's method on one group's convex objective, within an adaptive step radius."""
 
     def __init__(self, target: list[float]) -> None:
         self.target = target
@@ -135,9 +136,6 @@ class _TiltSearch:
 def _members(
     panel: DataFrame, grants: DataFrame, firm_months: DataFrame, past_years: int
 ) -> DataFrame:
-    def by_year(value: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct("year", value)))
-
     listed = firm_months.select(*FIRM_YEAR_KEY).distinct().withColumn("listed", F.lit(True))
     firms = (
         panel.join(listed, list(FIRM_YEAR_KEY), "left")

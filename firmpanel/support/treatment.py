@@ -1,6 +1,6 @@
 """Support decisions as variables of firms and firm-years."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpanel.functions.months import date_period, period_start, row_period
@@ -24,18 +24,23 @@ def with_support_year(table: DataFrame, grants: DataFrame) -> DataFrame:
     return table.join(support_years(grants), "inn", "left")
 
 
+def by_year(value: Column) -> Column:
+    """Aggregate over one firm of a panel: a map from each of its years to ``value``."""
+    return F.map_from_entries(F.collect_list(F.struct("year", value)))
+
+
 def with_cohorts(firms: DataFrame, grants: DataFrame) -> DataFrame:
-    """Place a table of firms in support cohorts, adding ``support_year`` and ``treated``.
+    """Place firms in the support cohorts whose base year their ``history`` map covers.
 
-    A supported firm belongs to its own cohort, and a control is repeated for every cohort.
+    A cohort's base year is the one before its ``support_year``. A supported firm (``treated``)
+    can only be in its own cohort; a control gives one row for each of its years.
     """
-    own_year = F.col("support_year")
-    all_years = support_years(grants).agg(F.collect_set("support_year")).scalar()
+    own_year, cohort = F.col("support_year"), F.col("base_year") + 1
     return (
         with_support_year(firms, grants)
-        .withColumn("treated", own_year.isNotNull())
-        .withColumn("support_year", F.when(F.col("treated"), F.array(own_year)).otherwise(all_years))
-        .withColumn("support_year", F.explode("support_year"))
+        .withColumn("base_year", F.explode(F.map_keys("history")))
+        .filter(own_year.isNull() | (own_year == cohort))
+        .withColumns({"treated": own_year.isNotNull(), "support_year": cohort})
     )
 
 

@@ -19,6 +19,7 @@ from tests.builders import STATEMENT, grant, month, statement, utc
 _HOT_FIRM = "0000000000"
 _FIRMS = [f"{number:010d}" for number in range(1, 90)] + ["0123456789", "0123456789 ", "12", "я"]
 _CODES = [f"{number // 3:02d}.{number % 3}" for number in range(40)]
+_HEADCOUNTS = [None, 0.0, 1.0, 2.5, 7.0, 7.0, -3.0] * 9 + [float("nan"), float("inf")]
 _PERIODS = [
     (year, number)
     for year in (1999, *range(2019, 2025), 2025, 2026)
@@ -69,7 +70,7 @@ def _firm_months(chance: random.Random) -> list[dict]:
             category=pick([None, "", "1", "1", "2", "3", "03", " 1", "x", "-1", "1234567890"]),
             sign_new=pick([None, "1", "2"]),
             sign_social=pick([None, "1", "2"]),
-            headcount=pick([None, 0.0, 1.0, 2.5, 7.0, 7.0, -3.0] * 9 + [float("nan"), float("inf")]),
+            headcount=pick(_HEADCOUNTS),
             main_okved=pick([None, "", "4", *_CODES]),
             other_okved=pick([None, [], [None], chance.choices([None, "", *_CODES], k=2)]),
             license=pick([None, "1", "2", "2", "1 "]),

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from firmpanel.operators.joins import BROADCAST_SETTING
-from firmpanel.session import build_session, sql_setting
+from firmpanel.session import build_session, sql_settings
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,6 @@ def large_tables() -> str:
 @pytest.fixture
 def tight_broadcasts(spark):
     """Make small tables take the paths that tables too large to broadcast take."""
-    spark.conf.set(BROADCAST_SETTING, "400")
-    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    limits = {BROADCAST_SETTING: "400", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with sql_settings(spark, limits):
         yield
-    spark.conf.unset(BROADCAST_SETTING)

@@ -14,6 +14,7 @@ from tests.builders import data_files, month, register
 from tests.comparing import assert_rows, rows_of
 
 SHOWN = ("inn", "year", "month", "headcount")
+CODES = st.sampled_from([None, "1", "2"])
 REPEATED = [
     ("A", 2024, 1, 5.0),
     ("A", 2024, 1, 5.0),
@@ -59,18 +60,14 @@ def test_survivor_is_the_lowest_row_unless_another_is_preferred(firm_months):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True)
-@given(
-    st.lists(
-        st.tuples(st.sampled_from("AB"), st.integers(1, 2), *[st.sampled_from([None, "1", "2"])] * 2),
-        min_size=6,
-    )
-)
+@given(st.lists(st.tuples(st.sampled_from("AB"), st.integers(1, 2), CODES, CODES), min_size=6))
 def test_deduplication_keeps_one_whole_row_per_key_in_any_order(spark, rows):
     def survivors(rows):
         firm_months = register(
             spark, *(month(inn, 2024, number, region=a, license=b) for inn, number, a, b in rows)
         )
-        return Counter(rows_of(deduplicate(firm_months).select("inn", "month", "region", "license")))
+        shown = deduplicate(firm_months).select("inn", "month", "region", "license")
+        return Counter(rows_of(shown))
 
     kept = survivors(rows)
     assert set(kept) <= set(rows)

@@ -86,8 +86,8 @@ def test_compaction_joins_sources_and_keeps_every_row(spark, tmp_path):
 
 
 def test_large_month_is_split_but_never_into_more_files_than_it_had(spark, tmp_path):
-    tag = (F.col("id") % 6).cast("string").alias("source_tag")
-    rows = spark.range(200_000).select("id", F.lit(2024).alias("year"), F.lit(1).alias("month"), tag)
+    place = {"year": F.lit(2024), "month": F.lit(1), "source_tag": F.col("id") % 6}
+    rows = spark.range(200_000).withColumns(place)
     replace_partitions(rows, tmp_path / "scattered", BY_SOURCE)
     compact_register(spark, tmp_path / "scattered", tmp_path / "compact", file_bytes=50_000)
     assert 1 < files_per_month(tmp_path / "compact")["month=1"] <= 6

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firmpanel.functions import parsing
 from firmpanel.functions.names import is_snapshot_archive, source_tag
 from firmpanel.schemas import STRING, schema_of
-from firmpanel.session import sql_setting
+from firmpanel.session import sql_settings
 from firmpanel.sources.tables import local_table
 from tests.comparing import assert_rows
 from tests.plain_reading import plain_date, plain_number
@@ -25,7 +25,7 @@ def assert_parses(spark, parser, valid: dict, invalid=()):
 
 @pytest.fixture(params=["true", "false"])
 def either_ansi_mode(spark, request):
-    with sql_setting(spark, "spark.sql.ansi.enabled", request.param):
+    with sql_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

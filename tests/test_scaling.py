@@ -18,7 +18,7 @@ from firmpanel.operators.periods import filter_months_of
 from firmpanel.operators.ranking import exact_percentile, with_ranks
 from firmpanel.plans.statements import read_cohort
 from firmpanel.schemas import STRING, schema_of
-from firmpanel.session import sql_setting
+from firmpanel.session import sql_settings
 from firmpanel.sources.scratch import shared_folder
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import local_table, read_table
@@ -37,7 +37,8 @@ def line_of(plan: str, label: str) -> str:
 
 
 def largest_task_share(table) -> float:
-    with sql_setting(table.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(table.sparkSession, unmerged):
         tasks = table.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_numpy()
     return np.bincount(tasks).max() / len(tasks)
 
@@ -46,14 +47,15 @@ def test_cohort_filters_and_columns_reach_the_scan(spark, tmp_path):
     replace_partitions(statements(spark, statement("A", 2024)), tmp_path, BY_YEAR)
     plan = plan_of(read_cohort(spark, tmp_path, [2024]))
     assert "2024" in line_of(plan, "PartitionFilters")
-    for pushed in ("EqualTo(eligible,1)", "EqualTo(financial,0)", "EqualTo(exemption_criteria,none)"):
-        assert pushed in line_of(plan, "PushedFilters")
+    for pushed in ("eligible,1", "financial,0", "exemption_criteria,none"):
+        assert f"EqualTo({pushed})" in line_of(plan, "PushedFilters")
     assert "line_2410" not in plan
     assert "Exchange" not in plan
 
 
 def test_month_filter_prunes_folders(spark, tmp_path):
-    replace_partitions(register(spark, month("A", 2024, 1), month("A", 2024, 2)), tmp_path, BY_MONTH)
+    firm_months = register(spark, month("A", 2024, 1), month("A", 2024, 2))
+    replace_partitions(firm_months, tmp_path, BY_MONTH)
     touched = filter_months_of(read_table(spark, tmp_path), register(spark, month("B", 2024, 2)))
     assert "month" in line_of(plan_of(touched), "PartitionFilters")
 

@@ -10,13 +10,14 @@ from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from tests.builders import data_files, month, register, statement, statements
 from tests.comparing import assert_rows
 
+EXEMPTIONS = ("state", "None", "none ", None)
 KEPT = [statement("plain", 2024), statement("", 2024), statement("odd", 2024, outlier=1, filed=0)]
 DROPPED = [
     statement("other year", 2023),
     statement(None, 2024),
     *(statement("eligible", 2024, eligible=flag) for flag in (0, None)),
     *(statement("financial", 2024, financial=flag) for flag in (1, None)),
-    *(statement("exempt", 2024, exemption_criteria=why) for why in ("state", "None", "none ", None)),
+    *(statement("exempt", 2024, exemption_criteria=why) for why in EXEMPTIONS),
 ]
 
 

@@ -1,4 +1,4 @@
-"""The effect estimators, against dense least squares and against effects planted in made-up firms."""
+"""The effect estimators, against dense least squares and effects planted in made-up firms."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from firmpanel.operators.statements import study_panel
-from firmpanel.session import sql_setting
+from firmpanel.session import sql_settings
 from firmpanel.support import queries
 from firmpanel.support.differences import effect_bootstrap
 from firmpanel.support.firm_effects import effects_by_firm
@@ -75,7 +75,8 @@ def test_bootstrap_agrees_with_the_analytic_error(spark, sample_tables):
     errors = f"""
     WITH panel AS ({PANEL_WITH_SUPPORT})
     SELECT cohort, sqrt(sum(variance))
-    FROM (SELECT a.year + 1 AS cohort, var_pop(b.equity_ratio - a.equity_ratio) / count(*) AS variance
+    FROM (SELECT a.year + 1 AS cohort,
+                 var_pop(b.equity_ratio - a.equity_ratio) / count(*) AS variance
           FROM panel a JOIN panel b ON a.inn = b.inn AND b.year = a.year + 2
           WHERE coalesce(a.support_year = a.year + 1, true) GROUP BY a.year, a.support_year)
     GROUP BY cohort
@@ -89,7 +90,7 @@ def test_bootstrap_agrees_with_the_analytic_error(spark, sample_tables):
 def test_bootstrap_does_not_depend_on_partitioning(spark):
     panel, decisions, _ = economy(spark, lambda size: 0.1, n_firms=100)
     expected = rows_of(effect_bootstrap(panel, decisions))
-    with sql_setting(spark, "spark.sql.shuffle.partitions", "3"):
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert_rows(effect_bootstrap(panel, decisions), expected)
 
 
@@ -104,6 +105,12 @@ def test_firm_effects_recover_an_effect_that_falls_with_size(spark):
     assert (firms.effect - truth).std() < 0.35 * truth.std()
 
 
+def test_firm_effects_invent_no_variation(spark):
+    firms = effects_by_firm(*economy(spark, lambda size: 0.1)).toPandas()
+    gains = firms.observed_change - firms.expected_change
+    assert firms.effect.std() < 0.15 * gains.std()
+
+
 def test_synthetic_controls_track_the_past_and_recover_the_effect(spark):
     paths = synthetic_controls(*economy(spark, lambda size: 0.1)).toPandas()
     assert sorted(paths.event_time) == sorted([-3, -2, -1, 0, 1] * 2)

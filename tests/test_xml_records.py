@@ -135,7 +135,7 @@ def sample_records(sample_tables):
         (field_queries.record_license_flags, lambda raw: (raw.license_numbers, raw.typed[8])),
     ],
 )
-def test_record_queries_match_plain_reading(spark, sample_tables, sample_records, query, columns_of):
+def test_queries_match_plain_reading(spark, sample_tables, sample_records, query, columns_of):
     expected = [
         (name, position, *columns)
         for name, position, raw in sample_records

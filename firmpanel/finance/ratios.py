@@ -52,12 +52,11 @@ def winsorized_ratios(panel: DataFrame, tail: float = 0.01) -> DataFrame:
     limits = ranked.groupBy(*peers).agg(
         exact_percentile("equity_ratio", tail).alias("low"),
         exact_percentile("equity_ratio", 1 - tail).alias("high"),
-        F.count("*").alias("n_peers"),
     )
-    return join_lookup(ranked, limits, peers, weight="n_peers").select(
+    return join_lookup(ranked, limits, peers).select(
         *ratios.columns,
         clip(F.col("equity_ratio"), F.col("low"), F.col("high")).alias("clipped_ratio"),
-        (F.col("n_below") / F.col("n_peers")).alias("peer_rank"),
+        (F.col("n_below") / F.col("n_total")).alias("peer_rank"),
     )
 
 

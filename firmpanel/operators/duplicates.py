@@ -20,7 +20,7 @@ def duplicate_rows(table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY) -> Da
     a key with very many copies is never gathered in one task.
     """
     repeated = _copies(table, keys).filter(F.col("n_copies") > 1)
-    return join_lookup(table, repeated, keys, weight="n_copies", how="left_semi")
+    return join_lookup(table, repeated, keys, "left_semi", counted_in="n_copies")
 
 
 def duplicate_summary(firm_months: DataFrame) -> DataFrame:

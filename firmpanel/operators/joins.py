@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firmpanel.functions.numbers import or_zero
 from firmpanel.sources.scratch import materialize
 
 # The most that is ever broadcast; a session can change it with this setting.
@@ -21,28 +22,40 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it, and mark it for broadcast only if it fits."""
     table = materialize(table)
-    n_rows, row_bytes = _measure(table)
-    return F.broadcast(table) if n_rows * row_bytes <= _budget(table) else table
+    n_rows, capacity = table.agg(F.count("*"), _broadcast_capacity(table)).first()
+    return F.broadcast(table) if n_rows <= capacity else table
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, without piling a hot key into one task.
 
-    ``weight`` is the column of ``lookup`` that counts each key's ``rows``. A lookup that fits
-    the broadcast budget is broadcast whole. Otherwise the heaviest keys that fit are, so their
-    rows are never shuffled, and only the lighter keys go through a shuffle join. Null keys match
-    each other. ``how`` is ``inner`` or ``left_semi``.
+    A lookup that fits the broadcast budget is broadcast whole. Otherwise the keys of ``rows`` are
+    counted: rows of heavy keys meet their part of the lookup by broadcast and are never shuffled,
+    and the rest go through a shuffle join. If a column of ``lookup`` already counts the rows of
+    every repeated key, naming it in ``counted_in`` saves that pass.
+
+    Null keys match each other. ``how`` is ``inner`` or ``left_semi``.
     """
     lookup = materialize(lookup)
-    n_rows, row_bytes = _measure(lookup)
-    capacity = _budget(lookup) // row_bytes
-    if n_rows <= capacity:
+    n_keys, capacity = lookup.agg(F.count("*"), _broadcast_capacity(lookup)).first()
+    if n_keys <= capacity:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    heavy = F.broadcast(materialize(lookup.orderBy(F.desc(weight), *keys).limit(capacity)))
-    light_rows = join_null_safe(rows, heavy, keys, "left_anti")
-    return join_null_safe(rows, heavy, keys, how).unionByName(
+    if counted_in:
+        counts = lookup.select(*keys, F.col(counted_in).alias("count"))
+    else:
+        counts = materialize(rows.groupBy(*keys).count())
+    heavy_keys = _heavy_keys(counts, capacity)
+    if heavy_keys is None:
+        return join_null_safe(rows, lookup, keys, how)
+    heavy_lookup = F.broadcast(join_null_safe(lookup, heavy_keys, keys, "left_semi"))
+    light_rows = join_null_safe(rows, heavy_keys, keys, "left_anti")
+    return join_null_safe(rows, heavy_lookup, keys, how).unionByName(
         join_null_safe(light_rows, lookup, keys, how)
     )
 
@@ -56,18 +69,25 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _budget(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+def _heavy_keys(counts: DataFrame, at_most: int) -> DataFrame | None:
+    """The keys with the highest ``count``, marked for broadcast, or None if none stands out."""
+    total, highest, capacity = counts.agg(
+        or_zero(F.sum("count")), or_zero(F.max("count")), _broadcast_capacity(counts)
+    ).first()
+    # At most n keys can each hold more than one part in n + 1 of the total.
+    limit = total // (min(at_most, capacity) + 1)
+    if highest <= limit:
+        return None
+    return F.broadcast(counts.filter(F.col("count") > limit).drop("count"))
 
 
-def _measure(table: DataFrame) -> tuple[int, int]:
-    """The number of rows, and the size of the largest in bytes."""
+def _broadcast_capacity(table: DataFrame) -> Column:
+    """Aggregate: how many rows as large as the table's largest fit the broadcast budget."""
+    budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     texts = [
         F.col(field.name).cast("string")
         for field in table.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    n_rows, longest = table.agg(
-        F.count("*"), F.max(F.octet_length(F.concat_ws("", *texts)))
-    ).first()
-    return n_rows, _BYTES_PER_VALUE * len(table.columns) + (longest or 0)
+    longest = or_zero(F.max(F.octet_length(F.concat_ws("", *texts))))
+    return F.floor(budget / (longest + _BYTES_PER_VALUE * len(table.columns)))

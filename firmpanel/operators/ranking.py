@@ -53,15 +53,13 @@ def with_range_counts(ranged: DataFrame, group: Sequence[str], weight: Column) -
     The new columns are ``range_start``, ``range_size`` and ``n_total``.
     """
     keys = [*group, "value_range"]
-    ranges = ranged.groupBy(*keys).agg(
-        F.sum(weight).alias("range_size"), F.count("*").alias("_rows")
-    )
+    ranges = ranged.groupBy(*keys).agg(F.sum(weight).alias("range_size"))
     whole = Window.partitionBy(*group)
     through = F.sum("range_size").over(whole.orderBy("value_range"))
     ranges = ranges.withColumns(
         {"range_start": through - F.col("range_size"), "n_total": F.sum("range_size").over(whole)}
     )
-    return join_lookup(ranged, ranges, keys, weight="_rows").drop("_rows")
+    return join_lookup(ranged, ranges, keys)
 
 
 def with_ranks(

@@ -87,5 +87,4 @@ def stratified_firm_sample(firm_months: DataFrame, one_in: int, seed: int) -> Da
 
 def sampled_histories(firm_months: DataFrame, sample: DataFrame) -> DataFrame:
     """All monthly rows of the firms in a :func:`stratified_firm_sample`."""
-    firms = sample.select("inn", "n_rows")
-    return join_lookup(firm_months, firms, ["inn"], weight="n_rows", how="left_semi")
+    return join_lookup(firm_months, sample.select("inn"), ["inn"], "left_semi")

@@ -16,7 +16,7 @@ from firmpanel.plans.duplicates import audit_duplicates
 from firmpanel.plans.ingest import ingest_archives, read_register
 from firmpanel.schemas import BOOLEAN, FIRM_YEAR, FIRM_YEAR_KEY, schema_of
 from firmpanel.sources.paths import child
-from firmpanel.sources.rewrites import read_for_rewrite, rewrite_partitions
+from firmpanel.sources.rewrites import finish_rewrites, rewrite_partitions
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import read_or_empty
 
@@ -31,6 +31,7 @@ def read_firm_years(spark: SparkSession, firm_years_dir: str) -> DataFrame:
 
 def build_firm_years(firm_months: DataFrame, firm_years_dir: str) -> None:
     """Roll up ``firm_months`` and store the result, replacing the years that it covers."""
+    finish_rewrites(firm_months.sparkSession, firm_years_dir, BY_YEAR)
     firm_years = firm_year_rollup(firm_months).withColumn("refreshed", F.lit(False))
     replace_partitions(firm_years, firm_years_dir, BY_YEAR)
 
@@ -53,7 +54,8 @@ def revise_firm_years(profiles: DataFrame, new_rows: DataFrame, firm_years_dir:
     key = list(FIRM_YEAR_KEY)
     touched = broadcast_if_small(new_rows.select(*key).distinct())
     years = years_of(touched)
-    stored = read_for_rewrite(profiles.sparkSession, firm_years_dir, STORED_FIRM_YEAR, BY_YEAR)
+    finish_rewrites(profiles.sparkSession, firm_years_dir, BY_YEAR)
+    stored = read_firm_years(profiles.sparkSession, firm_years_dir)
     kept = filter_years(stored, years).join(touched, key, "left_anti")
     tallies = tally_profiles(filter_years(profiles, years)).join(touched, key, "left_semi")
     revised = finish_tallies(tallies).withColumn("refreshed", F.lit(True))

@@ -11,7 +11,7 @@ from firmpanel.operators.periods import filter_months_of
 from firmpanel.schemas import CURRENT_FIRM_MONTH
 from firmpanel.session import core_count
 from firmpanel.sources.paths import require_apart
-from firmpanel.sources.rewrites import read_for_rewrite, rewrite_partitions
+from firmpanel.sources.rewrites import finish_rewrites, rewrite_partitions
 from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_MONTH, replace_partitions
 from firmpanel.sources.tables import read_or_empty, read_table
@@ -29,7 +29,8 @@ def upsert_firm_months(load: DataFrame, current_dir: str) -> None:
     so loads may be merged in any order and more than once.
     """
     load = load.select(*CURRENT_FIRM_MONTH.names)
-    stored = read_for_rewrite(load.sparkSession, current_dir, CURRENT_FIRM_MONTH, BY_MONTH)
+    finish_rewrites(load.sparkSession, current_dir, BY_MONTH)
+    stored = read_current_firm_months(load.sparkSession, current_dir)
     merged = latest_loaded(filter_months_of(stored, load).unionByName(load))
     rewrite_partitions(merged, current_dir, BY_MONTH)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -15,8 +15,10 @@ PERCENTILES = (1, 25, 50, 75, 99)
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2_000
-# With this many counters, a count is off by less than 0.05% of all items.
+# With this many counters and reported items, a count is off by less than 0.05% of all items.
 _TRACKED_ITEMS = 10_000
+_LEADING_ITEMS = 4_000
+_MERGE_GROUPS = 256
 
 
 def firm_sketches(firm_months: DataFrame) -> DataFrame:
@@ -71,27 +73,32 @@ def line_quantiles(
 def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """The values that make up at least ``share`` of a text or list-of-text column.
 
-    To be sure of finding them all, values a tenth short of ``share`` are reported too.
+    To be sure of finding them all, values a tenth short of ``share`` are reported too. The tasks'
+    sketches are merged in several groups, whose leading items are then added up, so that no
+    single task has to merge them all.
     """
     if share < 0.005:
         raise ValueError("the sketch cannot resolve shares below 0.005")
-    threshold = 0.9 * share
-    top_items = F.call_function(
-        "approx_top_k", F.col("item"), F.lit(int(2 / threshold)), F.lit(_TRACKED_ITEMS)
+    leading_items = F.call_function(
+        "approx_top_k", F.col("item"), F.lit(_LEADING_ITEMS), F.lit(_TRACKED_ITEMS)
     )
 
     def summarize(column: str) -> DataFrame:
         is_list = isinstance(table.select(column).schema[0].dataType, ArrayType)
-        items = table.select((F.explode(column) if is_list else F.col(column)).alias("item"))
-        return items.dropna().agg(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("n_items"),
-            top_items.alias("top"),
+        return (
+            table.select((F.explode(column) if is_list else F.col(column)).alias("item"))
+            .dropna()
+            .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+            .groupBy("merge_group")
+            .agg(F.count("*").alias("n_items"), leading_items.alias("leading"))
+            .withColumn("column_name", F.lit(column))
         )
 
     return (
         union_by_name(map(summarize, columns))
-        .select("column_name", "n_items", F.inline("top"))
-        .filter(F.col("count") >= threshold * F.col("n_items"))
-        .select("column_name", "item", "n_items", F.col("count").alias("estimate"))
+        .withColumn("n_items", F.sum("n_items").over(Window.partitionBy("column_name")))
+        .select("column_name", "n_items", F.inline("leading"))
+        .groupBy("column_name", "item", "n_items")
+        .agg(F.sum("count").alias("estimate"))
+        .filter(F.col("estimate") >= 0.9 * share * F.col("n_items"))
     )

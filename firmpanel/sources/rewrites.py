@@ -9,25 +9,20 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from firmpanel.sources.paths import child, entry_names, exists, hadoop_path, touch
 from firmpanel.sources.sinks import replace_partitions
-from firmpanel.sources.tables import read_or_empty
 
 _PENDING = "_pending"
 
 
-def read_for_rewrite(
-    spark: SparkSession, root: str, schema: StructType, by: Sequence[str]
-) -> DataFrame:
-    """The stored table, after completing a rewrite that an earlier run left unfinished."""
+def finish_rewrites(spark: SparkSession, root: str, by: Sequence[str]) -> None:
+    """Complete a rewrite that an earlier run left unfinished. Every writer does this first."""
     for name in entry_names(spark, child(root, _PENDING)):
         pending = child(root, _PENDING, name)
         if exists(spark, child(pending, "ready")) and not exists(spark, child(pending, "done")):
-            _swap_in(spark, pending, root, schema, by)
+            _swap_in(spark, pending, root, by)
             touch(spark, child(pending, "done"))
-    return read_or_empty(spark, root, schema)
 
 
 def rewrite_partitions(table: DataFrame, root: str, by: Sequence[str]) -> None:
@@ -36,15 +31,12 @@ def rewrite_partitions(table: DataFrame, root: str, by: Sequence[str]) -> None:
     pending = child(root, _PENDING, uuid.uuid4().hex)
     table.hint("rebalance", *by).write.parquet(child(pending, "rows"))
     touch(spark, child(pending, "ready"))
-    _swap_in(spark, pending, root, table.schema, by)
+    _swap_in(spark, pending, root, by)
     # Only what this call created is removed, the marker first so no partial copy looks ready.
     for made_here in (child(pending, "ready"), pending):
         filesystem, location = hadoop_path(spark, made_here)
         filesystem.delete(location, True)
 
 
-def _swap_in(
-    spark: SparkSession, pending: str, root: str, schema: StructType, by: Sequence[str]
-) -> None:
-    rows = spark.read.schema(schema).parquet(child(pending, "rows"))
-    replace_partitions(rows, root, by, gather=False)
+def _swap_in(spark: SparkSession, pending: str, root: str, by: Sequence[str]) -> None:
+    replace_partitions(spark.read.parquet(child(pending, "rows")), root, by, gather=False)

@@ -67,18 +67,17 @@ def _new_confirmations(decisions: DataFrame, listings: DataFrame, batch_id: int)
     # At most one entry per calendar month.
     in_touched = F.col("period").isin([period for (period,) in touched.collect()])
     decisions = decisions.filter(in_touched)
-    wanted = decisions.groupBy(*_KEY).agg(F.count("*").alias("n_grants"))
     first_listed = (
         listings.filter(in_touched)
-        .join(wanted, _KEY)
-        .groupBy(*_KEY, "n_grants")
+        .join(decisions.select(*_KEY).distinct(), _KEY, "left_semi")
+        .groupBy(*_KEY)
         .agg(
             F.min("loaded_at").alias("listed_at"),
             F.min(F.when(~is_new, F.col("loaded_at"))).alias("listed_before"),
         )
     )
     return (
-        join_lookup(decisions, first_listed, _KEY, weight="n_grants")
+        join_lookup(decisions, first_listed, _KEY)
         .filter(is_new | ~F.col("listed_at").eqNullSafe(F.col("listed_before")))
         .withColumn("confirmed_at", F.greatest("recorded_at", "listed_at"))
         .withColumn("waited", F.col("listed_at") > F.col("recorded_at"))

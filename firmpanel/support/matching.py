@@ -45,8 +45,7 @@ def strata_weights(panel: DataFrame, grants: DataFrame) -> DataFrame:
         .filter(n_treated.between(1, n_cases - 1))
     )
     weight = F.when(treated, 1.0).otherwise(n_treated / (n_cases - n_treated))
-    matched = join_lookup(cases, mixed, stratum, weight="n_cases")
-    return matched.select(*cases.columns, weight.alias("weight"))
+    return join_lookup(cases, mixed, stratum).select(*cases.columns, weight.alias("weight"))
 
 
 def nearest_controls(panel: DataFrame, grants: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def nearest_controls(panel: DataFrame, grants: DataFrame) -> DataFrame:
 
     sides = ("below", "above", "below_range", "above_range")
     return (
-        join_lookup(ranged, _controls_around(ranged), [*_MARKET, "value_range"], weight="n_cases")
+        join_lookup(ranged, _controls_around(ranged), [*_MARKET, "value_range"])
         .withColumn("below", last_control(F.asc("assets")))
         .withColumn("above", last_control(F.desc("assets")))
         .filter(treated)
@@ -106,7 +105,6 @@ def _controls_around(ranged: DataFrame) -> DataFrame:
     control = F.col("control")
     from_top = F.when(control.isNotNull(), F.struct(-control["assets"], control))
     ranges = ranged.groupBy(*_MARKET, "value_range").agg(
-        F.count("*").alias("n_cases"),
         F.min(control).alias("lowest"),
         F.min(from_top)["control"].alias("highest"),
         F.bool_or(F.col("shard").isNotNull()).alias("is_sharded"),
@@ -121,7 +119,6 @@ def _controls_around(ranged: DataFrame) -> DataFrame:
     return ranges.select(
         *_MARKET,
         "value_range",
-        "n_cases",
         F.coalesce(equal, closest("highest", F.asc("value_range"))).alias("below_range"),
         closest("lowest", F.desc("value_range")).alias("above_range"),
     )

@@ -80,19 +80,19 @@ def support_status_asof(grants: DataFrame, firm_months: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("period", date_period(F.col("decided_on")))
     )
-    questions = decisions.groupBy(*key).agg(F.count("*").alias("n_grants"))
+    questions = decisions.select(*key).distinct().withColumn("is_question", F.lit(True))
     snapshots = (
         firm_months.groupBy("inn", row_period().alias("period"))
         .agg(F.min("category").alias("category"))
         .join(broadcast_if_small(grants.select("inn").distinct()), "inn", "left_semi")
         .select(*key, F.struct("period", "category").alias("snapshot"))
     )
-    is_question = F.col("n_grants").isNotNull()
-    in_time = Window.partitionBy("inn").orderBy(F.asc_nulls_first("period"), is_question)
+    # Nulls sort first: an undated decision sees no snapshot, a dated one that of its own month.
+    in_time = Window.partitionBy("inn").orderBy("period", "is_question")
     answers = (
         snapshots.unionByName(questions, allowMissingColumns=True)
         .withColumn("snapshot", F.last("snapshot", ignorenulls=True).over(in_time))
-        .filter(is_question)
+        .filter("is_question")
     )
     found = F.col("snapshot.period")
     status = (
@@ -101,7 +101,7 @@ def support_status_asof(grants: DataFrame, firm_months: DataFrame) -> DataFrame:
         .when(found.isNotNull(), "lapsed")
         .otherwise("unlisted")
     )
-    return join_lookup(decisions, answers, key, weight="n_grants").select(
+    return join_lookup(decisions, answers, key).select(
         "grant_id",
         "inn",
         "decided_on",

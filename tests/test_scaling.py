@@ -13,7 +13,7 @@ from firmpanel.industries.queries import industry_concentration
 from firmpanel.industries.tree import code_lineages
 from firmpanel.operators import queries
 from firmpanel.operators.duplicates import duplicate_rows
-from firmpanel.operators.joins import broadcast_if_small
+from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.operators.periods import filter_months_of
 from firmpanel.operators.ranking import exact_percentile, with_ranks
 from firmpanel.plans.statements import read_cohort
@@ -23,7 +23,7 @@ from firmpanel.sources.scratch import shared_folder
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import local_table, read_table
 from tests.builders import month, register, statement, statements
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 def plan_of(table) -> str:
@@ -94,6 +94,16 @@ def test_copies_of_one_row_are_not_piled_into_one_task(spark, tight_broadcasts):
     assert largest_task_share(found) < 0.15
 
 
+@pytest.mark.parametrize("hot_key", [5, -1, None], ids=["matched", "unmatched", "null"])
+def test_hot_key_stays_out_of_the_shuffle_join(spark, tight_broadcasts, hot_key):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, F.lit(hot_key)).otherwise(number % 500).alias("key")
+    rows, lookup = spark.range(3_000).select(number, key), spark.range(400).toDF("key")
+    joined = join_lookup(rows, lookup, ["key"])
+    assert "BroadcastHashJoin LeftAnti" in plan_of(joined)
+    assert_rows(joined, rows_of(rows.filter(F.col("key").between(0, 399))))
+
+
 def test_ranks_in_one_huge_group_with_a_hot_value(spark):
     number = F.col("id")
     rows = spark.range(30_000).select(

@@ -16,10 +16,11 @@ from firmpanel.plans.conform import conform_year
 from firmpanel.plans.duplicates import audit_duplicates, clean_year
 from firmpanel.plans.extracts import store_firm_sample
 from firmpanel.plans.firm_years import archives_to_firm_years, build_firm_years, refresh_firm_years
-from firmpanel.plans.ingest import ingest_archives, read_error_log
+from firmpanel.plans.ingest import ingest_archives, read_error_log, read_register
 from firmpanel.plans.maintenance import compact_register, upsert_firm_months
 from firmpanel.plans.preprocessing import STAGES, run_preprocessing
 from firmpanel.plans.statements import prepare_statements
+from firmpanel.quality.register import source_counts
 from firmpanel.schemas import GRANT, LOADED_FIRM_MONTH, WIDE_FIRM_MONTH
 from firmpanel.session import build_session
 from firmpanel.sources.archives import inspect_downloads
@@ -52,7 +53,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("firmpanel").setLevel(logging.INFO)
     spark = build_session()
     started = time.monotonic()
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"firmpanel {args.command}: {error}") from error
     if result is not None:
         result.show(args.show, truncate=False)
     logger.info("%s took %.1f s", args.command, time.monotonic() - started)
@@ -69,6 +73,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_error_log(spark, args.register)
 
 
+def _sources(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each delivery has contributed to each month of the register."""
+    return source_counts(read_register(spark, args.register)).orderBy("source_tag", "year", "month")
+
+
 def _conform(spark: SparkSession, args: Namespace) -> None:
     """Rewrite years of an export with the core columns and their fixed types."""
     for year in args.years:
@@ -95,7 +104,7 @@ def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
     """Prepare the statements, then audit and clean the register."""
     folders = (args.statements, args.register, args.output)
     years = (args.statement_years, args.register_years)
-    return run_preprocessing(spark, *folders, *years, args.stages)
+    return run_preprocessing(spark, *folders, *years, args.stages).orderBy("stage", "year")
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -110,8 +119,10 @@ def _rollup(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Revise the stored firm-years that newly added register rows touch."""
-    refresh_firm_years(_wide_register(spark, args), read_table(spark, args.new_rows), args.output)
+    """Revise the stored firm-years that newly ingested deliveries touch."""
+    register = read_table(spark, args.register, LOADED_FIRM_MONTH)
+    new_rows = register.filter(register["source_tag"].isin(args.sources))
+    refresh_firm_years(register, new_rows, args.output)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
@@ -204,10 +215,12 @@ def _parser() -> argparse.ArgumentParser:
     every = {"help": "keep running at this interval, such as '1 minute'; else stop when caught up"}
     batching = {"every": every, "files_per_batch": {"type": int}}
     resume = {"action": "store_true", "help": "skip the deliveries that are already stored"}
+    sources = {"nargs": "+", "required": True, "help": "source tags of the new deliveries"}
     queries = ready_made_queries()
 
     command(_downloads, "downloads")
     command(_ingest, "downloads", "register", resume=resume)
+    command(_sources, "register")
     command(_conform, "export", "output", years=years)
     command(_audit, "register", years=years, report={"help": "folder for the rows and the summary"})
     command(_clean, "register", years=years, output={"help": "default: REGISTER_cleaned"})
@@ -223,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_build, "downloads", "output")
     command(_rollup, "register", "output", years=some_years)
-    command(_refresh, "register", "new_rows", "output")
+    command(_refresh, "register", "output", sources=sources)
     command(_upsert, "load", "output")
     command(_compact, "register", "output")
     command(_lookup, "register", "inn", year=year)

@@ -16,7 +16,8 @@ def filer_raking_weights(cohort: DataFrame, sweeps: int = 20) -> DataFrame:
 
     Iterative proportional fitting: each sweep scales the weights so that the weighted filers
     match the cohort's count in every region, and then in every section. Statements are reduced to
-    cell counts first, so a year's fit sees a table of regions by sections, whatever its size.
+    cell counts first, so a year's fit sees only a table of two-digit regions by section letters:
+    under 3,000 rows, however many statements there are.
     """
 
     def rake(cells: pd.DataFrame) -> pd.DataFrame:

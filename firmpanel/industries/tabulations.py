@@ -71,7 +71,7 @@ def industry_concentration(cohort: DataFrame) -> DataFrame:
         *market,
         "n_firms",
         "revenue",
-        F.least(F.col("squares") / (revenue * revenue), F.lit(1.0)).alias("hhi"),
+        F.least(F.col("squares") / revenue / revenue, F.lit(1.0)).alias("hhi"),
         F.least(F.col("top_sales") / revenue, F.lit(1.0)).alias("top4_share"),
         "leader_inn",
     )

@@ -63,16 +63,21 @@ def with_range_counts(ranged: DataFrame, group: Sequence[str], weight: Column) -
 
 
 def with_ranks(
-    table: DataFrame, group: Sequence[str], value: str, identity: str, weight: str | None = None
+    table: DataFrame,
+    group: Sequence[str],
+    value: str,
+    identity: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add each row's standing among the non-null numbers ``value`` of its group.
 
     ``n_below`` counts the strictly lower rows, ``n_through`` also the equal ones, and ``n_total``
-    all of them. A row stands for ``weight`` rows if that is given. ``identity`` is any column
-    that varies among rows of equal value. ``table`` is read three times, so it should be stored.
+    all of them. A row stands for ``weight`` rows if that is given. If a group can hold a value
+    many times, name an ``identity`` column that varies among those rows. ``table`` is read three
+    times, so it should be stored.
     """
     size = F.col(weight) if weight else F.lit(1)
-    ranged = with_range_counts(with_value_ranges(table, value, identity), group, size)
+    ranged = with_range_counts(with_value_ranges(table, value, identity or value), group, size)
     in_order = Window.partitionBy(*group, "value_range", "shard").orderBy(value)
     equal = in_order.rangeBetween(Window.currentRow, Window.currentRow)
     all_equal = F.col("shard").isNotNull()

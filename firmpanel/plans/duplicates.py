@@ -10,7 +10,7 @@ from firmpanel.operators.duplicates import count_by_year, deduplicate, duplicate
 from firmpanel.sources.paths import child, require_apart
 from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_YEAR, replace_partitions, replace_year
-from firmpanel.sources.tables import read_years
+from firmpanel.sources.tables import local_table, read_years
 
 logger = logging.getLogger(__name__)
 
@@ -32,8 +32,9 @@ def audit_duplicates(
     """
     years = sorted(set(years))
     rows = materialize(duplicate_rows(read_years(spark, register_dir, years)))
-    summary = materialize(count_by_year(rows, years))
-    counts = sorted(summary.collect())
+    by_year = count_by_year(rows, years)
+    counts = sorted(by_year.collect())
+    summary = local_table(spark, counts, by_year.schema)
     for year, n_rows, n_firms in counts:
         logger.info("%d: %d duplicate rows of %d firms", year, n_rows, n_firms)
     if report_dir is not None:

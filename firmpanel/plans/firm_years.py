@@ -55,11 +55,11 @@ def revise_firm_years(profiles: DataFrame, new_rows: DataFrame, firm_years_dir:
     touched = broadcast_if_small(new_rows.select(*key).distinct())
     years = years_of(touched)
     finish_rewrites(profiles.sparkSession, firm_years_dir, BY_YEAR)
-    stored = read_firm_years(profiles.sparkSession, firm_years_dir)
-    kept = filter_years(stored, years).join(touched, key, "left_anti")
+    old = filter_years(read_firm_years(profiles.sparkSession, firm_years_dir), years)
+    kept = old.join(touched, key, "left_anti")
     tallies = tally_profiles(filter_years(profiles, years)).join(touched, key, "left_semi")
     revised = finish_tallies(tallies).withColumn("refreshed", F.lit(True))
-    rewrite_partitions(kept.unionByName(revised), firm_years_dir, BY_YEAR)
+    rewrite_partitions(old, kept.unionByName(revised), firm_years_dir, BY_YEAR)
 
 
 def archives_to_firm_years(spark: SparkSession, archives_dir: str, output_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from firmpanel.schemas import INGESTED_FIRM_MONTH, LONG, STRING, schema_of
 from firmpanel.sources.archives import MEMBER, decode_archives, snapshot_archives
 from firmpanel.sources.documents import decode_xml_files
 from firmpanel.sources.files import list_folder
-from firmpanel.sources.paths import child
-from firmpanel.sources.sinks import BY_SOURCE, replace_partitions
+from firmpanel.sources.paths import child, entry_names
+from firmpanel.sources.sinks import BY_SOURCE, append_rows, replace_partitions
 from firmpanel.sources.tables import read_or_empty
 
 logger = logging.getLogger(__name__)
@@ -62,6 +62,7 @@ def ingest_archives(
     its rows are stored. ``resume`` skips the sources whose archives are all logged unchanged.
     ``on_stored`` is told the sources of each finished wave.
     """
+    _require_source_layout(spark, register_dir)
     archives = snapshot_archives(list_folder(spark, input_dir)).withColumns(
         {"archive": F.col("name"), "source_tag": source_tag(F.col("name"))}
     )
@@ -98,9 +99,19 @@ def _log_dir(register_dir: str) -> str:
     return child(register_dir, "_ingest", "log")
 
 
+def _require_source_layout(spark: SparkSession, register_dir: str) -> None:
+    """Refuse a table that is stored by fewer levels; adding sources would make it unreadable."""
+    folder = register_dir
+    for level in BY_SOURCE:
+        names = [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
+        if not all(name.startswith(f"{level}=") for name in names):
+            raise ValueError(f"{register_dir} is not stored by {', '.join(BY_SOURCE)}")
+        folder = child(folder, *names[:1])
+
+
 def _set_failures_aside(parsed: Parsed, error_log: str) -> DataFrame:
     failures = parsed.failures.withColumn("logged_at", F.current_timestamp())
-    failures.write.mode("append").parquet(str(error_log))
+    append_rows(failures, error_log, gather=False)
     return parsed.firm_months
 
 

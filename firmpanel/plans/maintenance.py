@@ -30,9 +30,8 @@ def upsert_firm_months(load: DataFrame, current_dir: str) -> None:
     """
     load = load.select(*CURRENT_FIRM_MONTH.names)
     finish_rewrites(load.sparkSession, current_dir, BY_MONTH)
-    stored = read_current_firm_months(load.sparkSession, current_dir)
-    merged = latest_loaded(filter_months_of(stored, load).unionByName(load))
-    rewrite_partitions(merged, current_dir, BY_MONTH)
+    old = filter_months_of(read_current_firm_months(load.sparkSession, current_dir), load)
+    rewrite_partitions(old, latest_loaded(old.unionByName(load)), current_dir, BY_MONTH)
 
 
 def read_current_firm_months(spark: SparkSession, current_dir: str) -> DataFrame:

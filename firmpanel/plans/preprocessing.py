@@ -55,5 +55,5 @@ def run_preprocessing(
             elapsed = time.monotonic() - started
             logger.info("stage %s took %.1f s", stage, elapsed)
             report = counts.select(F.lit(stage).alias("stage"), "*")
-            reports.append(report.withColumn("elapsed_seconds", F.lit(elapsed)))
+            reports.append(report.withColumn("elapsed_seconds", F.lit(round(elapsed, 2))))
     return union_by_name(reports)

@@ -9,7 +9,7 @@ from firmpanel.operators.conform import union_by_name
 from firmpanel.operators.duplicates import duplicate_rows
 from firmpanel.operators.joins import join_lookup
 from firmpanel.operators.periods import calendar_of, filter_months_of
-from firmpanel.schemas import FIRM_MONTH, FIRM_MONTH_KEY, SIZE_CATEGORIES, WIDE_ATTRIBUTES
+from firmpanel.schemas import FIRM_MONTH, FIRM_MONTH_KEY, SIZE_CATEGORIES, WIDE_ATTRIBUTES, YES
 from firmpanel.session import shuffle_width
 from firmpanel.sources.scratch import materialize
 
@@ -46,6 +46,16 @@ def duplicate_conflicts(firm_months: DataFrame) -> DataFrame:
     )
 
 
+def source_counts(firm_months: DataFrame) -> DataFrame:
+    """Per delivery and month: rows, firms, rows with a licence and rows with a headcount."""
+    return firm_months.groupBy("source_tag", "year", "month").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("inn").alias("n_firms"),
+        F.count_if(F.col("license") == YES).alias("n_licensed"),
+        F.count("headcount").alias("n_with_headcount"),
+    )
+
+
 def source_overlap(firm_months: DataFrame) -> DataFrame:
     """The pairs of deliveries that supplied the same firm-months, and how many they share.
 

@@ -63,7 +63,7 @@ def line_profile(cohort: DataFrame) -> DataFrame:
         ratio(F.sum(value * n_rows), sum_where(value.isNotNull(), n_rows)).alias("mean_value"),
     )
     medians = (
-        with_ranks(frequencies.dropna(subset="value"), group, "value", "year", weight="n_rows")
+        with_ranks(frequencies.dropna(subset="value"), group, "value", weight="n_rows")
         .groupBy(*group)
         .agg(exact_percentile("value", 0.5).alias("median_value"))
     )

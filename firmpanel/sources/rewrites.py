@@ -25,11 +25,14 @@ def finish_rewrites(spark: SparkSession, root: str, by: Sequence[str]) -> None:
             touch(spark, child(pending, "done"))
 
 
-def rewrite_partitions(table: DataFrame, root: str, by: Sequence[str]) -> None:
-    """Replace the partitions for which ``table`` has rows; ``table`` may read from ``root``."""
-    spark = table.sparkSession
+def rewrite_partitions(old: DataFrame, merged: DataFrame, root: str, by: Sequence[str]) -> None:
+    """Replace some partitions, whose stored rows are ``old``, with ``merged``."""
+    if old.isEmpty():
+        replace_partitions(merged, root, by)
+        return
+    spark = merged.sparkSession
     pending = child(root, _PENDING, uuid.uuid4().hex)
-    table.hint("rebalance", *by).write.parquet(child(pending, "rows"))
+    merged.hint("rebalance", *by).write.parquet(child(pending, "rows"))
     touch(spark, child(pending, "ready"))
     _swap_in(spark, pending, root, by)
     # Only what this call created is removed, the marker first so no partial copy looks ready.

@@ -1,4 +1,4 @@
-"""Writing Parquet tables so that a job can be run again without doubling or losing rows.
+"""Writing Parquet tables.
 
 Nothing here clears a table's root: a write replaces only the partitions that it delivers.
 """
@@ -14,13 +14,10 @@ BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
 BY_SOURCE = ("year", "month", "source_tag")
 
-WRITE_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
-    # Creating a file costs more than filling a small one, so even a small write uses every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    # A task that feeds only a few folders keeps their files open instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
+# Creating a file costs more than filling a small one, so even a small write uses every core.
+_GATHERED_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+# A task that feeds only a few folders keeps their files open instead of sorting its rows.
+_DIRECT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 
 
 def replace_partitions(
@@ -32,14 +29,22 @@ def replace_partitions(
     task does not leave a small file in every folder. Turn it off for input that is already
     laid out by the same columns.
     """
-    _write(table, root, by, gather, overwrite="dynamic")
+    _write(table, root, by, gather, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def replace_year(
     table: DataFrame, root: str, year: int, by: Sequence[str] = (), *, gather: bool = True
 ) -> None:
     """Make ``table`` the whole content of one year folder and keep all other years."""
-    _write(table.drop("year"), year_folder(root, year), by, gather, overwrite="static")
+    folder = year_folder(root, year)
+    _write(table.drop("year"), folder, by, gather, "overwrite", partitionOverwriteMode="static")
+
+
+def append_rows(
+    table: DataFrame, root: str, by: Sequence[str] = (), *, gather: bool = True
+) -> None:
+    """Add the rows to a table. Unlike the other writes, doing this twice stores them twice."""
+    _write(table, root, by, gather, "append")
 
 
 def write_new_table(table: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +53,11 @@ def write_new_table(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(str(folder))
 
 
-def _write(table: DataFrame, path: str, by: Sequence[str], gather: bool, overwrite: str) -> None:
+def _write(
+    table: DataFrame, path: str, by: Sequence[str], gather: bool, mode: str, **options: str
+) -> None:
     if gather:
         table = table.hint("rebalance", *by)
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    with sql_settings(table.sparkSession, WRITE_SETTINGS):
-        writer.partitionBy(*by).parquet(str(path))
+    settings = WIDE_ROW_SETTINGS | (_GATHERED_SETTINGS if gather else _DIRECT_SETTINGS)
+    with sql_settings(table.sparkSession, settings):
+        table.write.mode(mode).options(**options).partitionBy(*by).parquet(str(path))

@@ -37,6 +37,11 @@ def test_ready_made_query_can_be_stored(spark, sample_tables, tmp_path, run):
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+def test_missing_year_ends_with_a_short_message(tmp_path, run):
+    with pytest.raises(SystemExit, match="firmpanel audit: missing year folders"):
+        run("audit", tmp_path, "--years", "2031")
+
+
 def test_year_lists():
     assert cli.year_list("2019,2021-2023") == [2019, 2021, 2022, 2023]
     with pytest.raises(ValueError):

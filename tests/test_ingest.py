@@ -6,7 +6,17 @@ from firmpanel.plans import ingest
 from firmpanel.plans.duplicates import audit_duplicates
 from firmpanel.plans.firm_years import archives_to_firm_years
 from firmpanel.plans.ingest import ingest_archives, read_error_log, read_register
-from tests.builders import archive, data_files, document, put_files, record, snapshot
+from firmpanel.sources.sinks import BY_MONTH, replace_partitions
+from tests.builders import (
+    archive,
+    data_files,
+    document,
+    month,
+    put_files,
+    record,
+    register,
+    snapshot,
+)
 from tests.comparing import assert_rows
 
 JANUARY, FEBRUARY = "10.01.2024", "10.02.2024"
@@ -102,6 +112,14 @@ def test_input_without_kept_records_stores_nothing(spark, tmp_path, target, file
     assert not list(tmp_path.glob("register/year=*"))
 
 
+def test_table_stored_without_sources_is_refused(spark, downloads, target):
+    replace_partitions(register(spark, month("A", 2024, 1)), target, BY_MONTH)
+    before = data_files(target)
+    with pytest.raises(ValueError, match="is not stored by year, month, source_tag"):
+        ingest_archives(spark, downloads, target)
+    assert data_files(target) == before
+
+
 def test_unusual_tags_and_dates_survive_storage(spark, tmp_path, target):
     tags = ["007", "_late", "снимок 1.xml", "a=b%20c: [d]", ""]
     files = {f"{tag}.zip": snapshot(record("A", "1.3.0001", included="1.1.1000")) for tag in tags}

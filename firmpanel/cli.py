@@ -17,7 +17,7 @@ from firmpanel.plans.duplicates import audit_duplicates, clean_year
 from firmpanel.plans.extracts import store_firm_sample
 from firmpanel.plans.firm_years import archives_to_firm_years, build_firm_years, refresh_firm_years
 from firmpanel.plans.ingest import ingest_archives, read_error_log, read_register
-from firmpanel.plans.maintenance import compact_register, upsert_firm_months
+from firmpanel.plans.maintenance import adopt_register, compact_register, upsert_firm_months
 from firmpanel.plans.preprocessing import STAGES, run_preprocessing
 from firmpanel.plans.statements import prepare_statements
 from firmpanel.quality.register import source_counts
@@ -130,6 +130,11 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     upsert_firm_months(read_table(spark, args.load), args.output)
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Copy a register without source folders into one that can be ingested into."""
+    adopt_register(spark, args.register, args.output)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the register into few large files per month."""
     compact_register(spark, args.register, args.output)
@@ -238,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_rollup, "register", "output", years=some_years)
     command(_refresh, "register", "output", sources=sources)
     command(_upsert, "load", "output")
+    command(_adopt, "register", "output")
     command(_compact, "register", "output")
     command(_lookup, "register", "inn", year=year)
     command(_spot_check, "register", year=year, seed=seed)

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmpanel.functions.numbers import sum_where
 from firmpanel.functions.parsing import parse_code
-from firmpanel.schemas import FIRM_YEAR, FIRM_YEAR_KEY, YES, has_column
+from firmpanel.schemas import FIRM_YEAR, FIRM_YEAR_KEY, NO, YES, has_column
 
 # Monthly attribute -> the firm-year column that holds its most frequent value.
 MODAL_COLUMNS = {
@@ -29,6 +30,9 @@ MODAL_COLUMNS = {
 # Parsed XML has neither of these, and is rolled up with nulls in their place.
 _OPTIONAL_ATTRIBUTES = ("region", "main_okved")
 
+# Nearly every firm says no to these. That answer gets no tally; its count is what the others leave.
+_RARE_FLAGS = ("sign_new", "sign_social")
+
 # How each partial measure combines across groups of rows.
 _MERGES = {
     "first_month": F.min,
@@ -63,6 +67,7 @@ def tally_profiles(profiles: DataFrame) -> DataFrame:
     carries_measures = _is_tally_of("category")
     return (
         profiles.select("*", F.posexplode(F.array(*MODAL_COLUMNS)).alias("attribute", "value"))
+        .filter(~(_is_tally_of(*_RARE_FLAGS) & F.col("value").eqNullSafe(NO)))
         .withColumns({name: F.when(carries_measures, F.col(name)) for name in _MERGES})
         .groupBy(*FIRM_YEAR_KEY, "attribute", "value")
         .agg(F.sum("n_rows").alias("n_rows"), *_merged_measures())
@@ -71,13 +76,10 @@ def tally_profiles(profiles: DataFrame) -> DataFrame:
 
 def finish_tallies(tallies: DataFrame, *, nulls_compete: bool = True) -> DataFrame:
     """The firm-year table from tallies."""
-    votes = F.col("n_rows")
-    if not nulls_compete:
-        votes = F.when(F.col("value").isNotNull(), votes).otherwise(0)
-    modes = [_first_value(name, -votes).alias(result) for name, result in MODAL_COLUMNS.items()]
+    modes = [_mode(name, nulls_compete).alias(result) for name, result in MODAL_COLUMNS.items()]
     # Both ends take the lowest category of a repeated month, so a single month shows no change.
-    opening = parse_code(_first_value("category", F.col("first_month")))
-    closing = parse_code(_first_value("category", -F.col("last_month")))
+    opening = parse_code(_first_tally("category", F.col("first_month"))["value"])
+    closing = parse_code(_first_tally("category", -F.col("last_month"))["value"])
     return (
         tallies.repartition(*FIRM_YEAR_KEY)
         .groupBy(*FIRM_YEAR_KEY)
@@ -145,10 +147,23 @@ def _half_year_means() -> dict[str, Column]:
     }
 
 
-def _is_tally_of(attribute: str) -> Column:
-    return F.col("attribute") == list(MODAL_COLUMNS).index(attribute)
+def _is_tally_of(*attributes: str) -> Column:
+    return F.col("attribute").isin([list(MODAL_COLUMNS).index(name) for name in attributes])
+
 
+def _first_tally(attribute: str, order: Column) -> Column:
+    """Aggregate: the attribute's tally that is first by ``order``, then null, then the lowest."""
+    return F.min(F.when(_is_tally_of(attribute), F.struct(order.alias("order"), "value")))
 
-def _first_value(attribute: str, order: Column) -> Column:
-    """Aggregate: the attribute's value that is first by ``order``, then null, then the lowest."""
-    return F.min(F.when(_is_tally_of(attribute), F.struct(order.alias("order"), "value")))["value"]
+
+def _mode(attribute: str, nulls_compete: bool) -> Column:
+    """Aggregate: the attribute's most frequent value."""
+    votes = F.col("n_rows")
+    if not nulls_compete:
+        votes = F.when(F.col("value").isNotNull(), votes).otherwise(0)
+    winner = _first_tally(attribute, -votes)
+    if attribute in _RARE_FLAGS:
+        n_rows = sum_where(_is_tally_of("category"), "n_rows")
+        n_no = n_rows - sum_where(_is_tally_of(attribute), "n_rows")
+        winner = F.least(winner, F.struct((-n_no).alias("order"), F.lit(NO).alias("value")))
+    return winner["value"]

@@ -1,4 +1,4 @@
-"""Upkeep of a stored register: merging new loads into it and compacting its files."""
+"""Upkeep of a stored register: merging in loads, changing its layout and compacting it."""
 
 import math
 
@@ -13,11 +13,14 @@ from firmpanel.session import core_count
 from firmpanel.sources.paths import require_apart
 from firmpanel.sources.rewrites import finish_rewrites, rewrite_partitions
 from firmpanel.sources.scratch import materialize
-from firmpanel.sources.sinks import BY_MONTH, replace_partitions
+from firmpanel.sources.sinks import BY_MONTH, BY_SOURCE, replace_partitions
 from firmpanel.sources.tables import read_or_empty, read_table
 
 DEFAULT_FILE_BYTES = 512 << 20
 
+# How a register without source folders records the delivery that a file came from.
+_TAGGED_FILE_NAME = r"\Apart-[0-9]+_from_(.+)\.parquet\z"
+
 # Compaction moves rows in runs of this length, so that even one huge file is shared out.
 _RUN_ROWS = 10_000
 
@@ -39,6 +42,19 @@ def read_current_firm_months(spark: SparkSession, current_dir: str) -> DataFrame
     return read_or_empty(spark, current_dir, CURRENT_FIRM_MONTH)
 
 
+def adopt_register(spark: SparkSession, plain_dir: str, register_dir: str) -> None:
+    """Copy a plain ``year=/month=`` register into the layout that ingests can add to.
+
+    A file named like ``part-0_from_TAG.parquet`` keeps its source; others get ``adopted``.
+    """
+    require_apart(spark, plain_dir, register_dir)
+    tag = F.regexp_extract("_metadata.file_name", _TAGGED_FILE_NAME, 1)
+    tagged = read_table(spark, plain_dir).withColumn(
+        "source_tag", F.when(tag != "", tag).otherwise("adopted")
+    )
+    replace_partitions(tagged, register_dir, BY_SOURCE, gather=False)
+
+
 def compact_register(
     spark: SparkSession,
     register_dir: str,

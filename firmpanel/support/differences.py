@@ -4,154 +4,72 @@ Each cohort is compared with never-supported firms, from the year before its sup
 Callaway and Sant'Anna (2021).
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmpanel.schemas import BOOLEAN, DOUBLE, INT, schema_of
-from firmpanel.session import shuffle_width
+from firmpanel.operators.periods import years_of
 from firmpanel.sources.scratch import materialize
 from firmpanel.support.treatment import by_year, with_cohorts
 
-_DRAW_SUMS = schema_of(support_year=INT, treated=BOOLEAN, draw=INT, copies=DOUBLE, total=DOUBLE)
-_FIRMS_PER_BLOCK = 256
-_UNIFORM_BITS = 16
-
-
-def cohort_changes(panel: DataFrame, grants: DataFrame) -> DataFrame:
-    """Each firm's ``change`` in the equity ratio from the year before ``support_year`` to ``year``.
-
-    A firm's history has one entry per year and is unpacked in place, so the changes themselves
-    need no shuffle.
-    """
-    histories = panel.groupBy("inn").agg(by_year(F.col("equity_ratio")).alias("history"))
-    return (
-        with_cohorts(histories, grants)
-        .withColumn("base", F.col("history")[F.col("base_year")])
-        .select("*", F.explode("history").alias("year", "ratio"))
-        .filter(F.col("year") != F.col("base_year"))
-        .withColumn("change", F.col("ratio") - F.col("base"))
-        .select("inn", "treated", "support_year", "year", "change")
-    )
-
+_MOMENTS = "array<struct<year: int, n: bigint, mean: double, variance: double>>"
 
-def _of_treated(value: str) -> Column:
-    return F.when(F.col("treated"), F.col(value))
 
+def equity_histories(panel: DataFrame) -> DataFrame:
+    """Each firm with a ``history`` that maps its years to its equity ratios."""
+    return panel.groupBy("inn").agg(by_year(F.col("equity_ratio")).alias("history"))
 
-def _of_controls(value: str) -> Column:
-    return F.when(~F.col("treated"), F.col(value))
 
+def change_until(year: Column) -> Column:
+    """A cohort member's change from the base year to ``year``; null without a statement then."""
+    return F.try_element_at("history", year) - F.try_element_at("history", "base_year")
 
-def event_study(panel: DataFrame, grants: DataFrame) -> DataFrame:
-    """The effect and its standard error for each cohort and each year before and after support.
 
-    Effects before the support should be near zero if the two groups were on parallel paths.
-    """
-    treated, controls = _of_treated("change"), _of_controls("change")
-    variance = sum(F.try_divide(F.var_samp(side), F.count(side)) for side in (treated, controls))
+def side_by_side(groups: DataFrame, *keys: str) -> DataFrame:
+    """Pair the rows of treated firms and of controls as the structs ``treated`` and ``control``."""
+    is_treated = F.col("treated")
+    values = F.struct(*groups.drop("treated", *keys).columns)
     return (
-        cohort_changes(panel, grants)
-        .groupBy("support_year", "year")
+        groups.groupBy(*keys)
         .agg(
-            (F.col("year") - F.col("support_year")).alias("event_time"),
-            F.count(treated).alias("n_treated"),
-            F.count(controls).alias("n_control"),
-            (F.avg(treated) - F.avg(controls)).alias("effect"),
-            F.sqrt(variance).alias("std_error"),
+            F.max(F.when(is_treated, values)).alias("treated"),
+            F.max(F.when(~is_treated, values)).alias("control"),
         )
-        .filter((F.col("n_treated") > 0) & (F.col("n_control") > 0))
+        .dropna(subset=["treated", "control"])
     )
 
 
-def effect_bootstrap(
-    panel: DataFrame, grants: DataFrame, draws: int = 500, seed: int = 42, min_firms: int = 5
-) -> DataFrame:
-    """Each cohort's effect one year after support, with a standard error and a 95% interval.
+def event_study(panel: DataFrame, grants: DataFrame) -> DataFrame:
+    """The effect and its standard error for each cohort and each year before and after support.
 
-    This is a Poisson bootstrap: how often a firm is in a resample follows from a hash of the
-    firm and the draw. Tasks therefore resample their own rows, all draws in one pass, and a
-    retried task repeats itself. Each resample moves a group's mean by its firms' deviations over
-    the original group size, which stays defined for a resample that misses a small group.
+    Effects before the support should be near zero if the two groups were on parallel paths. All
+    years are summed side by side in one aggregation, so a firm's years are never paired as rows.
     """
-    changes = materialize(
-        cohort_changes(panel, grants)
-        .filter(F.col("year") == F.col("support_year") + 1)
-        .select("support_year", "treated", "change", F.xxhash64("inn", F.lit(seed)).alias("firm"))
-        .repartition(shuffle_width(panel.sparkSession), "firm")
-    )
-    cohorts = (
-        changes.groupBy("support_year")
-        .agg(
-            F.count(_of_treated("change")).alias("n_treated"),
-            F.count(_of_controls("change")).alias("n_control"),
-            F.avg(_of_treated("change")).alias("mean_treated"),
-            F.avg(_of_controls("change")).alias("mean_control"),
+    histories = materialize(equity_histories(panel))
+    years = years_of(histories.select(F.explode(F.map_keys("history")).alias("year")))
+
+    def moments(year: int) -> Column:
+        change = change_until(F.lit(year))
+        return F.struct(
+            F.lit(year).alias("year"),
+            F.count(change).alias("n"),
+            F.avg(change).alias("mean"),
+            F.try_divide(F.var_samp(change), F.count(change)).alias("variance"),
         )
-        .filter(F.least("n_treated", "n_control") >= min_firms)
-        .withColumn("effect", F.col("mean_treated") - F.col("mean_control"))
-    )
-    resamples = (
-        changes.mapInPandas(partial(_resample, draws), _DRAW_SUMS)
-        .groupBy("support_year", "draw")
-        .agg(
-            F.sum(_of_treated("copies")).alias("copies_treated"),
-            F.sum(_of_treated("total")).alias("total_treated"),
-            F.sum(_of_controls("copies")).alias("copies_control"),
-            F.sum(_of_controls("total")).alias("total_control"),
-        )
-    )
 
-    def shift(side: str) -> Column:
-        deviations = F.col(f"total_{side}") - F.col(f"copies_{side}") * F.col(f"mean_{side}")
-        return deviations / F.col(f"n_{side}")
-
-    resampled = F.col("effect") + shift("treated") - shift("control")
-    return (
-        resamples.join(cohorts, "support_year")
-        .groupBy("support_year", "n_treated", "n_control", "effect")
-        .agg(
-            F.stddev(resampled).alias("std_error"),
-            F.least(F.percentile(resampled, 0.025), "effect").alias("ci_low"),
-            F.greatest(F.percentile(resampled, 0.975), "effect").alias("ci_high"),
-        )
+    year, support_year = F.col("year"), F.col("support_year")
+    groups = (
+        with_cohorts(histories, grants)
+        .groupBy(support_year, "treated")
+        .agg(F.array(*map(moments, years)).cast(_MOMENTS).alias("years"))
+        .select(support_year, "treated", F.inline("years"))
+        .filter((F.col("n") > 0) & (year != support_year - 1))
+    )
+    return side_by_side(groups, "support_year", "year").select(
+        support_year,
+        year,
+        (year - support_year).alias("event_time"),
+        F.col("treated.n").alias("n_treated"),
+        F.col("control.n").alias("n_control"),
+        (F.col("treated.mean") - F.col("control.mean")).alias("effect"),
+        F.sqrt(F.col("treated.variance") + F.col("control.variance")).alias("std_error"),
     )
-
-
-def _poisson_quantiles() -> np.ndarray:
-    """The Poisson(1) count for each of the equally likely values of a small uniform integer."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
-    size = 1 << _UNIFORM_BITS
-    return np.searchsorted(cumulative, (np.arange(size) + 0.5) / size).astype(float)
-
-
-def _uniform_integers(firms: np.ndarray, draws: int) -> np.ndarray:
-    """A firms-by-draws matrix from the SplitMix64 generator, seeded with each firm's hash."""
-    steps = np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    state = firms.astype(np.uint64)[:, None] + steps
-    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state >> np.uint64(64 - _UNIFORM_BITS)).astype(np.intp)
-
-
-def _resample(draws: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per cohort, group and draw: how many of this task's firms are drawn, and their sum."""
-    counts = _poisson_quantiles()
-    sums: dict[tuple, np.ndarray] = {}
-    for batch in batches:
-        for group, rows in batch.groupby(["support_year", "treated"]):
-            firms, changes = rows["firm"].to_numpy(), rows["change"].to_numpy()
-            copies, total = sums.setdefault(group, np.zeros((2, draws)))
-            for start in range(0, len(rows), _FIRMS_PER_BLOCK):
-                block = slice(start, start + _FIRMS_PER_BLOCK)
-                drawn = counts[_uniform_integers(firms[block], draws)]
-                copies += drawn.sum(axis=0)
-                total += changes[block] @ drawn
-    for (support_year, treated), (copies, total) in sums.items():
-        columns = (support_year, treated, np.arange(draws), copies, total)
-        yield pd.DataFrame(dict(zip(_DRAW_SUMS.names, columns)))

@@ -5,7 +5,11 @@ system with one unknown per *cell*, a year and industry section. Spark sums its
 it is solved directly, so the result is exact after a fixed number of passes over the panel.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +109,10 @@ def _cell_sums(rows: DataFrame) -> list[Row]:
 def _shared_firms(rows: DataFrame, keys: list[tuple]) -> np.ndarray:
     """For any two cells, the firms that are in both, each weighted by one over its years.
 
-    Firms are first counted by their path through the cells, which has one step per year.
+    Firms are counted by their path through the cells, which has one step per year. Each task
+    turns its paths into a partial matrix, and Spark adds those up.
     """
+    n_cells = len(keys)
     numbered = [(*key, number) for number, key in enumerate(keys)]
     numbers = local_table(rows.sparkSession, numbered, schema_of(_CELL, cell=INT))
     entries = (
@@ -115,12 +121,22 @@ def _shared_firms(rows: DataFrame, keys: list[tuple]) -> np.ndarray:
         .agg(F.sort_array(F.collect_list("cell")).alias("path"))
         .groupBy("path")
         .agg((F.count("*") / F.size("path")).alias("weight"))
-        .withColumn("row", F.explode("path"))
-        .withColumn("column", F.explode("path"))
+        .mapInArrow(partial(_partial_matrix, n_cells), "row long, column long, weight double")
         .groupBy("row", "column")
         .agg(F.sum("weight").alias("weight"))
         .toArrow()
     )
-    shared = np.zeros((len(keys), len(keys)))
+    shared = np.zeros((n_cells, n_cells))
     shared[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["weight"].to_numpy()
     return shared
+
+
+def _partial_matrix(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = np.zeros((n_cells, n_cells))
+    for batch in batches:
+        paths = batch["path"]
+        visits = np.zeros((len(paths), n_cells))
+        visits[paths.value_parent_indices().to_numpy(), paths.flatten().to_numpy()] = 1
+        shared += (visits.T * batch["weight"].to_numpy()) @ visits
+    filled = shared.nonzero()
+    yield pa.record_batch([*filled, shared[filled]], names=["row", "column", "weight"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmpanel.study import Tables
 from firmpanel.support import differences, matching, treatment
+from firmpanel.support.bootstrap import effect_bootstrap
 from firmpanel.support.firm_effects import effects_by_firm
 from firmpanel.support.fixed_effects import fixed_effects_estimate
 from firmpanel.support.synthetic_control import synthetic_controls
@@ -41,7 +42,7 @@ def support_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 def support_effect_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cohort's effect with an uncertainty range from 500 resamples of firms."""
     tables = Tables(spark, tables_dir)
-    return differences.effect_bootstrap(tables.panel, tables.grants)
+    return effect_bootstrap(tables.panel, tables.grants)
 
 
 def support_fixed_effects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,6 +92,8 @@ def _statements(chance: random.Random, count: int) -> list[dict]:
             region=pick([None, "07", "08"]),
             okved_section=pick([None, "G", "G", "G", "g"]),
             okved=pick([None, "4", "47.1", "47.2"]),
+            age=pick([None, -2, 0, 7]),
+            outlier=pick([None, 0, 0, 1, 2]),
             filed=pick([None, 0, 1, 1]),
             eligible=pick([None, 0, *[1] * 20]),
             financial=pick([None, 1, *[0] * 20]),

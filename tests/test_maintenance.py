@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from firmpanel.plans.ingest import ingest_archives, read_register
 from firmpanel.plans.maintenance import (
+    adopt_register,
     compact_register,
     read_current_firm_months,
     upsert_firm_months,
@@ -17,7 +19,7 @@ from firmpanel.schemas import WIDE_FIRM_MONTH
 from firmpanel.sources import rewrites
 from firmpanel.sources.sinks import BY_MONTH, BY_SOURCE, replace_partitions, write_new_table
 from firmpanel.sources.tables import read_table
-from tests.builders import data_files, month, register, utc
+from tests.builders import data_files, month, put_files, record, register, snapshot, utc
 from tests.comparing import assert_rows, rows_of
 
 EARLIER = [
@@ -69,6 +71,18 @@ def test_stop_in_the_middle_of_a_swap_loses_nothing(spark, tmp_path, monkeypatch
     assert_merged(spark, tmp_path)
 
 
+def test_adopted_register_keeps_its_sources(spark, tmp_path):
+    folder = tmp_path / "plain/year=2024/month=1"
+    folder.mkdir(parents=True)
+    for inn, name in {"A": "part-0_from_data-1", "B": "part-0_from_data-2", "C": "other"}.items():
+        pq.write_table(pa.table({"inn": [inn]}), folder / f"{name}.parquet")
+    adopt_register(spark, tmp_path / "plain", tmp_path / "register")
+    reissue = put_files(tmp_path / "downloads", {"data-2-a.zip": snapshot(record("X"))})
+    ingest_archives(spark, reissue, tmp_path / "register")
+    stored = read_register(spark, tmp_path / "register").select("source_tag", "inn")
+    assert_rows(stored, [("data-1", "A"), ("data-2", "X"), ("adopted", "C")])
+
+
 def test_compaction_joins_sources_and_keeps_every_row(spark, tmp_path):
     rows = [
         month("A", 2024, number, source_tag=tag, other_okved=["b", None, "a"])

@@ -6,7 +6,6 @@ from importlib.util import find_spec
 import pytest
 
 from firmpanel.catalog import ready_made_queries
-from tests.awkward_tables import write_awkward_tables
 from tests.comparing import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -25,11 +24,6 @@ ON_AWKWARD_TABLES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_tables, name):
     assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, STATEMENTS[name])

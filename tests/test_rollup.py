@@ -51,10 +51,11 @@ def test_each_attribute_has_its_own_mode(spark):
 
 
 def test_nulls_can_be_kept_out_of_the_modes(spark):
-    regions = [("A", None), ("A", None), ("A", "07"), ("B", None)]
-    firm_months = register(spark, *(month(inn, 2024, 1, region=code) for inn, code in regions))
-    firm_years = firm_year_rollup(firm_months, nulls_compete=False)
-    assert_rows(firm_years.select("inn", "region"), [("A", "07"), ("B", None)])
+    codes = [("A", None), ("A", None), ("A", "2"), ("B", None)]
+    rows = [month(inn, 2024, 1, region=code, sign_new=code) for inn, code in codes]
+    firm_years = firm_year_rollup(register(spark, *rows), nulls_compete=False)
+    expected = [("A", "2", "2"), ("B", None, None)]
+    assert_rows(firm_years.select("inn", "region", "sign_new"), expected)
 
 
 def test_parsed_rows_roll_up_without_region_and_industry(spark):

@@ -1,6 +1,7 @@
 """The estimates stay within their error bounds of the exact figures."""
 
 import numpy as np
+import pytest
 
 from firmpanel.operators.sql import COHORT
 from firmpanel.sketches import queries
@@ -8,28 +9,33 @@ from firmpanel.sketches.summaries import HEADLINE_LINES, PERCENTILES
 from tests.comparing import rows_of, run_sql
 
 
-def test_distinct_firms_are_within_five_percent(spark, large_tables):
+@pytest.fixture(params=["large_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_firms_are_within_five_percent(spark, tables):
     sql = """
     SELECT ['year_region', 'year', 'region', 'all'][grouping(year, region) + 1], year, region,
            count(*), count(DISTINCT inn)
     FROM firm_months GROUP BY CUBE (year, region)
     """
-    exact = {row[:3]: row[3:] for row in rows_of(run_sql(large_tables, sql))}
-    for *group, n_rows, n_firms in rows_of(queries.approx_distinct_firms(spark, large_tables)):
+    exact = {row[:3]: row[3:] for row in rows_of(run_sql(tables, sql))}
+    for *group, n_rows, n_firms in rows_of(queries.approx_distinct_firms(spark, tables)):
         true_rows, true_firms = exact.pop(tuple(group))
         assert n_rows == true_rows
         assert abs(n_firms - true_firms) <= max(2, 0.05 * true_firms)
     assert not exact
 
 
-def test_quantile_ranks_are_within_half_a_point(spark, large_tables):
+def test_quantile_ranks_are_within_half_a_point(spark, tables):
     sql = f"""
     SELECT year, okved_section, line_name, unnest({list(PERCENTILES)}), list(amount)
     FROM ({COHORT}) UNPIVOT (amount FOR line_name IN ({", ".join(HEADLINE_LINES)}))
     GROUP BY year, okved_section, line_name
     """
-    exact = {row[:4]: np.array(row[4]) for row in rows_of(run_sql(large_tables, sql))}
-    for *group, n_values, estimate in rows_of(queries.approx_line_quantiles(spark, large_tables)):
+    exact = {row[:4]: np.array(row[4]) for row in rows_of(run_sql(tables, sql))}
+    for *group, n_values, estimate in rows_of(queries.approx_line_quantiles(spark, tables)):
         values, share = exact.pop(tuple(group)), group[-1] / 100
         assert n_values == len(values)
         assert (values < estimate).mean() <= share + 0.005
@@ -37,7 +43,7 @@ def test_quantile_ranks_are_within_half_a_point(spark, large_tables):
     assert not exact
 
 
-def test_all_frequent_values_are_found_and_no_rare_ones(spark, large_tables):
+def test_all_frequent_values_are_found_and_no_rare_ones(spark, tables):
     sql = """
     SELECT column_name, item, count(*), (sum(count(*)) OVER (PARTITION BY column_name))::BIGINT
     FROM (SELECT 'inn' AS column_name, inn AS item FROM firm_months
@@ -45,8 +51,8 @@ def test_all_frequent_values_are_found_and_no_rare_ones(spark, large_tables):
           UNION ALL SELECT 'other_okved', unnest(other_okved) FROM firm_months)
     WHERE item IS NOT NULL GROUP BY column_name, item
     """
-    exact = {row[:2]: row[2:] for row in rows_of(run_sql(large_tables, sql))}
-    for *item, n_items, estimate in rows_of(queries.approx_frequent_values(spark, large_tables)):
+    exact = {row[:2]: row[2:] for row in rows_of(run_sql(tables, sql))}
+    for *item, n_items, estimate in rows_of(queries.approx_frequent_values(spark, tables)):
         count, total = exact.pop(tuple(item))
         assert n_items == total
         assert count >= 0.004 * total

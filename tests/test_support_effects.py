@@ -8,8 +8,9 @@ import pytest
 
 from firmpanel.operators.statements import study_panel
 from firmpanel.session import sql_settings
+from firmpanel.study import Tables
 from firmpanel.support import queries
-from firmpanel.support.differences import effect_bootstrap
+from firmpanel.support.bootstrap import effect_bootstrap
 from firmpanel.support.firm_effects import effects_by_firm
 from firmpanel.support.fixed_effects import fixed_effects_estimate
 from firmpanel.support.sql import PANEL_WITH_SUPPORT, SUPPORT_EVENT_STUDY
@@ -20,6 +21,11 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 SUPPORT_YEAR = 2021
 
 
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def economy(spark, effect_of_size, n_firms=1_500):
     """A panel, grants and a register in which stronger firms are likelier to be supported."""
     chance = np.random.default_rng(7)
@@ -41,8 +47,8 @@ def economy(spark, effect_of_size, n_firms=1_500):
     return panel, grants(spark, *decisions), register(spark, *listings)
 
 
-def test_fixed_effects_equal_least_squares_with_every_dummy(spark, sample_tables):
-    rows = run_sql(sample_tables, PANEL_WITH_SUPPORT).to_pandas()
+def test_fixed_effects_equal_least_squares_with_every_dummy(spark, tables):
+    rows = run_sql(tables, PANEL_WITH_SUPPORT).to_pandas()
     cell = rows.year.astype(str) + rows.okved_section.fillna("?")
     dummies = np.hstack([pd.get_dummies(rows.inn), pd.get_dummies(cell)]).astype(float)
     values = np.column_stack([rows.year >= rows.support_year, rows.equity_ratio])
@@ -51,7 +57,7 @@ def test_fixed_effects_equal_least_squares_with_every_dummy(spark, sample_tables
     scores = pd.Series(treatment * (outcome - effect * treatment)).groupby(rows.inn).sum()
     std_error = np.sqrt((scores**2).sum()) / (treatment @ treatment)
     expected = [(len(rows), rows.inn.nunique(), effect, std_error)]
-    assert_rows(queries.support_fixed_effects(spark, sample_tables), expected)
+    assert_rows(queries.support_fixed_effects(spark, tables), expected)
 
 
 def test_fixed_effect_is_null_when_a_whole_section_is_supported_at_once(spark):
@@ -65,13 +71,13 @@ def test_fixed_effect_is_null_when_a_whole_section_is_supported_at_once(spark):
     assert_rows(estimate, [(12, 4, None, None)])
 
 
-def test_bootstrap_agrees_with_the_analytic_error(spark, sample_tables):
-    result = queries.support_effect_bootstrap(spark, sample_tables)
+def test_bootstrap_agrees_with_the_analytic_error(spark, tables):
+    result = queries.support_effect_bootstrap(spark, tables)
     cohorts = f"""
     SELECT support_year, n_treated, n_control, effect FROM ({SUPPORT_EVENT_STUDY})
     WHERE event_time = 1 AND least(n_treated, n_control) >= 5
     """
-    assert_matches_sql(result.drop("std_error", "ci_low", "ci_high"), sample_tables, cohorts)
+    assert_matches_sql(result.drop("std_error", "ci_low", "ci_high"), tables, cohorts)
     errors = f"""
     WITH panel AS ({PANEL_WITH_SUPPORT})
     SELECT cohort, sqrt(sum(variance))
@@ -81,7 +87,7 @@ def test_bootstrap_agrees_with_the_analytic_error(spark, sample_tables):
           WHERE coalesce(a.support_year = a.year + 1, true) GROUP BY a.year, a.support_year)
     GROUP BY cohort
     """
-    analytic = dict(rows_of(run_sql(sample_tables, errors)))
+    analytic = dict(rows_of(run_sql(tables, errors)))
     for row in result.collect():
         assert row.std_error == pytest.approx(analytic[row.support_year], rel=0.15)
         assert row.ci_low < row.effect < row.ci_high
@@ -117,3 +123,15 @@ def test_synthetic_controls_track_the_past_and_recover_the_effect(spark):
     assert paths.gap[paths.event_time < 0].abs().max() < 0.005
     assert paths.gap[paths.event_time >= 0].to_numpy() == pytest.approx(0.1, abs=0.015)
     assert paths.effective_donors.between(50, paths.n_donors).all()
+
+
+def test_awkward_rows_give_finite_effects(spark, awkward_tables):
+    firms = queries.support_effect_by_firm(spark, awkward_tables).toPandas()
+    assert len(firms) > 0
+    assert np.isfinite(firms[["expected_change", "effect"]]).all(axis=None)
+
+    tables = Tables(spark, awkward_tables)
+    paths = synthetic_controls(tables.panel, tables.grants, tables.firm_months, 1).toPandas()
+    assert len(paths) > 0
+    assert paths.synthetic_ratio.abs().max() <= 1 + 1e-9
+    assert paths.effective_donors.between(1 - 1e-9, paths.n_donors + 1e-9).all()

@@ -52,7 +52,7 @@ def firm_year_rollup(firm_months: DataFrame, *, nulls_compete: bool = True) -> D
     Repeated rows all count. The most frequent value smooths over one-month slips; ties go to
     null and then to the lowest value. With ``nulls_compete=False`` any value beats null.
     """
-    return finish_tallies(tally_profiles(profile_months(firm_months)), nulls_compete=nulls_compete)
+    return rollup_profiles(profile_months(firm_months), nulls_compete=nulls_compete)
 
 
 def profile_months(firm_months: DataFrame) -> DataFrame:
@@ -62,26 +62,15 @@ def profile_months(firm_months: DataFrame) -> DataFrame:
     return _measure(firm_months, by=list(MODAL_COLUMNS))
 
 
-def tally_profiles(profiles: DataFrame) -> DataFrame:
-    """The tallies of ``profiles``. Those of ``category`` also carry the other measures."""
-    carries_measures = _is_tally_of("category")
-    return (
-        profiles.select("*", F.posexplode(F.array(*MODAL_COLUMNS)).alias("attribute", "value"))
-        .filter(~(_is_tally_of(*_RARE_FLAGS) & F.col("value").eqNullSafe(NO)))
-        .withColumns({name: F.when(carries_measures, F.col(name)) for name in _MERGES})
-        .groupBy(*FIRM_YEAR_KEY, "attribute", "value")
-        .agg(F.sum("n_rows").alias("n_rows"), *_merged_measures())
-    )
-
-
-def finish_tallies(tallies: DataFrame, *, nulls_compete: bool = True) -> DataFrame:
-    """The firm-year table from tallies."""
+def rollup_profiles(profiles: DataFrame, *, nulls_compete: bool = True) -> DataFrame:
+    """The firm-year table from the profiles of all its rows."""
     modes = [_mode(name, nulls_compete).alias(result) for name, result in MODAL_COLUMNS.items()]
     # Both ends take the lowest category of a repeated month, so a single month shows no change.
     opening = parse_code(_first_tally("category", F.col("first_month"))["value"])
     closing = parse_code(_first_tally("category", -F.col("last_month"))["value"])
     return (
-        tallies.repartition(*FIRM_YEAR_KEY)
+        _tally(profiles)
+        .repartition(*FIRM_YEAR_KEY)
         .groupBy(*FIRM_YEAR_KEY)
         .agg(*_merged_measures(), *modes, (closing - opening).alias("category_trend"))
         .withColumns(_half_year_means())
@@ -136,6 +125,18 @@ def _measure(firm_months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _tally(profiles: DataFrame) -> DataFrame:
+    """The tallies of ``profiles``. Those of ``category`` also carry the other measures."""
+    carries_measures = _is_tally_of("category")
+    return (
+        profiles.select("*", F.posexplode(F.array(*MODAL_COLUMNS)).alias("attribute", "value"))
+        .filter(~(_is_tally_of(*_RARE_FLAGS) & F.col("value").eqNullSafe(NO)))
+        .withColumns({name: F.when(carries_measures, F.col(name)) for name in _MERGES})
+        .groupBy(*FIRM_YEAR_KEY, "attribute", "value")
+        .agg(F.sum("n_rows").alias("n_rows"), *_merged_measures())
+    )
+
+
 def _merged_measures() -> list[Column]:
     return [merge(name).alias(name) for name, merge in _MERGES.items()]
 

@@ -1,17 +1,14 @@
 """Building the stored firm-year table and keeping it up to date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmpanel.operators.duplicates import deduplicate
-from firmpanel.operators.joins import broadcast_if_small
+from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.operators.periods import filter_years, years_of
-from firmpanel.operators.rollup import (
-    finish_tallies,
-    firm_year_rollup,
-    profile_months,
-    tally_profiles,
-)
+from firmpanel.operators.rollup import firm_year_rollup
 from firmpanel.plans.duplicates import audit_duplicates
 from firmpanel.plans.ingest import ingest_archives, read_register
 from firmpanel.schemas import BOOLEAN, FIRM_YEAR, FIRM_YEAR_KEY, schema_of
@@ -36,30 +33,27 @@ def build_firm_years(firm_months: DataFrame, firm_years_dir: str) -> None:
     replace_partitions(firm_years, firm_years_dir, BY_YEAR)
 
 
-def refresh_firm_years(firm_months: DataFrame, new_rows: DataFrame, firm_years_dir: str) -> None:
-    """Roll up again only the firm-years that ``new_rows`` touch.
-
-    ``firm_months`` is the whole register, the new rows included. Years without new rows are
-    neither read nor rewritten.
-    """
-    revise_firm_years(profile_months(firm_months), new_rows, firm_years_dir)
-
-
-def revise_firm_years(profiles: DataFrame, new_rows: DataFrame, firm_years_dir: str) -> None:
-    """Insert or replace the firm-years of ``new_rows``, computed from all their ``profiles``.
+def refresh_firm_years(
+    all_rows: DataFrame,
+    new_rows: DataFrame,
+    firm_years_dir: str,
+    roll_up: Callable[[DataFrame], DataFrame] = firm_year_rollup,
+) -> None:
+    """Roll up again, and insert or replace, only the firm-years that ``new_rows`` touch.
 
-    If few firm-years are touched they are broadcast, and Spark then selects them at the scan,
-    below the aggregations. Otherwise they are joined to the tallies, in which no firm is hot.
+    ``all_rows`` is the whole register, the new rows included, in the form that ``roll_up`` takes.
+    Years without new rows are neither read nor rewritten.
     """
-    key = list(FIRM_YEAR_KEY)
+    spark, key = all_rows.sparkSession, list(FIRM_YEAR_KEY)
     touched = broadcast_if_small(new_rows.select(*key).distinct())
     years = years_of(touched)
-    finish_rewrites(profiles.sparkSession, firm_years_dir, BY_YEAR)
-    old = filter_years(read_firm_years(profiles.sparkSession, firm_years_dir), years)
-    kept = old.join(touched, key, "left_anti")
-    tallies = tally_profiles(filter_years(profiles, years)).join(touched, key, "left_semi")
-    revised = finish_tallies(tallies).withColumn("refreshed", F.lit(True))
-    rewrite_partitions(old, kept.unionByName(revised), firm_years_dir, BY_YEAR)
+    their_rows = join_lookup(filter_years(all_rows, years), touched, key, "left_semi")
+    revised = roll_up(their_rows).withColumn("refreshed", F.lit(True))
+
+    finish_rewrites(spark, firm_years_dir, BY_YEAR)
+    old = filter_years(read_firm_years(spark, firm_years_dir), years)
+    merged = old.join(touched, key, "left_anti").unionByName(revised)
+    rewrite_partitions(old, merged, firm_years_dir, BY_YEAR)
 
 
 def archives_to_firm_years(spark: SparkSession, archives_dir: str, output_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The table is stored as ``year=/month=/source_tag=``. The last level lets a delivery replace its
 own rows while other deliveries for the same month stay. The ingest log lives inside the table's
-folder, hidden from readers of the table, and says for each source which archives were taken and
-which members failed.
+folder, hidden from readers of the table. It says for each download folder and source which
+archives were taken and which members failed.
 """
 
 import logging
@@ -18,7 +18,7 @@ from firmpanel.schemas import INGESTED_FIRM_MONTH, LONG, STRING, schema_of
 from firmpanel.sources.archives import MEMBER, decode_archives, snapshot_archives
 from firmpanel.sources.documents import decode_xml_files
 from firmpanel.sources.files import list_folder
-from firmpanel.sources.paths import child, entry_names
+from firmpanel.sources.paths import child, entry_names, qualified
 from firmpanel.sources.sinks import BY_SOURCE, append_rows, replace_partitions
 from firmpanel.sources.tables import read_or_empty
 
@@ -30,7 +30,9 @@ FAILURE = schema_of(MEMBER, reason=STRING, error=STRING)
 DEFAULT_WAVE_BYTES = 1 << 40
 
 # An archive without failures has one row here too, with nulls in the member's columns.
-_LOG = schema_of(FAILURE, size_bytes=LONG, modified_ns=LONG, source_tag=STRING)
+_LOG = schema_of(
+    FAILURE, size_bytes=LONG, modified_ns=LONG, folder=STRING, folder_id=STRING, source_tag=STRING
+)
 _ARCHIVE_VERSION = ["archive", "size_bytes", "modified_ns"]
 
 
@@ -63,8 +65,11 @@ def ingest_archives(
     ``on_stored`` is told the sources of each finished wave.
     """
     _require_source_layout(spark, register_dir)
-    archives = snapshot_archives(list_folder(spark, input_dir)).withColumns(
-        {"archive": F.col("name"), "source_tag": source_tag(F.col("name"))}
+    folder = F.lit(qualified(spark, input_dir))
+    archives = (
+        snapshot_archives(list_folder(spark, input_dir))
+        .withColumns({"archive": F.col("name"), "source_tag": source_tag(F.col("name"))})
+        .withColumns({"folder": folder, "folder_id": F.md5(folder)})
     )
     pending = _unfinished(archives, register_dir) if resume else archives
     taken = []
@@ -90,9 +95,9 @@ def read_register(spark: SparkSession, register_dir: str) -> DataFrame:
 
 
 def read_error_log(spark: SparkSession, register_dir: str) -> DataFrame:
-    """The members that failed in the latest ingest of each source."""
+    """The members that failed in the latest ingest of each source from each download folder."""
     log = read_or_empty(spark, _log_dir(register_dir), _LOG)
-    return log.filter(F.col("reason").isNotNull()).select(*FAILURE.names)
+    return log.filter(F.col("reason").isNotNull()).select(*FAILURE.names, "folder")
 
 
 def _log_dir(register_dir: str) -> str:
@@ -139,4 +144,6 @@ def _store_wave(archives: DataFrame, register_dir: str) -> None:
     parsed = parse_documents(decode_archives(archives))
     replace_partitions(tagged_firm_months(parsed), register_dir, BY_SOURCE)
     log = archives.join(parsed.failures, "archive", "left").select(*_LOG.names)
-    replace_partitions(log, _log_dir(register_dir), ["source_tag"])
+    # A correction from another folder must not erase the original's entry, or the next resumed
+    # run would take the original for new and store it over the correction.
+    replace_partitions(log, _log_dir(register_dir), ["folder_id", "source_tag"])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmpanel.operators.rollup import profile_months
-from firmpanel.plans.firm_years import read_firm_years, revise_firm_years
+from firmpanel.operators.rollup import profile_months, rollup_profiles
+from firmpanel.plans.firm_years import read_firm_years, refresh_firm_years
 from firmpanel.schemas import FIRM_YEAR
 from firmpanel.sources.paths import child
 from firmpanel.sources.sinks import BY_YEAR
@@ -29,7 +29,7 @@ def start_rollup(
         table.write(new_profiles, batch_id)
         profiles = table.read(batch.sparkSession)
         touched = profiles.filter(F.col("batch") == batch_id)
-        revise_firm_years(profiles, touched, child(output_dir, "firm_years"))
+        refresh_firm_years(profiles, touched, child(output_dir, "firm_years"), rollup_profiles)
 
     # Columns are not pruned across foreachBatch, so the unused ones are dropped before it.
     return start(firm_months.drop(*_UNUSED_COLUMNS), revise, output_dir, every)

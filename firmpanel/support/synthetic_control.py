@@ -109,6 +109,10 @@ class _TiltSearch:
         self.target = target
         self.best = self.trial = _Weighting(np.zeros(len(target)), 0.0)
         self._lowest = np.inf
+        # The donors' gaps under the best weights, and the two values that are scaled to them.
+        self._mean = np.zeros(len(target))
+        self._covariance = np.zeros((len(target), len(target)))
+        self._penalty = self._radius = 0.0
 
     def advance(self, moments: Row) -> bool:
         """Take in the donors' moments under the trial weights; return whether to try others."""

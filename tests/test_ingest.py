@@ -70,8 +70,9 @@ def test_reissue_replaces_only_its_source_and_months(spark, tmp_path, downloads,
         "data-6-a.zip": snapshot(record("Y", JANUARY)),
     }
     ingest_archives(spark, put_files(tmp_path / "reissued", reissue), target)
+    assert ingest_archives(spark, downloads, target, resume=True) == []
     rows = [row for row in ROWS if row[:2] != ("data-1", 1)]
-    assert_stored(spark, target, [*rows, ("data-1", 1, "X"), ("data-6", 1, "Y")], ERRORS[1:])
+    assert_stored(spark, target, [*rows, ("data-1", 1, "X"), ("data-6", 1, "Y")], ERRORS)
     rewritten = before.items() - data_files(f"{target}/year=2024").items()
     assert {name.rpartition("/")[0] for name, _ in rewritten} == {"month=1/source_tag=data-1"}
 
@@ -90,6 +91,10 @@ def test_resume_takes_only_unfinished_and_changed_sources(spark, tmp_path, downl
     assert ingest_archives(spark, downloads, target, resume=True) == ["data-2"]
     assert_stored(spark, target, [*ROWS, ("data-2", 1, "Z")], ERRORS)
 
+    put_files(tmp_path / "downloads", {"data-1-b.zip": snapshot(record("C", JANUARY))})
+    assert ingest_archives(spark, downloads, target, resume=True) == ["data-1"]
+    assert_stored(spark, target, [*ROWS, ("data-2", 1, "Z")], ERRORS[1:])
+
 
 def test_resume_after_a_stop_between_rows_and_log(spark, downloads, target, monkeypatch):
     write = ingest.replace_partitions

@@ -16,7 +16,12 @@ from firmpanel.plans.conform import conform_year
 from firmpanel.plans.duplicates import audit_duplicates, clean_year
 from firmpanel.plans.extracts import store_firm_sample
 from firmpanel.plans.firm_years import archives_to_firm_years, build_firm_years, refresh_firm_years
-from firmpanel.plans.ingest import ingest_archives, read_error_log, read_register
+from firmpanel.plans.ingest import (
+    DEFAULT_WAVE_BYTES,
+    ingest_archives,
+    read_error_log,
+    read_register,
+)
 from firmpanel.plans.maintenance import adopt_register, compact_register, upsert_firm_months
 from firmpanel.plans.preprocessing import STAGES, run_preprocessing
 from firmpanel.plans.statements import prepare_statements
@@ -38,6 +43,7 @@ from firmpanel.study import SEED
 
 logger = logging.getLogger(__name__)
 
+_GIB = 1 << 30
 _REGISTER_STREAMS = {
     "dedupe": start_dedupe,
     "rollup": start_rollup,
@@ -69,7 +75,8 @@ def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store zipped snapshots as firm-months and show the members that failed."""
-    ingest_archives(spark, args.downloads, args.register, resume=args.resume)
+    wave_bytes = int(args.wave_gib * _GIB)
+    ingest_archives(spark, args.downloads, args.register, resume=args.resume, wave_bytes=wave_bytes)
     return read_error_log(spark, args.register)
 
 
@@ -220,11 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     every = {"help": "keep running at this interval, such as '1 minute'; else stop when caught up"}
     batching = {"every": every, "files_per_batch": {"type": int}}
     resume = {"action": "store_true", "help": "skip the deliveries that are already stored"}
+    wave_gib = {
+        "type": float,
+        "default": DEFAULT_WAVE_BYTES / _GIB,
+        "help": "record progress after this many GiB of archives",
+    }
     sources = {"nargs": "+", "required": True, "help": "source tags of the new deliveries"}
     queries = ready_made_queries()
 
     command(_downloads, "downloads")
-    command(_ingest, "downloads", "register", resume=resume)
+    command(_ingest, "downloads", "register", resume=resume, wave_gib=wave_gib)
     command(_sources, "register")
     command(_conform, "export", "output", years=years)
     command(_audit, "register", years=years, report={"help": "folder for the rows and the summary"})

@@ -127,10 +127,10 @@ def parse_documents(decoded: DataFrame) -> Parsed:
     document = _document_columns(decoded)
     matters = F.col("outcome").isin(KEPT, BAD_DATE, NOT_XML)
     classified = materialize(classify_records(decoded).filter(matters))
-    failures = broadcast_if_small(_failures(classified, document))
+    failures = materialize(_failures(classified, document))
     firm_months = (
         classified.filter(F.col("outcome") == KEPT)
-        .join(failures.select(*document), document, "left_anti")
+        .join(broadcast_if_small(failures), document, "left_anti")
         .select(*document, *FIRM_MONTH.names)
     )
     return Parsed(firm_months, failures)

@@ -14,6 +14,7 @@ from firmpanel.plans.ingest import ingest_archives, read_register
 from firmpanel.schemas import BOOLEAN, FIRM_YEAR, FIRM_YEAR_KEY, schema_of
 from firmpanel.sources.paths import child
 from firmpanel.sources.rewrites import finish_rewrites, rewrite_partitions
+from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import read_or_empty
 
@@ -45,14 +46,14 @@ def refresh_firm_years(
     Years without new rows are neither read nor rewritten.
     """
     spark, key = all_rows.sparkSession, list(FIRM_YEAR_KEY)
-    touched = broadcast_if_small(new_rows.select(*key).distinct())
+    touched = materialize(new_rows.select(*key).distinct())
     years = years_of(touched)
     their_rows = join_lookup(filter_years(all_rows, years), touched, key, "left_semi")
     revised = roll_up(their_rows).withColumn("refreshed", F.lit(True))
 
     finish_rewrites(spark, firm_years_dir, BY_YEAR)
     old = filter_years(read_firm_years(spark, firm_years_dir), years)
-    merged = old.join(touched, key, "left_anti").unionByName(revised)
+    merged = old.join(broadcast_if_small(touched), key, "left_anti").unionByName(revised)
     rewrite_partitions(old, merged, firm_years_dir, BY_YEAR)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmpanel.operators.periods import filter_years
 from firmpanel.operators.statements import statement_cohort
-from firmpanel.sources.paths import exists, require_apart, year_folder
+from firmpanel.session import leaves_cores_idle
+from firmpanel.sources.paths import require_apart
 from firmpanel.sources.sinks import BY_YEAR, replace_partitions
 from firmpanel.sources.tables import read_or_empty, read_table
 
@@ -25,14 +26,13 @@ def prepare_statements(
     """Store the cohort of ``years`` by year, log each year's size and return the stored table.
 
     Only years that receive rows are replaced, so a new release can be loaded over an old one
-    and a year that it lacks, or has no usable row for, stays as it was. Input that is already
-    stored by year is not shuffled.
+    and a year that it lacks, or has no usable row for, stays as it was. Rows go straight from the
+    scan to their files; only an input too small to occupy the cluster is shuffled.
     """
     require_apart(spark, statements_dir, cohort_dir)
     years = set(years)
     cohort = read_cohort(spark, statements_dir, years)
-    stored_by_year = any(exists(spark, year_folder(statements_dir, year)) for year in years)
-    replace_partitions(cohort, cohort_dir, BY_YEAR, gather=not stored_by_year)
+    replace_partitions(cohort, cohort_dir, BY_YEAR, gather=leaves_cores_idle(cohort))
     stored = read_or_empty(spark, cohort_dir, cohort.schema)
     for year, n_rows in sorted(filter_years(stored, years).groupBy("year").count().collect()):
         logger.info("%d: %d statements are stored", year, n_rows)

@@ -3,11 +3,11 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# The JVM never compiles a method of more than 8000 bytes, and Spark generates one for a table as
-# wide as the statements. Splitting such stages instead makes them about five times faster.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# For rows as wide as the statements, whole-stage code generation makes one very long method that
+# often runs slowly for a long time. Such stages are faster with code for each operator.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "50"}
 
 _DEFAULTS = {
     **WIDE_ROW_SETTINGS,
@@ -36,6 +36,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has too few tasks for half the cores, as with a single small file."""
+    return 2 * scan.rdd.getNumPartitions() < core_count(scan.sparkSession)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle produces."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

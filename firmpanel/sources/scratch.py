@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmpanel.sources.paths import child
 
 _SETTING = "spark.checkpoint.dir"
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +34,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into the shared work folder and continue from there."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
+    """Compute ``table`` once into the shared work folder and continue from there.
+
+    A table that came from this function is returned as it is.
+    """
+    if table not in _materialized:
+        shared_folder(table.sparkSession)
+        table = table.checkpoint()
+        _materialized.add(table)
+    return table

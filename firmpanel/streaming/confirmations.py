@@ -40,11 +40,13 @@ def start_confirmations(
 
     def confirm(batch: DataFrame, batch_id: int) -> None:
         spark, is_grant = batch.sparkSession, F.col("grant_id").isNotNull()
-        decisions.write(batch.filter(is_grant).distinct(), batch_id)
-        listings.write(
-            batch.filter(~is_grant).groupBy(*_KEY).agg(F.min("loaded_at").alias("loaded_at")),
-            batch_id,
+        new_decisions = batch.filter(is_grant).distinct()
+        new_listings = (
+            batch.filter(~is_grant).groupBy(*_KEY).agg(F.min("loaded_at").alias("loaded_at"))
         )
+        # In month order, Parquet's statistics let later batches skip the months they do not touch.
+        decisions.write(new_decisions.sortWithinPartitions("period"), batch_id)
+        listings.write(new_listings.sortWithinPartitions("period"), batch_id)
         news = _new_confirmations(decisions.read(spark), listings.read(spark), batch_id)
         _confirmations(output_dir).write(news, batch_id)
 

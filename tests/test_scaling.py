@@ -19,7 +19,7 @@ from firmpanel.operators.ranking import exact_percentile, with_ranks
 from firmpanel.plans.statements import read_cohort
 from firmpanel.schemas import STRING, schema_of
 from firmpanel.session import sql_settings
-from firmpanel.sources.scratch import shared_folder
+from firmpanel.sources.scratch import materialize, shared_folder
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import local_table, read_table
 from tests.builders import month, register, statement, statements
@@ -136,6 +136,12 @@ def test_classifier_with_a_cycle_fails_instead_of_looping(spark):
         code_lineages(local_table(spark, rows, schema_of(code=STRING, parent_code=STRING)))
 
 
+def test_intermediate_results_are_stored_once_in_the_shared_folder(spark):
+    stored = materialize(spark.range(3))
+    assert materialize(stored) is stored
+    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,11 +1,14 @@
 """What keeps the jobs viable on a cluster: pruned scans, balanced tasks and bounded broadcasts."""
 
 import io
+import subprocess
+import sys
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from firmpanel.industries.clusters import linked_groups
@@ -19,6 +22,8 @@ from firmpanel.operators.ranking import exact_percentile, with_ranks
 from firmpanel.plans.statements import read_cohort
 from firmpanel.schemas import STRING, schema_of
 from firmpanel.session import sql_settings
+from firmpanel.sources.documents import document_records
+from firmpanel.sources.files import open_file
 from firmpanel.sources.scratch import materialize, shared_folder
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import local_table, read_table
@@ -60,6 +65,15 @@ def test_month_filter_prunes_folders(spark, tmp_path):
     assert "month" in line_of(plan_of(touched), "PartitionFilters")
 
 
+def test_lookup_reads_only_its_year(spark, tmp_path):
+    firm_months = register(spark, month("A", 2024, 1), month("A", 2025, 1), month("B", 2025, 1))
+    replace_partitions(firm_months, tmp_path / "firm_months.parquet", BY_MONTH)
+    found = queries.lookup_firm_year(spark, tmp_path, "A", 2025)
+    assert "2025" in line_of(plan_of(found), "PartitionFilters")
+    assert "EqualTo(inn,A)" in line_of(plan_of(found), "PushedFilters")
+    assert_rows(found.select("inn", "year"), [("A", 2025)])
+
+
 def test_rollup_scans_once_and_never_gathers_monthly_rows(spark, sample_tables):
     plan = plan_of(queries.firm_year_rollup(spark, sample_tables))
     assert plan.count("ReadSchema") == 1
@@ -142,6 +156,12 @@ def test_intermediate_results_are_stored_once_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['firmpanel'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([document_records, open_file])
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -32,7 +32,7 @@ from firmpanel.llm.arrays import (
     run_starts,
     scramble,
 )
-from firmpanel.llm.tables import doc_id, whole_text
+from firmpanel.llm.tables import doc_id, ids_repeat, whole_text
 from firmpanel.llm.words import Words, split_words, window_hashes, window_starts
 from firmpanel.session import shuffle_width
 
@@ -136,9 +136,9 @@ def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted_rows(docs: DataFrame) -> DataFrame:
     """Fold identical rows, which would all land in one block. Unique ids save that shuffle."""
-    if docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty():
-        return docs.withColumn("copies", F.lit(1).cast("long"))
-    return docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    if ids_repeat(docs):
+        return docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return docs.withColumn("copies", F.lit(1).cast("long"))
 
 
 def _answers(
@@ -166,7 +166,7 @@ def _answers(
 def _bits(answers: pa.Table, exact: bool) -> np.ndarray:
     """The answers to one question of a block, in the order of its keys."""
     rows = answers.filter(pc.equal(answers["exact"], exact)).sort_by("shard").to_pylist()
-    parts = [np.unpackbits(np.frombuffer(row["repeated"], np.uint8))[: row["n_keys"]] for row in rows]
+    parts = [np.unpackbits(np.frombuffer(row["repeated"], "u1"))[: row["n_keys"]] for row in rows]
     return np.concatenate([np.zeros(0, np.uint8), *parts]).view(bool)
 
 

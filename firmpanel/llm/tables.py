@@ -41,7 +41,18 @@ def row_key() -> Column:
     Results are joined back on this key. It is never null, it tells apart texts that share an id,
     and it spreads the copies of one text over all tasks.
     """
-    return digest(F.concat(F.coalesce(doc_id().cast("string"), F.lit("")), F.lit(":"), whole_text()))
+    written_id = F.coalesce(doc_id().cast("string"), F.lit(""))
+    return digest(F.concat(written_id, F.lit(":"), whole_text())).alias("row_key")
+
+
+def whole_row() -> Column:
+    """All columns as the struct ``row``, where their names cannot clash with working columns."""
+    return F.struct("*").alias("row")
+
+
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether any two rows share an id, which only the ids need to be read for."""
+    return not docs.groupBy(doc_id()).count().filter(F.col("count") > 1).isEmpty()
 
 
 def evaluated_once(value: Column) -> Column:
@@ -81,7 +92,8 @@ def with_total_before(
         .agg(F.sum(amount).alias("_total"))
         .select("_range", or_zero(lower_ranges).alias("_offset"))
     )
-    in_range = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(*earlier))
+    in_order = Window.partitionBy("_range").orderBy(*order)
+    in_range = F.sum(amount).over(in_order.rowsBetween(*earlier))
     return ranged.join(F.broadcast(offsets), "_range").select(
         *table.columns, (F.col("_offset") + or_zero(in_range)).alias(name)
     )

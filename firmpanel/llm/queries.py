@@ -1,16 +1,26 @@
 """The corpus operators applied to a folder of tables, with their standard parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmpanel.llm.decontamination import contamination
+from firmpanel.llm.language import fit_languages, identify_languages
+from firmpanel.llm.licenses import scan_licenses
+from firmpanel.llm.mixing import cycling_weights, plan_mix
+from firmpanel.llm.near_duplicates import near_duplicate_classes
+from firmpanel.llm.quality import judge_quality
+from firmpanel.llm.secrets import RANDOM, scan_secrets
 from firmpanel.llm.substrings import remove_repeated_passages
+from firmpanel.llm.tables import doc_id
 from firmpanel.llm.token_files import read_token_files, write_token_files
 from firmpanel.llm.tokenizing import vocabulary_file
 from firmpanel.sources.paths import child
 from firmpanel.sources.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
+WEIGHT_CYCLE = (1, 2, 3)
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +28,16 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(child(tables_dir, "documents.parquet"))
 
 
+def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The evaluation items that must stay out of the corpus: ``item_id`` and ``text``."""
+    return spark.read.parquet(child(tables_dir, "benchmark.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document shares 13 of 16 consecutive words with a benchmark item."""
+    return contamination(read_documents(spark, tables_dir), read_benchmark(spark, tables_dir))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when all repeated passages of 35 words are removed."""
     cleaned = remove_repeated_passages(read_documents(spark, tables_dir), window_words=35)
@@ -25,6 +45,43 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256, "removed")
 
 
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names (its *base*) or whose notice it carries.
+
+    ``score`` is the highest containment of a template, 1 for a named licence and 0 for none.
+    """
+    named, starts = F.col("mentions.label"), F.col("mentions.start")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    score = F.greatest(F.array_max("notices.containment"), (F.size(named) > 0).cast("double"))
+    return scan_licenses(read_documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, "notices.label")).alias("labels"),
+        score.alias("score"),
+    )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 over five-word shingles."""
+    return near_duplicate_classes(read_documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words ``taken`` from each document by a mix in which sources weigh 1, 2 and 3 in turn."""
+    docs = read_documents(spark, tables_dir)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan_mix(docs, cycling_weights(docs, WEIGHT_CYCLE)).select(
+        "doc_id", "size", "source_size", "target", taken, "source", "copies"
+    )
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's place and checksum in the token files of the whole corpus."""
     return store_and_index(read_documents(spark, tables_dir), new_folder(spark, "tokens"))
@@ -35,3 +92,48 @@ def store_and_index(docs: DataFrame, folder: str) -> DataFrame:
     write_token_files(docs, folder, vocabulary_file(TOKENIZER), END_ID)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked ``held_out``."""
+    docs = read_documents(spark, tables_dir)
+    fold = F.crc32(doc_id().cast("string")) % 4
+    model = fit_languages(docs.filter(fold != 2))
+    return identify_languages(docs, model).select(
+        doc_id(), fold.eqNullSafe(2).alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's verdict under the standard rules; ``base_failed`` if short or repetitive."""
+    base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_phrases"]))
+    return judge_quality(read_documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document has secrets, with counts and a digest of those of a known shape."""
+
+    def count(kind: str) -> Column:
+        found = F.filter("findings", lambda finding: finding["kind"] == kind)
+        return F.size(found).cast("long").alias(f"n_{kind}")
+
+    def written(finding: Column) -> Column:
+        return F.concat_ws(":", finding["kind"], finding["start"], finding["end"])
+
+    shaped = F.filter("findings", lambda finding: finding["kind"] != RANDOM)
+    return scan_secrets(read_documents(spark, tables_dir), vocabulary_file(TOKEN_RANKS)).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(F.array_join(F.transform(shaped, written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("findings", written), ",").alias("spans"),
+    )

@@ -1,0 +1,128 @@
+"""Finding secrets by their shape, and by how badly a tokenizer compresses them.
+
+A BPE vocabulary packs words and identifiers into tokens of three characters or more. A random
+string has no familiar pieces, so it comes to fewer than two characters per token.
+"""
+
+import base64
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
+from pyspark.sql import DataFrame
+
+from firmpanel.llm.arrays import small_batches
+from firmpanel.llm.tables import doc_id, once_per_worker, whole_text
+
+# Secrets of a known shape: the kind, a pattern, and the fewest characters of its last group.
+_SHAPES = (
+    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("access", r"(AKIA[A-Z0-9]{16,})", 20),
+    ("hex", r"([0-9a-f]{24,})", 24),
+)
+RANDOM = "random"
+KINDS = (*(kind for kind, _, _ in _SHAPES), RANDOM)
+
+# Digests and identifiers, which look random or tokenize badly and are not secret.
+_KNOWN_STRINGS = r"""
+    (?i: (?:0x)? (?:[0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{64} | [0-9a-f]{128}) )  # hex digest
+  | (?:sha1|sha256|sha384|sha512) - [A-Za-z0-9+/]+ =*                 # integrity digest
+  | (?i: [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} )              # UUID
+  | [0-7][0-9A-HJKMNP-TV-Z]{25}                                       # ULID
+  | Qm[1-9A-HJ-NP-Za-km-z]{44}                                        # content address
+  | [a-z]* (?:[A-Z][a-z]{2,})+ [0-9]*                                 # camel case
+  | [_/+-]* (?: (?:[A-Z]?[a-z]+[0-9]* | [A-Z]+[0-9]* | [0-9]+) (?:[_/+-]+ | $) )*  # words, numbers
+"""
+
+# How the GPT-2 family of vocabularies splits a text before merging.
+GPT2_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_FINDINGS = "array<struct<kind: string, start: long, end: long, chars_per_token: double>>"
+_FINDING = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chars_per_token": pa.float64()}
+)
+# Merging is quadratic in the length of a string, so long ones are counted in pieces of this size.
+_PIECE_CHARS = 1024
+# A repeating pattern tokenizes badly too, but has fewer different characters than a random string.
+_MIN_DISTINCT_CHARS = 8
+
+
+def scan_secrets(
+    docs: DataFrame,
+    ranks_file: str,
+    max_chars_per_token: float = 1.9,
+    min_length: int = 20,
+    split_pattern: str = GPT2_SPLIT,
+) -> DataFrame:
+    """Each input row's ``doc_id`` and its ``findings``, by start and then in the order of ``KINDS``.
+
+    A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its
+    ``chars_per_token`` under the tiktoken vocabulary in ``ranks_file``. Matches of a known shape
+    are always reported whole, leftmost and without overlap within a kind. Any other run of at
+    least ``min_length`` base64 characters is ``random`` if it stays below ``max_chars_per_token``
+    and is no known digest or identifier. The secrets themselves are not returned.
+
+    A null or empty text has no findings. Rows are scanned alone, so they and their ids may repeat
+    or be null. Other columns are ignored.
+    """
+    scanner = once_per_worker(
+        docs.sparkSession,
+        Path(ranks_file).read_bytes(),
+        lambda ranks: _Scanner(ranks, split_pattern, max_chars_per_token, min_length),
+    )
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            findings = pa.array(scanner().scan(batch["text"]), pa.list_(_FINDING))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "findings": findings})
+
+    return docs.select(doc_id(), whole_text()).mapInArrow(scan, f"doc_id long, findings {_FINDINGS}")
+
+
+class _Scanner:
+    def __init__(self, ranks: bytes, split_pattern: str, limit: float, min_length: int) -> None:
+        entries = (line.split() for line in ranks.splitlines() if line)
+        self._encoding = tiktoken.Encoding(
+            "secrets",
+            pat_str=split_pattern,
+            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in entries},
+            special_tokens={},
+        )
+        self._limit = limit
+        self._known = re.compile(_KNOWN_STRINGS, re.VERBOSE)
+        shapes = (*_SHAPES, (RANDOM, rf"([\w+/-]{{{min_length},}}={{0,2}})", min_length))
+        self._shapes = [(kind, re.compile(shape, re.ASCII), least) for kind, shape, least in shapes]
+
+    def scan(self, texts: pa.Array) -> list[list[tuple]]:
+        """The findings of each text. Arrow's linear-time matcher tells which texts to look into."""
+        findings: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for kind, shape, least in self._shapes:
+            for row in pc.indices_nonzero(pc.match_substring_regex(texts, shape.pattern)).to_pylist():
+                text = texts[row].as_py()
+                matches = [m for m in shape.finditer(text) if len(m[shape.groups]) >= least]
+                if kind == RANDOM:
+                    matches = self._random_strings(matches, findings[row], len(text))
+                findings[row] += [(kind, *m.span(), self._chars_per_token(m[0])) for m in matches]
+        return [sorted(found, key=lambda finding: finding[1]) for found in findings]
+
+    def _random_strings(
+        self, matches: list[re.Match], reported: list[tuple], n_chars: int
+    ) -> list[re.Match]:
+        covered = bytearray(n_chars)
+        for _, start, end, _ in reported:
+            covered[start:end] = b"\1" * (end - start)
+        return [
+            match
+            for match in matches
+            if 0 in covered[match.start() : match.end()]
+            and len(set(match[0])) >= _MIN_DISTINCT_CHARS
+            and not self._known.fullmatch(match[0])
+            and self._chars_per_token(match[0]) < self._limit
+        ]
+
+    def _chars_per_token(self, string: str) -> float:
+        pieces = (string[at : at + _PIECE_CHARS] for at in range(0, len(string), _PIECE_CHARS))
+        return len(string) / sum(len(self._encoding.encode_ordinary(piece)) for piece in pieces)

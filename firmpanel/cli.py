@@ -5,6 +5,7 @@ import logging
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -134,7 +135,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a load into a table of the latest row per firm and month."""
-    upsert_firm_months(read_table(spark, args.load), args.output)
+    upsert_firm_months(read_table(spark, args.load), args.output, args.loaded_at)
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -205,6 +206,12 @@ def year_list(text: str) -> list[int]:
     return [year for span in spans for year in range(span[0], span[-1] + 1)]
 
 
+def instant(text: str) -> datetime:
+    """A time written like ``2026-01-10`` or ``2026-01-10T08:00+03:00``; UTC unless it says so."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmpanel", description="Firm-level panels on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -233,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
         "help": "record progress after this many GiB of archives",
     }
     sources = {"nargs": "+", "required": True, "help": "source tags of the new deliveries"}
+    loaded_at = {"type": instant, "help": "the time of a load that has no loaded_at column"}
     queries = ready_made_queries()
 
     command(_downloads, "downloads")
@@ -254,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_build, "downloads", "output")
     command(_rollup, "register", "output", years=some_years)
     command(_refresh, "register", "output", sources=sources)
-    command(_upsert, "load", "output")
+    command(_upsert, "load", "output", loaded_at=loaded_at)
     command(_adopt, "register", "output")
     command(_compact, "register", "output")
     command(_lookup, "register", "inn", year=year)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmpanel.operators.conform import conform, union_by_name
 from firmpanel.schemas import CORE_FIRM_MONTH
-from firmpanel.sources.paths import exists, require_apart, year_folder
+from firmpanel.sources.paths import require_apart, year_folder
 from firmpanel.sources.sinks import replace_year
 from firmpanel.sources.tables import empty_table, read_by_file_schema, read_table
 
@@ -18,8 +18,5 @@ def conform_year(spark: SparkSession, input_dir: str, output_dir: str, year: int
     require_apart(spark, input_dir, output_dir)
     variants = read_by_file_schema(spark, year_folder(input_dir, year), CORE_FIRM_MONTH.names)
     conformed = union_by_name([empty_table(spark, CORE_FIRM_MONTH), *map(conform, variants)])
-    if exists(spark, year_folder(output_dir, year)):
-        # A dry run meets any bad value before the earlier output is given up.
-        conformed.write.format("noop").mode("append").save()
     replace_year(conformed, output_dir, year, ["month"], gather=False)
     return read_table(spark, year_folder(output_dir, year), CORE_FIRM_MONTH)

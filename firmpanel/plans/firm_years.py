@@ -1,7 +1,5 @@
 """Building the stored firm-year table and keeping it up to date."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,27 +32,22 @@ def build_firm_years(firm_months: DataFrame, firm_years_dir: str) -> None:
     replace_partitions(firm_years, firm_years_dir, BY_YEAR)
 
 
-def refresh_firm_years(
-    all_rows: DataFrame,
-    new_rows: DataFrame,
-    firm_years_dir: str,
-    roll_up: Callable[[DataFrame], DataFrame] = firm_year_rollup,
-) -> None:
+def refresh_firm_years(all_rows: DataFrame, new_rows: DataFrame, firm_years_dir: str) -> None:
     """Roll up again, and insert or replace, only the firm-years that ``new_rows`` touch.
 
-    ``all_rows`` is the whole register, the new rows included, in the form that ``roll_up`` takes.
-    Years without new rows are neither read nor rewritten.
+    ``all_rows`` is the whole register, the new rows included. Years without new rows are neither
+    read nor rewritten.
     """
     spark, key = all_rows.sparkSession, list(FIRM_YEAR_KEY)
     touched = materialize(new_rows.select(*key).distinct())
     years = years_of(touched)
     their_rows = join_lookup(filter_years(all_rows, years), touched, key, "left_semi")
-    revised = roll_up(their_rows).withColumn("refreshed", F.lit(True))
+    revised = firm_year_rollup(their_rows).withColumn("refreshed", F.lit(True))
 
     finish_rewrites(spark, firm_years_dir, BY_YEAR)
     old = filter_years(read_firm_years(spark, firm_years_dir), years)
     merged = old.join(broadcast_if_small(touched), key, "left_anti").unionByName(revised)
-    rewrite_partitions(old, merged, firm_years_dir, BY_YEAR)
+    rewrite_partitions(merged, firm_years_dir, BY_YEAR)
 
 
 def archives_to_firm_years(spark: SparkSession, archives_dir: str, output_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 FAILURE = schema_of(MEMBER, reason=STRING, error=STRING)
 
 # Archive bytes that are stored and logged together: the most work that a stop can undo.
-DEFAULT_WAVE_BYTES = 1 << 40
+DEFAULT_WAVE_BYTES = 64 << 30
 
 # An archive without failures has one row here too, with nulls in the member's columns.
 _LOG = schema_of(

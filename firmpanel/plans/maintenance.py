@@ -1,6 +1,7 @@
 """Upkeep of a stored register: merging in loads, changing its layout and compacting it."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import latest_loaded
 from firmpanel.operators.periods import filter_months_of
-from firmpanel.schemas import CURRENT_FIRM_MONTH
+from firmpanel.schemas import CURRENT_FIRM_MONTH, has_column, require_columns
 from firmpanel.session import core_count
 from firmpanel.sources.paths import require_apart
 from firmpanel.sources.rewrites import finish_rewrites, rewrite_partitions
@@ -25,16 +26,24 @@ _TAGGED_FILE_NAME = r"\Apart-[0-9]+_from_(.+)\.parquet\z"
 _RUN_ROWS = 10_000
 
 
-def upsert_firm_months(load: DataFrame, current_dir: str) -> None:
+def upsert_firm_months(
+    load: DataFrame, current_dir: str, loaded_at: datetime | None = None
+) -> None:
     """Merge a load into a table that holds the latest row of each firm and month.
 
     Only the months that the load touches are read and rewritten. The latest ``loaded_at`` wins,
-    so loads may be merged in any order and more than once.
+    so loads may be merged in any order and more than once. A load without that column, such as
+    an ingested register, needs its time as an argument.
     """
+    if not has_column(load, "loaded_at"):
+        if loaded_at is None:
+            raise ValueError("the load has no loaded_at column, so its time must be given")
+        load = load.withColumn("loaded_at", F.lit(loaded_at))
+    require_columns(load, CURRENT_FIRM_MONTH.names)
     load = load.select(*CURRENT_FIRM_MONTH.names)
     finish_rewrites(load.sparkSession, current_dir, BY_MONTH)
     old = filter_months_of(read_current_firm_months(load.sparkSession, current_dir), load)
-    rewrite_partitions(old, latest_loaded(old.unionByName(load)), current_dir, BY_MONTH)
+    rewrite_partitions(latest_loaded(old.unionByName(load)), current_dir, BY_MONTH)
 
 
 def read_current_firm_months(spark: SparkSession, current_dir: str) -> DataFrame:
@@ -45,13 +54,14 @@ def read_current_firm_months(spark: SparkSession, current_dir: str) -> DataFrame
 def adopt_register(spark: SparkSession, plain_dir: str, register_dir: str) -> None:
     """Copy a plain ``year=/month=`` register into the layout that ingests can add to.
 
-    A file named like ``part-0_from_TAG.parquet`` keeps its source; others get ``adopted``.
+    A row keeps the ``source_tag`` that it has. Without one it takes that of a file named like
+    ``part-0_from_TAG.parquet``, or else ``adopted``.
     """
     require_apart(spark, plain_dir, register_dir)
-    tag = F.regexp_extract("_metadata.file_name", _TAGGED_FILE_NAME, 1)
-    tagged = read_table(spark, plain_dir).withColumn(
-        "source_tag", F.when(tag != "", tag).otherwise("adopted")
-    )
+    plain = read_table(spark, plain_dir)
+    own_tag = F.col("source_tag") if has_column(plain, "source_tag") else F.lit(None)
+    file_tag = F.nullif(F.regexp_extract("_metadata.file_name", _TAGGED_FILE_NAME, 1), F.lit(""))
+    tagged = plain.withColumn("source_tag", F.coalesce(own_tag, file_tag, F.lit("adopted")))
     replace_partitions(tagged, register_dir, BY_SOURCE, gather=False)
 
 

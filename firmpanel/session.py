@@ -1,16 +1,17 @@
 """Creating a Spark session and reading the settings that size the library's jobs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# For rows as wide as the statements, whole-stage code generation makes one very long method that
-# often runs slowly for a long time. Such stages are faster with code for each operator.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "50"}
-
 _DEFAULTS = {
-    **WIDE_ROW_SETTINGS,
+    # For rows as wide as the statements, whole-stage code generation makes one very long method
+    # that often runs slowly for a long time. Such stages are faster with code for each operator.
+    "spark.sql.codegen.maxFields": "50",
+    # Creating a file costs more than filling a small one, so even a small write uses every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A task that feeds only a few folders keeps their files open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -44,19 +45,3 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle produces."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the duration of a block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

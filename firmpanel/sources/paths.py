@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at ``path``."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.isFile(location)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = hadoop_path(spark, folder)
@@ -46,6 +52,20 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    filesystem, location = hadoop_path(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if not filesystem.rename(hadoop_path(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    filesystem, location = hadoop_path(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a job whose output folder is, holds or lies inside its input."""
     read, written = (child(qualified(spark, path), "") for path in (source, target))

@@ -1,45 +1,46 @@
 """Replacing partitions with rows that were computed from those same partitions.
 
 Spark swaps a partition by removing the old folder and then renaming the new one. For a merge, a
-stop between the two would lose rows that no rerun could bring back. The merged rows are
-therefore saved beside the table first, and the next run completes any swap that was cut short.
+stop between the two would lose rows that no rerun could bring back. The merged rows are therefore
+written, once, beside the table and then renamed into place; the next run completes any swap that
+was cut short. The folders that they replace are kept under ``_replaced`` until you remove them.
 """
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmpanel.sources.paths import child, entry_names, exists, hadoop_path, touch
-from firmpanel.sources.sinks import replace_partitions
+from firmpanel.sources.paths import child, entry_names, exists, hadoop_path, move, touch
+from firmpanel.sources.sinks import append_rows, partition_folders
 
-_PENDING = "_pending"
+_PENDING, _REPLACED = "_pending", "_replaced"
 
 
 def finish_rewrites(spark: SparkSession, root: str, by: Sequence[str]) -> None:
     """Complete a rewrite that an earlier run left unfinished. Every writer does this first."""
-    for name in entry_names(spark, child(root, _PENDING)):
-        pending = child(root, _PENDING, name)
-        if exists(spark, child(pending, "ready")) and not exists(spark, child(pending, "done")):
-            _swap_in(spark, pending, root, by)
-            touch(spark, child(pending, "done"))
-
-
-def rewrite_partitions(old: DataFrame, merged: DataFrame, root: str, by: Sequence[str]) -> None:
-    """Replace some partitions, whose stored rows are ``old``, with ``merged``."""
-    if old.isEmpty():
-        replace_partitions(merged, root, by)
-        return
-    spark = merged.sparkSession
-    pending = child(root, _PENDING, uuid.uuid4().hex)
-    merged.hint("rebalance", *by).write.parquet(child(pending, "rows"))
-    touch(spark, child(pending, "ready"))
-    _swap_in(spark, pending, root, by)
-    # Only what this call created is removed, the marker first so no partial copy looks ready.
-    for made_here in (child(pending, "ready"), pending):
-        filesystem, location = hadoop_path(spark, made_here)
-        filesystem.delete(location, True)
+    for rewrite in entry_names(spark, child(root, _PENDING)):
+        if exists(spark, child(root, _PENDING, rewrite, "ready")):
+            _swap_in(spark, rewrite, root, by)
 
 
-def _swap_in(spark: SparkSession, pending: str, root: str, by: Sequence[str]) -> None:
-    replace_partitions(spark.read.parquet(child(pending, "rows")), root, by, gather=False)
+def rewrite_partitions(merged: DataFrame, root: str, by: Sequence[str]) -> None:
+    """Replace the partitions for which ``merged`` has rows."""
+    spark = merged.sparkSession
+    rewrite = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    pending = child(root, _PENDING, rewrite)
+    append_rows(merged, child(pending, "rows"), by)
+    touch(spark, child(pending, "ready"))
+    _swap_in(spark, rewrite, root, by)
+    # This call made the folder, and only markers are left in it.
+    filesystem, location = hadoop_path(spark, pending)
+    filesystem.delete(location, True)
+
+
+def _swap_in(spark: SparkSession, rewrite: str, root: str, by: Sequence[str]) -> None:
+    rows = child(root, _PENDING, rewrite, "rows")
+    for partition in partition_folders(spark, rows, by):
+        if exists(spark, child(root, *partition)):
+            move(spark, child(root, *partition), child(root, _REPLACED, rewrite, *partition))
+        move(spark, child(rows, *partition), child(root, *partition))

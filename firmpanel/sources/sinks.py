@@ -5,20 +5,15 @@ Nothing here clears a table's root: a write replaces only the partitions that it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmpanel.session import WIDE_ROW_SETTINGS, sql_settings
-from firmpanel.sources.paths import year_folder
+from firmpanel.sources.paths import child, entry_names, exists, year_folder
 
 BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
 BY_SOURCE = ("year", "month", "source_tag")
 
-# Creating a file costs more than filling a small one, so even a small write uses every core.
-_GATHERED_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-# A task that feeds only a few folders keeps their files open instead of sorting its rows.
-_DIRECT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
-
 
 def replace_partitions(
     table: DataFrame, root: str, by: Sequence[str], *, gather: bool = True
@@ -35,9 +30,23 @@ def replace_partitions(
 def replace_year(
     table: DataFrame, root: str, year: int, by: Sequence[str] = (), *, gather: bool = True
 ) -> None:
-    """Make ``table`` the whole content of one year folder and keep all other years."""
-    folder = year_folder(root, year)
-    _write(table.drop("year"), folder, by, gather, "overwrite", partitionOverwriteMode="static")
+    """Make ``table`` the whole content of one year folder and keep all other years.
+
+    All new rows are staged before any old folder is touched, so a write that fails leaves the
+    year as it was. Partitions of the year that receive no rows are emptied afterwards.
+    """
+    spark, folder, rows = table.sparkSession, year_folder(root, year), table.drop("year")
+    if any(("=" in name) != bool(by) for name in _visible_names(spark, folder)):
+        raise ValueError(f"{folder} is not stored by {', '.join(['year', *by])}")
+    partitions = [child(folder, *names) for names in partition_folders(spark, folder, by)]
+    old_files = {partition: _visible_names(spark, partition) for partition in partitions}
+    replace_partitions(rows.withColumn("year", F.lit(year)), root, ["year", *by], gather=gather)
+    for partition, files in old_files.items():
+        # Every write gives its files new names.
+        if _visible_names(spark, partition) == files:
+            _write(rows.drop(*by).limit(0), partition, (), False, "overwrite")
+    if not exists(spark, folder):
+        append_rows(rows.limit(0), folder, by, gather=False)
 
 
 def append_rows(
@@ -53,11 +62,22 @@ def write_new_table(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(str(folder))
 
 
+def partition_folders(spark: SparkSession, root: str, by: Sequence[str]) -> list[tuple[str, ...]]:
+    """The stored partitions of a table, each as the folder names that lead to it."""
+    found: list[tuple[str, ...]] = [()]
+    for column in by:
+        below = ((*path, name) for path in found for name in entry_names(spark, child(root, *path)))
+        found = [path for path in below if path[-1].startswith(f"{column}=")]
+    return found
+
+
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def _write(
     table: DataFrame, path: str, by: Sequence[str], gather: bool, mode: str, **options: str
 ) -> None:
     if gather:
         table = table.hint("rebalance", *by)
-    settings = WIDE_ROW_SETTINGS | (_GATHERED_SETTINGS if gather else _DIRECT_SETTINGS)
-    with sql_settings(table.sparkSession, settings):
-        table.write.mode(mode).options(**options).partitionBy(*by).parquet(str(path))
+    table.write.mode(mode).options(**options).partitionBy(*by).parquet(str(path))

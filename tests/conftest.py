@@ -5,8 +5,10 @@ import os
 import pytest
 
 from firmpanel.operators.joins import BROADCAST_SETTING
-from firmpanel.session import build_session, sql_settings
+from firmpanel.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.settings import sql_settings
+from tests.small_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,12 @@ def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a ready-made query on tables that are given as lists of rows."""
+    return lambda query, **tables: query(spark, write_tables(tmp_path, **tables))
+
+
 @pytest.fixture
 def tight_broadcasts(spark):
     """Make small tables take the paths that tables too large to broadcast take."""

@@ -4,7 +4,8 @@ import pytest
 
 from firmpanel import cli
 from firmpanel.plans.firm_years import read_firm_years
-from tests.builders import put_files, record, snapshot
+from firmpanel.plans.maintenance import read_current_firm_months
+from tests.builders import put_files, record, snapshot, utc
 from tests.comparing import assert_rows
 
 
@@ -32,6 +33,16 @@ def test_ingest_audit_clean_and_roll_up(spark, tmp_path, run):
     assert_rows(firm_years.select("inn", "headcount_1h"), [("007", 7.0), ("008", 7.0)])
 
 
+def test_ingested_register_can_be_upserted_with_a_load_time(spark, tmp_path, run):
+    downloads = put_files(tmp_path / "downloads", {"a.zip": snapshot(record("007"))})
+    run("ingest", downloads, tmp_path / "register")
+    with pytest.raises(SystemExit, match="its time must be given"):
+        run("upsert", tmp_path / "register", tmp_path / "current")
+    run("upsert", tmp_path / "register", tmp_path / "current", "--loaded-at", "2024-01-11")
+    current = read_current_firm_months(spark, tmp_path / "current")
+    assert_rows(current.select("inn", "loaded_at"), [("007", utc(2024, 1, 11))])
+
+
 def test_ready_made_query_can_be_stored(spark, sample_tables, tmp_path, run):
     assert "n_cohort" in run("query", "cohort_funnel", sample_tables, "--output", tmp_path / "out")
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()

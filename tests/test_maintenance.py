@@ -1,6 +1,5 @@
 """Merging loads into a stored register, compacting it, and reading it with a declared schema."""
 
-import shutil
 from collections import Counter
 
 import pyarrow as pa
@@ -17,7 +16,14 @@ from firmpanel.plans.maintenance import (
 )
 from firmpanel.schemas import WIDE_FIRM_MONTH
 from firmpanel.sources import rewrites
-from firmpanel.sources.sinks import BY_MONTH, BY_SOURCE, replace_partitions, write_new_table
+from firmpanel.sources.paths import move
+from firmpanel.sources.sinks import (
+    BY_MONTH,
+    BY_SOURCE,
+    replace_partitions,
+    replace_year,
+    write_new_table,
+)
 from firmpanel.sources.tables import read_table
 from tests.builders import data_files, month, put_files, record, register, snapshot, utc
 from tests.comparing import assert_rows, rows_of
@@ -59,15 +65,18 @@ def test_loads_may_be_repeated_empty_and_out_of_order(spark, tmp_path):
 
 
 def test_stop_in_the_middle_of_a_swap_loses_nothing(spark, tmp_path, monkeypatch):
-    def lose_the_old_month_and_stop(*arguments, **options):
-        shutil.rmtree(tmp_path / "year=2024/month=1")
+    def move_the_old_month_away_and_stop(*arguments):
+        move(*arguments)
         raise InterruptedError
 
     upsert_firm_months(register(spark, *EARLIER), tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(rewrites, "replace_partitions", lose_the_old_month_and_stop)
+        patch.setattr(rewrites, "move", move_the_old_month_away_and_stop)
         upsert_firm_months(register(spark, *LATER), tmp_path)
-    upsert_firm_months(register(spark, *LATER), tmp_path)
+    assert not (tmp_path / "year=2024/month=1").exists()
+    staged = data_files(next((tmp_path / "_pending").iterdir()) / "rows")
+    upsert_firm_months(register(spark), tmp_path)
+    assert staged and staged.items() <= data_files(tmp_path).items()
     assert_merged(spark, tmp_path)
 
 
@@ -83,6 +92,29 @@ def test_adopted_register_keeps_its_sources(spark, tmp_path):
     assert_rows(stored, [("data-1", "A"), ("data-2", "X"), ("adopted", "C")])
 
 
+def test_ingest_compact_adopt_and_ingest_again_changes_no_row(spark, tmp_path):
+    files = {"data-1-a.zip": snapshot(record("A")), "data-2-a.zip": snapshot(record("B"))}
+    downloads = put_files(tmp_path / "downloads", files)
+    ingest_archives(spark, downloads, tmp_path / "register")
+    compact_register(spark, tmp_path / "register", tmp_path / "compact")
+    adopt_register(spark, tmp_path / "compact", tmp_path / "adopted")
+    ingest_archives(spark, downloads, tmp_path / "adopted", resume=True)
+    original = rows_of(read_register(spark, tmp_path / "register"))
+    assert sorted(row[-1] for row in original) == ["data-1", "data-2"]
+    assert_rows(read_register(spark, tmp_path / "adopted"), original)
+
+
+def test_failed_write_leaves_the_old_year_and_the_session_as_they_were(spark, tmp_path):
+    rows = spark.range(0, 8, 1, 4).withColumn("month", (F.col("id") % 2 + 1).cast("int"))
+    replace_year(rows, tmp_path, 2024, ["month"])
+    before, settings = data_files(tmp_path), spark.conf.getAll
+    failing = rows.withColumn("id", F.when(F.col("id") < 7, 0).otherwise(F.raise_error("stop")))
+    with pytest.raises(Exception, match="stop"):
+        replace_year(failing, tmp_path, 2024, ["month"], gather=False)
+    assert before.items() <= data_files(tmp_path).items() and spark.conf.getAll == settings
+    assert_rows(read_table(spark, tmp_path).select("id", "month"), rows_of(rows))
+
+
 def test_compaction_joins_sources_and_keeps_every_row(spark, tmp_path):
     rows = [
         month("A", 2024, number, source_tag=tag, other_okved=["b", None, "a"])

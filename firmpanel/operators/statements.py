@@ -15,6 +15,7 @@ from firmpanel.schemas import BOOLEAN, FIRM_YEAR_KEY, STATEMENT_COLUMNS, require
 NO_EXEMPTION = "none"
 
 _FILTER_COLUMNS = ("inn", "eligible", "financial", "exemption_criteria")
+REQUIRED_COLUMNS = (*STATEMENT_COLUMNS, *_FILTER_COLUMNS)
 
 
 def _flag_is(statements: DataFrame, name: str, wanted: bool) -> Column:

@@ -4,20 +4,41 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmpanel.operators.conform import union_by_name
 from firmpanel.operators.periods import filter_years
-from firmpanel.operators.statements import statement_cohort
+from firmpanel.operators.statements import REQUIRED_COLUMNS, statement_cohort
+from firmpanel.schemas import COHORT_STATEMENT
 from firmpanel.session import leaves_cores_idle
-from firmpanel.sources.paths import require_apart
+from firmpanel.sources.paths import entry_names, exists, require_apart, year_folder
 from firmpanel.sources.sinks import BY_YEAR, replace_partitions
-from firmpanel.sources.tables import read_or_empty, read_table
+from firmpanel.sources.tables import empty_table, read_by_file_schema, read_or_empty
 
 logger = logging.getLogger(__name__)
 
 
 def read_cohort(spark: SparkSession, statements_dir: str, years: Iterable[int]) -> DataFrame:
-    """The cohort of the given years. Filters and the column list both reach the scan."""
-    return statement_cohort(read_table(spark, statements_dir), years)
+    """The cohort of the given years. Filters and the column list both reach the scan.
+
+    Of statements stored by year, only the requested years are opened. Each file must have every
+    required column itself. Flags may be numbers in some files and booleans in others, and come
+    out as numbers.
+    """
+    if not exists(spark, statements_dir):
+        raise FileNotFoundError(f"no statements at {statements_dir}")
+    years, names = sorted(set(years)), entry_names(spark, statements_dir)
+    folders = [year_folder(statements_dir, year) for year in years if f"year={year}" in names]
+    variants = []
+    if folders or not any(name.startswith("year=") for name in names):
+        variants = read_by_file_schema(spark, statements_dir, REQUIRED_COLUMNS, folders)
+    cohorts = [_with_numeric_flags(statement_cohort(variant, years)) for variant in variants]
+    return union_by_name(cohorts or [empty_table(spark, COHORT_STATEMENT)])
+
+
+def _with_numeric_flags(cohort: DataFrame) -> DataFrame:
+    flags = [name for name, kind in cohort.dtypes if kind == "boolean"]
+    return cohort.withColumns({name: F.col(name).cast("int") for name in flags})
 
 
 def prepare_statements(

@@ -108,12 +108,17 @@ GRANT = schema_of(
 
 # The statement columns that the study keeps: 17 descriptors of the firm and its filing, then 43
 # lines of the balance sheet (1100 to 1700) and the income statement (2100 to 2400).
-STATEMENT_DESCRIPTORS = tuple(
-    """
-    year inn region creation_date dissolution_date age okved_section okved okopf okfc oktmo
-    filed imputed simplified articulated totals_adjustment outlier
-    """.split()
+_DESCRIPTORS = schema_of(
+    year=INT,
+    inn=STRING,
+    region=STRING,
+    creation_date=DATE,
+    dissolution_date=DATE,
+    age=INT,
+    **dict.fromkeys("okved_section okved okopf okfc oktmo".split(), STRING),
+    **dict.fromkeys("filed imputed simplified articulated totals_adjustment outlier".split(), INT),
 )
+STATEMENT_DESCRIPTORS = tuple(_DESCRIPTORS.names)
 ACCOUNT_LINES = tuple(
     """
     line_1100 line_1110 line_1120 line_1130 line_1140 line_1150 line_1160 line_1170 line_1180
@@ -130,3 +135,4 @@ ACCOUNT_LINES = tuple(
     """.split()
 )
 STATEMENT_COLUMNS = STATEMENT_DESCRIPTORS + ACCOUNT_LINES
+COHORT_STATEMENT = schema_of(_DESCRIPTORS, **dict.fromkeys(ACCOUNT_LINES, DOUBLE))

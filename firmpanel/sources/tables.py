@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from firmpanel.schemas import STRING, schema_of
 from firmpanel.sources.files import FileRow, decode_files, list_folder, open_file
-from firmpanel.sources.paths import exists, year_folder
+from firmpanel.sources.paths import exists, is_file, year_folder
 
 # Markers, checksums and unfinished writes: any path with a part that starts with "_" or ".".
 _HIDDEN_PATH = r"(\A|/)[_.]"
@@ -62,21 +62,29 @@ def read_years(
 
 
 def read_by_file_schema(
-    spark: SparkSession, folder: str, columns: Sequence[str]
+    spark: SparkSession, root: str, columns: Sequence[str], folders: Sequence[str] = ()
 ) -> list[DataFrame]:
-    """One table for each way in which the files of ``folder`` type the given columns.
+    """One table for each way in which the files of ``root`` have and type the given columns.
 
-    A single scan cannot read a column that is text in one file and a number in another. Footers
-    are read by executors; only file names come back, as they do for any scan.
+    A single scan cannot read a column that is text in one file and a number in another, and would
+    hide that a file lacks it. If ``folders`` are given, nothing else below ``root`` is opened.
+    Footers are read by executors. File names come back only if the files disagree.
     """
-    files = list_folder(spark, folder, recursive=True).filter(~F.col("name").rlike(_HIDDEN_PATH))
-    describe = partial(_column_types, frozenset(name.lower() for name in columns))
+    if is_file(spark, root):
+        return [spark.read.parquet(str(root))]
+    folders = list(folders) or [str(root)]
+    listed = reduce(DataFrame.union, (list_folder(spark, name, recursive=True) for name in folders))
+    files = decode_files(
+        listed.filter(~F.col("name").rlike(_HIDDEN_PATH)),
+        partial(_column_types, frozenset(name.lower() for name in columns)),
+        schema_of(types=STRING, uri=STRING),
+    )
+    reader = spark.read.option("basePath", str(root))
+    if len(files.select("types").distinct().take(2)) == 1:
+        return [reader.parquet(*folders)]
     groups: dict[str, list[str]] = {}
-    for types, uri in decode_files(files, describe, schema_of(types=STRING, uri=STRING)).collect():
+    for types, uri in files.collect():
         groups.setdefault(types, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri))
-    if len(groups) == 1:
-        return [spark.read.parquet(str(folder))]
-    reader = spark.read.option("basePath", str(folder))
     return [reader.parquet(*uris) for _, uris in sorted(groups.items())]
 
 

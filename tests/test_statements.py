@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from firmpanel.operators.statements import statement_cohort
 from firmpanel.plans.preprocessing import run_preprocessing
-from firmpanel.plans.statements import prepare_statements
+from firmpanel.plans.statements import prepare_statements, read_cohort
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
-from tests.builders import data_files, month, register, statement, statements
+from tests.builders import data_files, month, put_files, register, statement, statements
 from tests.comparing import assert_rows
 
 EXEMPTIONS = ("state", "None", "none ", None)
@@ -35,6 +35,32 @@ def test_missing_column_fails(spark, column):
         statement_cohort(statements(spark).drop(column), [2024])
 
 
+def put_year(rows, root, year):
+    rows.drop("year").write.mode("append").parquet(str(root / f"year={year}"))
+
+
+@pytest.mark.parametrize("column", ["line_1600", "eligible"])
+@pytest.mark.parametrize("complete_year", [2023, 2024])
+def test_other_files_do_not_hide_a_missing_column(spark, tmp_path, column, complete_year):
+    put_year(statements(spark, *KEPT), tmp_path / "statements", complete_year)
+    put_year(statements(spark, *KEPT).drop(column), tmp_path / "statements", 2024)
+    with pytest.raises(ValueError, match=f"missing required columns: {column}"):
+        prepare_statements(spark, tmp_path / "statements", tmp_path / "cohort", [2023, 2024])
+
+
+def test_boolean_and_integer_years_work_together_and_others_stay_closed(spark, tmp_path):
+    rows = statements(spark, statement("A", 0), statement("B", 0, eligible=0))
+    flags = {name: F.col(name).cast("boolean") for name in ("eligible", "financial", "filed")}
+    put_year(rows, tmp_path, 2023)
+    put_year(rows.withColumns(flags), tmp_path, 2024)
+    # A made-up damaged file.
+    put_files(tmp_path / "year=2022", {"part-0.parquet": b"not Parquet"})
+    cohort = read_cohort(spark, tmp_path, [2023, 2024, 2025])
+    assert_rows(cohort.select("year", "inn", "filed"), [(2023, "A", 1), (2024, "A", 1)])
+    absent = read_cohort(spark, tmp_path, [2025])
+    assert absent.isEmpty() and absent.dtypes == cohort.dtypes
+
+
 def test_release_replaces_only_the_years_it_has_usable_rows_for(spark, tmp_path):
     first = statements(spark, *(statement("old", year) for year in (2021, 2022, 2023, 2024)))
     second = statements(spark, statement("new", 2024), statement("new", 2023, eligible=0))

@@ -1,97 +1,99 @@
 """Uncertainty of each cohort's effect, from resampling whole firms.
 
-This is a Poisson bootstrap: how often a firm is in a resample follows from a hash of the firm and
-the draw. Tasks therefore resample their own rows, all draws in one pass, and a retried task
-repeats itself. A resample moves a group's mean by its firms' deviations over the original group
-size, which stays defined for a resample that misses a small group.
+Every resample draws, with replacement, exactly as many firms as its group has. A large group is
+divided into *shards*. How many of a resample's firms come from each shard is drawn first, and
+tasks then draw within their own shards. All seeds follow from the group and the shard, so a
+retried task repeats itself.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmpanel.schemas import BOOLEAN, DOUBLE, INT, schema_of
 from firmpanel.sources.scratch import materialize
 from firmpanel.support.differences import change_until, equity_histories, side_by_side
 from firmpanel.support.treatment import with_cohorts
 
 _GROUP = ["support_year", "treated"]
-_DRAW_SUMS = schema_of(support_year=INT, treated=BOOLEAN, draw=INT, copies=DOUBLE, total=DOUBLE)
-_FIRMS_PER_BLOCK = 256
-_UNIFORM_BITS = 16
+_SHARD = [*_GROUP, "shard"]
+_QUOTAS = "support_year int, treated boolean, shard long, quotas array<long>"
+_TOTALS = "support_year int, treated boolean, draw long, total double"
+_FIRMS_PER_SHARD = 250_000
 
 
 def effect_bootstrap(
     panel: DataFrame, grants: DataFrame, draws: int = 500, seed: int = 42, min_firms: int = 5
 ) -> DataFrame:
     """Each cohort's effect one year after support, with a standard error and a 95% interval."""
+    return (
+        resampled_effects(panel, grants, draws, seed, min_firms)
+        .groupBy("support_year", "n_treated", "n_control", "effect")
+        .agg(
+            F.stddev("resampled").alias("std_error"),
+            F.percentile("resampled", 0.025).alias("ci_low"),
+            F.percentile("resampled", 0.975).alias("ci_high"),
+        )
+    )
+
+
+def resampled_effects(
+    panel: DataFrame, grants: DataFrame, draws: int = 500, seed: int = 42, min_firms: int = 5
+) -> DataFrame:
+    """For each cohort and ``draw``, the ``resampled`` effect beside the observed one."""
     changes = materialize(
         with_cohorts(equity_histories(panel), grants)
         .withColumn("change", change_until(F.col("support_year") + 1))
         .dropna(subset="change")
-        .select(*_GROUP, "change", F.xxhash64("inn", F.lit(seed)).alias("firm"))
+        .select(*_GROUP, "change", F.xxhash64("inn").alias("firm"))
     )
-    groups = (
-        changes.groupBy(*_GROUP)
-        .agg(F.count("*").alias("n"), F.avg("change").alias("mean"))
-        .filter(F.col("n") >= min_firms)
+    # Two rows per calendar year.
+    groups = F.broadcast(
+        materialize(
+            changes.groupBy(*_GROUP)
+            .agg(F.count("*").alias("n"), F.avg("change").alias("mean"))
+            .filter(F.col("n") >= min_firms)
+        )
     )
+    own_shard = F.pmod("firm", F.ceil(F.col("n") / _FIRMS_PER_SHARD)).alias("shard")
+    shards = changes.join(groups, _GROUP).select(*_GROUP, own_shard, "change").groupBy(*_SHARD)
+
+    def divide(group: tuple, sizes: pd.DataFrame) -> pd.DataFrame:
+        return _divide(draws, seed, group, sizes)
+
+    def resample(shard: tuple, firms: pd.DataFrame, quotas: pd.DataFrame) -> pd.DataFrame:
+        return _resample(seed, shard, firms, quotas)
+
+    quotas = shards.count().groupBy(*_GROUP).applyInPandas(divide, _QUOTAS)
     resamples = (
-        changes.mapInPandas(partial(_resample, draws), _DRAW_SUMS)
+        shards.cogroup(materialize(quotas).groupBy(*_SHARD))
+        .applyInPandas(resample, _TOTALS)
         .groupBy(*_GROUP, "draw")
-        .agg(F.sum("copies").alias("copies"), F.sum("total").alias("total"))
+        .agg(F.sum("total").alias("total"))
         .join(groups, _GROUP)
-        .withColumn("shift", (F.col("total") - F.col("copies") * F.col("mean")) / F.col("n"))
+        .withColumn("resampled", F.col("total") / F.col("n"))
     )
-    effect = F.max(F.col("treated.mean") - F.col("control.mean"))
-    shift = F.col("treated.shift") - F.col("control.shift")
-    return (
-        side_by_side(resamples, "support_year", "draw")
-        .groupBy("support_year")
-        .agg(
-            F.max("treated.n").alias("n_treated"),
-            F.max("control.n").alias("n_control"),
-            effect.alias("effect"),
-            F.stddev(shift).alias("std_error"),
-            (effect + F.least(F.percentile(shift, 0.025), F.lit(0))).alias("ci_low"),
-            (effect + F.greatest(F.percentile(shift, 0.975), F.lit(0))).alias("ci_high"),
-        )
+    return side_by_side(resamples, "support_year", "draw").select(
+        "support_year",
+        "draw",
+        F.col("treated.n").alias("n_treated"),
+        F.col("control.n").alias("n_control"),
+        (F.col("treated.mean") - F.col("control.mean")).alias("effect"),
+        (F.col("treated.resampled") - F.col("control.resampled")).alias("resampled"),
     )
 
 
-def _poisson_quantiles() -> np.ndarray:
-    """The Poisson(1) count for each of the equally likely values of a small uniform integer."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
-    size = 1 << _UNIFORM_BITS
-    return np.searchsorted(cumulative, (np.arange(size) + 0.5) / size).astype(float)
-
-
-def _uniform_integers(firms: np.ndarray, draws: int) -> np.ndarray:
-    """A firms-by-draws matrix from the SplitMix64 generator, seeded with each firm's hash."""
-    steps = np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    state = firms.astype(np.uint64)[:, None] + steps
-    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state >> np.uint64(64 - _UNIFORM_BITS)).astype(np.intp)
+def _divide(draws: int, seed: int, group: tuple, shards: pd.DataFrame) -> pd.DataFrame:
+    """For each shard of a group, how many firms it gives to each resample."""
+    shards = shards.sort_values("shard")
+    sizes = shards.pop("count").to_numpy()
+    chance = np.random.default_rng([seed, 0, *map(int, group)])
+    return shards.assign(quotas=list(chance.multinomial(sizes.sum(), sizes / sizes.sum(), draws).T))
 
 
-def _resample(draws: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per group and draw: how many of this task's firms are drawn, and the sum of their changes."""
-    counts = _poisson_quantiles()
-    sums: dict[tuple, np.ndarray] = {}
-    for batch in batches:
-        for group, rows in batch.groupby(_GROUP):
-            firms, changes = rows["firm"].to_numpy(), rows["change"].to_numpy()
-            copies, total = sums.setdefault(group, np.zeros((2, draws)))
-            for start in range(0, len(rows), _FIRMS_PER_BLOCK):
-                block = slice(start, start + _FIRMS_PER_BLOCK)
-                drawn = counts[_uniform_integers(firms[block], draws)]
-                copies += drawn.sum(axis=0)
-                total += changes[block] @ drawn
-    for group, (copies, total) in sums.items():
-        yield pd.DataFrame(dict(zip(_DRAW_SUMS.names, (*group, np.arange(draws), copies, total))))
+def _resample(seed: int, shard: tuple, firms: pd.DataFrame, quotas: pd.DataFrame) -> pd.DataFrame:
+    """For each resample, the summed changes of the firms drawn from one shard."""
+    changes = np.sort(firms["change"].to_numpy())
+    chance = np.random.default_rng([seed, 1, *map(int, shard)])
+    totals = [chance.choice(changes, quota).sum() for quota in quotas["quotas"].iloc[0]]
+    return pd.DataFrame({**dict(zip(_GROUP, shard)), "draw": range(len(totals)), "total": totals})

@@ -38,7 +38,11 @@ def effects_by_firm(
     ``observed_change`` is the change in its equity ratio, clipped to -1 to 1, over those two
     years; ``expected_change`` is what it would have been without support. ``effect`` is predicted
     by a regression on other firms. Its spread is then scaled by how well such predictions hold, so
-    without any real variation every firm gets about the average effect.
+    without any real variation every firm gets about the ``mean_effect``.
+
+    That scale is ``calibration``, the slope of the firms' gains on their predicted effects, or 0 if
+    the slope is negative. Differences between firms mean little unless it is well above its
+    standard error, ``calibration_error``.
     """
     cases = materialize(_cases(panel, grants, firm_months))
     treated, observed = F.col("treated"), F.col("observed_change")
@@ -53,10 +57,24 @@ def effects_by_firm(
         )
         for k in range(n_folds)
     ).drop("treated", "features")
-    slope, mean_gain, mean_effect = predicted.agg(
-        F.greatest(F.regr_slope(gain, "effect"), F.lit(0.0)), F.avg(gain), F.avg("effect")
+    slope = F.regr_slope(gain, "effect")
+    unexplained = F.greatest(F.var_pop(gain) - slope**2 * F.var_pop("effect"), F.lit(0.0))
+    fit = predicted.agg(
+        F.avg(gain).alias("mean_effect"),
+        F.try_divide(F.stddev(gain), F.sqrt(F.count("*"))).alias("mean_effect_error"),
+        slope.alias("calibration"),
+        F.sqrt(F.try_divide(unexplained, (F.count("*") - 2) * F.var_pop("effect"))).alias(
+            "calibration_error"
+        ),
+        F.avg("effect").alias("mean_prediction"),
     ).first()
-    return predicted.withColumn("effect", (F.col("effect") - mean_effect) * slope + mean_gain)
+    diagnostics = {name: F.lit(value).cast("double") for name, value in fit.asDict().items()}
+    spread = (F.col("effect") - F.col("mean_prediction")) * F.greatest("calibration", F.lit(0.0))
+    return (
+        predicted.withColumns(diagnostics)
+        .withColumn("effect", F.col("mean_effect") + spread)
+        .drop("mean_prediction")
+    )
 
 
 def _cases(panel: DataFrame, grants: DataFrame, firm_months: DataFrame) -> DataFrame:

@@ -1,32 +1,29 @@
 """The effect of support on the equity ratio with firm and industry-year fixed effects.
 
 Firm effects are absorbed by taking deviations from each firm's mean. What remains is a linear
-system with one unknown per *cell*, a year and industry section. Spark sums its coefficients and
-it is solved directly, so the result is exact after a fixed number of passes over the panel.
+system with one unknown per *cell*, a year and industry section. It is solved by conjugate
+gradients, once for the treatment and once for the outcome. The system's matrix is never formed and
+its vectors are tables, so only a few sums reach the application, however many cells there are.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
-from firmpanel.operators.joins import join_null_safe
-from firmpanel.schemas import DOUBLE, INT, STRING, schema_of
+from firmpanel.operators.joins import join_lookup
 from firmpanel.sources.scratch import materialize
-from firmpanel.sources.tables import local_table
 from firmpanel.support.treatment import with_support_year
 
-# Bounds the system and the broadcasts: enough for every section letter over 150 years.
-MAX_CELLS = 4_000
-
 # With less variation left in the treatment than this, the effect is not identified.
 _MIN_VARIATION = 1e-6
+# A system is solved once its squared residual is this share of the variation within firms, or is
+# lost in the rounding of the values themselves.
+_TOLERANCE = 1e-21
+_ROUNDING = 1e-28
 
-_CELL = schema_of(year=INT, okved_section=STRING)
+_VARIABLES = ("treatment", "outcome")
 
 
 def _within_firm(value: Column) -> Column:
@@ -36,107 +33,115 @@ def _within_firm(value: Column) -> Column:
 def fixed_effects_estimate(panel: DataFrame, grants: DataFrame) -> DataFrame:
     """One row: the panel's size, the effect of being supported, and its firm-clustered error."""
     supported = F.coalesce(F.col("year") >= F.col("support_year"), F.lit(False)).cast("double")
+    values = dict(zip(_VARIABLES, (supported, F.col("equity_ratio"))))
     rows = materialize(
         with_support_year(panel, grants).select(
             "inn",
-            *_CELL.names,
-            _within_firm(supported).alias("treatment"),
-            _within_firm(F.col("equity_ratio")).alias("outcome"),
+            F.concat_ws(":", "year", "okved_section").alias("cell"),
+            *(_within_firm(value).alias(name) for name, value in values.items()),
+            *(value.alias(f"raw_{name}") for name, value in values.items()),
         )
     )
-    effect, cell_effects = _solve(rows)
-    treatment, outcome = F.col("treatment"), F.col("outcome")
-    variation = F.sum("variation")
-    identified = variation >= _MIN_VARIATION
-    return (
-        join_null_safe(rows, F.broadcast(cell_effects), _CELL.names)
-        .select(
-            "inn",
-            _within_firm(treatment - F.col("cell_treatment")).alias("treatment"),
-            _within_firm(outcome - F.col("cell_outcome")).alias("outcome"),
-        )
+    residuals = (_within_firm(F.col(name) - F.col(f"{name}_x")).alias(name) for name in _VARIABLES)
+    treatment, outcome = map(F.col, _VARIABLES)
+    firms = materialize(
+        join_lookup(rows, _cell_intercepts(rows), ["cell"])
+        .select("inn", *residuals)
         .groupBy("inn")
         .agg(
             F.count("*").alias("n_rows"),
             F.sum(treatment * treatment).alias("variation"),
-            F.sum(treatment * (outcome - effect * treatment)).alias("score"),
-        )
-        .agg(
-            or_zero(F.sum("n_rows")).alias("n_rows"),
-            F.count("*").alias("n_firms"),
-            F.when(identified, effect).alias("effect"),
-            F.when(identified, F.sqrt(F.sum(F.col("score") ** 2)) / variation).alias("std_error"),
+            F.sum(treatment * outcome).alias("covariation"),
         )
     )
+    variation = F.when(F.sum("variation") >= _MIN_VARIATION, F.sum("variation"))
+    effect = F.lit(firms.agg(F.sum("covariation") / variation).first()[0]).cast("double")
+    score = F.col("covariation") - effect * F.col("variation")
+    return firms.agg(
+        or_zero(F.sum("n_rows")).alias("n_rows"),
+        F.count("*").alias("n_firms"),
+        effect.alias("effect"),
+        (F.sqrt(F.sum(score**2)) / variation).alias("std_error"),
+    )
+
 
+@dataclass
+class _Descent:
+    """The scalars of one conjugate-gradient solve, in the form of Chronopoulos and Gear (1989).
 
-def _solve(rows: DataFrame) -> tuple[float, DataFrame]:
-    """The effect, and each cell's intercepts for the treatment and for the outcome."""
-    cells = _cell_sums(rows)
-    keys = [(cell.year, cell.okved_section) for cell in cells]
-    counts = np.array([cell.n_rows for cell in cells], dtype=float)
-    sums = np.array([(cell.treatment, cell.outcome) for cell in cells]).reshape(-1, 2)
-    system = np.diag(counts) - _shared_firms(rows, keys)
-    # Intercepts are only determined up to a constant, so the system is singular. Scaling makes
-    # that null space stand out from cells that are merely small.
-    scale = 1 / np.sqrt(counts)[:, None]
-    intercepts = scale * np.linalg.lstsq(scale * system * scale.T, scale * sums, rcond=1e-12)[0]
-    variation, covariation = (
-        np.array([sum(cell.variation for cell in cells), sum(cell.covariation for cell in cells)])
-        - sums[:, 0] @ intercepts
+    That form needs one round of sums per step. The vectors are columns of the cell table: the
+    solution ``x``, the residual ``r``, the direction ``p``, its image ``s`` under the system's
+    matrix, and the image ``w`` of the residual divided by the cells' sizes.
+    """
+
+    name: str
+    limit: float
+    norm: float = float("inf")
+    step: float = 1.0
+
+    def vector(self, letter: str) -> Column:
+        return F.col(f"{self.name}_{letter}")
+
+    def sums(self) -> Column:
+        scaled = self.vector("r") / F.col("n_rows")
+        return F.array(*(or_zero(F.sum(scaled * self.vector(letter))) for letter in "rw"))
+
+    def advance(self, norm: float, energy: float) -> dict[str, Column]:
+        """The vectors after the next step; none if the system is solved."""
+        carry = norm / self.norm
+        curvature = energy - carry * norm / self.step
+        if not (norm > self.limit and curvature > 0):
+            return {}
+        self.norm, self.step = norm, norm / curvature
+        x, r, p, s, w = map(self.vector, "xrpsw")
+        p, s = r / F.col("n_rows") + carry * p, w + carry * s
+        moved = {"x": x + self.step * p, "r": r - self.step * s, "p": p, "s": s}
+        return {f"{self.name}_{letter}": vector for letter, vector in moved.items()}
+
+
+def _cell_intercepts(rows: DataFrame) -> DataFrame:
+    """Each ``cell`` with its intercepts ``treatment_x`` and ``outcome_x``."""
+    limits = (
+        or_zero(F.sum(_TOLERANCE * F.col(name) ** 2 + _ROUNDING * F.col(f"raw_{name}") ** 2))
+        for name in _VARIABLES
     )
-    effect = float(covariation / variation) if variation > 0 else 0.0
-    table = [(*key, *values) for key, values in zip(keys, intercepts.tolist())]
-    schema = schema_of(_CELL, cell_treatment=DOUBLE, cell_outcome=DOUBLE)
-    return effect, local_table(rows.sparkSession, table, schema)
-
-
-def _cell_sums(rows: DataFrame) -> list[Row]:
-    treatment, outcome = F.col("treatment"), F.col("outcome")
-    sums = rows.groupBy(*_CELL.names).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(treatment).alias("treatment"),
-        F.sum(outcome).alias("outcome"),
-        F.sum(treatment * treatment).alias("variation"),
-        F.sum(treatment * outcome).alias("covariation"),
+    descents = list(map(_Descent, _VARIABLES, rows.agg(*limits).first()))
+    paths = materialize(_paths(rows))
+    cells = rows.groupBy("cell").agg(
+        F.count("*").alias("n_rows"), *(F.sum(name).alias(f"{name}_r") for name in _VARIABLES)
     )
-    cells = sums.take(MAX_CELLS + 1)
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"over {MAX_CELLS} years and sections: okved_section should be a letter")
-    return cells
+    vectors = {f"{name}_{letter}": F.lit(0.0) for name in _VARIABLES for letter in "xps"}
+    while vectors:
+        cells = materialize(_with_images(cells.withColumns(vectors), paths))
+        sums = cells.agg(*(descent.sums() for descent in descents)).first()
+        vectors = descents[0].advance(*sums[0]) | descents[1].advance(*sums[1])
+    return cells.select("cell", *(f"{name}_x" for name in _VARIABLES))
 
 
-def _shared_firms(rows: DataFrame, keys: list[tuple]) -> np.ndarray:
-    """For any two cells, the firms that are in both, each weighted by one over its years.
+def _paths(rows: DataFrame) -> DataFrame:
+    """Firms counted by their ``path`` through the cells, with a row for each ``cell`` on it.
 
-    Firms are counted by their path through the cells, which has one step per year. Each task
-    turns its paths into a partial matrix, and Spark adds those up.
+    A path has one step per year, and each of its firms weighs one over that number of years.
     """
-    n_cells = len(keys)
-    numbered = [(*key, number) for number, key in enumerate(keys)]
-    numbers = local_table(rows.sparkSession, numbered, schema_of(_CELL, cell=INT))
-    entries = (
-        join_null_safe(rows, F.broadcast(numbers), _CELL.names)
-        .groupBy("inn")
+    return (
+        rows.groupBy("inn")
         .agg(F.sort_array(F.collect_list("cell")).alias("path"))
         .groupBy("path")
         .agg((F.count("*") / F.size("path")).alias("weight"))
-        .mapInArrow(partial(_partial_matrix, n_cells), "row long, column long, weight double")
-        .groupBy("row", "column")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
+        .withColumn("cell", F.explode("path"))
+    )
+
+
+def _with_images(cells: DataFrame, paths: DataFrame) -> DataFrame:
+    """Set ``w``: spread each cell's residual over its rows, and take away their firms' means."""
+    residuals = {f"{name}_w": F.col(f"{name}_r") for name in _VARIABLES}
+    share = -F.col("weight") / F.col("n_rows")
+    firm_means = (
+        paths.join(cells, "cell")
+        .groupBy("path")
+        .agg(*(F.sum(share * residual).alias(name) for name, residual in residuals.items()))
+        .select(F.explode("path").alias("cell"), *residuals)
     )
-    shared = np.zeros((n_cells, n_cells))
-    shared[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["weight"].to_numpy()
-    return shared
-
-
-def _partial_matrix(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shared = np.zeros((n_cells, n_cells))
-    for batch in batches:
-        paths = batch["path"]
-        visits = np.zeros((len(paths), n_cells))
-        visits[paths.value_parent_indices().to_numpy(), paths.flatten().to_numpy()] = 1
-        shared += (visits.T * batch["weight"].to_numpy()) @ visits
-    filled = shared.nonzero()
-    yield pa.record_batch([*filled, shared[filled]], names=["row", "column", "weight"])
+    terms = cells.withColumns(residuals).unionByName(firm_means, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in terms.columns if name != "cell")
+    return terms.groupBy("cell").agg(*sums)

@@ -1,188 +1,134 @@
 """Synthetic controls: weighted mixes of unsupported firms that track a supported group's past.
 
-A *group* is the firms of one industry section first supported in one year. Its donors are the
-never-supported firms of the same section. Donor weights come from entropy balancing (Hainmueller,
-2012): they are positive, add up to one, and stay as even as tracking the group's past allows.
-
-Such weights have the form ``exp(tilt . gaps)``, where ``gaps`` are a donor's deviations from the
-group's mean in the years before support. Only the tilt, one number per year, has to be found.
-Each Newton step is a single aggregation over the donors of all groups, however many there are.
+A *group* is the firms of one industry section first supported in one year; null is a section too.
+Its donors are the never-supported firms of the same section. A firm *qualifies* for the comparison
+if it has a statement in each of the years that are matched and was listed in the last of them.
 """
 
-from typing import NamedTuple
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from firmpanel.models.features import share_of_assets
-from firmpanel.schemas import DOUBLE, FIRM_YEAR_KEY, INT, STRING, schema_of
+from firmpanel.operators.joins import join_lookup
+from firmpanel.schemas import FIRM_YEAR_KEY
 from firmpanel.sources.scratch import materialize
-from firmpanel.sources.tables import local_table
-from firmpanel.support.treatment import by_year, with_cohorts
-
-# Bounds what is collected and broadcast: enough for every section letter over 150 years.
-MAX_GROUPS = 4_000
+from firmpanel.support.balancing import balance, donor_weight
+from firmpanel.support.treatment import by_year, with_support_year
 
-_GROUP = schema_of(okved_section=STRING, support_year=INT)
-_PARAMETERS = schema_of(_GROUP, target=ArrayType(DOUBLE), tilt=ArrayType(DOUBLE), shift=DOUBLE)
-
-# A penalty on the tilt keeps it finite when no mix of donors can match the group. It is this share
-# of the donors' mean squared gap, so it is equally mild for groups of similar and of varied firms.
-_PENALTY = 1e-3
-_TOLERANCE = 1e-4
-_MAX_STEPS = 30
+_GROUP = ["okved_section", "support_year"]
 
 
 def synthetic_controls(
-    panel: DataFrame, grants: DataFrame, firm_months: DataFrame, past_years: int = 3
+    panel: DataFrame,
+    grants: DataFrame,
+    firm_months: DataFrame,
+    past_years: int = 3,
+    max_past_gap: float = 0.05,
+    min_donors: float = 2.0,
 ) -> DataFrame:
-    """Per group and year: the group's mean equity ratio, its synthetic control's, and the ``gap``.
-
-    Ratios are clipped to -1 to 1. The gap shows the fit in the ``past_years`` before support and
-    the effect from then on, among the firms that still report. ``effective_donors`` is the number
-    of equally weighted firms that would be as precise as the mix.
+    """For every group and every year in which it reports: its mean equity ratio, that of its
+    synthetic control, and the ``gap``.
+
+    Ratios are clipped to -1 to 1. The ``past_years`` before support are matched, and ``past_gap``
+    is the largest gap among them. Earlier gaps test the fit on years that it has not seen, and
+    later ones are the effect. ``effective_donors`` is the number of equally weighted firms that
+    would be as precise as the mix. Of a group's ``n_supported`` firms only those that qualify are
+    averaged, if any does. ``status`` is the first of these that applies:
+
+    * ``no_past``: none of the group's firms qualifies, so there is no synthetic control;
+    * ``no_donors``: no donor qualifies, so there is none either;
+    * ``not_converged``, ``poor_fit`` (beyond ``max_past_gap``) or ``few_donors`` (fewer than
+      ``min_donors`` effective ones): the gap should not be taken for an effect;
+    * ``reliable``.
     """
     treated, weight, ratio = F.col("treated"), F.col("weight"), F.col("ratio")
+    whole_group, matched = Window.partitionBy(*_GROUP), F.col("event_time").between(-past_years, -1)
+    past_donors = F.min(F.when(matched, F.col("effective_donors"))).over(whole_group)
+    status = (
+        F.when(~F.col("has_past"), "no_past")
+        .when(F.col("converged").isNull(), "no_donors")
+        .when(~F.col("converged"), "not_converged")
+        .when(F.col("past_gap") > max_past_gap, "poor_fit")
+        .when(past_donors < min_donors, "few_donors")
+        .otherwise("reliable")
+    )
     return (
         weighted_members(panel, grants, firm_months, past_years)
         .select("*", F.explode("history").alias("year", "ratio"))
-        .withColumn("event_time", F.col("year") - F.col("support_year"))
-        .filter(F.col("event_time") >= -past_years)
-        .groupBy(*_GROUP.names, "year", "event_time")
+        .groupBy(*_GROUP, "year", (F.col("year") - F.col("support_year")).alias("event_time"))
         .agg(
             F.count_if(treated).alias("n_treated"),
             F.count_if(~treated).alias("n_donors"),
             F.try_divide(F.sum(weight) ** 2, F.sum(weight**2)).alias("effective_donors"),
             F.avg(F.when(treated, ratio)).alias("treated_ratio"),
             F.try_divide(F.sum(weight * ratio), F.sum(weight)).alias("synthetic_ratio"),
+            *(F.max(name).alias(name) for name in ("n_supported", "has_past", "converged")),
         )
-        .filter((F.col("n_treated") > 0) & F.col("effective_donors").isNotNull())
+        .filter(F.col("n_treated") > 0)
         .withColumn("gap", F.col("treated_ratio") - F.col("synthetic_ratio"))
+        .withColumn("past_gap", F.max(F.when(matched, F.abs("gap"))).over(whole_group))
+        .withColumn("status", status)
+        .drop("has_past")
     )
 
 
 def weighted_members(
     panel: DataFrame, grants: DataFrame, firm_months: DataFrame, past_years: int = 3
 ) -> DataFrame:
-    """The supported firms and donors of every group, with each donor's ``weight``.
-
-    Members have a statement in each of the ``past_years`` and were listed in the last of them.
-    """
+    """The supported firms and the donors that stand for each group, with each donor's ``weight``."""
     members = materialize(_members(panel, grants, firm_months, past_years))
-    means = F.array(*(F.avg(F.col("past")[lag]) for lag in range(past_years)))
-    targets = members.filter("treated").groupBy(*_GROUP.names).agg(means).take(MAX_GROUPS + 1)
-    if len(targets) > MAX_GROUPS:
-        raise ValueError(f"over {MAX_GROUPS} groups: okved_section should be a letter")
-    searches = {(section, year): _TiltSearch(target) for section, year, target in targets}
-
-    donors, weight = members.filter(~F.col("treated")), _weight(past_years)
-    moments = _moments(past_years)
-    unsettled = searches
-    for _ in range(_MAX_STEPS):
-        trials = [(*key, search.target, *search.trial) for key, search in unsettled.items()]
-        sums = _weigh(donors, trials, weight).groupBy(*_GROUP.names).agg(moments).collect()
-        unsettled = {
-            (section, year): searches[section, year]
-            for section, year, group_moments in sums
-            if searches[section, year].advance(group_moments)
-        }
-        if not unsettled:
-            break
-    best = [(*key, search.target, *search.best) for key, search in searches.items()]
-    weighted = _weigh(members, best, F.when(~F.col("treated"), weight))
-    return weighted.select(*members.columns, "weight")
-
-
-class _Weighting(NamedTuple):
-    """Weights ``exp(tilt . gaps - shift)``; the shift keeps their sum near one."""
-
-    tilt: np.ndarray
-    shift: float
-
-
-class _TiltSearch:
-    """Newton's method on one group's convex objective, within an adaptive step radius."""
-
-    def __init__(self, target: list[float]) -> None:
-        self.target = target
-        self.best = self.trial = _Weighting(np.zeros(len(target)), 0.0)
-        self._lowest = np.inf
-        # The donors' gaps under the best weights, and the two values that are scaled to them.
-        self._mean = np.zeros(len(target))
-        self._covariance = np.zeros((len(target), len(target)))
-        self._penalty = self._radius = 0.0
-
-    def advance(self, moments: Row) -> bool:
-        """Take in the donors' moments under the trial weights; return whether to try others."""
-        total, tilt = moments.total, self.trial.tilt
-        if self._lowest == np.inf:
-            spread = max(np.trace(moments.second) / total / len(tilt), _TOLERANCE**2)
-            self._penalty, self._radius = _PENALTY * spread, 4 / np.sqrt(spread)
-        log_total = self.trial.shift + np.log(total)
-        objective = log_total + self._penalty / 2 * tilt @ tilt
-        if objective < self._lowest:
-            self.best, self._lowest = _Weighting(tilt, log_total), objective
-            self._mean = np.array(moments.first) / total
-            self._covariance = np.array(moments.second) / total - np.outer(self._mean, self._mean)
-            self._radius *= 2
-        else:
-            self._radius = np.linalg.norm(tilt - self.best.tilt) / 4
-
-        gradient = self._mean + self._penalty * self.best.tilt
-        step = -np.linalg.solve(self._covariance + self._penalty * np.eye(len(tilt)), gradient)
-        step *= self._radius / max(np.linalg.norm(step), self._radius)
-        self.trial = _Weighting(self.best.tilt + step, self.best.shift + self._mean @ step)
-        return np.abs(gradient).max() > _TOLERANCE
+    treated, qualifies = F.col("treated"), F.col("qualifies")
+    means = (F.avg(F.when(qualifies, F.col("past")[lag])) for lag in range(past_years))
+    targets = materialize(
+        members.filter(treated)
+        .groupBy(*_GROUP)
+        .agg(
+            F.count("*").alias("n_supported"),
+            F.bool_or(qualifies).alias("has_past"),
+            F.array(*means).alias("target"),
+        )
+    )
+    groups = balance(members.filter(~treated), targets.filter("has_past"), _GROUP, past_years)
+    groups = groups.unionByName(targets.filter(~F.col("has_past")), allowMissingColumns=True)
+    return (
+        join_lookup(members, groups, _GROUP)
+        .filter(F.when(F.col("has_past"), qualifies).otherwise(treated))
+        .withColumn("weight", F.when(~treated, donor_weight(past_years)))
+        .drop("target", "tilt", "shift")
+    )
 
 
 def _members(
     panel: DataFrame, grants: DataFrame, firm_months: DataFrame, past_years: int
 ) -> DataFrame:
+    """Every supported firm in its own cohort, and every control in each that it qualifies for."""
     listed = firm_months.select(*FIRM_YEAR_KEY).distinct().withColumn("listed", F.lit(True))
     firms = (
         panel.join(listed, list(FIRM_YEAR_KEY), "left")
         .groupBy("inn")
         .agg(
             by_year(share_of_assets(1300)).alias("history"),
-            by_year(F.when(F.col("listed"), F.col("okved_section"))).alias("listed_sections"),
+            by_year(F.struct("okved_section", "listed")).alias("standing"),
         )
     )
-    support_year = F.col("support_year")
-    past = [F.try_element_at("history", support_year - 1 - lag) for lag in range(past_years)]
+    years, treated, base_year = F.map_keys("history"), F.col("treated"), F.col("base_year")
+    base_years = F.when(treated, F.array(F.col("support_year") - 1)).otherwise(years)
+    # Without a statement of the base year, the latest before it or else the first gives the section.
+    latest = F.array_max(F.filter(years, lambda year: year <= base_year))
+    standing = F.try_element_at("standing", F.coalesce(latest, F.array_min(years)))
+    past = F.array(*(F.try_element_at("history", base_year - lag) for lag in range(past_years)))
     return (
-        with_cohorts(firms, grants)
-        .withColumn("okved_section", F.try_element_at("listed_sections", support_year - 1))
-        .select("inn", *_GROUP.names, "treated", "history", F.array(*past).alias("past"))
-        .filter(F.col("okved_section").isNotNull() & F.forall("past", F.isnotnull))
-    )
-
-
-def _weigh(members: DataFrame, parameters: list[tuple], weight: Column) -> DataFrame:
-    """The members of the groups that have ``parameters``, with their ``weight``."""
-    groups = local_table(members.sparkSession, parameters, _PARAMETERS)
-    return members.join(F.broadcast(groups), _GROUP.names).withColumn("weight", weight)
-
-
-def _gaps(past_years: int) -> list[Column]:
-    return [F.col("past")[lag] - F.col("target")[lag] for lag in range(past_years)]
-
-
-def _weight(past_years: int) -> Column:
-    terms = [F.col("tilt")[lag] * gap for lag, gap in enumerate(_gaps(past_years))]
-    return F.exp(sum(terms) - F.col("shift"))
-
-
-def _moments(past_years: int) -> Column:
-    """Aggregate: the total weight, and the weighted sums of the gaps and of their products."""
-    weight, gaps = F.col("weight"), _gaps(past_years)
-
-    def weighted_sums(factor: Column) -> Column:
-        return F.array(*(F.sum(factor * gap) for gap in gaps))
-
-    return F.struct(
-        F.sum(weight).alias("total"),
-        weighted_sums(weight).alias("first"),
-        F.array(*(weighted_sums(weight * gap) for gap in gaps)).alias("second"),
+        with_support_year(firms, grants)
+        .withColumn("treated", F.col("support_year").isNotNull())
+        .withColumn("base_year", F.explode(base_years))
+        .select(
+            "inn",
+            standing["okved_section"].alias("okved_section"),
+            (base_year + 1).alias("support_year"),
+            treated,
+            "history",
+            past.alias("past"),
+            (F.forall(past, F.isnotnull) & standing["listed"].isNotNull()).alias("qualifies"),
+        )
+        .filter(treated | F.col("qualifies"))
     )

@@ -5,18 +5,20 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from firmpanel.operators.statements import study_panel
-from firmpanel.session import sql_settings
 from firmpanel.study import Tables
-from firmpanel.support import queries
-from firmpanel.support.bootstrap import effect_bootstrap
+from firmpanel.support import bootstrap, queries
+from firmpanel.support.bootstrap import effect_bootstrap, resampled_effects
 from firmpanel.support.firm_effects import effects_by_firm
 from firmpanel.support.fixed_effects import fixed_effects_estimate
 from firmpanel.support.sql import PANEL_WITH_SUPPORT, SUPPORT_EVENT_STUDY
 from firmpanel.support.synthetic_control import synthetic_controls
 from tests.builders import grant, grants, month, register, statement, statements
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.settings import sql_settings
+from tests.small_tables import accounts
 
 SUPPORT_YEAR = 2021
 
@@ -71,6 +73,46 @@ def test_fixed_effect_is_null_when_a_whole_section_is_supported_at_once(spark):
     assert_rows(estimate, [(12, 4, None, None)])
 
 
+def test_estimators_take_thousands_of_sections(spark):
+    # In each section the supported firm lies between its two controls, and then gains 0.1.
+    firms = [(f"{section}-{n}", section, n) for section in range(4_100) for n in (0, 1, 3)]
+    annual = [
+        accounts(
+            inn,
+            year,
+            {1600: 100, 1300: 10 * n + section * year % 17 + 10 * (n == 1 and year == 2021)},
+            okved_section=str(section),
+        )
+        for inn, section, n in firms
+        for year in (2020, 2021)
+    ]
+    panel = study_panel(statements(spark, *annual))
+    decisions = grants(spark, *(grant(0, inn, date(2021, 1, 1)) for inn, _, n in firms if n == 1))
+    assert_rows(fixed_effects_estimate(panel, decisions), [(24_600, 12_300, 0.1, 0.0)])
+
+    listings = register(spark, *(month(inn, 2020, 1) for inn, _, _ in firms))
+    paths = synthetic_controls(panel, decisions, listings, past_years=1).toPandas()
+    assert len(paths) == 8_200 and paths.converged.all()
+    assert paths.gap[paths.event_time == 0].to_numpy() == pytest.approx(0.1, abs=0.001)
+
+
+@pytest.mark.parametrize("firms_per_shard", [1_000, 2])
+def test_every_resample_of_a_small_cohort_has_all_its_firms(spark, monkeypatch, firms_per_shard):
+    monkeypatch.setattr(bootstrap, "_FIRMS_PER_SHARD", firms_per_shard)
+    annual = [
+        accounts(inn, year, {1600: 1, 1300: int((inn, year) == ("A", 2022))})
+        for inn in "ABCDEvwxyz"
+        for year in (2020, 2022)
+    ]
+    panel = study_panel(statements(spark, *annual))
+    decisions = grants(spark, *(grant(0, inn, date(2021, 1, 1)) for inn in "ABCDE"))
+    effects = resampled_effects(panel, decisions).toPandas().resampled
+    assert len(effects) == 500
+    assert set(effects) <= {0.0, 0.2, 0.4, 0.6, 0.8, 1.0}
+    assert effects.std() == pytest.approx((0.2 * 0.8 / 5) ** 0.5, rel=0.1)
+    assert_rows(effect_bootstrap(panel, decisions), [(2021, 5, 5, 0.2, effects.std(), 0.0, 0.6)])
+
+
 def test_bootstrap_agrees_with_the_analytic_error(spark, tables):
     result = queries.support_effect_bootstrap(spark, tables)
     cohorts = f"""
@@ -109,12 +151,15 @@ def test_firm_effects_recover_an_effect_that_falls_with_size(spark):
     assert firms.inn.is_unique
     assert firms.effect.mean() == pytest.approx(truth.mean(), abs=0.015)
     assert (firms.effect - truth).std() < 0.35 * truth.std()
+    assert (firms.calibration > 10 * firms.calibration_error).all()
 
 
 def test_firm_effects_invent_no_variation(spark):
     firms = effects_by_firm(*economy(spark, lambda size: 0.1)).toPandas()
     gains = firms.observed_change - firms.expected_change
     assert firms.effect.std() < 0.15 * gains.std()
+    assert (firms.calibration < 3 * firms.calibration_error).all()
+    assert firms.mean_effect_error.to_numpy() == pytest.approx(gains.sem())
 
 
 def test_synthetic_controls_track_the_past_and_recover_the_effect(spark):
@@ -123,6 +168,44 @@ def test_synthetic_controls_track_the_past_and_recover_the_effect(spark):
     assert paths.gap[paths.event_time < 0].abs().max() < 0.005
     assert paths.gap[paths.event_time >= 0].to_numpy() == pytest.approx(0.1, abs=0.015)
     assert paths.effective_donors.between(50, paths.n_donors).all()
+    assert set(paths.status) == {"reliable"}
+
+
+def test_every_supported_group_is_reported_for_all_its_years(spark):
+    # Per section: the supported firm's first year and equity, and the equity of its controls.
+    sections = {
+        None: (2015, 20, [10, 20, 30]),
+        "alone": (2018, 20, []),
+        "young": (2022, 20, [10, 30]),
+        "far": (2018, 90, [10, 20]),
+        "narrow": (2018, 20, [20]),
+    }
+    firms = [
+        (f"{section}{n}", section, first_year if n == 0 else 2015, equity)
+        for section, (first_year, own, controls) in sections.items()
+        for n, equity in enumerate([own, *controls])
+    ]
+    annual = [
+        accounts(inn, year, {1600: 100, 1300: equity}, okved_section=section)
+        for inn, section, first_year, equity in firms
+        for year in range(first_year, 2023)
+    ]
+    paths = synthetic_controls(
+        study_panel(statements(spark, *annual)),
+        grants(spark, *(grant(0, f"{section}0", date(2021, 1, 1)) for section in sections)),
+        register(spark, *(month(firm[0], 2020, 1) for firm in firms)),
+    )
+    shown = ["okved_section", "status", "converged", F.round("past_gap", 2), "treated_ratio"]
+    assert_rows(
+        paths.groupBy(*shown).count(),
+        [
+            (None, "reliable", True, 0.0, 0.2, 8),
+            ("alone", "no_donors", None, None, 0.2, 5),
+            ("young", "no_past", None, None, 0.2, 1),
+            ("far", "poor_fit", True, 0.7, 0.9, 5),
+            ("narrow", "few_donors", True, 0.0, 0.2, 5),
+        ],
+    )
 
 
 def test_awkward_rows_give_finite_effects(spark, awkward_tables):
@@ -132,6 +215,8 @@ def test_awkward_rows_give_finite_effects(spark, awkward_tables):
 
     tables = Tables(spark, awkward_tables)
     paths = synthetic_controls(tables.panel, tables.grants, tables.firm_months, 1).toPandas()
+    assert (paths.synthetic_ratio.isna() == (paths.n_donors == 0)).all()
+    paths = paths[paths.n_donors > 0]
     assert len(paths) > 0
     assert paths.synthetic_ratio.abs().max() <= 1 + 1e-9
     assert paths.effective_donors.between(1 - 1e-9, paths.n_donors + 1e-9).all()

@@ -67,13 +67,9 @@ class BatchTable:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
         replace_partitions(numbered, self.root, [*self.by, "batch"], gather=bool(self.by))
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The stored rows, each with its ``batch``.
-
-        A running batch passes its number as ``before``, to ignore what a failed attempt left.
-        """
-        rows = read_or_empty(spark, self.root, schema_of(self.schema, batch=LONG))
-        return rows if before is None else rows.filter(F.col("batch") < before)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored rows, each with its ``batch``."""
+        return read_or_empty(spark, self.root, schema_of(self.schema, batch=LONG))
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

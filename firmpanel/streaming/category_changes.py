@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmpanel.functions.months import period_start, row_period, year_and_month
+from firmpanel.operators.duplicates import deduplicate
 from firmpanel.schemas import DATE, FIRM_MONTH_KEY, INT, SIZE_CATEGORIES, STRING, schema_of
 from firmpanel.sources.paths import child
+from firmpanel.sources.scratch import materialize
 from firmpanel.streaming.batches import BatchTable, latest_versions, start
+from firmpanel.streaming.history import BatchHistory
 
 _CHANGE = schema_of(category=STRING, previous_month=DATE, previous_category=STRING)
 _NOTICE = schema_of(schema_of(inn=STRING, year=INT, month=INT), _CHANGE, action=STRING)
@@ -27,6 +30,9 @@ def start_category_changes(
     Only the categories 1 to 3 count, and a month with several takes the lowest.
     """
     notices = _notices(output_dir)
+    earlier_notices = BatchHistory(
+        notices, condense=lambda rows: deduplicate(rows, prefer=[F.desc("batch")])
+    )
     sighting = row_period() * 4 + F.col("category").try_cast("int")
     histories = (
         firm_months.filter(F.col("category").isin(*SIZE_CATEGORIES))
@@ -35,8 +41,9 @@ def start_category_changes(
     )
 
     def publish(touched_histories: DataFrame, batch_id: int) -> None:
-        published = _standing(notices.read(touched_histories.sparkSession, before=batch_id))
-        notices.write(_corrections(_changes(touched_histories), published), batch_id)
+        changes = materialize(_changes(touched_histories))
+        published = _standing(earlier_notices.of_firms_in(changes, before=batch_id))
+        notices.write(_corrections(changes, published), batch_id)
 
     return start(histories, publish, output_dir, every, "update")
 

@@ -9,11 +9,14 @@ from firmpanel.operators.conform import union_by_name
 from firmpanel.operators.joins import join_lookup
 from firmpanel.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from firmpanel.sources.paths import child
+from firmpanel.sources.scratch import materialize
 from firmpanel.streaming.batches import BatchTable, latest_versions, start
+from firmpanel.streaming.history import BatchHistory
 
 _KEY = ["inn", "period"]
 _LISTING = schema_of(inn=STRING, period=INT, loaded_at=TIMESTAMP)
 _DECISION = schema_of(inn=STRING, period=INT, grant_id=LONG, decided_on=DATE, recorded_at=TIMESTAMP)
+_ARRIVAL = schema_of(_DECISION, loaded_at=TIMESTAMP)
 _CONFIRMATION = schema_of(
     grant_id=LONG, inn=STRING, decided_on=DATE, confirmed_at=TIMESTAMP, waited=BOOLEAN
 )
@@ -26,10 +29,10 @@ def start_confirmations(
 
     A stream-stream join would keep every register row as state and pair each grant with every
     copy of its firm-month. Here both sides are first reduced to one row per grant and one per
-    firm-month, and a batch looks only at the months that it touches.
+    firm-month. They are stored by month, and a batch looks only at its own firms and months.
     """
-    decisions = BatchTable(child(output_dir, "decisions"), _DECISION)
-    listings = BatchTable(child(output_dir, "listings"), _LISTING)
+    known = BatchTable(child(output_dir, "known"), _ARRIVAL, ["period"])
+    history = BatchHistory(known)
     dated_grants = grants.withColumn("period", date_period(F.col("decided_on")))
     arrivals = union_by_name(
         [
@@ -39,15 +42,10 @@ def start_confirmations(
     ).dropna(subset=_KEY)
 
     def confirm(batch: DataFrame, batch_id: int) -> None:
-        spark, is_grant = batch.sparkSession, F.col("grant_id").isNotNull()
-        new_decisions = batch.filter(is_grant).distinct()
-        new_listings = (
-            batch.filter(~is_grant).groupBy(*_KEY).agg(F.min("loaded_at").alias("loaded_at"))
-        )
-        # In month order, Parquet's statistics let later batches skip the months they do not touch.
-        decisions.write(new_decisions.sortWithinPartitions("period"), batch_id)
-        listings.write(new_listings.sortWithinPartitions("period"), batch_id)
-        news = _new_confirmations(decisions.read(spark), listings.read(spark), batch_id)
+        new = materialize(batch.groupBy(*_DECISION.names).agg(F.min("loaded_at").alias("loaded_at")))
+        earlier = history.of_firms_in(new, before=batch_id)
+        known.write(new, batch_id)
+        news = _new_confirmations(union_by_name([earlier, new]))
         _confirmations(output_dir).write(news, batch_id)
 
     return start(arrivals, confirm, output_dir, every)
@@ -62,15 +60,12 @@ def _confirmations(output_dir: str) -> BatchTable:
     return BatchTable(child(output_dir, "confirmations"), _CONFIRMATION)
 
 
-def _new_confirmations(decisions: DataFrame, listings: DataFrame, batch_id: int) -> DataFrame:
-    """The grants that are new in this batch, or whose earliest listing is."""
-    is_new = F.col("batch") == batch_id
-    touched = union_by_name([decisions, listings]).filter(is_new).select("period").distinct()
-    # At most one entry per calendar month.
-    in_touched = F.col("period").isin([period for (period,) in touched.collect()])
-    decisions = decisions.filter(in_touched)
+def _new_confirmations(arrivals: DataFrame) -> DataFrame:
+    """The grants that are new, or whose earliest listing is. New rows have no ``batch`` yet."""
+    is_new, is_grant = F.col("batch").isNull(), F.col("grant_id").isNotNull()
+    decisions = arrivals.filter(is_grant)
     first_listed = (
-        listings.filter(in_touched)
+        arrivals.filter(~is_grant)
         .join(decisions.select(*_KEY).distinct(), _KEY, "left_semi")
         .groupBy(*_KEY)
         .agg(

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from firmpanel.operators.duplicates import deduplicate
-from firmpanel.operators.periods import filter_months_of
 from firmpanel.schemas import FIRM_MONTH_KEY, WIDE_FIRM_MONTH
 from firmpanel.sources.paths import child
 from firmpanel.sources.sinks import BY_MONTH
 from firmpanel.streaming.batches import BatchTable, start
+from firmpanel.streaming.history import BatchHistory
 
 
 def start_dedupe(
@@ -17,13 +17,14 @@ def start_dedupe(
     """Store a row for each firm and month from the first batch that has one.
 
     The stored table is the memory of what has been seen: a batch is checked against the key
-    columns of just the months it touches. ``dropDuplicates`` would instead hold every key in
+    columns of just its firms and months. ``dropDuplicates`` would instead hold every key in
     the state store for ever and send all copies of a hot key to one task.
     """
     table = _table(output_dir)
+    history = BatchHistory(table, FIRM_MONTH_KEY)
 
     def store_new_keys(batch: DataFrame, batch_id: int) -> None:
-        seen = filter_months_of(table.read(batch.sparkSession, before=batch_id), batch)
+        seen = history.of_firms_in(batch, before=batch_id)
         table.write(deduplicate(batch).join(seen, list(FIRM_MONTH_KEY), "left_anti"), batch_id)
 
     return start(firm_months.select(*WIDE_FIRM_MONTH.names), store_new_keys, output_dir, every)

@@ -1,14 +1,15 @@
 """A download folder as a stream of newly arrived archives.
 
 Spark's file stream skips names that start with ``_`` and empty files, which would lose
-deliveries without a word, so the folder is watched through a Python data source. Each look that
-finds new archives writes a numbered manifest of them; an offset is a count of manifests.
+deliveries without a word, so the folder is watched through a Python data source. New archives are
+listed in numbered manifests of bounded size, one per batch; an offset is a count of manifests.
 Downloads should get their ``.zip`` name only when they are complete.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -21,26 +22,31 @@ from firmpanel.sources.paths import qualified
 
 
 class _ArrivalReader(DataSourceStreamReader):
-    def __init__(self, folder_uri: str, manifests_uri: str) -> None:
-        self._folder_uri = folder_uri
+    def __init__(self, folder_uri: str, manifests_uri: str, batch_bytes: int) -> None:
+        self._folder_uri, self._batch_bytes = folder_uri, batch_bytes
         self._filesystem, self._manifests_dir = locate(manifests_uri)
         self._n_manifests = 0
-        self._seen: set[str] = set()
+        # The archives of the latest listing, and those of them that are in no manifest yet.
+        self._listed = pa.array([], pa.string())
+        self._waiting = pa.table({})
 
     def initialOffset(self) -> dict:
         return {"manifests": 0}
 
     def latestOffset(self) -> dict:
-        self._load_manifests()
-        listing = folder_listing(self._folder_uri)
-        names = listing["name"].to_pylist()
-        is_new = [name.endswith(ARCHIVE_SUFFIX) and name not in self._seen for name in names]
-        if any(is_new):
+        info = self._filesystem.get_file_info
+        while info(self._manifest(self._n_manifests)).type == FileType.File:
+            self._n_manifests += 1
+        if not len(self._waiting):
+            self._waiting = self._new_archives()
+        if len(self._waiting):
+            running = pc.cumulative_sum(self._waiting["size_bytes"])
+            n_taken = max(pc.sum(pc.less_equal(running, self._batch_bytes)).as_py(), 1)
             path = self._manifest(self._n_manifests)
             self._filesystem.create_dir(self._manifests_dir)
-            pq.write_table(listing.filter(is_new), f"{path}.part", filesystem=self._filesystem)
+            pq.write_table(self._waiting[:n_taken], f"{path}.part", filesystem=self._filesystem)
             self._filesystem.move(f"{path}.part", path)
-            self._load_manifests()
+            self._waiting, self._n_manifests = self._waiting[n_taken:], self._n_manifests + 1
         return {"manifests": self._n_manifests}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
@@ -55,11 +61,16 @@ class _ArrivalReader(DataSourceStreamReader):
     def _read_manifest(self, number: int) -> pa.Table:
         return pq.ParquetFile(self._manifest(number), filesystem=self._filesystem).read()
 
-    def _load_manifests(self) -> None:
-        info = self._filesystem.get_file_info
-        while info(self._manifest(self._n_manifests)).type == FileType.File:
-            self._seen.update(self._read_manifest(self._n_manifests)["name"].to_pylist())
-            self._n_manifests += 1
+    def _new_archives(self) -> pa.Table:
+        """Oldest first. Manifests are only consulted about names that the last listing lacked."""
+        listing = folder_listing(self._folder_uri)
+        listing = listing.filter(pc.ends_with(listing["name"], ARCHIVE_SUFFIX))
+        new = listing.filter(pc.invert(pc.is_in(listing["name"], self._listed)))
+        for number in range(self._n_manifests):
+            if len(new):
+                new = new.filter(pc.invert(pc.is_in(new["name"], self._read_manifest(number)["name"])))
+        self._listed = listing["name"]
+        return new.sort_by([("modified_ns", "ascending"), ("name", "ascending")])
 
 
 class _ArchiveArrivals(DataSource):
@@ -71,17 +82,22 @@ class _ArchiveArrivals(DataSource):
         return LISTING
 
     def streamReader(self, schema: StructType) -> _ArrivalReader:
-        return _ArrivalReader(self.options["folder"], self.options["manifests"])
+        options = self.options
+        return _ArrivalReader(options["folder"], options["manifests"], int(options["batch_bytes"]))
 
 
-def stream_downloads(spark: SparkSession, folder: str, manifests_dir: str) -> DataFrame:
+def stream_downloads(
+    spark: SparkSession, folder: str, manifests_dir: str, batch_bytes: int
+) -> DataFrame:
     """A streaming file table with one row for each ``*.zip`` that appears in ``folder``.
 
-    ``manifests_dir`` remembers which archives were seen, and belongs with the checkpoint.
+    ``manifests_dir`` remembers which archives were seen, and belongs with the checkpoint. A backlog
+    is worked off in batches of at most ``batch_bytes``, or of a single larger archive.
     """
     spark.dataSource.register(_ArchiveArrivals)
     return (
         spark.readStream.format(_ArchiveArrivals.name())
         .options(folder=qualified(spark, folder), manifests=qualified(spark, manifests_dir))
+        .option("batch_bytes", batch_bytes)
         .load()
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from firmpanel.operators.records import parse_documents
-from firmpanel.plans.ingest import FAILURE, tagged_firm_months
+from firmpanel.plans.ingest import DEFAULT_WAVE_BYTES, FAILURE, tagged_firm_months
 from firmpanel.schemas import INGESTED_FIRM_MONTH
 from firmpanel.sources.archives import decode_archives
 from firmpanel.sources.paths import child
@@ -15,12 +15,16 @@ from firmpanel.streaming.downloads import stream_downloads
 
 
 def start_ingest(
-    spark: SparkSession, downloads_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    downloads_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    batch_bytes: int = DEFAULT_WAVE_BYTES,
 ) -> StreamingQuery:
     """Watch ``downloads_dir`` and add the rows and failures of each new archive, once.
 
     Unlike the batch ingest this never replaces a source, because the volumes of one delivery can
-    arrive in different batches.
+    arrive in different batches. A batch takes about ``batch_bytes`` of archives at most.
     """
 
     def ingest(archives: DataFrame, batch_id: int) -> None:
@@ -28,7 +32,7 @@ def start_ingest(
         _firm_months(output_dir).write(tagged_firm_months(parsed), batch_id)
         _errors(output_dir).write(parsed.failures, batch_id)
 
-    arrivals = stream_downloads(spark, downloads_dir, child(output_dir, "_arrivals"))
+    arrivals = stream_downloads(spark, downloads_dir, child(output_dir, "_arrivals"), batch_bytes)
     return start(arrivals, ingest, output_dir, every)
 
 

@@ -1,15 +1,16 @@
 """Keeping the firm-year table current while monthly rows stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmpanel.operators.joins import join_lookup
 from firmpanel.operators.rollup import profile_months, rollup_profiles
-from firmpanel.plans.firm_years import read_firm_years, refresh_firm_years
-from firmpanel.schemas import FIRM_YEAR
+from firmpanel.schemas import FIRM_YEAR, FIRM_YEAR_KEY
 from firmpanel.sources.paths import child
+from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_YEAR
-from firmpanel.streaming.batches import BatchTable, start
+from firmpanel.streaming.batches import BatchTable, latest_versions, start
+from firmpanel.streaming.history import BatchHistory
 
 _UNUSED_COLUMNS = ("other_okved", "source_tag", "loaded_at")
 
@@ -17,19 +18,21 @@ _UNUSED_COLUMNS = ("other_okved", "source_tag", "loaded_at")
 def start_rollup(
     firm_months: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, revise the stored firm-years that it touches.
+    """After each batch, store a new version of just the firm-years that it touches.
 
-    Each batch leaves its profiles, and a touched firm-year is finished afresh from the profiles
-    of all batches. Monthly rows are read only once, and a replayed batch is not counted twice.
+    Each batch leaves its profiles, and a touched firm-year is finished afresh from all its
+    profiles. Monthly rows are read only once, and a replayed batch is not counted twice.
     """
+    profiles = BatchTable(child(output_dir, "profiles"), profile_months(firm_months).schema, BY_YEAR)
+    history = BatchHistory(profiles)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new_profiles = profile_months(batch)
-        table = BatchTable(child(output_dir, "profiles"), new_profiles.schema, BY_YEAR)
-        table.write(new_profiles, batch_id)
-        profiles = table.read(batch.sparkSession)
-        touched = profiles.filter(F.col("batch") == batch_id)
-        refresh_firm_years(profiles, touched, child(output_dir, "firm_years"), rollup_profiles)
+        new = materialize(profile_months(batch))
+        earlier = history.of_firms_in(new, before=batch_id).drop("batch")
+        touched = new.select(*FIRM_YEAR_KEY).distinct()
+        earlier = join_lookup(earlier, touched, FIRM_YEAR_KEY, "left_semi")
+        profiles.write(new, batch_id)
+        _versions(output_dir).write(rollup_profiles(earlier.unionByName(new)), batch_id)
 
     # Columns are not pruned across foreachBatch, so the unused ones are dropped before it.
     return start(firm_months.drop(*_UNUSED_COLUMNS), revise, output_dir, every)
@@ -37,4 +40,8 @@ def start_rollup(
 
 def read_rollup(spark: SparkSession, output_dir: str) -> DataFrame:
     """The firm-year table that :func:`start_rollup` maintains."""
-    return read_firm_years(spark, child(output_dir, "firm_years")).select(*FIRM_YEAR.names)
+    return latest_versions(_versions(output_dir).read(spark), FIRM_YEAR_KEY)
+
+
+def _versions(output_dir: str) -> BatchTable:
+    return BatchTable(child(output_dir, "firm_year_versions"), FIRM_YEAR, BY_YEAR)

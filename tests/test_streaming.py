@@ -1,5 +1,6 @@
 """The streaming jobs across restarts, replayed batches and late rows."""
 
+import os
 from datetime import date
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from firmpanel.operators.rollup import firm_year_rollup
 from firmpanel.schemas import GRANT, LOADED_FIRM_MONTH
 from firmpanel.streaming import category_changes, confirmations, dedupe, ingest, monitor, rollup
-from firmpanel.streaming.batches import drain, start, stream_table
+from firmpanel.streaming.batches import BatchTable, drain, start, stream_table
+from firmpanel.streaming.history import BATCHES_PER_MERGE, BatchHistory
 from tests.builders import archive, grant, grants, month, put_files, record, register, snapshot, utc
 from tests.comparing import assert_rows, rows_of
+from tests.small_tables import write_tables
 
 
 @pytest.fixture
@@ -71,6 +74,15 @@ def test_each_archive_is_ingested_once(spark, tmp_path, run_twice):
     assert_rows(errors.select("archive", "reason"), [("data-4-a.zip", "not_xml")])
 
 
+def test_backlog_of_archives_is_worked_off_in_bounded_batches(spark, tmp_path):
+    files = {f"data-{n}.zip": snapshot(record(str(n))) for n in range(5)}
+    downloads, output = put_files(tmp_path / "downloads", files), tmp_path / "output"
+    room_for_two = 2 * max(map(len, files.values()))
+    drain(ingest.start_ingest(spark, downloads, str(output), batch_bytes=room_for_two))
+    stored = spark.read.parquet(str(output / "firm_months"))
+    assert_rows(stored.select("inn", "batch"), [(str(n), n // 2) for n in range(5)])
+
+
 def test_late_duplicates_are_dropped_and_late_keys_kept(spark, feed):
     first = [month("A", 2019, 1, region="5")] * 2 + [month("A", 2026, 1, region="5")]
     second = [month("A", 2019, 1, region="1"), month("B", 2019, 1, region="1")]
@@ -146,3 +158,60 @@ def test_grants_are_confirmed_whichever_side_comes_first(spark, tmp_path, run_tw
             (3, "C", day, utc(2025, 1, 1), True),
         ],
     )
+
+
+def trickle(spark, inbox, batches):
+    """A stream that delivers the given lists of register rows one at a time."""
+    for number, rows in enumerate(batches):
+        folder = inbox / str(number)
+        folder.mkdir(parents=True)
+        write_tables(folder, firm_months=rows)
+        os.utime(folder / "firm_months.parquet", (number + 1, number + 1))
+    return stream_table(spark, inbox, LOADED_FIRM_MONTH, files_per_batch=1)
+
+
+def test_cost_of_a_batch_does_not_follow_the_history(spark, tmp_path, monkeypatch):
+    files_read, look_back = [], BatchHistory.of_firms_in
+
+    def count_files(history, rows, before):
+        earlier = look_back(history, rows, before)
+        files_read.append(len(earlier.inputFiles()))
+        return earlier
+
+    monkeypatch.setattr(BatchHistory, "of_firms_in", count_files)
+    batches = [[month(str(n), 2024, 6, category="2") for n in range(500)]]
+    batches += [[month(str(n % 3), 2024, 1 + n % 12, headcount=float(n))] for n in range(21)]
+    output = tmp_path / "output"
+    drain(rollup.start_rollup(trickle(spark, tmp_path / "inbox", batches), str(output)))
+
+    assert len(files_read) == 22 and 0 < max(files_read) <= BATCHES_PER_MERGE + 2
+    versions = spark.read.parquet(str(output / "firm_year_versions")).groupBy("batch").count()
+    assert_rows(versions, [(0, 500), *((n, 1) for n in range(1, 22))])
+    assert len(list((output / "profiles/_runs/year=2024").iterdir())) <= 3
+    expected = firm_year_rollup(register(spark, *(row for rows in batches for row in rows)))
+    assert_rows(rollup.read_rollup(spark, str(output)), rows_of(expected))
+
+
+def test_changes_are_still_corrected_after_their_notices_were_merged(spark, tmp_path):
+    seen = [(1, "1"), (9, "2"), (8, "2"), (7, "2"), (11, "3"), (12, "3"), (11, "2"), (2, "1")]
+    batches = [[month("A", 2024, number, category=size)] for number, size in seen]
+    stream, output = trickle(spark, tmp_path / "inbox", batches), str(tmp_path / "output")
+    drain(category_changes.start_category_changes(stream, output))
+    assert_rows(
+        category_changes.read_category_changes(spark, output),
+        [("A", 2024, 7, "2", date(2024, 2, 1), "1"), ("A", 2024, 12, "3", date(2024, 11, 1), "2")],
+    )
+
+
+def test_history_opens_only_touched_partitions_and_survives_restarts(spark, tmp_path):
+    def rows(*months):
+        return register(spark, *(month(inn, 2024, n) for n in months for inn in ("A", "B", None)))
+
+    table = BatchTable(str(tmp_path), LOADED_FIRM_MONTH, ["year", "month"])
+    asked = register(spark, month("A", 2024, 1), month(None, 2024, 1))
+    for batch in range(10):
+        table.write(rows(1, 2), batch)
+        earlier = BatchHistory(table, ["inn", "year", "month"]).of_firms_in(asked, before=batch)
+        assert all("month=1" in name for name in earlier.inputFiles())
+        assert_rows(earlier, [(inn, 2024, 1, n) for n in range(batch) for inn in ("A", None)])
+    assert table.read(spark).count() == 60

@@ -5,9 +5,11 @@ document counts whole or not at all. Documents are therefore tokenized in Python
 attribute text is extracted there; filtering and typing are in :mod:`firmpanel.operators.records`.
 """
 
+import codecs
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import BinaryIO
 from xml.etree.ElementTree import ParseError, XMLParser
 
@@ -44,6 +46,15 @@ DECODED = schema_of(RAW_RECORD, error=STRING)
 # Besides syntax errors, the parser reports unknown and unsupported encodings in these ways.
 XML_ERRORS = (ParseError, LookupError, ValueError)
 
+# How a document in UTF-32 can start, and how one in a superset of ASCII names its encoding.
+_UTF32_STARTS = {
+    codecs.BOM_UTF32_LE: "utf-32",
+    codecs.BOM_UTF32_BE: "utf-32",
+    "<".encode("utf-32-le"): "utf-32-le",
+    "<".encode("utf-32-be"): "utf-32-be",
+}
+_DECLARATION = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)""")
+
 _CHUNK_BYTES = 1 << 16
 _HELD_BACK_RECORDS = 50_000
 
@@ -82,11 +93,24 @@ class _RecordCollector:
         return finished
 
 
+def _chunks(stream: BinaryIO) -> Iterator[bytes | str]:
+    """A document in pieces. The parser reads UTF-8 and UTF-16 itself; the rest is decoded here."""
+    head, rest = stream.read(_CHUNK_BYTES), iter(partial(stream.read, _CHUNK_BYTES), b"")
+    unmarked = head.removeprefix(codecs.BOM_UTF8)
+    declared = _DECLARATION.match(unmarked)
+    encoding = declared[1].decode() if declared else _UTF32_STARTS.get(head[:4], "utf-8")
+    if encoding.lower() == "utf-8":
+        return chain([head], rest)
+    # This raises for a name that is unknown or no text encoding.
+    "".encode(encoding)
+    return codecs.iterdecode(chain([unmarked], rest), encoding)
+
+
 def _stream_records(open_document: Callable[[], BinaryIO]) -> Iterator[tuple]:
     collector = _RecordCollector()
     parser = XMLParser(target=collector)
     with open_document() as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
+        for chunk in _chunks(stream):
             parser.feed(chunk)
             yield from collector.release()
     parser.close()
@@ -96,7 +120,7 @@ def _stream_records(open_document: Callable[[], BinaryIO]) -> Iterator[tuple]:
 def _check_well_formed(open_document: Callable[[], BinaryIO]) -> None:
     parser = XMLParser(target=object())
     with open_document() as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
+        for chunk in _chunks(stream):
             parser.feed(chunk)
     parser.close()
 

@@ -71,6 +71,7 @@ def test_failed_documents_vanish_whole_and_are_logged(spark, tmp_path):
         "empty.xml": b"",
         "ampersand.xml": document(record(), "a & b"),
         "misdeclared.xml": good.decode().encode("cp1251"),
+        "no-text-encoding.xml": good.replace(b"UTF-8", b"zlib"),
         "unknown-encoding.xml": good.replace(b"UTF-8", b"no-such-code"),
     }
     bad_date = {
@@ -82,6 +83,10 @@ def test_failed_documents_vanish_whole_and_are_logged(spark, tmp_path):
         ".dot: [и] пробел%20.xml": good,
         "windows.xml": document(record(), encoding="windows-1251"),
         "marked.xml": b"\xef\xbb\xbf" + good,
+        **{
+            f"{encoding}.xml": document(record(), "<!--", "ж" * 50_000, "-->", encoding=encoding)
+            for encoding in ("utf8", "UTF-16", "UTF-32", "UTF-32BE", "GB18030", "Shift_JIS")
+        },
     }
     rows, errors = read(spark, tmp_path, not_xml | bad_date | readable)
     assert_rows(rows.select("file_name"), [(name,) for name in readable])

@@ -11,8 +11,9 @@ from firmpanel.functions.months import (
     year_and_month,
 )
 from firmpanel.functions.numbers import sum_where
-from firmpanel.operators.periods import calendar_of, first_period, last_period
+from firmpanel.operators.periods import first_period, last_period
 from firmpanel.schemas import FIRM_YEAR_KEY
+from firmpanel.sources.scratch import materialize
 
 
 def _spells(firm_months: DataFrame) -> DataFrame:
@@ -63,18 +64,20 @@ def monthly_entry_exit(firm_months: DataFrame) -> DataFrame:
     is_debut = F.col("is_debut")
     # Spells with the same dates are counted together before they are laid out over the months.
     spans = _spells(firm_months).groupBy(first, last, (F.col("spell_no") == 1).alias("is_debut"))
+    spans = materialize(spans.count())
+    calendar = spans.agg(F.sequence(F.min(first), F.max(last)).alias("periods"))
     return (
-        spans.count()
-        .withColumn("period", F.explode(F.sequence(first, last + 1)))
-        .unionByName(calendar_of(firm_months), allowMissingColumns=True)
+        spans.withColumn("period", F.explode(F.sequence(first, last + 1)))
+        .unionByName(calendar.select(F.posexplode("periods").alias("place", "period")), True)
         .groupBy(period)
         .agg(
             sum_where(period <= last, "count").alias("n_firms"),
             sum_where((period == first) & is_debut, "count").alias("n_entered"),
             sum_where((period == first) & ~is_debut, "count").alias("n_returned"),
             sum_where(period > last, "count").alias("n_left"),
+            F.max("place").alias("place"),
         )
-        .filter((period > first_period(firm_months)) & (period <= last_period(firm_months)))
+        .filter(F.col("place") > 0)
         .select(*year_and_month(period), "n_firms", "n_entered", "n_returned", "n_left")
     )
 

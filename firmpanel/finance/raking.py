@@ -5,10 +5,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmpanel.operators.joins import join_lookup
 from firmpanel.schemas import DOUBLE, INT, LONG, STRING, schema_of
+from firmpanel.sources.scratch import materialize, new_folder
+from firmpanel.sources.sinks import write_new_table
 
 _MARGINS = ("region", "okved_section")
 _WEIGHT = schema_of(year=INT, region=STRING, okved_section=STRING, n_filers=LONG, weight=DOUBLE)
+_CELLS_PER_TASK = 1_000_000
 
 
 def filer_raking_weights(cohort: DataFrame, sweeps: int = 20) -> DataFrame:
@@ -16,8 +20,8 @@ def filer_raking_weights(cohort: DataFrame, sweeps: int = 20) -> DataFrame:
 
     Iterative proportional fitting: each sweep scales the weights so that the weighted filers
     match the cohort's count in every region, and then in every section. Statements are reduced to
-    cell counts first, so a year's fit sees only a table of two-digit regions by section letters:
-    under 3,000 rows, however many statements there are.
+    cell counts first. With two-digit regions and section letters a year has under 3,000 cells, and
+    one task fits it. If a year has too many for that, the same sweeps run as joins.
     """
 
     def rake(cells: pd.DataFrame) -> pd.DataFrame:
@@ -32,9 +36,22 @@ def filer_raking_weights(cohort: DataFrame, sweeps: int = 20) -> DataFrame:
         return cells.assign(weight=weight).loc[filers > 0, _WEIGHT.names]
 
     filed = F.col("filed").cast("int") == 1
-    return (
-        cohort.groupBy("year", *_MARGINS)
-        .agg(F.count("*").alias("n_rows"), F.count_if(filed).alias("n_filers"))
-        .groupBy("year")
-        .applyInPandas(rake, _WEIGHT)
+    cells = materialize(
+        cohort.groupBy("year", *_MARGINS).agg(
+            F.count("*").alias("n_rows"), F.count_if(filed).alias("n_filers")
+        )
     )
+    if cells.groupBy("year").count().filter(F.col("count") > _CELLS_PER_TASK).isEmpty():
+        return cells.groupBy("year").applyInPandas(rake, _WEIGHT)
+    return _rake_by_joins(cells, sweeps)
+
+
+def _rake_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
+    cells = cells.withColumn("weight", F.lit(1.0))
+    factor = F.try_divide(F.sum("n_rows"), F.sum(F.col("n_filers") * F.col("weight")))
+    for margin in _MARGINS * sweeps:
+        factors = cells.groupBy("year", margin).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+        scaled = join_lookup(cells, factors, ["year", margin])
+        scaled = scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        cells = write_new_table(scaled, new_folder(cells.sparkSession, "raking"))
+    return cells.filter(F.col("n_filers") > 0).select(*_WEIGHT.names)

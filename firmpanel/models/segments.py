@@ -24,5 +24,6 @@ def firm_segments(panel: DataFrame, n_segments: int = 5, seed: int = 42) -> Data
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))
     points = rows.select("*", feature_vector(map(F.col, SEGMENT_FEATURES)))
-    learner = KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    # Every step lowers the sum of distances, so the tolerance alone ends the search.
+    learner = KMeans(k=n_segments, seed=seed, maxIter=2**31 - 1, tol=1e-3, predictionCol="segment")
     return learner.fit(points).transform(points).drop("features")

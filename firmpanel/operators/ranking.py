@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from firmpanel.operators.joins import join_lookup
 from firmpanel.session import shuffle_width
 
-_MAX_RANGES = 8192
-
 
 def range_count(table: DataFrame) -> int:
     """How many ranges keep each of them below a shuffle partition's share of the rows."""
-    return min(4 * shuffle_width(table.sparkSession), _MAX_RANGES)
+    return 4 * shuffle_width(table.sparkSession)
 
 
 def with_value_ranges(table: DataFrame, value: str, identity: str) -> DataFrame:

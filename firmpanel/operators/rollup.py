@@ -106,7 +106,11 @@ def modal_attributes(firm_months: DataFrame) -> DataFrame:
 
 def category_trend(firm_months: DataFrame) -> DataFrame:
     """Size category in the last month minus that in the first; positive means growth."""
-    return firm_year_rollup(firm_months).select(*FIRM_YEAR_KEY, "category_trend")
+    opening, closing = (
+        parse_code(F.min(F.struct(order.alias("order"), "category"))["category"])
+        for order in (F.col("month"), -F.col("month"))
+    )
+    return firm_months.groupBy(*FIRM_YEAR_KEY).agg((closing - opening).alias("category_trend"))
 
 
 def _measure(firm_months: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -45,7 +45,7 @@ def rollup_spot_check(firm_months: DataFrame, year: int, seed: int) -> DataFrame
     key = list(FIRM_YEAR_KEY)
     of_year = firm_months.filter(F.col("year") == year)
     # Both broadcasts hold at most one row.
-    drawn = sample_firms(of_year, year, 1, seed).select(*key)
+    drawn = materialize(sample_firms(of_year, year, 1, seed).select(*key))
     rows = of_year.join(F.broadcast(drawn), key, "left_semi")
     rolled_up = firm_year_rollup(rows).select(*key, *_YEARLY_VALUES)
     return rows.select(*key, *_MONTHLY_VALUES).join(F.broadcast(rolled_up), key)

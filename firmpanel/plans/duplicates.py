@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import count_by_year, deduplicate, duplicate_rows
 from firmpanel.sources.paths import child, require_apart
@@ -23,17 +24,22 @@ class DuplicateAudit(NamedTuple):
 
 
 def audit_duplicates(
-    spark: SparkSession, register_dir: str, years: Iterable[int], report_dir: str | None = None
+    spark: SparkSession,
+    register_dir: str,
+    years: Iterable[int],
+    report_dir: str | None = None,
+    schema: StructType | None = None,
 ) -> DuplicateAudit:
     """Find the duplicate rows in the given year folders, and log the counts of each year.
 
     With a ``report_dir``, the rows and the summary are also stored by year in its ``rows`` and
-    ``summary`` folders, replacing earlier audits of the same years.
+    ``summary`` folders, replacing earlier audits of the same years. Declaring the ``schema`` saves
+    a pass over the footers of all files.
     """
     if report_dir is not None:
         require_apart(spark, register_dir, report_dir)
     years = sorted(set(years))
-    rows = materialize(duplicate_rows(read_years(spark, register_dir, years)))
+    rows = materialize(duplicate_rows(read_years(spark, register_dir, years, schema)))
     by_year = count_by_year(rows, years)
     counts = sorted(by_year.collect())
     summary = local_table(spark, counts, by_year.schema)
@@ -62,6 +68,7 @@ def clean_year(
     output_dir = output_dir or f"{child(register_dir)}_cleaned"
     require_apart(spark, register_dir, output_dir)
     firm_months = read_years(spark, register_dir, [year])
-    replace_year(deduplicate(firm_months, prefer=prefer), output_dir, year, ["month"])
+    # Rows are shuffled once, by key. Each task then writes at most twelve files.
+    replace_year(deduplicate(firm_months, prefer=prefer), output_dir, year, ["month"], gather=False)
     logger.info("%d: cleaned into %s", year, output_dir)
     return read_years(spark, output_dir, [year], firm_months.schema)

@@ -1,5 +1,6 @@
 """Distinct firms, quantiles and frequent values. Only sketches are shuffled, never rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,9 +16,12 @@ PERCENTILES = (1, 25, 50, 75, 99)
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2_000
-# With this many counters and reported items, a count is off by less than 0.05% of all items.
-_TRACKED_ITEMS = 10_000
-_LEADING_ITEMS = 4_000
+# With this many counters and reported items for each time that the share fits into the whole, a
+# count is off by less than a tenth of the share.
+_TRACKED_PER_SHARE = 50
+_LEADING_PER_SHARE = 20
+# The largest sketch that Spark makes.
+_MAX_TRACKED = 1_000_000
 _MERGE_GROUPS = 256
 
 
@@ -75,29 +79,31 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
 
     To be sure of finding them all, values a tenth short of ``share`` are reported too. The tasks'
     sketches are merged in several groups, whose leading items are then added up, so that no
-    single task has to merge them all.
+    single task has to merge them all. A share too small for any sketch is counted exactly.
     """
-    if share < 0.005:
-        raise ValueError("the sketch cannot resolve shares below 0.005")
-    leading_items = F.call_function(
-        "approx_top_k", F.col("item"), F.lit(_LEADING_ITEMS), F.lit(_TRACKED_ITEMS)
-    )
+    if not 0 < share <= 1:
+        raise ValueError("the share must be above 0 and at most 1")
+    n_tracked, n_leading = (math.ceil(n / share) for n in (_TRACKED_PER_SHARE, _LEADING_PER_SHARE))
+    leading_items = F.call_function("approx_top_k", F.col("item"), F.lit(n_leading), F.lit(n_tracked))
 
     def summarize(column: str) -> DataFrame:
         is_list = isinstance(table.select(column).schema[0].dataType, ArrayType)
-        return (
-            table.select((F.explode(column) if is_list else F.col(column)).alias("item"))
-            .dropna()
-            .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-            .groupBy("merge_group")
-            .agg(F.count("*").alias("n_items"), leading_items.alias("leading"))
-            .withColumn("column_name", F.lit(column))
-        )
+        items = table.select((F.explode(column) if is_list else F.col(column)).alias("item")).dropna()
+        if n_tracked > _MAX_TRACKED:
+            n_items = items.agg(F.count("*")).scalar()
+            counts = items.groupBy("item").count().withColumn("n_items", n_items)
+        else:
+            counts = (
+                items.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+                .groupBy("merge_group")
+                .agg(F.count("*").alias("n_items"), leading_items.alias("leading"))
+                .withColumn("n_items", F.sum("n_items").over(Window.partitionBy()))
+                .select("n_items", F.inline("leading"))
+            )
+        return counts.withColumn("column_name", F.lit(column))
 
     return (
         union_by_name(map(summarize, columns))
-        .withColumn("n_items", F.sum("n_items").over(Window.partitionBy("column_name")))
-        .select("column_name", "n_items", F.inline("leading"))
         .groupBy("column_name", "item", "n_items")
         .agg(F.sum("count").alias("estimate"))
         .filter(F.col("estimate") >= 0.9 * share * F.col("n_items"))

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from firmpanel.industries.clusters import linked_groups
@@ -19,9 +20,9 @@ from firmpanel.operators.duplicates import duplicate_rows
 from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.operators.periods import filter_months_of
 from firmpanel.operators.ranking import exact_percentile, with_ranks
+from firmpanel.plans.duplicates import clean_year
 from firmpanel.plans.statements import read_cohort
 from firmpanel.schemas import STRING, schema_of
-from firmpanel.session import sql_settings
 from firmpanel.sources.documents import document_records
 from firmpanel.sources.files import open_file
 from firmpanel.sources.scratch import materialize, shared_folder
@@ -29,6 +30,7 @@ from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import local_table, read_table
 from tests.builders import month, register, statement, statements
 from tests.comparing import assert_rows, rows_of
+from tests.settings import sql_settings
 
 
 def plan_of(table) -> str:
@@ -82,6 +84,25 @@ def test_rollup_scans_once_and_never_gathers_monthly_rows(spark, sample_tables):
         assert gathering not in plan
 
 
+def test_category_trend_is_one_aggregation_of_four_columns(spark, sample_tables):
+    plan = plan_of(queries.category_trend(spark, sample_tables))
+    assert plan.count(") Exchange") == 1
+    assert line_of(plan, "ReadSchema").endswith("<inn:string,year:int,month:int,category:string>")
+
+
+def test_cleaning_shuffles_the_rows_once(spark, tmp_path, monkeypatch):
+    replace_partitions(register(spark, month("A", 2024, 1)), tmp_path / "register", BY_MONTH)
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    clean_year(spark, tmp_path / "register", 2024)
+    assert [plan.count(") Exchange") for plan in plans] == [1]
+
+
 @pytest.mark.parametrize("query", [queries.dedupe_firm_months, industry_concentration])
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_tables, query):
     plan = plan_of(query(spark, sample_tables))

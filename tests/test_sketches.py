@@ -5,7 +5,7 @@ import pytest
 
 from firmpanel.operators.sql import COHORT
 from firmpanel.sketches import queries
-from firmpanel.sketches.summaries import HEADLINE_LINES, PERCENTILES
+from firmpanel.sketches.summaries import HEADLINE_LINES, PERCENTILES, frequent_values
 from tests.comparing import rows_of, run_sql
 
 
@@ -58,3 +58,11 @@ def test_all_frequent_values_are_found_and_no_rare_ones(spark, tables):
         assert count >= 0.004 * total
         assert abs(estimate - count) <= 0.001 * total
     assert all(count < 0.005 * total for count, total in exact.values())
+
+
+@pytest.mark.parametrize("share", [0.001, 0.00002])
+def test_small_shares_are_resolved_too(spark, share):
+    n_copies = round(200_000 * share)
+    values = spark.range(200_000).selectExpr(f"string(greatest(id, {n_copies - 1})) AS value")
+    found = frequent_values(values, ["value"], share)
+    assert rows_of(found.select("item", "n_items")) == [(str(n_copies - 1), 200_000)]

@@ -10,6 +10,19 @@ from tests.comparing import assert_matches_sql
 
 QUERIES = ready_made_queries()
 
+# They parse XML, estimate or fit, and have tests of their own.
+WITHOUT_SQL = set(
+    """
+    explode_archive_members quarantine_bad_members scan_xml_records record_headcounts
+    record_inclusion_dates record_license_flags record_months filter_firm_id_present
+    filter_legal_entities filter_status_date_present project_firm_month union_batches
+    reconcile_archives record_funnel approx_distinct_firms approx_frequent_values
+    approx_line_quantiles support_effect_bootstrap support_effect_by_firm support_fixed_effects
+    support_synthetic_control exit_risk_model firm_segments impute_headcount statement_outlier_model
+    support_propensity
+    """.split()
+)
+
 
 def _statement_for(name: str) -> str | None:
     module = QUERIES[name].__module__.replace(".queries", ".sql")
@@ -24,6 +37,10 @@ ON_AWKWARD_TABLES = [
 ]
 
 
+def test_only_these_queries_have_no_statement():
+    assert QUERIES.keys() - STATEMENTS.keys() == WITHOUT_SQL
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_tables, name):
     assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, STATEMENTS[name])

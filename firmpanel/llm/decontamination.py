@@ -139,17 +139,20 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows that :func:`contamination` finds clean, with all their columns."""
-    leaks = broadcast_if_small(benchmark_overlaps(docs, benchmark, rule).select("row_key").distinct())
+    overlaps = benchmark_overlaps(docs, benchmark, rule)
+    leaks = broadcast_if_small(overlaps.select("row_key").distinct())
     return docs.select(whole_row(), row_key()).join(leaks, "row_key", "left_anti").select("row.*")
 
 
-def _with_seeds(texts: DataFrame, masks: Sequence[str], cells: Broadcast | None = None) -> DataFrame:
-    """Replace ``text`` with its hashed ``words`` and the ``seeds`` that pass the filter, if any do."""
+def _with_seeds(
+    texts: DataFrame, masks: Sequence[str], cells: Broadcast | None = None
+) -> DataFrame:
+    """The texts with ``seeds`` that pass the filter, with these and their hashed ``words``."""
 
     def add_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, max_bytes=1 << 19):
-            plain = pc.replace_substring_regex(pc.utf8_lower(batch["text"]), _OTHER_PUNCTUATION, " ")
-            words = split_words(plain, NOT_PUNCTUATION)
+            plain = pc.replace_substring_regex(batch["text"], _OTHER_PUNCTUATION, " ")
+            words = split_words(pc.utf8_lower(plain), NOT_PUNCTUATION)
             hashes = words.hashes()
             seeds = _seeds(hashes, words.bounds, masks, cells.value if cells else None)
             seeded = (

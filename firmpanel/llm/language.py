@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a row per feature and a column for each of ``languages`` and ``spreads``."""
+    """Each column of ``centroids`` has an entry in ``languages`` and one in ``spreads``."""
 
     languages: list[str]
     spreads: list[float]
@@ -112,7 +112,9 @@ def identify_languages(
     )
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5
+) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, with their columns unchanged."""
     judged = identify_languages(docs.select(whole_row(), "text"), model, min_closeness)
     return judged.filter(~F.col("rejected")).select("row.*")
@@ -151,7 +153,8 @@ class _Classifier:
         cosines = weights @ model.centroids.take(features, axis=0) / np.linalg.norm(weights)
         best = int(np.argmax(cosines))
         cosine = min(float(cosines[best]), 1.0)
-        return model.languages[best], cosine, cosine * np.sqrt(1 + model.spreads[best] / counts.sum())
+        typical = (1 + model.spreads[best] / counts.sum()) ** -0.5
+        return model.languages[best], cosine, cosine / typical
 
 
 def _count_ngrams(sample: DataFrame, bits: int) -> DataFrame:
@@ -168,7 +171,8 @@ def _count_ngrams(sample: DataFrame, bits: int) -> DataFrame:
                 .filter(np.diff(bounds) > 0)
             )
 
-    return sample.mapInArrow(count, "lang string, draw long, features array<int>, counts array<long>")
+    columns = "lang string, draw long, features array<int>, counts array<long>"
+    return sample.mapInArrow(count, columns)
 
 
 def _inverse_frequencies(vectors: DataFrame, bits: int) -> np.ndarray:

@@ -30,6 +30,7 @@ Labelled = Sequence[tuple[str, str]]
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _MIN_STRIDE = 8
+_MENTIONS = "array<struct<start: long, label: string>>"
 _BLOCK = "struct<stride: int, start: long, tokens: array<int>>"
 _POSTINGS = (
     "token int, stride int, template int, template_at int, label string, needed int, "
@@ -81,7 +82,7 @@ def scan_licenses(
             "row_key",
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
-            F.sort_array(mentions.cast("array<struct<start: long, label: string>>")).alias("mentions"),
+            F.sort_array(mentions.cast(_MENTIONS)).alias("mentions"),
         )
         .join(notices, "row_key", "left")
         .select("doc_id", "n_words", "mentions", F.coalesce("notices", F.array()).alias("notices"))
@@ -144,7 +145,7 @@ def _mentions(label: str, phrase: str) -> Column:
 
 
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words by how often the corpus has them. No other word can add to an overlap."""
+    """The templates' words by how often the corpus has them; no others add to an overlap."""
     words = texts.select(F.explode("words").alias("word"))
     counts = dict(words.filter(F.col("word").isin(vocabulary)).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
@@ -166,7 +167,7 @@ def _postings(templates: Labelled, vocabulary: list[str], threshold: float) -> l
 
 
 def _blocks(texts: DataFrame, vocabulary: list[str], postings: list[_Posting]) -> DataFrame:
-    """The blocks that hold a word of some template's prefix, as their sorted distinct ``tokens``."""
+    """The blocks with a word of some template's prefix, as their sorted distinct ``tokens``."""
     words, in_order = F.col("words"), F.lit(vocabulary).cast("array<string>")
 
     def prefix_words(stride: int | None = None) -> list[str]:

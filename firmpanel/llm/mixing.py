@@ -83,5 +83,5 @@ def _draw(recipe: Recipe) -> Column:
 
 def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
     whole = F.floor("rate")
-    copies = whole + (F.col("draw") < F.col("rate") - whole).cast("int")
-    return join_lookup(rows, rates, ["source"]).withColumn("copies", copies.cast("int")).drop("draw")
+    copies = whole.cast("int") + (F.col("draw") < F.col("rate") - whole).cast("int")
+    return join_lookup(rows, rates, ["source"]).withColumn("copies", copies).drop("draw")

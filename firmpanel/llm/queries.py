@@ -9,7 +9,7 @@ from firmpanel.llm.licenses import scan_licenses
 from firmpanel.llm.mixing import cycling_weights, plan_mix
 from firmpanel.llm.near_duplicates import near_duplicate_classes
 from firmpanel.llm.quality import judge_quality
-from firmpanel.llm.secrets import RANDOM, scan_secrets
+from firmpanel.llm.secret_scan import RANDOM, scan_secrets
 from firmpanel.llm.substrings import remove_repeated_passages
 from firmpanel.llm.tables import doc_id
 from firmpanel.llm.token_files import read_token_files, write_token_files

@@ -57,7 +57,7 @@ def scan_secrets(
     min_length: int = 20,
     split_pattern: str = GPT2_SPLIT,
 ) -> DataFrame:
-    """Each input row's ``doc_id`` and its ``findings``, by start and then in the order of ``KINDS``.
+    """Each input row's ``doc_id`` and its ``findings``, by start and then as in ``KINDS``.
 
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its
     ``chars_per_token`` under the tiktoken vocabulary in ``ranks_file``. Matches of a known shape
@@ -79,7 +79,8 @@ def scan_secrets(
             findings = pa.array(scanner().scan(batch["text"]), pa.list_(_FINDING))
             yield pa.record_batch({"doc_id": batch["doc_id"], "findings": findings})
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(scan, f"doc_id long, findings {_FINDINGS}")
+    texts = docs.select(doc_id(), whole_text())
+    return texts.mapInArrow(scan, f"doc_id long, findings {_FINDINGS}")
 
 
 class _Scanner:
@@ -100,7 +101,8 @@ class _Scanner:
         """The findings of each text. Arrow's linear-time matcher tells which texts to look into."""
         findings: list[list[tuple]] = [[] for _ in range(len(texts))]
         for kind, shape, least in self._shapes:
-            for row in pc.indices_nonzero(pc.match_substring_regex(texts, shape.pattern)).to_pylist():
+            has_match = pc.match_substring_regex(texts, shape.pattern)
+            for row in pc.indices_nonzero(has_match).to_pylist():
                 text = texts[row].as_py()
                 matches = [m for m in shape.finditer(text) if len(m[shape.groups]) >= least]
                 if kind == RANDOM:

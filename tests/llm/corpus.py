@@ -27,10 +27,8 @@ def documents(spark: SparkSession, rows, more_columns: str = "") -> DataFrame:
 
 def prose(seed: int, n_words: int) -> str:
     """Words that no other seed repeats in this order."""
-    draw = random.Random(seed)
-    return " ".join(
-        "".join(draw.choices("abcdeéfghiklmnoprstuü", k=draw.randint(2, 11))) for _ in range(n_words)
-    )
+    draw, letters = random.Random(seed), "abcdeéfghiklmnoprstuü"
+    return " ".join("".join(draw.choices(letters, k=draw.randint(2, 11))) for _ in range(n_words))
 
 
 def replace_words(text: str, positions, mark: str = "x") -> str:

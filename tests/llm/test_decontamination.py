@@ -20,9 +20,9 @@ def items(spark, rows):
 
 
 def overlaps(text, item):
-    words, wanted = text.split(), item.split()
+    words, wanted = dict(enumerate(text.split())), item.split()
     for shift in range(-len(wanted), len(words)):
-        equal = [0 <= shift + n < len(words) and words[shift + n] == w for n, w in enumerate(wanted)]
+        equal = [words.get(at) == word for at, word in enumerate(wanted, shift)]
         if any(sum(equal[at : at + 16]) >= 13 for at in range(len(equal))):
             return True
     return False

@@ -45,7 +45,8 @@ def model(training):
 def test_held_out_texts_of_any_length_are_identified_and_kept(spark, model, n_words):
     rows = labelled(range(1000, 1020), n_words)
     found = identify_languages(documents(spark, [row[:2] for row in rows]), model)
-    assert_rows(found.select("doc_id", "lang_pred", "rejected"), [(r[0], r[2], False) for r in rows])
+    expected = [(doc_id, lang, False) for doc_id, _, lang in rows]
+    assert_rows(found.select("doc_id", "lang_pred", "rejected"), expected)
 
 
 def test_each_script_gets_a_centroid_of_its_own(spark, model):
@@ -54,9 +55,8 @@ def test_each_script_gets_a_centroid_of_its_own(spark, model):
 
 
 def test_unknown_languages_are_rejected(spark, model):
-    known = speech(SYLLABLES[0][1], 0, 60)
-    rows = [(1, speech("λο γα με τι σου", 1, 60)), (2, speech("xu qi zy wop fy", 2, 60)), (3, known)]
-    docs = documents(spark, rows)
+    spoken = enumerate(["λο γα με τι σου", "xu qi zy wop fy", SYLLABLES[0][1]], 1)
+    docs = documents(spark, [(n, speech(syllables, n, 60)) for n, syllables in spoken])
     kept = drop_unidentified(docs, model)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "score"), [(3, "extra")])

@@ -34,7 +34,8 @@ def test_filters_lose_no_block(spark, threshold):
     rows = [(n, text(n)) for n in range(120)]
     expected = list(brute_force(rows, templates, threshold))
     assert len(expected) > 50
-    assert_rows(matching_blocks(documents(spark, rows), templates, threshold).drop("row_key"), expected)
+    found = matching_blocks(documents(spark, rows), templates, threshold)
+    assert_rows(found.drop("row_key"), expected)
 
 
 def test_named_licences_and_reworded_notices(spark, tmp_path):
@@ -61,7 +62,8 @@ def test_named_licences_and_reworded_notices(spark, tmp_path):
             (5, 0, 0, None, None, "", "", 0.0),
         ],
     )
-    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_odd_rows_each_get_their_own_result(spark):

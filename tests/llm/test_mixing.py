@@ -54,7 +54,7 @@ def test_copies_follow_the_rate_and_reruns_agree(spark, tight_broadcasts):
         assert sum(row.size * row.copies for row in own) == pytest.approx(own[0].target, rel=0.08)
 
     def emitted(docs, recipe):
-        return Counter(key for (key,) in rows_of(mix_sources(docs, weights, recipe).select("doc_id")))
+        return Counter(mix_sources(docs, weights, recipe).toArrow()["doc_id"].to_pylist())
 
     planned = Counter({row.doc_id: row.copies for row in plan})
     assert emitted(docs.repartition(7), Recipe()) == planned

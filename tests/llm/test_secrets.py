@@ -8,12 +8,14 @@ import re
 import pytest
 
 from firmpanel.llm.queries import TOKEN_RANKS, secret_spans
-from firmpanel.llm.secrets import scan_secrets
+from firmpanel.llm.secret_scan import scan_secrets
 from firmpanel.llm.tokenizing import vocabulary_file
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 @pytest.fixture

@@ -20,7 +20,7 @@ def brute_force(rows, width):
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), words, own in zip(rows, texts, windows):
         gone = {at + n for at, window in enumerate(own) if counts[window] > 1 for n in range(width)}
-        runs = [list(run) for is_gone, run in groupby(range(len(words)), gone.__contains__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(words)), gone.__contains__) if cut]
         ranges = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         yield doc_id, len(words), len(gone), ranges, kept

@@ -15,13 +15,15 @@ from firmpanel.llm.arrays import small_batches
 from firmpanel.llm.chat_grammar import INSTRUCT, ChatTemplate
 from firmpanel.llm.tables import whole_text
 
-_SPANS = "array<struct<start: long, end: long>>"
+LOSS_ROLES = ("assistant",)
+
+_RENDERED = "text string, loss array<struct<start: long, end: long>>"
 _BATCH_CHARS = 1 << 20
 _CHARS_WITHOUT_TEXT = 256
 
 
 def format_turns(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, loss_roles: Collection[str] = ("assistant",)
+    turns: DataFrame, template: ChatTemplate = INSTRUCT, loss_roles: Collection[str] = LOSS_ROLES
 ) -> DataFrame:
     """Render each row of ``conv_id``, ``turn``, ``role`` and ``text`` where it lies.
 
@@ -39,49 +41,54 @@ def format_turns(
             yield row | {"text": text, "loss": loss}
 
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
-    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, whole_text())
-    return _map_rows(rows, render, f"conv_id long, turn long, role string, text string, loss {_SPANS}")
+    keys = (F.col(name).cast("long") for name in ("conv_id", "turn"))
+    rows = turns.select(*keys, role, whole_text())
+    return _map_rows(rows, render, f"conv_id long, turn long, role string, {_RENDERED}")
 
 
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCT,
-    loss_roles: Collection[str] = ("assistant",),
+    loss_roles: Collection[str] = LOSS_ROLES,
+    section_turns: int | None = 4096,
     part_chars: int = 1 << 20,
 ) -> DataFrame:
     """Each conversation's rendered ``text`` and the spans of its ``loss`` mask.
 
-    Turns are in the order of ``turn``, null last; ties go by role and then by rendered text, and
-    repeated rows are all kept. Rows with a null ``conv_id`` are one conversation.
+    Turns are in the order of ``turn``; ties go by role and then by rendered text, and repeated rows
+    are all kept. Null turns end section 0. Rows with a null ``conv_id`` are one conversation.
 
-    Turns are rendered before the only shuffle and then streamed, so no conversation is ever held
-    whole: one that exceeds ``part_chars`` continues in rows with the next ``part`` numbers, each
-    of whole turns.
+    An ordinary conversation is one row, and a huge one is never held whole. Each ``section_turns``
+    turn numbers are a ``section`` that a task of its own assembles, and a section that exceeds
+    ``part_chars`` continues in the next ``part``. Every row has whole turns.
     """
 
     def assemble(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
             for part, members in enumerate(_chunks(own, part_chars)):
                 offset, loss = 0, []
                 for turn in members:
-                    loss += [{key: at + offset for key, at in span.items()} for span in turn["loss"]]
+                    loss += [(own["start"] + offset, own["end"] + offset) for own in turn["loss"]]
                     offset += len(turn["text"])
                 text = "".join(turn["text"] for turn in members)
-                yield {"conv_id": conv_id, "part": part, "text": text, "loss": loss}
+                yield dict(conv_id=conv_id, section=section, part=part, text=text, loss=loss)
 
+    number = F.floor(F.greatest("turn", F.lit(0)) / section_turns) if section_turns else F.lit(0)
     ordered = (
         format_turns(turns, template, loss_roles)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .withColumn("section", number)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     )
-    return _map_rows(ordered, assemble, f"conv_id long, part long, text string, loss {_SPANS}")
+    return _map_rows(ordered, assemble, f"conv_id long, section long, part long, {_RENDERED}")
 
 
 def audit_formatting(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Format the conversations and digest what a reader of the formatted text gets back.
 
     ``turns_sha256`` covers each parsed role and text, each followed by a line feed.
-    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask.
+    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. A digest cannot
+    be put together from pieces, so each conversation streams through one task, part by part.
     """
 
     def read_back(rows: Iterator[dict]) -> Iterator[dict]:
@@ -107,7 +114,7 @@ def audit_formatting(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> Dat
             }
 
     return _map_rows(
-        format_conversations(turns, template),
+        format_conversations(turns, template, section_turns=None),
         read_back,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
         "formatted_chars long",

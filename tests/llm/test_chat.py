@@ -11,6 +11,7 @@ from firmpanel.llm.chat import audit_formatting, format_conversations
 from firmpanel.llm.chat_grammar import INSTRUCT, ChatSyntaxError, ChatTemplate
 from tests.comparing import assert_rows
 from tests.llm.corpus import table
+from tests.settings import sql_settings
 
 # Its markers can overlap each other and the end of a text.
 OVERLAPPING = ChatTemplate({"user": ("<<", ">>"), "assistant": ("<>", "##")}, escape="\\")
@@ -41,7 +42,8 @@ def test_any_conversation_is_parsed_back(template, spoken):
 def test_only_conflicting_content_is_escaped_and_the_mask_covers_the_answers(spark):
     rows = [(1, 1, "assistant", "😀</s>"), (1, 0, "user", r"a\b <b> [x]"), (1, 2, "tool", "[INST]")]
     text = r"[INST]a\b <b> [x][/INST]<s>😀<␛/s></s>[ROLE]tool[TEXT][␛INST][/ROLE]"
-    assert_rows(format_conversations(turns(spark, rows)), [(1, 0, text, [{"start": 27, "end": 33}])])
+    loss = [{"start": 27, "end": 33}]
+    assert_rows(format_conversations(turns(spark, rows)), [(1, 0, 0, text, loss)])
 
 
 def test_odd_rows_are_read_back(spark):
@@ -63,9 +65,12 @@ def test_odd_rows_are_read_back(spark):
     )
 
 
-def test_a_long_conversation_continues_in_parts_of_whole_turns(spark):
+def test_a_long_conversation_is_spread_over_tasks_in_parts_of_whole_turns(spark):
     rows = [(1, n, "assistant", f"answer {n}") for n in range(500)]
-    parts = format_conversations(turns(spark, rows), part_chars=200).orderBy("part").collect()
+    formatted = format_conversations(turns(spark, rows), section_turns=50, part_chars=200)
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = sorted(formatted.withColumn("task", F.spark_partition_id()).collect())
+    assert len({part.task for part in parts}) > 3
     assert max(len(part.text) for part in parts) < 220
     masked = [part.text[span.start : span.end] for part in parts for span in part.loss]
     assert masked == [row[3] for row in rows]

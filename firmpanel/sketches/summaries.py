@@ -84,11 +84,11 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
     if not 0 < share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
     n_tracked, n_leading = (math.ceil(n / share) for n in (_TRACKED_PER_SHARE, _LEADING_PER_SHARE))
-    leading_items = F.call_function("approx_top_k", F.col("item"), F.lit(n_leading), F.lit(n_tracked))
+    leading_items = F.expr(f"approx_top_k(item, {n_leading}, {n_tracked})")
 
     def summarize(column: str) -> DataFrame:
         is_list = isinstance(table.select(column).schema[0].dataType, ArrayType)
-        items = table.select((F.explode(column) if is_list else F.col(column)).alias("item")).dropna()
+        items = table.select(F.explode(column) if is_list else column).toDF("item").dropna()
         if n_tracked > _MAX_TRACKED:
             n_items = items.agg(F.count("*")).scalar()
             counts = items.groupBy("item").count().withColumn("n_items", n_items)

@@ -42,7 +42,8 @@ def start_confirmations(
     ).dropna(subset=_KEY)
 
     def confirm(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch.groupBy(*_DECISION.names).agg(F.min("loaded_at").alias("loaded_at")))
+        first_loaded = F.min("loaded_at").alias("loaded_at")
+        new = materialize(batch.groupBy(*_DECISION.names).agg(first_loaded))
         earlier = history.of_firms_in(new, before=batch_id)
         known.write(new, batch_id)
         news = _new_confirmations(union_by_name([earlier, new]))

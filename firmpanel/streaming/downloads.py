@@ -68,7 +68,8 @@ class _ArrivalReader(DataSourceStreamReader):
         new = listing.filter(pc.invert(pc.is_in(listing["name"], self._listed)))
         for number in range(self._n_manifests):
             if len(new):
-                new = new.filter(pc.invert(pc.is_in(new["name"], self._read_manifest(number)["name"])))
+                taken = pc.is_in(new["name"], self._read_manifest(number)["name"])
+                new = new.filter(pc.invert(taken))
         self._listed = listing["name"]
         return new.sort_by([("modified_ns", "ascending"), ("name", "ascending")])
 

@@ -63,7 +63,7 @@ class BatchHistory:
         self._made_here: set[tuple[_Partition, _Run]] = set()
 
     def of_firms_in(self, rows: DataFrame, before: int) -> DataFrame:
-        """What batches ``before`` this one stored for the firms of ``rows``, in their partitions."""
+        """What the batches ``before`` one stored for the firms and partitions of ``rows``."""
         spark, by = rows.sparkSession, self._table.by
         touched = rows.select(*by).distinct().collect() if by else [()]
         partitions = [tuple(map("{}={}".format, by, values)) for values in touched]

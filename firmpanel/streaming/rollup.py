@@ -23,7 +23,8 @@ def start_rollup(
     Each batch leaves its profiles, and a touched firm-year is finished afresh from all its
     profiles. Monthly rows are read only once, and a replayed batch is not counted twice.
     """
-    profiles = BatchTable(child(output_dir, "profiles"), profile_months(firm_months).schema, BY_YEAR)
+    schema = profile_months(firm_months).schema
+    profiles = BatchTable(child(output_dir, "profiles"), schema, BY_YEAR)
     history = BatchHistory(profiles)
 
     def revise(batch: DataFrame, batch_id: int) -> None:

@@ -75,7 +75,7 @@ def synthetic_controls(
 def weighted_members(
     panel: DataFrame, grants: DataFrame, firm_months: DataFrame, past_years: int = 3
 ) -> DataFrame:
-    """The supported firms and the donors that stand for each group, with each donor's ``weight``."""
+    """The supported firms and donors that stand for each group, with the donors' ``weight``."""
     members = materialize(_members(panel, grants, firm_months, past_years))
     treated, qualifies = F.col("treated"), F.col("qualifies")
     means = (F.avg(F.when(qualifies, F.col("past")[lag])) for lag in range(past_years))
@@ -113,7 +113,7 @@ def _members(
     )
     years, treated, base_year = F.map_keys("history"), F.col("treated"), F.col("base_year")
     base_years = F.when(treated, F.array(F.col("support_year") - 1)).otherwise(years)
-    # Without a statement of the base year, the latest before it or else the first gives the section.
+    # The section is that of the latest statement up to the base year, or else of the first one.
     latest = F.array_max(F.filter(years, lambda year: year <= base_year))
     standing = F.try_element_at("standing", F.coalesce(latest, F.array_min(years)))
     past = F.array(*(F.try_element_at("history", base_year - lag) for lag in range(past_years)))

@@ -32,4 +32,5 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 
 def accounts(inn: str | None, year: int, lines: dict[int, float | None], **values: object) -> dict:
     """A cohort statement with the given account lines."""
-    return statement(inn, year, **{f"line_{code}": value for code, value in lines.items()}, **values)
+    figures = {f"line_{code}": value for code, value in lines.items()}
+    return statement(inn, year, **figures, **values)

@@ -40,7 +40,12 @@ def test_spells_cross_year_ends_and_break_at_gaps(run_on):
 def test_entries_returns_and_exits_include_an_empty_month(run_on):
     assert_rows(
         run_on(queries.monthly_entry_exit, firm_months=PRESENCE),
-        [(2023, 12, 2, 1, 0, 0), (2024, 1, 1, 0, 0, 1), (2024, 2, 0, 0, 0, 1), (2024, 3, 2, 1, 1, 0)],
+        [
+            (2023, 12, 2, 1, 0, 0),
+            (2024, 1, 1, 0, 0, 1),
+            (2024, 2, 0, 0, 0, 1),
+            (2024, 3, 2, 1, 1, 0),
+        ],
     )
 
 

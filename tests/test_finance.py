@@ -1,6 +1,6 @@
 """Ratios, growth, panels and weights, on cases worked out by hand."""
 
-import pytest
+from itertools import product
 
 from firmpanel.finance import queries, raking
 from firmpanel.study import Tables
@@ -59,7 +59,7 @@ def test_growth_and_loss_runs_do_not_bridge_an_ambiguous_year(run_on):
 
 
 def test_one_flawed_year_takes_a_firm_out_of_the_balanced_panel(run_on):
-    keys = [(inn, year) for inn in ("A", "unlisted", "twice", "unfiled") for year in range(2018, 2025)]
+    keys = list(product(("A", "unlisted", "twice", "unfiled"), range(2018, 2025)))
     months = [month(*key, n) for key in keys for n in (1, 1, 7) if key != ("unlisted", 2020)]
     rows = [accounts(*key, {1600: 9}, filed=int(key != ("unfiled", 2024))) for key in keys]
     rows.append(accounts("twice", 2019, {1600: 9}))
@@ -107,7 +107,7 @@ def test_raking_matches_both_margins_and_skips_those_without_filers(run_on):
     )
 
 
-def test_raking_gives_the_same_weights_when_a_year_exceeds_a_task(spark, awkward_tables, monkeypatch):
+def test_raking_is_the_same_when_a_year_exceeds_a_task(spark, awkward_tables, monkeypatch):
     cohort = Tables(spark, awkward_tables).cohort
     expected = rows_of(raking.filer_raking_weights(cohort, sweeps=2))
     monkeypatch.setattr(raking, "_CELLS_PER_TASK", 2)

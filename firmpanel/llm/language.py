@@ -5,8 +5,9 @@ Each language's training vectors are clustered by spherical k-means, so a langua
 in two scripts or registers gets a centroid for each.
 
 A text is *rejected* if it is too far from its nearest centroid. Short texts are far from
-everything: with ``n`` n-grams a typical member's cosine is ``sqrt(n / (n + spread))``, where
-``spread`` is fitted for each language. The limit is a share of that.
+everything: with ``n`` n-grams a typical member's squared cosine is ``n / (n + spread)``, where
+``spread`` is fitted for each language. The least cosine accepted shrinks by that factor, so a few
+words are rejected only if they have next to nothing in common with any language.
 """
 
 from collections.abc import Iterator
@@ -83,12 +84,12 @@ def fit_languages(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5
+    docs: DataFrame, model: LanguageModel, min_cosine: float = 0.5
 ) -> DataFrame:
     """Add, or replace, ``lang_pred``, its cosine ``score`` and whether the text is ``rejected``.
 
-    Only the whole ``text`` is read. A text is rejected if its score is below ``min_closeness``
-    times the typical one for its length; it still names the nearest language. A null text, one
+    Only the whole ``text`` is read. A text is rejected if its score is below ``min_cosine``, a
+    limit that is eased for short texts; it still names the nearest language. A null text, one
     without a letter, and any text under a model that learned nothing is ``und`` with score 0, and
     rejected. Ties go to the first language in code point order. All rows are kept.
     """
@@ -96,10 +97,10 @@ def identify_languages(
         docs.sparkSession, asdict(model), lambda fields: _Classifier(LanguageModel(**fields))
     )
 
-    @F.arrow_udf("struct<lang_pred: string, score: double, closeness: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, adjusted: double>")
     def classify(texts: pa.Array) -> pa.Array:
         verdicts = [classifier().nearest(text.as_py()) for text in texts]
-        kinds = {"lang_pred": pa.string(), "score": pa.float64(), "closeness": pa.float64()}
+        kinds = {"lang_pred": pa.string(), "score": pa.float64(), "adjusted": pa.float64()}
         return pa.array(verdicts, pa.struct(kinds))
 
     verdict = classify(whole_text())
@@ -107,16 +108,16 @@ def identify_languages(
         {
             "lang_pred": verdict["lang_pred"],
             "score": verdict["score"],
-            "rejected": F.coalesce(verdict["closeness"] < min_closeness, F.lit(True)),
+            "rejected": F.coalesce(verdict["adjusted"] < min_cosine, F.lit(True)),
         }
     )
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5
+    docs: DataFrame, model: LanguageModel, min_cosine: float = 0.5
 ) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, with their columns unchanged."""
-    judged = identify_languages(docs.select(whole_row(), "text"), model, min_closeness)
+    judged = identify_languages(docs.select(whole_row(), "text"), model, min_cosine)
     return judged.filter(~F.col("rejected")).select("row.*")
 
 
@@ -144,7 +145,7 @@ class _Classifier:
         self._count = _NgramCounter(len(model.idf).bit_length() - 1)
 
     def nearest(self, text: str) -> tuple[str, float, float | None]:
-        """The language, the cosine, and that as a share of the typical cosine."""
+        """The language, the cosine, and the cosine adjusted for the text's length."""
         model = self._model
         features, counts = self._count(text)
         if not len(features) or not model.languages:
@@ -153,8 +154,7 @@ class _Classifier:
         cosines = weights @ model.centroids.take(features, axis=0) / np.linalg.norm(weights)
         best = int(np.argmax(cosines))
         cosine = min(float(cosines[best]), 1.0)
-        typical = (1 + model.spreads[best] / counts.sum()) ** -0.5
-        return model.languages[best], cosine, cosine / typical
+        return model.languages[best], cosine, cosine * (1 + model.spreads[best] / counts.sum())
 
 
 def _count_ngrams(sample: DataFrame, bits: int) -> DataFrame:

@@ -10,7 +10,8 @@ from firmpanel.functions.parsing import parse_dotted_date, parse_headcount
 from firmpanel.operators.joins import broadcast_if_small
 from firmpanel.schemas import FIRM_MONTH, NO, YES
 from firmpanel.sources.documents import DECODED
-from firmpanel.sources.scratch import materialize
+from firmpanel.sources.scratch import materialize, new_folder
+from firmpanel.sources.sinks import write_new_table
 
 # The register's code for a legal entity, as opposed to a sole trader or the head of a farm.
 LEGAL_ENTITY = "1"
@@ -118,15 +119,17 @@ def failed_documents(decoded: DataFrame) -> DataFrame:
     return _failures(classify_records(decoded), _document_columns(decoded))
 
 
-def parse_documents(decoded: DataFrame) -> Parsed:
+def parse_documents(decoded: DataFrame, staging_dir: str | None = None) -> Parsed:
     """Firm-months and failures from one pass over the documents.
 
     A document is all or nothing: a single invalid date on a kept record drops its other records
-    too. Both results keep the columns that say which document a row came from.
+    too. Both results keep the columns that say which document a row came from. They read the
+    records from a new Parquet table in ``staging_dir``, by default in the shared work folder.
     """
     document = _document_columns(decoded)
     matters = F.col("outcome").isin(KEPT, BAD_DATE, NOT_XML)
-    classified = materialize(classify_records(decoded).filter(matters))
+    staging_dir = staging_dir or new_folder(decoded.sparkSession, "records")
+    classified = write_new_table(classify_records(decoded).filter(matters), staging_dir)
     failures = materialize(_failures(classified, document))
     firm_months = (
         classified.filter(F.col("outcome") == KEPT)

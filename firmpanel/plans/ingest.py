@@ -19,6 +19,7 @@ from firmpanel.sources.archives import MEMBER, decode_archives, snapshot_archive
 from firmpanel.sources.documents import decode_xml_files
 from firmpanel.sources.files import list_folder
 from firmpanel.sources.paths import child, entry_names, qualified
+from firmpanel.sources.scratch import temporary_folder
 from firmpanel.sources.sinks import BY_SOURCE, append_rows, replace_partitions
 from firmpanel.sources.tables import read_or_empty
 
@@ -141,8 +142,9 @@ def _waves(archives: DataFrame, wave_bytes: int) -> Iterator[list[str]]:
 
 
 def _store_wave(archives: DataFrame, register_dir: str) -> None:
-    parsed = parse_documents(decode_archives(archives))
-    replace_partitions(tagged_firm_months(parsed), register_dir, BY_SOURCE)
+    with temporary_folder(archives.sparkSession, "records") as staging_dir:
+        parsed = parse_documents(decode_archives(archives), staging_dir)
+        replace_partitions(tagged_firm_months(parsed), register_dir, BY_SOURCE)
     log = archives.join(parsed.failures, "archive", "left").select(*_LOG.names)
     # A correction from another folder must not erase the original's entry, or the next resumed
     # run would take the original for new and store it over the correction.

@@ -17,6 +17,7 @@ from itertools import islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +58,16 @@ def folder_listing(folder_uri: str, recursive: bool = False) -> pa.Table:
     """Names, sizes and modification times of the files in a folder. No file is opened."""
     filesystem, path = locate(folder_uri)
     start = len(child(path, ""))
-    entries = [
-        {
-            "name": info.path[start:],
-            "uri": child(folder_uri, info.path[start:]),
-            "size_bytes": info.size,
-            "modified_ns": info.mtime_ns,
-        }
-        for info in filesystem.get_file_info(FileSelector(path, recursive=recursive))
-        if info.is_file
+    found = filesystem.get_file_info(FileSelector(path, recursive=recursive))
+    files = [info for info in found if info.is_file]
+    names = pa.array((info.path[start:] for info in files), pa.string())
+    columns = [
+        names,
+        pc.binary_join_element_wise(child(folder_uri), names, "/"),
+        pa.array((info.size for info in files), pa.int64()),
+        pa.array((info.mtime_ns for info in files), pa.int64()),
     ]
-    return pa.Table.from_pylist(entries, to_arrow_schema(LISTING))
+    return pa.table(columns, schema=to_arrow_schema(LISTING))
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:

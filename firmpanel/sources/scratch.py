@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmpanel.sources.paths import child
+from firmpanel.sources.paths import child, hadoop_path
 
 _SETTING = "spark.checkpoint.dir"
 _materialized: WeakSet[DataFrame] = WeakSet()
@@ -33,6 +35,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed at the end of the block."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        filesystem, location = hadoop_path(spark, folder)
+        filesystem.delete(location, True)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared work folder and continue from there.
 

@@ -8,7 +8,7 @@ from firmpanel.plans.ingest import DEFAULT_WAVE_BYTES, FAILURE, tagged_firm_mont
 from firmpanel.schemas import INGESTED_FIRM_MONTH
 from firmpanel.sources.archives import decode_archives
 from firmpanel.sources.paths import child
-from firmpanel.sources.scratch import materialize
+from firmpanel.sources.scratch import materialize, temporary_folder
 from firmpanel.sources.sinks import BY_MONTH
 from firmpanel.streaming.batches import BatchTable, start
 from firmpanel.streaming.downloads import stream_downloads
@@ -28,9 +28,10 @@ def start_ingest(
     """
 
     def ingest(archives: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(decode_archives(materialize(archives)))
-        _firm_months(output_dir).write(tagged_firm_months(parsed), batch_id)
-        _errors(output_dir).write(parsed.failures, batch_id)
+        with temporary_folder(spark, "records") as staging_dir:
+            parsed = parse_documents(decode_archives(materialize(archives)), staging_dir)
+            _firm_months(output_dir).write(tagged_firm_months(parsed), batch_id)
+            _errors(output_dir).write(parsed.failures, batch_id)
 
     arrivals = stream_downloads(spark, downloads_dir, child(output_dir, "_arrivals"), batch_bytes)
     return start(arrivals, ingest, output_dir, every)

@@ -82,3 +82,5 @@ def small_batches(
             n_rows = int(np.clip(fitting, 1, max_rows))
             yield batch.slice(start, n_rows)
             start += n_rows
+        # Workers live on through later stages, and Arrow would keep its peak memory till then.
+        pa.default_memory_pool().release_unused()

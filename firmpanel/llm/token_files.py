@@ -1,29 +1,30 @@
 """A tokenized corpus as binary files in which any token can be read directly.
 
-A folder holds ``.dac`` files and a Parquet ``manifest`` that lists them with their place in the
-corpus. Only listed files count: each task attempt writes under names of its own and the manifest
-is written last, so a lost executor leaves unused files behind and never a wrong corpus.
-
-A file is little-endian. It starts with ``TOKDAC01``, the number of sections and the size of each
-in bytes, all of 8 bytes. The sections follow, each padded to a multiple of 8 bytes: the document
-ids (int64), whether each id is null (uint8), the bounds of the documents among the file's tokens
-(int64), and those of :mod:`firmpanel.llm.dac`.
+A folder holds one ``.dac`` file for each range of documents. A file is a row of *segments* of
+bounded size, and a Parquet ``manifest`` lists them with their place in the file and in the corpus.
+Only listed segments count: each task attempt writes under a name of its own and the manifest is
+written last, so a lost executor leaves unused files behind and never a wrong corpus.
+
+A segment is little-endian. It starts with ``TOKDAC01``, the number of sections and the size of
+each in bytes, all of 8 bytes. The sections follow, each padded to a multiple of 8 bytes: the
+document ids (int64), whether each id is null (uint8), the bounds of the documents among the
+segment's tokens (int64), and those of :mod:`firmpanel.llm.dac`.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpanel.llm.arrays import binary_array, bounds_of, small_batches
+from firmpanel.llm.arrays import binary_array, bounds_of, run_starts, small_batches
 from firmpanel.llm.dac import DirectCodes
 from firmpanel.llm.tables import doc_id, once_per_worker, whole_text, with_total_before
 from firmpanel.llm.tokenizing import BatchEncoder
@@ -35,41 +36,41 @@ from firmpanel.sources.sinks import write_new_table
 
 _MAGIC = b"TOKDAC01"
 _MANIFEST = "manifest"
-_TEXT_BYTES_PER_CALL = 4 << 20
-# Positions meet their files in an equi-join on stretches of this many tokens.
+_TEXT_BYTES_PER_CALL = 3 << 19
+# Positions meet their segments in an equi-join on stretches of this many tokens.
 _STRETCH_TOKENS = 1 << 22
+_SEGMENTS = "file string, offset long, n_bytes long, first_doc_id long, n_docs long, n_tokens long"
 
 # Document ids, the tokens of these documents, and how many each has.
 _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
-class TokenFile:
-    """One file. Document ``i`` has the tokens from ``bounds[i]`` up to ``bounds[i + 1]``."""
+class Segment:
+    """Whole documents. Number ``i`` has the tokens from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     doc_ids: pa.Array
     bounds: np.ndarray
     tokens: DirectCodes
 
     @classmethod
-    def open(cls, uri: str) -> "TokenFile":
-        """Map a local file into memory, or fetch a remote one. Nothing is decoded."""
-        filesystem, path = locate(uri)
+    def open(cls, folder_uri: str, entry: dict) -> "Segment":
+        """The segment of a manifest row, mapped into memory if it is local. Nothing is decoded."""
+        filesystem, path = locate(child(folder_uri, entry["file"]))
         mapped = isinstance(filesystem, LocalFileSystem)
         with pa.memory_map(path) if mapped else filesystem.open_input_file(path) as stream:
-            content = np.frombuffer(stream.read_buffer(), np.uint8)
-        if content[:8].tobytes() != _MAGIC:
-            raise ValueError(f"{uri} is not a token file")
+            stream.seek(entry["offset"])
+            content = np.frombuffer(stream.read_buffer(entry["n_bytes"]), np.uint8)
+        if len(content) < entry["n_bytes"] or content[:8].tobytes() != _MAGIC:
+            raise ValueError(f"{path} has no whole segment at byte {entry['offset']}")
         header_end = 16 + 8 * content[8:16].view("<i8")[0]
         sizes = content[16:header_end].view("<i8")
         starts = header_end + bounds_of(sizes + -sizes % 8)
-        if starts[-1] != len(content):
-            raise ValueError(f"{uri} has {len(content)} bytes instead of {starts[-1]}")
         ids, is_null, bounds, *codes = (content[at : at + size] for at, size in zip(starts, sizes))
         doc_ids = pa.array(ids.view("<i8"), mask=is_null.view(bool))
         return cls(doc_ids, bounds.view("<i8"), DirectCodes.from_sections(codes))
 
-    def write(self, uri: str) -> None:
+    def to_bytes(self) -> bytes:
         sections = [
             self.doc_ids.fill_null(0).to_numpy().astype("<i8"),
             self.doc_ids.is_null().to_numpy(zero_copy_only=False),
@@ -77,25 +78,22 @@ class TokenFile:
             *self.tokens.sections(),
         ]
         header = np.array([len(sections), *(section.nbytes for section in sections)], "<i8")
-        filesystem, path = locate(uri)
-        filesystem.create_dir(path.rpartition("/")[0])
-        with filesystem.open_output_stream(path) as stream:
-            stream.write(_MAGIC + header.tobytes())
-            for section in sections:
-                stream.write(section.tobytes() + bytes(-section.nbytes % 8))
+        padded = (section.tobytes() + bytes(-section.nbytes % 8) for section in sections)
+        return b"".join([_MAGIC, header.tobytes(), *padded])
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, tokens_per_file: int = 4 << 20
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, segment_tokens: int = 2 << 20
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and store the ids in ascending ``doc_id`` order.
 
     A null or empty text is stored as the end id alone. Null ids come last, rows that share an id
     are ordered by a hash of their text, and a repeated row is stored each time. A document is
-    never divided, so files may exceed ``tokens_per_file``. Other columns are ignored.
+    never divided, so a segment may exceed ``segment_tokens``. Other columns are ignored.
 
     ``folder`` must not hold a corpus yet. Returns the manifest, which is empty for an empty
-    table: ``file``, ``first_doc_id``, ``n_docs``, ``n_tokens`` and the file's ``start``.
+    table: each segment's ``file``, ``offset``, ``n_bytes``, ``first_doc_id``, ``n_docs``,
+    ``n_tokens`` and ``start`` in the corpus.
     """
     spark = docs.sparkSession
     root = qualified(spark, folder)
@@ -108,28 +106,18 @@ def write_token_files(
         return batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
-        encoded = map(encode, small_batches(batches, min(_TEXT_BYTES_PER_CALL, tokens_per_file)))
-        for number, file in enumerate(_files(encoded, tokens_per_file)):
-            name = f"{task:08d}-{number:06d}-{attempt}.dac"
-            file.write(child(root, name))
-            yield pa.record_batch(
-                {
-                    "file": [name],
-                    "first_doc_id": file.doc_ids[:1],
-                    "n_docs": [len(file.doc_ids)],
-                    "n_tokens": [len(file.tokens)],
-                }
-            )
+        encoded = map(encode, small_batches(batches, min(_TEXT_BYTES_PER_CALL, segment_tokens)))
+        name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}.dac"
+        return _write_file(_segments(encoded, segment_tokens), root, name)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    files = (
+    segments = materialize(
         docs.select(doc_id(), whole_text())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(write_range, "file string, first_doc_id long, n_docs long, n_tokens long")
+        .mapInArrow(write_range, _SEGMENTS)
     )
-    manifest = with_total_before(materialize(files), "start", F.col("n_tokens"), ["file"])
+    manifest = with_total_before(segments, "start", F.col("n_tokens"), ["file", "offset"])
     return write_new_table(manifest, child(root, _MANIFEST))
 
 
@@ -142,13 +130,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            file = TokenFile.open(child(root, entry["file"]))
+            segment = Segment.open(root, entry)
             yield pa.record_batch(
                 {
-                    "doc_id": file.doc_ids,
-                    "start": entry["start"] + file.bounds[:-1],
-                    "n_tokens": np.diff(file.bounds),
-                    "ids": binary_array(file.tokens.decode(), file.bounds),
+                    "doc_id": segment.doc_ids,
+                    "start": entry["start"] + segment.bounds[:-1],
+                    "n_tokens": np.diff(segment.bounds),
+                    "ids": binary_array(segment.tokens.decode(), segment.bounds),
                 }
             )
 
@@ -167,10 +155,11 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["file"].unique():
-                asked = batch.filter(pc.equal(batch["file"], name))
-                ids = TokenFile.open(child(root, name.as_py())).tokens[asked["offset"].to_numpy()]
-                yield pa.record_batch({"position": asked["position"], "token_id": ids.astype("i8")})
+            firsts = np.flatnonzero(run_starts(batch["start"].to_numpy()))
+            for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+                entry, asked = batch.slice(first, 1).to_pylist()[0], batch["position"][first:end]
+                ids = Segment.open(root, entry).tokens[asked.to_numpy() - entry["start"]]
+                yield pa.record_batch({"position": asked, "token_id": ids.astype(np.int64)})
 
     stretches = F.sequence(
         F.floor(F.col("start") / _STRETCH_TOKENS),
@@ -181,27 +170,48 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return (
         positions.select(position, F.floor(position / _STRETCH_TOKENS).alias("stretch"))
         .join(manifest.withColumn("stretch", F.explode(stretches)), "stretch")
-        .withColumn("offset", position - F.col("start"))
-        .filter(F.col("offset").between(0, F.col("n_tokens") - 1))
-        .select("position", "file", "offset")
-        .hint("rebalance", "file")
-        .sortWithinPartitions("file")
+        .filter((position - F.col("start")).between(0, F.col("n_tokens") - 1))
+        .select("position", "start", "file", "offset", "n_bytes")
+        .hint("rebalance", "start")
+        .sortWithinPartitions("start")
         .mapInArrow(look_up, "position long, token_id long")
     )
 
 
-def _files(encoded: Iterable[_Encoded], tokens_per_file: int) -> Iterator[TokenFile]:
+def _segments(encoded: Iterable[_Encoded], n_tokens: int) -> Iterator[Segment]:
     waiting: list[_Encoded] = []
 
-    def file() -> TokenFile:
+    def segment() -> Segment:
         doc_ids, ids, lengths = zip(*waiting)
         waiting.clear()
         codes = DirectCodes.encode(np.concatenate(ids))
-        return TokenFile(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), codes)
+        return Segment(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), codes)
 
     for batch in encoded:
         waiting.append(batch)
-        if sum(len(ids) for _, ids, _ in waiting) >= tokens_per_file:
-            yield file()
+        if sum(len(ids) for _, ids, _ in waiting) >= n_tokens:
+            yield segment()
     if waiting:
-        yield file()
+        yield segment()
+
+
+def _write_file(segments: Iterator[Segment], root: str, name: str) -> Iterator[pa.RecordBatch]:
+    """Write the segments, if there are any, and give a manifest row for each."""
+    if (first := next(segments, None)) is None:
+        return
+    filesystem, folder = locate(root)
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(child(folder, name)) as stream:
+        for segment in chain([first], segments):
+            offset = stream.tell()
+            n_bytes = stream.write(segment.to_bytes())
+            yield pa.record_batch(
+                {
+                    "file": [name],
+                    "offset": [offset],
+                    "n_bytes": [n_bytes],
+                    "first_doc_id": segment.doc_ids[:1],
+                    "n_docs": [len(segment.doc_ids)],
+                    "n_tokens": [len(segment.tokens)],
+                }
+            )

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from firmpanel.llm.arrays import binary_array, bounds_of, flat_bytes, list_array
 
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 32 << 20
 _PIECES_PER_CALL = 256
 
 _SPACE, _STOP, _LETTER = 1, 2, 3

@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 
 from firmpanel.llm import tokenizing
 from firmpanel.llm.dac import DirectCodes
-from firmpanel.llm.token_files import TokenFile, read_token_files, tokens_at, write_token_files
+from firmpanel.llm.token_files import Segment, read_token_files, tokens_at, write_token_files
 from firmpanel.llm.tokenizing import BatchEncoder, vocabulary_file
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, table
 
 AWKWARD_PIECES = [*"as.,'1é😀 \n\t\r\x1c\x85\xa0  　", "  ", "ll", "<|endoftext|>"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def assert_same_ids(encoders, texts):
 
 
 @settings(max_examples=150, deadline=None)
-@given(texts=st.lists(st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join) | st.text(), min_size=1))
+@given(texts=st.lists(AWKWARD_TEXTS | st.text(), min_size=1))
 def test_pieces_give_the_ids_of_whole_texts(encoders, texts):
     assert_same_ids(encoders, texts)
 
@@ -50,7 +51,9 @@ def test_forgetting_pieces_changes_no_id(encoders, monkeypatch):
         assert_same_ids(encoders, [prose(seed, 40), prose(seed + 1, 40)])
 
 
-@pytest.mark.parametrize("n_ids, n_distinct", [(0, 1), (1, 1), (512, 256), (5001, 300), (300_000, 90_000)])
+@pytest.mark.parametrize(
+    ("n_ids", "n_distinct"), [(0, 1), (1, 1), (512, 256), (5001, 300), (300_000, 90_000)]
+)
 def test_any_token_can_be_read_alone(n_ids, n_distinct):
     draw = np.random.default_rng(n_ids)
     ids = (7 * draw.integers(n_distinct, size=n_ids)).astype(np.uint32)
@@ -71,7 +74,7 @@ def test_frequent_tokens_take_fewer_bits():
 def test_round_trip_with_odd_rows(spark, tmp_path, tokenizer_file):
     rows = [(n, prose(n, 30)) for n in random.Random(0).sample(range(200), 200)] + odd_rows()
     manifest = write_token_files(documents(spark, rows), tmp_path, tokenizer_file, 2, 1500)
-    assert manifest.count() > 8
+    assert manifest.count() > len(list(tmp_path.glob("*.dac"))) > 1
     stored = rows_of(read_token_files(spark, tmp_path).orderBy("start"))
     ids = [np.frombuffer(row[3], "<u4").tolist() for row in stored]
 
@@ -96,9 +99,9 @@ def test_empty_table_and_no_overwriting(spark, tmp_path, tokenizer_file):
 
 
 def test_a_file_cut_short_by_a_lost_task_is_never_read(spark, tmp_path, tokenizer_file):
-    name = write_token_files(documents(spark, [(1, "a b")]), tmp_path, tokenizer_file, 2).first().file
-    leftover = tmp_path / "00000000-000000-lost.dac"
-    leftover.write_bytes((tmp_path / name).read_bytes()[:-8])
+    manifest = write_token_files(documents(spark, [(1, "a b")]), tmp_path, tokenizer_file, 2)
+    entry = manifest.first().asDict()
+    (tmp_path / "00000000-lost.dac").write_bytes((tmp_path / entry["file"]).read_bytes()[:-8])
     assert read_token_files(spark, tmp_path).count() == 1
-    with pytest.raises(ValueError, match="bytes instead of"):
-        TokenFile.open(leftover.as_uri())
+    with pytest.raises(ValueError, match="no whole segment"):
+        Segment.open(tmp_path.as_uri(), entry | {"file": "00000000-lost.dac"})

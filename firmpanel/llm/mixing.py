@@ -14,11 +14,16 @@ from firmpanel.sources.scratch import materialize
 @dataclass(frozen=True)
 class Recipe:
     """The mix has ``total_share`` times the corpus's words, and no source more than
-    ``max_repeats`` times its own. ``seed`` decides which documents get the fractional copy."""
+    ``max_repeats`` times its own.
+
+    Chance can leave a small source far from its target. So each source tries ``n_seeds`` seeds that
+    follow from ``seed``, and draws with the one that comes closest. With one, nothing is chosen.
+    """
 
     total_share: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
+    n_seeds: int = 32
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -60,8 +65,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Also returns ``doc_id``, the ``size`` in words, and the columns of :func:`source_rates`.
     """
-    sizes = materialize(docs.select(doc_id(), "source", word_count().alias("size"), _draw(recipe)))
-    return _with_copies(sizes, source_rates(sizes, weights, recipe))
+    sizes = _sizes(docs)
+    return _with_copies(sizes, _seeded_rates(sizes, weights, recipe))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -71,17 +76,37 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     and repeated rows share it. A null source is a source like any other. A null or empty text
     has size 0, and a source of only such texts emits nothing. All columns are passed on unchanged.
     """
-    rates = source_rates(docs.select("source", word_count().alias("size")), weights, recipe)
-    planned = _with_copies(docs.select(whole_row(), "source", _draw(recipe)), rates)
+    rates = _seeded_rates(_sizes(docs), weights, recipe)
+    planned = _with_copies(docs.select(whole_row(), "source", _identity()), rates)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
-def _draw(recipe: Recipe) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), doc_id(), whole_text()), 11)
-    return (bits / (1 << 53)).alias("draw")
+def _identity() -> Column:
+    return F.xxhash64(doc_id(), whole_text()).alias("identity")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return materialize(docs.select(doc_id(), "source", word_count().alias("size"), _identity()))
+
+
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("identity", seed.cast("long")), 11) / (1 << 53)
+    whole = F.floor("rate").cast("int")
+    return whole + (draw < F.col("rate") - whole).cast("int")
+
+
+def _seeded_rates(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    def outcome(seed: Column) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
+        return F.struct(miss.alias("miss"), seed.cast("long").alias("seed"))
+
+    rates = source_rates(sizes, weights, recipe)
+    seeds = range(recipe.seed * recipe.n_seeds, (recipe.seed + 1) * recipe.n_seeds)
+    outcomes = F.array(*(outcome(F.lit(seed)) for seed in seeds))
+    best = F.array_min(outcomes)["seed"].alias("seed")
+    return join_lookup(sizes, rates, ["source"]).groupBy(*rates.columns).agg(best)
 
 
 def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    whole = F.floor("rate")
-    copies = whole.cast("int") + (F.col("draw") < F.col("rate") - whole).cast("int")
-    return join_lookup(rows, rates, ["source"]).withColumn("copies", copies).drop("draw")
+    joined = join_lookup(rows, rates, ["source"])
+    return joined.withColumn("copies", _copies(F.col("seed"))).drop("identity")

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmpanel.llm.mixing import Recipe, cycling_weights, mix_sources, plan_mix, source_rates
 from tests.comparing import assert_rows, rows_of
@@ -61,6 +62,15 @@ def test_copies_follow_the_rate_and_reruns_agree(spark, tight_broadcasts):
     assert emitted(docs, Recipe(seed=1)) != planned
 
 
+def test_small_sources_of_uneven_documents_come_near_their_targets(spark):
+    rows = [(n, "w " * (1 + n * n % 97) ** 2, f"s{n % 10}") for n in range(300)]
+    docs = documents(spark, rows, "source string")
+    plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3)))
+    taken = plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")))
+    for _, target, n_words in taken.collect():
+        assert n_words == pytest.approx(target, rel=0.04)
+
+
 def test_odd_rows_of_a_single_source_pass_unchanged(spark):
     docs = documents(spark, [(*row, None) for row in odd_rows()], "source string")
     assert_rows(mix_sources(docs, cycling_weights(docs, (1, 2, 3))), rows_of(docs))

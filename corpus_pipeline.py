@@ -2,6 +2,9 @@
 
 Each stage gets all that the one before it kept. Its result is stored as Parquet in the shared work
 folder and read again, so a lost executor never sends the job back past the current stage.
+
+All stages take null and repeated ids, texts of any length and empty tables. All but the last pass
+every column on unchanged, whatever its name.
 """
 
 import logging
@@ -19,27 +22,40 @@ from firmpanel.sources.sinks import write_new_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts far from all."""
+    """Learn the languages that the documents are labelled with, and drop texts far from all.
+
+    A null text and one without a letter go too. Rows with a null ``lang`` are judged but not
+    learned from, so a table without any label keeps nothing.
+    """
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies."""
+    """Keep the document with the lowest id of each class of exact and near copies.
+
+    Null ids rank last, and a repeated row stays once. Null and empty texts are one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the benchmark table."""
+    """Drop the documents that overlap an item of the benchmark table. Null texts overlap nothing."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until each source has its share of the words."""
+    """Repeat and thin out documents until each source has its share of the words.
+
+    Copies keep their id. Null is a source, and a source without any words emits nothing.
+    """
     return mix_sources(docs, cycling_weights(docs, WEIGHT_CYCLE))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the mix as token files, and return each copy's place in them and its checksum."""
+    """Store the mix as token files, and return each copy's place in them and its checksum.
+
+    A null or empty text is stored as the end id alone, and null ids come last.
+    """
     folder = new_folder(spark, "tokens")
     logging.getLogger(__name__).info("writing token files to %s", folder)
     return store_and_index(docs, folder)

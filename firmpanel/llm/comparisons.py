@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmpanel.functions.numbers import clip
 from firmpanel.llm.arrays import bounds_of, small_batches
+from firmpanel.llm.crowds import thin_out
 from firmpanel.llm.probminhash import WeightedSet, probability_jaccard, weighted_shingles
 from firmpanel.operators.joins import broadcast_if_small
 from firmpanel.sources.scratch import materialize
@@ -35,13 +37,18 @@ class _Entry(NamedTuple):
 
 
 def verified_links(
-    groups: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
+    groups: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, many_probes: bool
 ) -> DataFrame:
     """Links ``(a, b)`` between labels that connect every similar probe and member of a group.
 
     ``groups`` has a row per member: ``group``, ``node``, ``n_bytes``, ``is_probe``, and a
     ``label`` that texts known to be connected share. ``texts`` has each ``node`` and its ``text``.
+    If a group can have ``many_probes``, large groups are thinned out first.
     """
+    least = threshold - _ROUNDING
+    groups = materialize(groups.withColumn("is_member", F.lit(True)))
+    if many_probes:
+        groups = thin_out(groups, texts, shingle_words, least, _SIDE_TEXTS)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entry]:
         for batch in small_batches(batches):
@@ -51,12 +58,12 @@ def verified_links(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (list(tile) for _, tile in groupby(entries(batches), lambda entry: entry.tile))
-        links = (link for tile in tiles for link in _spanning_links(tile, threshold - _ROUNDING))
+        links = (link for tile in tiles for link in _spanning_links(tile, least))
         while chunk := list(islice(links, 10_000)):
             yield pa.record_batch(list(zip(*chunk)), names=["a", "b"])
 
     return (
-        texts.join(broadcast_if_small(_tiles(materialize(groups))), "node")
+        texts.join(broadcast_if_small(_tiles(groups)), "node")
         .drop("node")
         .repartition("tile")
         .sortWithinPartitions("tile")
@@ -65,36 +72,38 @@ def verified_links(
 
 
 def _tiles(groups: DataFrame) -> DataFrame:
-    """A member goes to the tiles of its column, and a probe also to those of its row."""
+    """A member goes to the tiles of its column, and a probe to those of its row."""
 
     def parts(included: Column) -> Column:
-        load = F.greatest(F.lit(_SIDE_BYTES // _SIDE_TEXTS), F.least("n_bytes", F.lit(_SIDE_BYTES)))
+        load = clip(F.col("n_bytes"), _SIDE_BYTES // _SIDE_TEXTS, _SIDE_BYTES)
         return F.ceil(F.sum(F.when(included, load)) / _SIDE_BYTES)
 
     def tile(row: Column, column: Column) -> Column:
         return F.struct("group", row.alias("row"), column.alias("column"))
 
-    def below(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
+    def below(count: str, wanted: Column) -> Column:
+        return F.when(wanted, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
 
-    is_probe = F.col("is_probe")
+    is_probe, is_member = F.col("is_probe"), F.col("is_member")
     shapes = groups.groupBy("group").agg(
-        parts(is_probe).alias("n_rows"), parts(F.lit(True)).alias("n_columns")
+        parts(is_probe).alias("n_rows"), parts(is_member).alias("n_columns")
     )
     own_row, own_column = (F.pmod(F.xxhash64("node"), F.col(n)) for n in ("n_rows", "n_columns"))
-    down = F.transform(below("n_rows"), lambda row: tile(row, own_column))
-    across = F.transform(
-        F.array_remove(below("n_columns"), own_column), lambda column: tile(own_row, column)
-    )
+    down = F.transform(below("n_rows", is_member), lambda row: tile(row, own_column))
+    across = F.transform(below("n_columns", is_probe), lambda column: tile(own_row, column))
+
+    def is_elsewhere(place: Column) -> Column:
+        return ~is_member | (place["column"] != own_column)
+
     return (
         groups.join(materialize(shapes), "group")
-        .withColumn("tile", F.explode(F.when(is_probe, F.concat(down, across)).otherwise(down)))
+        .withColumn("tile", F.explode(F.concat(down, F.filter(across, is_elsewhere))))
         .select(
             "node",
             "tile",
             "label",
             (is_probe & (F.col("tile.row") == own_row)).alias("as_probe"),
-            (F.col("tile.column") == own_column).alias("as_member"),
+            (is_member & (F.col("tile.column") == own_column)).alias("as_member"),
         )
     )
 

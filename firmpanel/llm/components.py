@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmpanel.sources.scratch import materialize
+from firmpanel.llm.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,18 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     of one name become one. A star of any size is gone after one step, and a chain shrinks by a
     constant share because ties are drawn anew each time. No neighbours are ever gathered in lists.
     """
-    links = materialize(_distinct_links(links))
+    links = stored(_distinct_links(links))
     steps = []
     while not links.isEmpty():
-        steps.append(materialize(_best_neighbours(links, seed=len(steps))))
+        steps.append(stored(_best_neighbours(links, seed=len(steps))))
         for end in ("a", "b"):
             renamed = links.join(steps[-1].toDF(end, "label"), end)
             links = renamed.drop(end).withColumnRenamed("label", end)
-        links = materialize(_distinct_links(links))
+        links = stored(_distinct_links(links))
     labels = steps.pop() if steps else links.toDF("node", "label")
     while steps:
-        labels = relabel(steps.pop(), labels)
-    return materialize(labels)
+        labels = stored(relabel(steps.pop(), labels))
+    return labels
 
 
 def relabel(table: DataFrame, labels: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _best_neighbours(links: DataFrame, seed: int) -> DataFrame:
     both_ways = links.toDF("node", "label").unionByName(links.toDF("label", "node"))
-    degrees = materialize(both_ways.groupBy("label").count())
-    offers = both_ways.join(degrees, "label").unionByName(degrees.withColumn("node", F.col("label")))
+    degrees = stored(both_ways.groupBy("label").count())
+    themselves = degrees.withColumn("node", F.col("label"))
+    offers = both_ways.join(degrees, "label").unionByName(themselves)
     merit = F.struct("count", F.xxhash64("label", F.lit(seed)), "label")
     return offers.groupBy("node").agg(F.max(merit)["label"].alias("label"))

@@ -6,7 +6,7 @@ The classes are those that verifying every pair in every bucket would give, with
 1. The most central text of a bucket, its *pivot*, is compared with the other members. This
    connects a group of near copies of any size in linear time.
 2. Where a bucket then still holds several classes, the members outside its largest class are
-   compared with the rest.
+   compared with the rest, except for those that :mod:`firmpanel.llm.crowds` rules out.
 """
 
 from collections.abc import Iterator
@@ -117,9 +117,10 @@ def _with_buckets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield batch.drop_columns("text").append_column("buckets", listed)
 
     text = whole_text()
-    return docs.select(
-        doc_id(), row_key(), digest(text).alias("digest"), F.octet_length(text).alias("n_bytes"), text
-    ).mapInArrow(sketch, "doc_id long, row_key binary, digest binary, n_bytes int, buckets array<long>")
+    measures = (digest(text).alias("digest"), F.octet_length(text).alias("n_bytes"))
+    return docs.select(doc_id(), row_key(), *measures, text).mapInArrow(
+        sketch, "doc_id long, row_key binary, digest binary, n_bytes int, buckets array<long>"
+    )
 
 
 def _merge_steps(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
@@ -133,9 +134,10 @@ def _merge_steps(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> l
     )
     stars = members.select(F.col("pivot").alias("group"), "node", "n_bytes").distinct()
     stars = stars.withColumns({"label": F.col("node"), "is_probe": F.col("node") == F.col("group")})
-    by_pivots = connected_components(verify(stars))
+    by_pivots = connected_components(verify(stars, many_probes=False))
     others = members.filter(F.col("node") != F.col("pivot")).withColumn("label", F.col("node"))
-    return [by_pivots, connected_components(verify(_unsettled(relabel(others, by_pivots))))]
+    unsettled = _unsettled(relabel(others, by_pivots))
+    return [by_pivots, connected_components(verify(unsettled, many_probes=True))]
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:

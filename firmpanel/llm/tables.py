@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
-from firmpanel.sources.scratch import materialize
+from firmpanel.sources.scratch import materialize, new_folder
+from firmpanel.sources.sinks import write_new_table
 
 Payload = TypeVar("Payload")
 Built = TypeVar("Built")
@@ -60,6 +61,15 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write ``table`` to the shared work folder and continue from there.
+
+    Unlike a checkpoint this gives the optimizer the true size. Estimates multiply with each join,
+    and in a loop they soon have more digits than it can compute with.
+    """
+    return write_new_table(table, new_folder(table.sparkSession, "step"))
+
+
 def once_per_worker(
     spark: SparkSession, payload: Payload, build: Callable[[Payload], Built]
 ) -> Callable[[], Built]:

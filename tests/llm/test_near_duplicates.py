@@ -9,6 +9,7 @@ import pytest
 
 from firmpanel.llm import comparisons
 from firmpanel.llm.components import connected_components
+from firmpanel.llm.crowds import thin_out
 from firmpanel.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from firmpanel.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from tests.comparing import assert_rows, rows_of
@@ -83,6 +84,38 @@ def test_large_mixed_buckets_lose_no_link(spark, tight_broadcasts, monkeypatch):
     assert_rows(near_duplicate_classes(documents(spark, rows), wide_buckets), brute_force(rows))
 
 
+def thinned(spark, texts, threshold):
+    """The probes and members that remain of one group in which every other text is a probe."""
+    rows = [(0, node, node % 2 == 0, True) for node in range(len(texts))]
+    groups = table(spark, rows, "group long, node long, is_probe boolean, is_member boolean")
+    nodes = table(spark, enumerate(texts), "node long, text string").repartition(3)
+    left = thin_out(groups, nodes, 5, threshold, min_size=1).collect()
+    return {row.node for row in left if row.is_probe}, {row.node for row in left if row.is_member}
+
+
+def test_a_crowd_that_only_shares_a_template_needs_no_comparisons(spark):
+    pages = [f"{prose(0, 100)} {prose(n, 15)}" for n in range(1, 2000)]
+    assert thinned(spark, pages, 0.8) == (set(), set())
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_thinning_keeps_both_ends_of_every_link_between_weighted_texts(spark, threshold):
+    draw = random.Random(1)
+    phrases = [prose(n, 12) for n in range(3)]
+    texts = [
+        " ".join([*draw.choices(phrases, k=draw.randint(1, 6)), prose(10 + n, draw.randint(0, 60))])
+        for n in range(120)
+    ]
+    links = [
+        (a, b)
+        for a, b in combinations(range(120), 2)
+        if a % 2 == 0 and by_definition(shingles(texts[a]), shingles(texts[b])) >= threshold
+    ]
+    probes, members = thinned(spark, texts, threshold - 1e-9)
+    assert len(probes) < 55 and all(a in probes and b in members for a, b in links)
+    assert links or threshold > 0.5
+
+
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     at_threshold = [(1, "a b c d e f g h"), (2, "A b c d e f g h i"), (3, "a b"), (4, "a  B")]
     assert_rows(
@@ -110,7 +143,7 @@ def test_empty_table(spark):
 
 
 def test_components_of_a_chain_and_a_star(spark):
-    chain = random.Random(0).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (7, 7)]
+    chain = random.Random(0).sample(range(-1500, 0), 1500)
+    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (-7, -7)]
     labels = dict(rows_of(connected_components(table(spark, links, "a long, b long"))))
-    assert Counter(labels.values()) == {labels[0]: 40, labels[500]: 301}
+    assert Counter(labels.values()) == {labels[-1]: 1500, labels[500]: 301}

@@ -64,9 +64,10 @@ def verified_links(
 
     return (
         texts.join(broadcast_if_small(_tiles(groups)), "node")
-        .drop("node")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        # Which links a tile returns depends on its order, and a retried task must return the same.
+        .sortWithinPartitions("tile", "node")
+        .drop("node")
         .mapInArrow(verify, "a long, b long")
     )
 

@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into Spark expressions over each row alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from firmpanel.llm.tables import WORD, doc_id, evaluated_once, whole_text
 
 
 class Rule(NamedTuple):
-    """A count, or its ratio to the count ``per``, must lie within the bounds, which are included."""
+    """A count, or its ratio to the count ``per``, must lie within these bounds or on them."""
 
     name: str
     count: str
@@ -47,7 +47,7 @@ def judge_quality(
     rules: Sequence[Rule] = STANDARD_RULES,
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
-    """Each row's :func:`text_counts`, the names of its ``failed_rules``, and whether it is ``kept``.
+    """Each row's :func:`text_counts`, its ``failed_rules``, and whether it is ``kept``.
 
     There is no shuffle and no user function. A ratio over zero words or lines is 0.
     """
@@ -67,7 +67,7 @@ def text_counts(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Data
     so they and their ids may repeat. Other columns are ignored.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    spellings = sorted({form for word in stop_words for form in (word, word.capitalize())})
+    letterless = F.lit(r"\s[^\p{L}\s]++(?!\S)")
 
     def matching(values: Column, pattern: str) -> Column:
         return F.filter(values, lambda value: value.rlike(pattern))
@@ -78,8 +78,8 @@ def text_counts(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Data
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("triples")),
-        "n_letter_words": F.size(matching(words, r"\p{L}")),
-        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_letter_words": F.size(words) - F.regexp_count(F.concat(F.lit(" "), text), letterless),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings(stop_words)))),
         "n_lines": F.size(lines),
         "n_bullet_lines": F.size(matching(lines, r"\A\s*[-*•‣◦]\s")),
         "n_ellipsis_lines": F.size(matching(lines, r"(\.\.\.|…)\s*\z")),
@@ -88,11 +88,17 @@ def text_counts(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Data
         docs.select(doc_id(), whole_text())
         .withColumn("lines", evaluated_once(matching(F.split(text, "\n"), WORD)))
         .withColumn("words", evaluated_once(F.regexp_extract_all(text, F.lit(WORD), 0)))
-        .withColumn("triples", evaluated_once(_sorted_triples(words)))
+        .withColumn("hashes", evaluated_once(_sorted_hashes(words)))
+        .withColumn("triples", evaluated_once(_colliding_triples(words, F.col("hashes"))))
         .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
+def spellings(stop_words: Sequence[str]) -> list[str]:
+    """The stop words as they are, and as they stand at the start of a sentence."""
+    return sorted({form for word in stop_words for form in (word, word.capitalize())})
+
+
 def _holds(rule: Rule) -> Column:
     value = F.col(rule.count)
     if rule.per:
@@ -100,22 +106,38 @@ def _holds(rule: Rule) -> Column:
     return value.between(rule.minimum, rule.maximum)
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Every run of three words with its ``start``, sorted so that equal runs are neighbours."""
+def _sorted_hashes(words: Column) -> Column:
+    """Every run of three words as one number, its hash above its start, in ascending order."""
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
 
-    def triple(word: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", word, F.get(words, start + 1), F.get(words, start + 2))
+    def number(word: Column, start: Column) -> Column:
+        hashed = F.hash(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(hashed.cast("long"), 32) + start
+
+    return F.sort_array(F.transform(first_words, number))
+
+
+def _colliding_triples(words: Column, hashes: Column) -> Column:
+    """The runs that share a hash, spelled out and sorted, so that they are compared exactly."""
+
+    def triple(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        joined = F.concat_ws(" ", F.slice(words, start + 1, 3))
         return F.struct(joined.alias("words"), start.alias("start"))
 
-    return F.sort_array(F.transform(first_words, triple))
+    colliding = _with_equal_neighbour(hashes, lambda number: F.shiftright(number, 32))
+    return F.sort_array(F.transform(colliding, triple))
 
 
 def _words_in_repeats(triples: Column) -> Column:
-    def repeats(triple: Column, index: Column) -> Column:
-        before, after = (F.get(triples, index + step)["words"] for step in (-1, 1))
-        return (triple["words"] == before) | (triple["words"] == after)
-
-    starts = F.filter(triples, repeats)["start"]
+    starts = _with_equal_neighbour(triples, lambda triple: triple["words"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(covered))
+
+
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    def repeats(value: Column, index: Column) -> Column:
+        before, after = (key(F.get(values, index + step)) for step in (-1, 1))
+        return (key(value) == before) | (key(value) == after)
+
+    return F.filter(values, repeats)

@@ -17,7 +17,8 @@ def brute_force(doc_id, text):
     counts = Counter(triples)
     repeated = {at + n for at, triple in enumerate(triples) if counts[triple] > 1 for n in range(3)}
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
+    dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, dup_lines, len(repeated)
 
 
 def test_counts_equal_brute_force(spark):
@@ -27,6 +28,12 @@ def test_counts_equal_brute_force(spark):
     assert_rows(counts.select(counts.columns[:6]), [brute_force(k, text or "") for k, text in rows])
 
 
+def test_runs_whose_hashes_collide_are_not_taken_for_repeats(spark):
+    # So many different runs have about thirty collisions among their 32-bit hashes.
+    counts = text_counts(documents(spark, [(1, " ".join(map(str, range(500_000))))]))
+    assert_rows(counts.select("n_words", "n_repeat_words"), [(500_000, 0)])
+
+
 def test_each_rule_catches_its_case(spark):
     lines = [f"The {prose(n, 9)}" for n in range(8)]
     clean = "\n".join(lines)

@@ -7,6 +7,9 @@ blocks of two strides that start at every stride, so any notice lies wholly insi
 Words are ordered by their frequency in the whole corpus, rarest first. As in PPJoin (Xiao et al.,
 2008), prefix, length and positional filters then discard pairs that cannot reach the overlap
 needed, and lose none that can.
+
+Texts are split only once. All later steps read a small table in which every word that no template
+or phrase has is null.
 """
 
 import math
@@ -22,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmpanel.llm.license_templates import PHRASES, TEMPLATES
-from firmpanel.llm.tables import doc_id, evaluated_once, row_key, whole_text
+from firmpanel.llm.tables import doc_id, evaluated_once, row_key, stored, whole_text
 from firmpanel.operators.joins import broadcast_if_small
 from firmpanel.sources.tables import local_table
 
 Labelled = Sequence[tuple[str, str]]
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 _MIN_STRIDE = 8
 _MENTIONS = "array<struct<start: long, label: string>>"
 _BLOCK = "struct<stride: int, start: long, tokens: array<int>>"
@@ -66,10 +69,11 @@ def scan_licenses(
     A null or empty text has no words and empty lists. Rows are judged by their own text, so they
     and their ids may repeat or be null. Other columns are ignored.
     """
+    texts = _known_words(docs, _vocabulary([*templates, *phrases]))
     best = F.min(F.struct(-F.col("containment"), "containment", "start"))
     notice = F.struct("label", "best.containment", "best.start")
     notices = (
-        matching_blocks(docs, templates, threshold)
+        _containment_join(texts, templates, threshold)
         .groupBy("row_key", "label")
         .agg(best.alias("best"))
         .groupBy("row_key")
@@ -77,8 +81,7 @@ def scan_licenses(
     )
     mentions = F.flatten(F.array(F.array(), *(_mentions(*phrase) for phrase in phrases)))
     return (
-        _with_words(docs)
-        .select(
+        texts.select(
             "row_key",
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
@@ -95,12 +98,15 @@ def matching_blocks(docs: DataFrame, templates: Labelled, threshold: float) -> D
     Returns the document's ``row_key`` and ``doc_id``, the block's ``start``, the ``template``'s
     number and its ``label``.
     """
+    return _containment_join(_known_words(docs, _vocabulary(templates)), templates, threshold)
+
+
+def _containment_join(texts: DataFrame, templates: Labelled, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    texts = _with_words(docs)
-    vocabulary = _rarest_first(texts, {word for _, text in templates for word in _split(text)})
+    vocabulary = _rarest_first(texts, _vocabulary(templates))
     postings = _postings(templates, vocabulary, threshold)
-    index = local_table(docs.sparkSession, postings, StructType.fromDDL(_POSTINGS))
+    index = local_table(texts.sparkSession, postings, StructType.fromDDL(_POSTINGS))
 
     size, needed = F.size("tokens"), F.col("needed")
     long_enough, in_prefix = size >= needed, F.col("block_at") <= size - needed
@@ -128,9 +134,14 @@ def _split(text: str) -> list[str]:
     return re.findall(_WORD, text.lower())
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
+def _vocabulary(texts: Labelled) -> set[str]:
+    return {word for _, text in texts for word in _split(text)}
+
+
+def _known_words(docs: DataFrame, vocabulary: set[str]) -> DataFrame:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
-    return docs.select(row_key(), doc_id(), evaluated_once(words).alias("words"))
+    known = F.transform(words, lambda word: F.when(word.isin(vocabulary), word))
+    return stored(docs.select(row_key(), doc_id(), known.alias("words")))
 
 
 def _mentions(label: str, phrase: str) -> Column:

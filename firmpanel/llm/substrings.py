@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
@@ -44,8 +44,8 @@ _SKETCH_DEPTH = 3
 _COUNTERS_PER_WINDOW = 4.0
 
 _FINGERPRINT = np.dtype([("high", "<u8"), ("low", "<u8")])
-_QUESTIONS = "block long, shard long, keys binary, twice binary"
-_ANSWERS = "block long, shard long, exact boolean, n_keys long, repeated binary"
+_QUESTIONS = "block int, shard int, keys binary, twice binary"
+_ANSWERS = "block int, shard int, exact boolean, n_keys long, repeated binary"
 _CLEANED = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, "
     "text string, copies long"
@@ -74,11 +74,12 @@ def remove_repeated_passages(
         max(math.ceil(n_bytes / size), shuffle_width(docs.sparkSession))
         for size in (_BLOCK_BYTES, _SHARD_BYTES)
     )
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
 
-    def blocks():
+    def blocks() -> GroupedData:
         # Spark runs this shuffle once and reads it for all three passes.
-        return rows.toDF(*rows.columns).withColumn("block", block).groupBy("block")
+        numbered = rows.toDF(*rows.columns).withColumn("block", block)
+        return _dealt_out(numbered, "block").groupBy("block")
 
     def sketch(texts: pa.Table) -> pa.Table:
         windows = _Block.of(texts, window_words)
@@ -100,7 +101,8 @@ def remove_repeated_passages(
 
     estimated = _answers(blocks().applyInArrow(sketch, _QUESTIONS), estimate, exact=False)
     suspects = blocks().cogroup(estimated.groupBy("block")).applyInArrow(fingerprint, _QUESTIONS)
-    answers = estimated.unionByName(_answers(suspects, _occur_twice, exact=True))
+    confirmed = _answers(suspects, _occur_twice, exact=True)
+    answers = _dealt_out(estimated.unionByName(confirmed), "block")
     cleaned = blocks().cogroup(answers.groupBy("block")).applyInArrow(clean, _CLEANED)
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
@@ -141,6 +143,11 @@ def _counted_rows(docs: DataFrame) -> DataFrame:
     return docs.withColumn("copies", F.lit(1).cast("long"))
 
 
+def _dealt_out(table: DataFrame, number: str) -> DataFrame:
+    """Deal the numbered groups to tasks in turn; hashing so few would load the tasks unevenly."""
+    return table.repartitionById(shuffle_width(table.sparkSession), F.col(number))
+
+
 def _answers(
     questions: DataFrame, decide: Callable[[np.ndarray, np.ndarray], np.ndarray], exact: bool
 ) -> DataFrame:
@@ -160,7 +167,9 @@ def _answers(
             }
         )
 
-    return questions.groupBy("shard").applyInArrow(answer, _ANSWERS).repartition("block")
+    answers = _dealt_out(questions, "shard").groupBy("shard").applyInArrow(answer, _ANSWERS)
+    # Ending in a shuffle lets Spark use the answers twice without working them out again.
+    return _dealt_out(answers, "block")
 
 
 def _bits(answers: pa.Table, exact: bool) -> np.ndarray:
@@ -201,8 +210,8 @@ class _Block:
         counts = np.bincount(self.groups, copies[self.starts])
         return pa.table(
             {
-                "block": np.full(len(firsts), self.rows["block"][0].as_py()),
-                "shard": shards[firsts],
+                "block": np.full(len(firsts), self.rows["block"][0].as_py(), np.int32),
+                "shard": shards[firsts].astype(np.int32),
                 "keys": binary_array(keys[chosen], bounds),
                 "twice": binary_array(counts[chosen] > 1, bounds),
             }

@@ -68,3 +68,4 @@ def test_texts_are_shuffled_once(spark, tmp_path):
     cleaned.collect()
     plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
+    assert "ENSURE_REQUIREMENTS" not in plan

@@ -52,16 +52,8 @@ def fit_languages(
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text())
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    cutoffs = materialize(
-        labelled.select("lang", "draw")
-        .distinct()
-        .withColumn("place", place)
-        .filter(F.col("place") <= samples_per_language)
-        .groupBy("lang")
-        .agg(F.max("draw").alias("cutoff"))
-    )
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    cutoffs = materialize(_cutoffs(labelled, samples_per_language))
     bytes_per_feature = 4 * centroids_per_language * max(cutoffs.count(), 1)
     bits = int(np.clip(np.log2(_MODEL_BYTES / bytes_per_feature), 1, _MAX_FEATURE_BITS))
     sample = join_lookup(labelled, cutoffs, ["lang"]).filter(F.col("draw") <= F.col("cutoff"))
@@ -157,6 +149,23 @@ class _Classifier:
         return model.languages[best], cosine, cosine * (1 + model.spreads[best] / counts.sum())
 
 
+def _cutoffs(labelled: DataFrame, n_samples: int) -> DataFrame:
+    """For each language, a ``cutoff`` that nearly ``n_samples`` of its distinct draws are within.
+
+    It is read off a histogram with eight bins for each power of two, so no language is sorted.
+    """
+    lower_bins = Window.partitionBy("lang").orderBy("bin")
+    return (
+        labelled.select("lang", "draw")
+        .distinct()
+        .groupBy("lang", F.floor(8 * F.log2(F.col("draw") + 1.0)).alias("bin"))
+        .agg(F.count("*").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+        .withColumn("fits", F.sum("size").over(lower_bins) <= n_samples)
+        .groupBy("lang")
+        .agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("high"))), F.min("low")).alias("cutoff"))
+    )
+
+
 def _count_ngrams(sample: DataFrame, bits: int) -> DataFrame:
     counter = once_per_worker(sample.sparkSession, bits, _NgramCounter)
 

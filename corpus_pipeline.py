@@ -39,7 +39,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the benchmark table. Null texts overlap nothing."""
+    """Drop the documents that overlap a benchmark item. Null texts overlap nothing."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 

@@ -1,5 +1,6 @@
 """The shared work folder, where intermediate results outlive any one executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,9 +9,11 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmpanel.sources.paths import child, hadoop_path
+from firmpanel.session import core_count
+from firmpanel.sources.paths import child, hadoop_path, stored_bytes
 
 _SETTING = "spark.checkpoint.dir"
+_TASK_BYTES = 16 << 20
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -53,6 +56,15 @@ def materialize(table: DataFrame) -> DataFrame:
     """
     if table not in _materialized:
         shared_folder(table.sparkSession)
-        table = table.checkpoint()
+        table = _with_small_files_joined(table.checkpoint())
         _materialized.add(table)
     return table
+
+
+def _with_small_files_joined(checkpoint: DataFrame) -> DataFrame:
+    """Read several small files in each task, as a Parquet scan would."""
+    saved, n_cores = checkpoint._jdf.logicalPlan().rdd(), core_count(checkpoint.sparkSession)
+    if saved.getNumPartitions() <= 2 * n_cores:
+        return checkpoint
+    n_bytes = stored_bytes(checkpoint.sparkSession, saved.getCheckpointFile().get())
+    return checkpoint.coalesce(max(math.ceil(n_bytes / _TASK_BYTES), 2 * n_cores))

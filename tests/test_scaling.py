@@ -23,6 +23,7 @@ from firmpanel.operators.ranking import exact_percentile, with_ranks
 from firmpanel.plans.duplicates import clean_year
 from firmpanel.plans.statements import read_cohort
 from firmpanel.schemas import STRING, schema_of
+from firmpanel.session import core_count
 from firmpanel.sources.documents import document_records
 from firmpanel.sources.files import open_file
 from firmpanel.sources.scratch import materialize, shared_folder
@@ -177,6 +178,13 @@ def test_intermediate_results_are_stored_once_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_small_result_of_many_tasks_is_read_back_by_few(spark):
+    n_cores = core_count(spark)
+    stored = materialize(spark.range(0, 1_000, 1, 10 * n_cores))
+    assert stored.rdd.getNumPartitions() == 2 * n_cores
+    assert_rows(stored, [(number,) for number in range(1_000)])
+
+
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['firmpanel'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps([document_records, open_file])

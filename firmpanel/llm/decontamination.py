@@ -1,67 +1,18 @@
 """Finding benchmark items in training documents, even with words substituted, by spaced seeds.
 
-A *seed* is the hash of the words that a mask picks out of a stretch of text; the mask ignores the
-words in between. Seeds of documents are joined with seeds of benchmark items. Each hit aligns a
-document with an item, and the words along that alignment are then compared.
-
-A Bloom filter of bounded size keeps nearly all seeds of clean documents out of the join. It has
-no false negatives, so a benchmark too large for it costs time and changes no result.
+Seeds of documents are joined with seeds of benchmark items. Each hit aligns a document with an
+item, and the words along that alignment are then compared. Only documents with a hit take part.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import combinations
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
-from firmpanel.llm.arrays import GOLDEN_STEP, list_array, small_batches
+from firmpanel.llm.spaced_seeds import OverlapRule, bloom_filter, most_matches, with_seeds
 from firmpanel.llm.tables import doc_id, evaluated_once, row_key, whole_row, whole_text
-from firmpanel.llm.words import NOT_PUNCTUATION, split_words
 from firmpanel.operators.joins import broadcast_if_small
 from firmpanel.sources.scratch import materialize
 
-# The filter has 64-bit cells: four for each seed, up to 64 MiB. A seed sets one bit of its cell
-# for each of these 6-bit fields of its hash.
-_CELLS_PER_SEED = 4
-_MAX_CELLS = 1 << 23
-_BIT_FIELDS = (34, 40, 46, 52, 58)
-
-_OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
-
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """An overlap has ``min_matches`` equal words among ``window`` consecutive aligned words.
-
-    An item with fewer than ``min_matches`` words must occur whole. An item shorter than every
-    mask is never found, because so few words also meet by chance. The masks are checked to hit
-    every overlap, wherever its substitutions are.
-    """
-
-    min_matches: int = 13
-    window: int = 16
-    masks: Sequence[str] = ("#######", "###--#-###", "##-##--###", "###--#----###")
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.window - self.min_matches):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
-
-
-def _offsets(mask: str) -> list[int]:
-    return [offset for offset, sign in enumerate(mask) if sign == "#"]
-
 
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
@@ -74,19 +25,17 @@ def benchmark_overlaps(
     """
     named = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     keyed = named.select(F.sha2(F.to_json(F.struct("*")), 256).alias("item"), "item_id", "text")
-    items = materialize(_with_seeds(keyed, rule.masks))
-    item_seeds = materialize(
-        items.select("item", F.size("words").alias("item_words"), F.inline("seeds"))
-        .withColumnRenamed("start", "item_start")
-    )
-    cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    suspects = _with_seeds(docs.select(row_key(), doc_id(), whole_text()), rule.masks, cells)
-    suspects = materialize(suspects)
+    items = materialize(with_seeds(keyed, rule))
+    item_seeds = items.select("item", F.size("words"), F.inline("seeds"))
+    item_seeds = materialize(item_seeds.toDF("item", "item_words", "seed", "item_start", "near"))
+    texts = docs.select(row_key(), doc_id(), whole_text())
+    suspects = materialize(with_seeds(texts, rule, bloom_filter(item_seeds)))
 
     shift = F.col("start") - F.col("item_start")
     alignments = (
         suspects.select("row_key", F.inline("seeds"))
         .join(broadcast_if_small(item_seeds), "seed")
+        .filter(most_matches(F.col("around"), F.col("near")) >= _needed(rule))
         .select("row_key", "item", "item_words", shift.alias("shift"))
         .distinct()
         .withColumn("doc_from", F.greatest("shift", F.lit(0)).cast("int"))
@@ -144,71 +93,14 @@ def drop_contaminated(
     return docs.select(whole_row(), row_key()).join(leaks, "row_key", "left_anti").select("row.*")
 
 
-def _with_seeds(
-    texts: DataFrame, masks: Sequence[str], cells: Broadcast | None = None
-) -> DataFrame:
-    """The texts with ``seeds`` that pass the filter, with these and their hashed ``words``."""
-
-    def add_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, max_bytes=1 << 19):
-            plain = pc.replace_substring_regex(batch["text"], _OTHER_PUNCTUATION, " ")
-            words = split_words(pc.utf8_lower(plain), NOT_PUNCTUATION)
-            hashes = words.hashes()
-            seeds = _seeds(hashes, words.bounds, masks, cells.value if cells else None)
-            seeded = (
-                batch.drop_columns("text")
-                .append_column("words", list_array(hashes.view(np.int64), words.bounds))
-                .append_column("seeds", seeds)
-            )
-            yield seeded.filter(pc.greater(seeds.value_lengths(), 0))
-
-    kept = texts.drop("text").schema.toNullable().toDDL()
-    added = "words array<long>, seeds array<struct<seed: long, start: long>>"
-    return texts.mapInArrow(add_seeds, f"{kept}, {added}")
-
-
-def _seeds(
-    hashes: np.ndarray, bounds: np.ndarray, masks: Sequence[str], cells: np.ndarray | None
-) -> pa.ListArray:
-    found = []
-    for number, mask in enumerate(masks):
-        seeds = np.full(max(len(hashes) - len(mask) + 1, 0), number, np.uint64)
-        for offset in _offsets(mask):
-            seeds *= GOLDEN_STEP
-            seeds += hashes[offset : offset + len(seeds)]
-        starts = np.arange(len(seeds)) if cells is None else _passing(seeds, cells)
-        texts = np.searchsorted(bounds, starts, "right") - 1
-        inside = starts + len(mask) <= bounds[texts + 1]
-        found.append((texts[inside], seeds[starts[inside]].view(np.int64), starts[inside]))
-    texts, seeds, starts = map(np.concatenate, zip(*found))
-    listed = pa.StructArray.from_arrays([seeds, starts - bounds[texts]], ["seed", "start"])
-    order = np.argsort(texts, kind="stable")
-    return list_array(listed.take(order), np.searchsorted(texts[order], np.arange(len(bounds))))
-
-
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    n_cells = min(1 << (_CELLS_PER_SEED * seeds.count()).bit_length(), _MAX_CELLS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in _BIT_FIELDS)
-    filled = seeds.groupBy(F.col("seed").bitwiseAND(n_cells - 1)).agg(F.bit_or(F.expr(bits)))
-    places, values = (column.to_numpy() for column in filled.toArrow().columns)
-    cells = np.zeros(n_cells, np.uint64)
-    cells[places] = values.view(np.uint64)
-    return cells
-
-
-def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The positions of the seeds that may be in the filter."""
-    found = cells[seeds.view(np.int64) & len(cells) - 1]
-    positions = np.flatnonzero(found)
-    for field in _BIT_FIELDS:
-        positions = positions[found[positions] >> (seeds[positions] >> field & 63) & 1 == 1]
-    return positions
+def _needed(rule: OverlapRule) -> Column:
+    return F.least("item_words", F.lit(rule.min_matches))
 
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     equal = F.zip_with("doc_part", "item_part", lambda ours, theirs: ours == theirs)
     positions = F.array_compact(F.transform(equal, lambda same, index: F.when(same, index)))
-    matches, needed = F.col("matches"), F.least("item_words", F.lit(rule.min_matches))
+    matches, needed = F.col("matches"), _needed(rule)
     dense = F.filter(matches, lambda at, n: F.get(matches, n + needed - 1) - at < rule.window)
     return (
         aligned.withColumn("matches", evaluated_once(positions))

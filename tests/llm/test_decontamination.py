@@ -1,16 +1,14 @@
 """Benchmark overlaps, against trying every alignment in plain Python."""
 
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from firmpanel.llm import decontamination
-from firmpanel.llm.decontamination import (
-    OverlapRule,
-    benchmark_overlaps,
-    contamination,
-    drop_contaminated,
-)
+from firmpanel.llm import spaced_seeds
+from firmpanel.llm.decontamination import benchmark_overlaps, contamination, drop_contaminated
+from firmpanel.llm.spaced_seeds import OverlapRule, most_matches, with_seeds
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, replace_words
 
@@ -30,7 +28,7 @@ def overlaps(text, item):
 
 @pytest.mark.parametrize("filter_cells", [1 << 23, 2])
 def test_equals_brute_force_at_any_filter_size(spark, monkeypatch, tight_broadcasts, filter_cells):
-    monkeypatch.setattr(decontamination, "_MAX_CELLS", filter_cells)
+    monkeypatch.setattr(spaced_seeds, "_MAX_CELLS", filter_cells)
     draw = random.Random(0)
     benchmark = [(n, prose(n, 14 + 5 * n)) for n in range(4)]
     rows = []
@@ -45,6 +43,25 @@ def test_equals_brute_force_at_any_filter_size(spark, monkeypatch, tight_broadca
     assert_rows(found.select("doc_id", "contaminated"), expected)
 
 
+def test_any_three_substitutions_in_a_window_are_found_and_no_four(spark):
+    item = prose(1, 16)
+    changes = [*combinations(range(16), 3), *combinations(range(16), 4)]
+    docs = documents(spark, [(n, replace_words(item, at)) for n, at in enumerate(changes)])
+    found = contamination(docs, items(spark, [(1, item)])).select("doc_id", "contaminated")
+    assert_rows(found, [(n, len(at) == 3) for n, at in enumerate(changes)])
+
+
+def test_a_phrase_that_both_sides_share_gives_next_to_no_pairs(spark):
+    def seeds(numbers, name):
+        rows = [(n, f"{prose(n, 20)} {prose(0, 7)} {prose(n + 5000, 20)}") for n in numbers]
+        listed = with_seeds(documents(spark, rows).select("text"), OverlapRule())
+        return listed.select(F.inline("seeds")).select("seed", F.col("around").alias(name))
+
+    hits = seeds(range(1, 201), "ours").join(seeds(range(201, 401), "theirs"), "seed")
+    assert hits.count() >= 40_000
+    assert hits.filter(most_matches(F.col("ours"), F.col("theirs")) >= 13).count() < 100
+
+
 def test_overlap_is_located_despite_case_punctuation_and_substitutions(spark):
     item = prose(1, 30)
     disguised = replace_words(item, range(5, 30, 6)).upper().replace(" ", "”,\n")

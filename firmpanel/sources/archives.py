@@ -1,19 +1,25 @@
 """ZIP archives as tables. Members are streamed out of the archive, never extracted to disk.
 
 A large archive is cut into byte ranges, and each task reads the members that start in its
-range, so one delivery can keep a whole cluster busy.
+range, so one delivery can keep a whole cluster busy. Of an archive that a table holds inline, a
+task is sent only those members and the directory.
 """
 
 import hashlib
+import io
 import lzma
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from firmpanel.functions.names import is_snapshot_archive, source_tag
 from firmpanel.schemas import INT, LONG, STRING, schema_of
@@ -22,6 +28,17 @@ from firmpanel.sources.files import TASK_BYTES, FileRow, decode_files, decoding_
 
 MEMBER = schema_of(archive=STRING, member_index=INT, member=STRING)
 
+# One byte range of an inline archive: its members' bytes from ``start`` on, and the archive's end.
+_EXCERPT = schema_of(
+    name=STRING,
+    size_bytes=LONG,
+    n_ranges=LONG,
+    range_index=LONG,
+    start=LONG,
+    members=BinaryType(),
+    directory=BinaryType(),
+)
+
 # How damaged, encrypted and unsupported ZIP data shows. Storage errors are deliberately absent:
 # they must fail the task so that Spark retries it, not be logged as a bad member.
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
@@ -72,14 +89,58 @@ def _byte_ranges(archives: DataFrame) -> DataFrame:
     """One row per byte range of each archive, spread evenly over the decoding tasks."""
     size = F.greatest("size_bytes", F.lit(1))
     n_ranges = F.least(F.ceil(size / _SMALL_RANGE_BYTES), F.lit(_MAX_SMALL_RANGES))
-    if "uri" in archives.columns:
-        # Inline content is copied to each of its ranges; stored files can be cut without limit.
-        n_ranges = F.greatest(n_ranges, F.ceil(size / TASK_BYTES))
-    return (
-        archives.withColumn("n_ranges", n_ranges)
-        .withColumn("range_index", F.explode(F.sequence(F.lit(0), F.col("n_ranges") - 1)))
-        .repartition(decoding_tasks(archives))
-    )
+    counted = archives.withColumn("n_ranges", F.greatest(n_ranges, F.ceil(size / TASK_BYTES)))
+    if "content" in archives.columns:
+        ranges = counted.mapInArrow(_cut_inline, _EXCERPT)
+    else:
+        indices = F.sequence(F.lit(0), F.col("n_ranges") - 1)
+        ranges = counted.withColumn("range_index", F.explode(indices))
+    return ranges.repartition(decoding_tasks(archives))
+
+
+def _cut_inline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        excerpts = [excerpt for file in batch.to_pylist() for excerpt in _excerpts(file)]
+        yield pa.RecordBatch.from_pylist(excerpts, to_arrow_schema(_EXCERPT))
+
+
+def _excerpts(file: FileRow) -> Iterator[FileRow]:
+    """Cut an inline archive before the first member of each byte range."""
+    content, cuts = file["content"], [0, file["size_bytes"]]
+    if file["n_ranges"] > 1:
+        archive = _open_archive(file, open_file(file))
+        end = archive.start_dir
+        starts = [at for entry in archive.infolist() if 0 <= (at := entry.header_offset) < end]
+        cuts = [
+            min((at for at in starts if _range_of(at, file) >= index), default=end)
+            for index in range(file["n_ranges"] + 1)
+        ]
+    common = file | {"directory": content[cuts[-1] :]}
+    for index, (start, end) in enumerate(pairwise(cuts)):
+        yield common | {"range_index": index, "start": start, "members": content[start:end]}
+
+
+def _range_of(offset: int, file: FileRow) -> int:
+    return offset % file["size_bytes"] * file["n_ranges"] // file["size_bytes"]
+
+
+def _open_range(file: FileRow) -> BinaryIO:
+    """The archive of a byte range. An excerpt has zeros in place of the other ranges' members."""
+    if "members" not in file:
+        return open_file(file)
+    stream = io.BytesIO()
+    stream.seek(file["size_bytes"] - len(file["directory"]))
+    stream.write(file["directory"])
+    stream.seek(file["start"])
+    stream.write(file["members"])
+    return stream
+
+
+def _open_archive(file: FileRow, stream: BinaryIO) -> zipfile.ZipFile:
+    try:
+        return zipfile.ZipFile(stream)
+    except _ZIP_ERRORS as error:
+        raise UnreadableArchiveError(f"cannot read archive {file['name']}: {error}") from error
 
 
 def _is_damage(error: Exception) -> bool:
@@ -94,16 +155,12 @@ def _open_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, size: int) ->
 
 def _members_in_range(file: FileRow) -> Iterator[tuple[tuple, Callable[[], BinaryIO]]]:
     """For each member that starts in the row's byte range, its identity and a way to open it."""
-    size = file["size_bytes"]
-    with open_file(file) as stream:
-        try:
-            archive = zipfile.ZipFile(stream)
-        except _ZIP_ERRORS as error:
-            raise UnreadableArchiveError(f"cannot read archive {file['name']}: {error}") from error
+    with _open_range(file) as stream:
+        archive = _open_archive(file, stream)
         for index, entry in enumerate(archive.infolist()):
-            if entry.header_offset % size * file["n_ranges"] // size == file["range_index"]:
+            if _range_of(entry.header_offset, file) == file["range_index"]:
                 member = (file["name"], index, entry.filename)
-                yield member, partial(_open_member, archive, entry, size)
+                yield member, partial(_open_member, archive, entry, file["size_bytes"])
 
 
 def _count_members(file: FileRow) -> Iterator[tuple]:

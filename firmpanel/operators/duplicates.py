@@ -19,19 +19,32 @@ def duplicate_rows(table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY) -> Da
     Keys are counted on their own, so whole rows are not shuffled while duplicates are rare, and
     a key with very many copies is never gathered in one task.
     """
-    repeated = _copies(table, keys).filter(F.col("n_copies") > 1)
+    return rows_of_keys(table, repeated_keys(table, keys))
+
+
+def repeated_keys(table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY) -> DataFrame:
+    """The keys that occur more than once, each with its ``n_copies``."""
+    return _copies(table, keys).filter(F.col("n_copies") > 1)
+
+
+def rows_of_keys(table: DataFrame, repeated: DataFrame) -> DataFrame:
+    """All rows of ``table`` that have one of its :func:`repeated_keys`."""
+    keys = repeated.drop("n_copies").columns
     return join_lookup(table, repeated, keys, "left_semi", counted_in="n_copies")
 
 
 def duplicate_summary(firm_months: DataFrame) -> DataFrame:
     """Per year, the rows that share a firm and month and the firms affected; zeros if clean."""
+    return summarize_copies(_copies(firm_months, FIRM_MONTH_KEY))
+
+
+def summarize_copies(copies: DataFrame) -> DataFrame:
+    """The :func:`duplicate_summary` from firm-month keys with their ``n_copies``."""
     repeated_rows = F.when(F.col("n_copies") > 1, F.col("n_copies")).otherwise(0)
     # A struct makes a null inn count as a firm too.
     affected_firm = F.when(F.col("n_copies") > 1, F.struct("inn"))
-    return (
-        _copies(firm_months, FIRM_MONTH_KEY)
-        .groupBy("year")
-        .agg(F.sum(repeated_rows).alias("n_rows"), F.count_distinct(affected_firm).alias("n_firms"))
+    return copies.groupBy("year").agg(
+        F.sum(repeated_rows).alias("n_rows"), F.count_distinct(affected_firm).alias("n_firms")
     )
 
 

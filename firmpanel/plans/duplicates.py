@@ -7,7 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmpanel.operators.duplicates import count_by_year, deduplicate, duplicate_rows
+from firmpanel.operators.duplicates import (
+    deduplicate,
+    repeated_keys,
+    rows_of_keys,
+    summarize_copies,
+)
 from firmpanel.sources.paths import child, require_apart
 from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_YEAR, replace_partitions, replace_year
@@ -35,13 +40,17 @@ def audit_duplicates(
     With a ``report_dir``, the rows and the summary are also stored by year in its ``rows`` and
     ``summary`` folders, replacing earlier audits of the same years. Declaring the ``schema`` saves
     a pass over the footers of all files.
+
+    The counts need only the key columns. Whole rows are read when they are stored or used.
     """
     if report_dir is not None:
         require_apart(spark, register_dir, report_dir)
     years = sorted(set(years))
-    rows = materialize(duplicate_rows(read_years(spark, register_dir, years, schema)))
-    by_year = count_by_year(rows, years)
-    counts = sorted(by_year.collect())
+    firm_months = read_years(spark, register_dir, years, schema)
+    repeated = materialize(repeated_keys(firm_months))
+    rows, by_year = rows_of_keys(firm_months, repeated), summarize_copies(repeated)
+    found = {row.year: row for row in by_year.collect()}
+    counts = [found.get(year, (year, 0, 0)) for year in years]
     summary = local_table(spark, counts, by_year.schema)
     for year, n_rows, n_firms in counts:
         logger.info("%d: %d duplicate rows of %d firms", year, n_rows, n_firms)

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import deduplicate, duplicate_rows, duplicate_summary
 from firmpanel.plans.duplicates import audit_duplicates, clean_year
@@ -81,6 +82,23 @@ def test_audit_reports_every_requested_year(spark, stored):
     assert_rows(audit.summary, [(2024, 5, 2), (2025, 0, 0)])
 
 
+def test_audit_counts_without_reading_other_columns_than_the_key(spark, stored):
+    unreadable = StructType.fromDDL("inn string, year int, month int, headcount date")
+    audit = audit_duplicates(spark, stored, [2024, 2025], schema=unreadable)
+    assert_rows(audit.summary, [(2024, 5, 2), (2025, 0, 0)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        audit.rows.collect()
+
+
+def test_audit_with_more_repeated_keys_than_can_be_broadcast(spark, tmp_path, tight_broadcasts):
+    copies = {"hot": 60, "single": 1} | {f"firm{number}": 2 for number in range(30)}
+    rows = [month(inn, 2024, 1) for inn in Counter(copies).elements()]
+    replace_partitions(register(spark, *rows), tmp_path, BY_MONTH)
+    audit = audit_duplicates(spark, tmp_path, [2024])
+    assert_rows(audit.summary, [(2024, 120, 31)])
+    assert_rows(audit.rows.groupBy("inn").count(), [item for item in copies.items() if item[1] > 1])
+
+
 def test_audit_fails_on_a_missing_year(spark, stored):
     with pytest.raises(FileNotFoundError, match="year=2023"):
         audit_duplicates(spark, stored, [2023, 2024])

@@ -41,6 +41,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in the given ranges: the number of its range, and the position."""
+    bounds = bounds_of(lengths)
+    owners = owners_of(bounds)
+    return owners, np.arange(bounds[-1]) + (starts - bounds[:-1])[owners]
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks the rows that differ from the row before in any of the columns."""
     starts = np.ones(len(columns[0]), bool)
@@ -70,6 +77,20 @@ def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def flat_lists(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The values and bounds of a list column without nulls."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten(), bounds_of(column.value_lengths().to_numpy())
+
+
+def code_points(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters and bounds of a text column without nulls."""
+    decoded = flat_bytes(texts)[0].tobytes().decode()
+    codes = np.frombuffer(decoded.encode("utf-32-le"), "<u4")
+    return codes, bounds_of(pc.utf8_length(texts).to_numpy())
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, max_rows: int = 4096
 ) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from firmpanel.llm.licenses import scan_licenses
 from firmpanel.llm.mixing import cycling_weights, plan_mix
 from firmpanel.llm.near_duplicates import near_duplicate_classes
 from firmpanel.llm.quality import judge_quality
+from firmpanel.llm.quality_classifier import fit_quality_model, score_quality
 from firmpanel.llm.secret_scan import RANDOM, scan_secrets
 from firmpanel.llm.substrings import remove_repeated_passages
 from firmpanel.llm.tables import doc_id
@@ -21,6 +22,7 @@ TOKENIZER = "byte_bpe_50k.json"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 WEIGHT_CYCLE = (1, 2, 3)
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,6 +35,11 @@ def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(child(tables_dir, "benchmark.parquet"))
 
 
+def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judgements of some documents: ``doc_id`` and ``quality``, which is 1 for good and 0 for bad."""
+    return spark.read.parquet(child(tables_dir, "labels.parquet"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document shares 13 of 16 consecutive words with a benchmark item."""
     return contamination(read_documents(spark, tables_dir), read_benchmark(spark, tables_dir))
@@ -137,3 +144,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(shaped, written), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("findings", written), ",").alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the fifth marked ``held_out``."""
+    docs = read_documents(spark, tables_dir)
+    held_out = (F.crc32(doc_id().cast("string")) % 5).eqNullSafe(0)
+    model = fit_quality_model(docs, read_labels(spark, tables_dir).filter(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return score_quality(docs, model).select(
+        doc_id(), held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
+from firmpanel.session import shuffle_width
 from firmpanel.sources.scratch import materialize, new_folder
 from firmpanel.sources.sinks import write_new_table
 
@@ -61,6 +62,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def dealt_out(table: DataFrame, number: str) -> DataFrame:
+    """Deal the numbered groups to tasks in turn; hashing so few would load the tasks unevenly."""
+    return table.repartitionById(shuffle_width(table.sparkSession), F.col(number))
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Write ``table`` to the shared work folder and continue from there.
 

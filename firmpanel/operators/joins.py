@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,18 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it, and mark it for broadcast only if it fits."""
     table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure ``table`` against the :func:`broadcast_budget`."""
     n_rows, capacity = table.agg(F.count("*"), _broadcast_capacity(table)).first()
-    return F.broadcast(table) if n_rows <= capacity else table
+    return n_rows <= capacity
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def join_lookup(
@@ -40,7 +50,7 @@ def join_lookup(
     and the rest go through a shuffle join. If a column of ``lookup`` already counts the rows of
     every repeated key, naming it in ``counted_in`` saves that pass.
 
-    Null keys match each other. ``how`` is ``inner`` or ``left_semi``.
+    Null keys match each other. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
     lookup = materialize(lookup)
     n_keys, capacity = lookup.agg(F.count("*"), _broadcast_capacity(lookup)).first()
@@ -55,7 +65,8 @@ def join_lookup(
         return join_null_safe(rows, lookup, keys, how)
     heavy_lookup = F.broadcast(join_null_safe(lookup, heavy_keys, keys, "left_semi"))
     light_rows = join_null_safe(rows, heavy_keys, keys, "left_anti")
-    return join_null_safe(rows, heavy_lookup, keys, how).unionByName(
+    heavy_rows = join_null_safe(rows, heavy_keys, keys, "left_semi") if how == "left" else rows
+    return join_null_safe(heavy_rows, heavy_lookup, keys, how).unionByName(
         join_null_safe(light_rows, lookup, keys, how)
     )
 
@@ -83,7 +94,7 @@ def _heavy_keys(counts: DataFrame, at_most: int) -> DataFrame | None:
 
 def _broadcast_capacity(table: DataFrame) -> Column:
     """Aggregate: how many rows as large as the table's largest fit the broadcast budget."""
-    budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    budget = broadcast_budget(table.sparkSession)
     texts = [
         F.col(field.name).cast("string")
         for field in table.schema

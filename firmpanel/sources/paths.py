@@ -46,6 +46,11 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The :func:`entry_names` that are part of a table, without markers and working folders."""
+    return [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     filesystem, location = hadoop_path(spark, path)
@@ -71,3 +76,9 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     read, written = (child(qualified(spark, path), "") for path in (source, target))
     if read.startswith(written) or written.startswith(read):
         raise ValueError(f"output {target} overlaps input {source}")
+
+
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse, before any work is done, an output folder that already has something in it."""
+    if entry_names(spark, folder):
+        raise ValueError(f"output {folder} is not empty")

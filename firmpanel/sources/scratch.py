@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from firmpanel.sources.paths import child, hadoop_path, stored_bytes
 _SETTING = "spark.checkpoint.dir"
 _TASK_BYTES = 16 << 20
 _materialized: WeakSet[DataFrame] = WeakSet()
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder in the shared work folder that nothing else uses."""
-    return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    folder = child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    _made_in_block.get([]).append(folder)
+    return folder
 
 
 @contextmanager
@@ -45,8 +49,23 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, location = hadoop_path(spark, folder)
-        filesystem.delete(location, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove what :func:`new_folder` and :func:`materialize` made in it.
+
+    Tables that were built in the block cannot be used after it, so store its result elsewhere.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            _remove(spark, folder)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -56,15 +75,24 @@ def materialize(table: DataFrame) -> DataFrame:
     """
     if table not in _materialized:
         shared_folder(table.sparkSession)
-        table = _with_small_files_joined(table.checkpoint())
+        table = table.checkpoint()
+        saved = table._jdf.logicalPlan().rdd()
+        folder = saved.getCheckpointFile().get()
+        _made_in_block.get([]).append(folder)
+        table = _with_small_files_joined(table, folder, saved.getNumPartitions())
         _materialized.add(table)
     return table
 
 
-def _with_small_files_joined(checkpoint: DataFrame) -> DataFrame:
+def _with_small_files_joined(checkpoint: DataFrame, folder: str, n_files: int) -> DataFrame:
     """Read several small files in each task, as a Parquet scan would."""
-    saved, n_cores = checkpoint._jdf.logicalPlan().rdd(), core_count(checkpoint.sparkSession)
-    if saved.getNumPartitions() <= 2 * n_cores:
+    n_cores = core_count(checkpoint.sparkSession)
+    if n_files <= 2 * n_cores:
         return checkpoint
-    n_bytes = stored_bytes(checkpoint.sparkSession, saved.getCheckpointFile().get())
+    n_bytes = stored_bytes(checkpoint.sparkSession, folder)
     return checkpoint.coalesce(max(math.ceil(n_bytes / _TASK_BYTES), 2 * n_cores))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = hadoop_path(spark, own_folder)
+    filesystem.delete(location, True)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpanel.sources.paths import child, entry_names, exists, year_folder
+from firmpanel.sources.paths import child, entry_names, exists, is_file, visible_names, year_folder
 
 BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
@@ -36,14 +36,14 @@ def replace_year(
     year as it was. Partitions of the year that receive no rows are emptied afterwards.
     """
     spark, folder, rows = table.sparkSession, year_folder(root, year), table.drop("year")
-    if any(("=" in name) != bool(by) for name in _visible_names(spark, folder)):
+    if any(("=" in name) != bool(by) for name in visible_names(spark, folder)):
         raise ValueError(f"{folder} is not stored by {', '.join(['year', *by])}")
     partitions = [child(folder, *names) for names in partition_folders(spark, folder, by)]
-    old_files = {partition: _visible_names(spark, partition) for partition in partitions}
+    old_files = {partition: visible_names(spark, partition) for partition in partitions}
     replace_partitions(rows.withColumn("year", F.lit(year)), root, ["year", *by], gather=gather)
     for partition, files in old_files.items():
         # Every write gives its files new names.
-        if _visible_names(spark, partition) == files:
+        if visible_names(spark, partition) == files:
             _write(rows.drop(*by).limit(0), partition, (), False, "overwrite")
     if not exists(spark, folder):
         append_rows(rows.limit(0), folder, by, gather=False)
@@ -56,10 +56,11 @@ def append_rows(
     _write(table, root, by, gather, "append")
 
 
-def write_new_table(table: DataFrame, folder: str) -> DataFrame:
+def write_new_table(table: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """Write ``table`` to a folder that must not exist yet, and return it as stored."""
-    table.write.mode("errorifexists").parquet(str(folder))
-    return table.sparkSession.read.schema(table.schema).parquet(str(folder))
+    _write(table, folder, by, bool(by), "errorifexists")
+    stored = table.sparkSession.read.schema(table.schema).parquet(str(folder))
+    return stored.select(*table.columns) if by else stored
 
 
 def partition_folders(spark: SparkSession, root: str, by: Sequence[str]) -> list[tuple[str, ...]]:
@@ -71,8 +72,15 @@ def partition_folders(spark: SparkSession, root: str, by: Sequence[str]) -> list
     return found
 
 
-def _visible_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
+def require_layout(spark: SparkSession, root: str, by: Sequence[str]) -> None:
+    """Refuse a table that is stored by other levels; adding to it would make it unreadable."""
+    folder, names, fits = root, visible_names(spark, root), True
+    for level in by:
+        fits &= all(name.startswith(f"{level}=") for name in names)
+        folder = child(folder, *names[:1])
+        names = visible_names(spark, folder)
+    if not fits or (names and not is_file(spark, child(folder, names[0]))):
+        raise ValueError(f"{root} is not stored by {', '.join(by)}")
 
 
 def _write(

@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import clip
 from firmpanel.llm.arrays import bounds_of, small_batches
-from firmpanel.llm.crowds import thin_out
 from firmpanel.llm.probminhash import WeightedSet, probability_jaccard, weighted_shingles
-from firmpanel.operators.joins import broadcast_if_small
+from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.sources.scratch import materialize
 
 # The most that one side of a tile should hold.
 _SIDE_TEXTS = 128
 _SIDE_BYTES = 4 << 20
-# Keeps a similarity of exactly the threshold from being lost to rounding.
-_ROUNDING = 1e-9
 
 
 class _Entry(NamedTuple):
@@ -37,18 +34,14 @@ class _Entry(NamedTuple):
 
 
 def verified_links(
-    groups: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, many_probes: bool
+    groups: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
 ) -> DataFrame:
     """Links ``(a, b)`` between labels that connect every similar probe and member of a group.
 
-    ``groups`` has a row per member: ``group``, ``node``, ``n_bytes``, ``is_probe``, and a
+    ``groups`` has rows of ``group``, ``node``, ``n_bytes``, ``is_probe``, ``is_member``, and a
     ``label`` that texts known to be connected share. ``texts`` has each ``node`` and its ``text``.
-    If a group can have ``many_probes``, large groups are thinned out first.
     """
-    least = threshold - _ROUNDING
-    groups = materialize(groups.withColumn("is_member", F.lit(True)))
-    if many_probes:
-        groups = thin_out(groups, texts, shingle_words, least, _SIDE_TEXTS)
+    groups = materialize(groups)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entry]:
         for batch in small_batches(batches):
@@ -58,7 +51,7 @@ def verified_links(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (list(tile) for _, tile in groupby(entries(batches), lambda entry: entry.tile))
-        links = (link for tile in tiles for link in _spanning_links(tile, least))
+        links = (link for tile in tiles for link in _spanning_links(tile, threshold))
         while chunk := list(islice(links, 10_000)):
             yield pa.record_batch(list(zip(*chunk)), names=["a", "b"])
 
@@ -87,7 +80,9 @@ def _tiles(groups: DataFrame) -> DataFrame:
 
     is_probe, is_member = F.col("is_probe"), F.col("is_member")
     shapes = groups.groupBy("group").agg(
-        parts(is_probe).alias("n_rows"), parts(is_member).alias("n_columns")
+        parts(is_probe).alias("n_rows"),
+        parts(is_member).alias("n_columns"),
+        F.count("*").alias("size"),
     )
     own_row, own_column = (F.pmod(F.xxhash64("node"), F.col(n)) for n in ("n_rows", "n_columns"))
     down = F.transform(below("n_rows", is_member), lambda row: tile(row, own_column))
@@ -97,7 +92,7 @@ def _tiles(groups: DataFrame) -> DataFrame:
         return ~is_member | (place["column"] != own_column)
 
     return (
-        groups.join(materialize(shapes), "group")
+        join_lookup(groups, shapes.dropna(), ["group"], counted_in="size")
         .withColumn("tile", F.explode(F.concat(down, F.filter(across, is_elsewhere))))
         .select(
             "node",

@@ -1,99 +1,121 @@
-"""Thinning out large groups of candidates by an upper bound of their similarity.
+"""Breaking up crowded buckets with an exact prefix filter on rare shingles.
 
 Pages from one template share a bucket in great numbers without being near duplicates, and
-comparing them all would take quadratic time. But each has *private* shingles that no other
-candidate has. If ``a`` and ``b`` are the shares of two texts' weights that can be common to both,
-their probability Jaccard index is at most ``1 / (1/a + 1/b - 1)``. A text that stays below the
-threshold even against the best case of its group needs no comparison, so no link is lost.
+comparing them all would take quadratic time. So their shingles are ordered from rare to common.
+Take the first shingle that two texts share, and let ``a`` and ``b`` be the shares of their weights
+from there on. Their probability Jaccard index is at most ``1 / (1/a + 1/b - 1)``. Similar texts
+therefore meet at a shingle near the front of both, and the template, which comes last, brings
+together only pages that have next to nothing else. No link is lost.
+
+Shingles that exactly the same texts have, such as those of one shared paragraph, are one *token*.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpanel.llm.arrays import bounds_of, list_array, small_batches
 from firmpanel.llm.probminhash import weighted_shingles
 from firmpanel.llm.tables import stored
-from firmpanel.sources.scratch import materialize
+from firmpanel.operators.joins import join_lookup
 
 
-def thin_out(
-    groups: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, min_size: int
+def prefix_groups(
+    crowd: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
 ) -> DataFrame:
-    """Clear ``is_probe`` and ``is_member`` where a text cannot reach any text of the other side.
+    """Groups in which every two similar texts with different labels meet as probe and member.
 
-    Groups of at most ``min_size`` texts are cheaper to compare as they are.
+    ``crowd`` has a row for each ``node``, with its ``label``; ``texts`` has its ``text``. Returns
+    rows of ``crowd`` with a ``group``, ``is_probe`` and ``is_member``.
     """
-    crowds = stored(groups.groupBy("group").count().filter(F.col("count") > min_size))
-    if crowds.isEmpty():
-        return groups
-    crowded = groups.join(crowds, "group", "left_semi")
-    profiles = _profiles(texts.join(crowded, "node", "left_semi"), shingle_words)
-    rows = materialize(crowded.join(profiles, "node"))
-    best_case = F.struct(
-        F.max((F.col("n_shared") + F.col("surplus")) / F.col("weight")).alias("share"),
-        F.max("n_shared").alias("n_shared"),
-        F.max("surplus").alias("surplus"),
-        F.min("weight").alias("weight"),
-    )
-    for side, other in (("is_probe", "is_member"), ("is_member", "is_probe")):
-        best = stored(rows.filter(other).groupBy("group").agg(best_case.alias("best")))
-        may_link = F.coalesce(_upper_bound() >= threshold, F.lit(False))
-        judged = rows.join(best, "group", "left").withColumn(side, F.col(side) & may_link)
-        rows = judged.drop("best")
-    needed = rows.filter(F.col("is_probe") | F.col("is_member")).select(*groups.columns)
-    return materialize(groups.join(crowds, "group", "left_anti").unionByName(needed))
+    prefixes = _prefixes(texts.join(crowd, "node", "left_semi"), shingle_words, threshold)
+    prefixes = stored(prefixes.join(crowd, "node"))
+    # The bound holds if the slacks of two texts add up to no more than this.
+    allowed = 1 / threshold - 1
+    slack, outside = F.col("slack"), F.col("label") != F.col("main")
+    tight = slack <= allowed / 2
+
+    def group(number: int, is_probe: Column, is_member: Column) -> Column:
+        name = F.xxhash64("token", F.lit(number)).alias("group")
+        return F.struct(name, is_probe.alias("is_probe"), is_member.alias("is_member"))
+
+    def reaches(least_slack: str) -> Column:
+        return slack + F.col(least_slack) <= allowed
 
+    # Of two similar texts one is tight, and of two labels one is outside the token's main label.
+    groups = F.array(
+        group(0, outside & tight, reaches("least_outside") & (F.col("least_outside") <= allowed / 2)),
+        group(1, outside & ~tight & reaches("least_main"), ~outside & tight & reaches("least_loose")),
+    )
+    return (
+        join_lookup(prefixes, _mixed_tokens(prefixes, tight), ["token"], counted_in="size")
+        .select(*crowd.columns, F.inline(groups))
+        .filter(F.col("is_probe") | F.col("is_member"))
+    )
 
-def _upper_bound() -> Column:
-    n_common = F.least("n_shared", "best.n_shared")
-    own = (n_common + F.col("surplus")) / F.col("weight")
-    other = F.least((n_common + F.col("best.surplus")) / F.col("best.weight"), "best.share")
-    return F.try_divide(own * other, own + other - own * other)
 
+def _prefixes(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each ``node``'s shared tokens that have at least ``threshold`` of its weight from them on.
 
-def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each node's ``weight``, its ``n_shared`` shingles, and what these weigh beyond one each."""
+    ``slack`` is the weight before the token as a multiple of that rest.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only the first text of a batch lists a shingle, with weight 0 if others have it too."""
         for batch in small_batches(batches):
             sets = weighted_shingles(batch["text"], shingle_words)
-            _, firsts, counts = np.unique(sets.elements, return_index=True, return_counts=True)
-            order = np.argsort(firsts)
-            firsts, alone = firsts[order], counts[order] == 1
-            columns = [sets.elements[firsts].view(np.int64), sets.weights[firsts] * alone]
-            listed = pa.StructArray.from_arrays(columns, ["shingle", "weight"])
             yield pa.record_batch(
                 {
                     "node": batch["node"],
-                    "weight": np.diff(bounds_of(sets.weights)[sets.bounds]),
-                    "size": np.diff(sets.bounds),
-                    "listed": list_array(listed, np.searchsorted(firsts, sets.bounds)),
+                    "total": np.diff(bounds_of(sets.weights)[sets.bounds]),
+                    "shingle": list_array(sets.elements.view(np.int64), sets.bounds),
+                    "weight": list_array(sets.weights, sets.bounds),
                 }
             )
 
-    columns = "node long, weight long, size long, listed array<struct<shingle: long, weight: long>>"
-    sets = materialize(texts.mapInArrow(list_shingles, columns))
-    private = (
-        sets.select("node", F.inline("listed"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("count"), F.max("node").alias("node"), F.max("weight").alias("own"))
-        .filter((F.col("count") == 1) & (F.col("own") > 0))
-        .groupBy("node")
-        .agg(F.count("*").alias("n_private"), F.sum("own").alias("private_weight"))
+    columns = "node long, total long, shingle array<long>, weight array<long>"
+    sets = stored(texts.mapInArrow(list_shingles, columns))
+    held = sets.select("node", "total", F.inline(F.arrays_zip("shingle", "weight")))
+    shared = (
+        held.groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("token"))
+        .filter(F.col("n_holders") > 1)
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "token")
+    return (
+        join_lookup(held, shared, ["shingle"], counted_in="n_holders")
+        .groupBy("node", "total", "n_holders", "token")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("rest", F.sum("weight").over(commonest_first) / F.col("total"))
+        .filter(F.col("rest") >= threshold)
+        .select("node", "token", (1 / F.col("rest") - 1).alias("slack"))
+    )
+
+
+def _mixed_tokens(prefixes: DataFrame, tight: Column) -> DataFrame:
+    """The tokens with several labels: the ``main`` one, and the least slack of each kind of text."""
+    labels = stored(
+        prefixes.groupBy("token", "label").agg(
+            F.count("*").alias("size"),
+            F.min("slack").alias("least"),
+            F.min(F.when(tight, float("inf")).otherwise(F.col("slack"))).alias("loose"),
+        )
+    )
+    mains = (
+        labels.groupBy("token")
+        .agg(F.count("*").alias("n_labels"), F.max(F.struct("size", "label"))["label"].alias("main"))
+        .filter(F.col("n_labels") > 1)
     )
-    n_shared = F.col("size") - F.col("n_private")
+    outside = F.col("label") != F.col("main")
     return (
-        sets.join(private, "node", "left")
-        .fillna(0)
-        .select(
-            "node",
-            "weight",
-            n_shared.alias("n_shared"),
-            (F.col("weight") - F.col("private_weight") - n_shared).alias("surplus"),
+        join_lookup(labels, mains, ["token"], counted_in="n_labels")
+        .groupBy("token", "main")
+        .agg(
+            F.sum("size").alias("size"),
+            F.min(F.when(~outside, F.col("least"))).alias("least_main"),
+            F.min(F.when(outside, F.col("least"))).alias("least_outside"),
+            F.min(F.when(outside, F.col("loose"))).alias("least_loose"),
         )
     )

@@ -1,17 +1,18 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
 Identical texts are folded first. Texts whose signatures agree in a whole band share a *bucket*.
-The classes are those that verifying every pair in every bucket would give, without listing pairs:
+Every similar pair of a bucket ends up in one class, although pairs are never listed:
 
 1. The most central text of a bucket, its *pivot*, is compared with the other members. This
    connects a group of near copies of any size in linear time.
 2. Where a bucket then still holds several classes, the members outside its largest class are
-   compared with the rest, except for those that :mod:`firmpanel.llm.crowds` rules out.
+   compared with the rest. If they are many, as with pages from one template, the bucket is a
+   *crowd*. :mod:`firmpanel.llm.crowds` finds the similar texts of all crowds by their rare shingles.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,17 @@ from pyspark.sql import functions as F
 from firmpanel.llm.arrays import bounds_of, chain, list_array, small_batches
 from firmpanel.llm.comparisons import verified_links
 from firmpanel.llm.components import connected_components, relabel
+from firmpanel.llm.crowds import prefix_groups
 from firmpanel.llm.probminhash import signatures, weighted_shingles
-from firmpanel.llm.tables import digest, doc_id, ids_repeat, row_key, whole_row, whole_text
-from firmpanel.operators.joins import broadcast_if_small
+from firmpanel.llm.tables import digest, doc_id, ids_repeat, row_key, stored, whole_row, whole_text
+from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.sources.scratch import materialize
 
+# Keeps a similarity of exactly the threshold from being lost to rounding.
+_ROUNDING = 1e-9
+# With more texts than this outside its largest class, a bucket is a crowd.
+_FEW_PROBES = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -47,7 +54,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     A class is connected by pairs whose exact probability Jaccard index reaches the threshold.
     Its id is its lowest ``doc_id``, and exactly one row with that id is kept; null ids rank last.
     Null and empty texts are copies of each other, and a text of white space has only exact
-    copies. Repeated rows are copies. Other columns are ignored.
+    copies. Repeated rows are copies. A very long text is held whole, with working arrays of about
+    twenty times its size. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _classified_rows(docs, similarity)
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -86,20 +94,20 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     labelled = texts.select("digest", "first", "n_docs", F.col("node").alias("label"))
     labelled = materialize(reduce(relabel, _merge_steps(docs, texts, similarity), labelled))
     classes = labelled.groupBy("label").agg(
-        F.min("first").alias("head"), F.sum("n_docs").alias("class_size")
+        F.min("first").alias("head"), F.sum("n_docs").alias("class_size"), F.count("*").alias("size")
     )
-    return (
-        rows.groupBy("row_key", "doc_id", "digest")
-        .agg(F.count("*").alias("copies"))
-        .join(labelled.select("digest", "label").join(materialize(classes), "label"), "digest")
-        .select(
-            "row_key",
-            "doc_id",
-            "copies",
-            F.col("head.doc_id").alias("class_id"),
-            "class_size",
-            (F.col("row_key") == F.col("head.row_key")).alias("kept"),
-        )
+    # Most documents are alone in their class, and need no partner in these joins.
+    copied = classes.filter(F.col("class_size") > 1)
+    heads = join_lookup(labelled.drop("first"), copied, ["label"], counted_in="size")
+    distinct_rows = rows.groupBy("row_key", "doc_id", "digest").agg(F.count("*").alias("copies"))
+    head = F.coalesce("head", rank)
+    return join_lookup(distinct_rows, heads, ["digest"], "left", counted_in="n_docs").select(
+        "row_key",
+        "doc_id",
+        "copies",
+        head["doc_id"].alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (F.col("row_key") == head["row_key"]).alias("kept"),
     )
 
 
@@ -126,18 +134,27 @@ def _with_buckets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _merge_steps(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """The labels that the pivots give to nodes, and those that the rest gives to these labels."""
     members = materialize(_shared_buckets(texts))
-    verify = partial(
-        verified_links,
-        texts=materialize(_candidate_texts(docs, texts.join(members, "node", "left_semi"))),
-        shingle_words=similarity.shingle_words,
-        threshold=similarity.threshold,
-    )
-    stars = members.select(F.col("pivot").alias("group"), "node", "n_bytes").distinct()
-    stars = stars.withColumns({"label": F.col("node"), "is_probe": F.col("node") == F.col("group")})
-    by_pivots = connected_components(verify(stars, many_probes=False))
-    others = members.filter(F.col("node") != F.col("pivot")).withColumn("label", F.col("node"))
-    unsettled = _unsettled(relabel(others, by_pivots))
-    return [by_pivots, connected_components(verify(unsettled, many_probes=True))]
+    settings = {
+        "texts": materialize(_candidate_texts(docs, texts.join(members, "node", "left_semi"))),
+        "shingle_words": similarity.shingle_words,
+        "threshold": similarity.threshold - _ROUNDING,
+    }
+    members = members.withColumns({"label": F.col("node"), "is_member": F.lit(True)})
+    is_pivot = F.col("node") == F.col("pivot")
+    stars = members.drop("bucket").distinct().withColumn("is_probe", is_pivot)
+    stars = stars.withColumnRenamed("pivot", "group")
+    by_pivots = connected_components(verified_links(stars, **settings))
+
+    unsettled = materialize(_unsettled(relabel(members.filter(~is_pivot).drop("pivot"), by_pivots)))
+    groups = unsettled.filter(~F.col("is_crowd")).drop("is_crowd")
+    crowd = unsettled.filter("is_crowd").select("node", "n_bytes", "label")
+    if not crowd.isEmpty():
+        crowd = stored(crowd.distinct())
+        # A bucket whose texts all belong to crowds is searched along with these.
+        remaining = groups.join(crowd, "node", "left_anti").select("group").distinct()
+        groups = join_lookup(groups, remaining, ["group"], "left_semi")
+        groups = groups.unionByName(prefix_groups(crowd, **settings))
+    return [by_pivots, connected_components(verified_links(groups, **settings))]
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
@@ -146,13 +163,14 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     The pivot is the member whose buckets are fullest, so a group's buckets mostly agree on it.
     """
     members = texts.select("node", "n_bytes", F.explode("buckets").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").count().filter(F.col("count") > 1))
+    sizes = members.groupBy("bucket").count().filter(F.col("count") > 1)
+    sized = join_lookup(members, sizes, ["bucket"], counted_in="count")
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    members = materialize(members.join(sizes, "bucket").select(*members.columns, centrality))
+    members = materialize(sized.select(*members.columns, centrality))
     pivots = members.groupBy("bucket").agg(
-        F.max(F.struct("centrality", "node"))["node"].alias("pivot")
+        F.max(F.struct("centrality", "node"))["node"].alias("pivot"), F.count("*").alias("count")
     )
-    return members.drop("centrality").join(materialize(pivots), "bucket")
+    return join_lookup(members, pivots, ["bucket"], counted_in="count").drop("centrality", "count")
 
 
 def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -175,13 +193,12 @@ def _unsettled(members: DataFrame) -> DataFrame:
         )
         .filter(F.col("main.size") < F.col("size"))
         # Several bands often hold the very same texts.
-        .groupBy(F.col("main.label").alias("main"), "size", "content")
+        .groupBy("main", "size", "content")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return members.join(materialize(unsettled.select("bucket", "main")), "bucket").select(
+    return join_lookup(members, unsettled, ["bucket"], counted_in="size").select(
         F.col("bucket").alias("group"),
-        "node",
-        "n_bytes",
-        "label",
-        (F.col("label") != F.col("main")).alias("is_probe"),
+        *members.drop("bucket").columns,
+        (F.col("label") != F.col("main.label")).alias("is_probe"),
+        (F.col("size") - F.col("main.size") > _FEW_PROBES).alias("is_crowd"),
     )

@@ -1,15 +1,15 @@
 """Near-duplicate classes, against comparing all pairs in plain Python."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
-from firmpanel.llm import comparisons
+from firmpanel.llm import comparisons, near_duplicates
 from firmpanel.llm.components import connected_components
-from firmpanel.llm.crowds import thin_out
+from firmpanel.llm.crowds import prefix_groups
 from firmpanel.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from firmpanel.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from tests.comparing import assert_rows, rows_of
@@ -79,27 +79,57 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 
 def test_large_mixed_buckets_lose_no_link(spark, tight_broadcasts, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FEW_PROBES", 5)
     monkeypatch.setattr(comparisons, "_SIDE_TEXTS", 4)
     rows, wide_buckets = family_rows(), Similarity(n_bands=12, band_size=1)
     assert_rows(near_duplicate_classes(documents(spark, rows), wide_buckets), brute_force(rows))
 
 
-def thinned(spark, texts, threshold):
-    """The probes and members that remain of one group in which every other text is a probe."""
-    rows = [(0, node, node % 2 == 0, True) for node in range(len(texts))]
-    groups = table(spark, rows, "group long, node long, is_probe boolean, is_member boolean")
+def regrouped(spark, texts, threshold, label=lambda node: node):
+    """For each text of a crowd, the groups where it is a probe and those where it is a member."""
+    crowd = table(spark, [(n, label(n)) for n in range(len(texts))], "node long, label long")
     nodes = table(spark, enumerate(texts), "node long, text string").repartition(3)
-    left = thin_out(groups, nodes, 5, threshold, min_size=1).collect()
-    return {row.node for row in left if row.is_probe}, {row.node for row in left if row.is_member}
+    probes, members = defaultdict(set), defaultdict(set)
+    for row in prefix_groups(crowd, nodes, 5, threshold).collect():
+        probes[row.node] |= {row.group} if row.is_probe else set()
+        members[row.node] |= {row.group} if row.is_member else set()
+    return probes, members
+
+
+def template_pages(n_pages):
+    """One template around two snippets from a pool that grows with the number of pages."""
+    draw, pool = random.Random(0), [prose(1 + n, 30) for n in range(n_pages // 4)]
+    return [(n, " ".join([prose(0, 200), *draw.sample(pool, 2)])) for n in range(n_pages)]
+
+
+def test_work_on_template_pages_grows_in_proportion(spark, monkeypatch):
+    sent, tiles = [], comparisons._tiles
+
+    def counted(groups):
+        sent[-1] += tiles(groups).count()
+        return tiles(groups)
+
+    monkeypatch.setattr(comparisons, "_tiles", counted)
+    for n_pages in (1000, 4000):
+        sent.append(0)
+        assert near_duplicate_classes(documents(spark, template_pages(n_pages))).count() == n_pages
+    assert sent[1] < 4.6 * sent[0] and sent[1] < 20 * 4000
+
+
+def test_classes_of_template_pages_equal_those_of_all_pairs(spark):
+    rows = template_pages(160)
+    expected = brute_force(rows)
+    assert 5 < sum(not row[-1] for row in expected) < 80
+    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
 
 
 def test_a_crowd_that_only_shares_a_template_needs_no_comparisons(spark):
     pages = [f"{prose(0, 100)} {prose(n, 15)}" for n in range(1, 2000)]
-    assert thinned(spark, pages, 0.8) == (set(), set())
+    assert regrouped(spark, pages, 0.8) == ({}, {})
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_thinning_keeps_both_ends_of_every_link_between_weighted_texts(spark, threshold):
+def test_prefixes_bring_together_every_link_between_weighted_texts(spark, threshold):
     draw = random.Random(1)
     phrases = [prose(n, 12) for n in range(3)]
     texts = [
@@ -109,10 +139,12 @@ def test_thinning_keeps_both_ends_of_every_link_between_weighted_texts(spark, th
     links = [
         (a, b)
         for a, b in combinations(range(120), 2)
-        if a % 2 == 0 and by_definition(shingles(texts[a]), shingles(texts[b])) >= threshold
+        if a * b % 2 == 0 and by_definition(shingles(texts[a]), shingles(texts[b])) >= threshold
     ]
-    probes, members = thinned(spark, texts, threshold - 1e-9)
-    assert len(probes) < 55 and all(a in probes and b in members for a, b in links)
+    # All texts with odd numbers are already known to be one class.
+    probes, members = regrouped(spark, texts, threshold - 1e-9, lambda node: node % 2 or node)
+    assert sum(bool(groups) for groups in probes.values()) < 55
+    assert all(probes[a] & members[b] or probes[b] & members[a] for a, b in links)
     assert links or threshold > 0.5
 
 

@@ -1,20 +1,18 @@
 """Removing passages that occur more than once in a corpus, behind a count-min prefilter.
 
-Documents are shuffled once, into *blocks* of a few megabytes. Windows of words are divided by
-hash among *shards*. Both numbers grow with the corpus, so no task holds more than a fixed amount
-and nothing is broadcast. A block asks the shards two questions and gets one bit per window back:
+Documents are shuffled once, into *blocks* of a few megabytes. Their number grows with the corpus,
+so no task holds more than a fixed amount, and nothing is broadcast.
 
-1. It sends its count-min sketch in sparse form, four bytes for each distinct window. A shard
-   merges its part of all sketches and tells which windows are estimated to occur twice. A sketch
-   never underestimates, so no repeated window is lost.
-2. It sends the 128-bit fingerprints of only those windows, which the shard groups exactly.
+1. Each block counts its windows of words in a count-min sketch whose counters saturate at two. The
+   sketches of all blocks are merged, range by range, and each block looks its windows up in the
+   sum. A sketch never underestimates, so no repeated window is lost.
+2. Only the windows that are estimated to occur twice are grouped exactly, by 126-bit fingerprints.
 
-A block counts its own windows first, so a passage that a third of all documents share reaches
-its shard once per block.
+:mod:`firmpanel.llm.tallies` does the merging of both passes. Since a block counts its own windows
+first, a passage that a third of all documents share leaves each block once.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,28 +22,20 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
-from firmpanel.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    list_array,
-    owners_of,
-    run_starts,
-    scramble,
-)
-from firmpanel.llm.tables import doc_id, ids_repeat, whole_text
+from firmpanel.llm.arrays import binary_array, list_array, owners_of, run_starts, scramble
+from firmpanel.llm.tables import dealt_out, doc_id, ids_repeat, whole_text
+from firmpanel.llm.tallies import KEY_BITS, MESSAGES, Routes, Tally, add_up, saturated
 from firmpanel.llm.words import Words, split_words, window_hashes, window_starts
 from firmpanel.session import shuffle_width
 
-# Bytes of text per block and per shard.
+# Bytes of text per block, per shard, and per word of ordinary prose.
 _BLOCK_BYTES = 3 << 20
-_SHARD_BYTES = 12 << 20
-# With these, the sketch takes about one unique window in a hundred for repeated.
-_SKETCH_DEPTH = 3
-_COUNTERS_PER_WINDOW = 4.0
-
-_FINGERPRINT = np.dtype([("high", "<u8"), ("low", "<u8")])
-_QUESTIONS = "block int, shard int, keys binary, twice binary"
-_ANSWERS = "block int, shard int, exact boolean, n_keys long, repeated binary"
+_SHARD_BYTES = 8 << 20
+_WORD_BYTES = 6
+# With these, the sketch takes about one unique window in seventy for repeated.
+_SKETCH_DEPTH = 2
+_COUNTERS_PER_WINDOW = 8.0
+
 _CLEANED = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, "
     "text string, copies long"
@@ -53,18 +43,23 @@ _CLEANED = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 35, counters_per_window: float = _COUNTERS_PER_WINDOW
+    docs: DataFrame,
+    window_words: int = 35,
+    counters_per_window: float = _COUNTERS_PER_WINDOW,
+    max_fan_out: int = 8192,
 ) -> DataFrame:
     """Remove each word inside a window whose words also stand together anywhere else.
 
     Words are separated by ASCII white space and compared unchanged. All occurrences go, also
     those within one document, and windows are judged on the input, not on what is left.
-    ``counters_per_window`` sets the sketch's width; it changes the cost and never the result.
+    ``counters_per_window`` sets the sketch's width, and a block sends at most ``max_fan_out`` rows
+    in a pass. Both change the cost and never the result.
 
     Returns for each input row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of
     words (from 0, end exclusive) and ``text``, the kept words joined by single spaces. A null or
-    empty text has no words, and one shorter than a window keeps them all. A repeated row is a
-    copy like any other. Ids may be null or repeated. Other columns are ignored.
+    empty text has no words, and one shorter than a window keeps them all. A very long one is held
+    whole, with working arrays of about thirty times its size. A repeated row is a copy like any
+    other. Ids may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -74,66 +69,55 @@ def remove_repeated_passages(
         max(math.ceil(n_bytes / size), shuffle_width(docs.sparkSession))
         for size in (_BLOCK_BYTES, _SHARD_BYTES)
     )
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    width = math.ceil(counters_per_window * (n_bytes + 1) / _WORD_BYTES)
+    sketches = Routes.to(n_shards, _SKETCH_DEPTH * width, max_fan_out)
+    fingerprints = Routes.to(n_shards, 1 << KEY_BITS, max_fan_out)
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
 
     def blocks() -> GroupedData:
         # Spark runs this shuffle once and reads it for all three passes.
-        numbered = rows.toDF(*rows.columns).withColumn("block", block)
-        return _dealt_out(numbered, "block").groupBy("block")
+        numbered = rows.toDF(*rows.columns).withColumn("block", number)
+        return dealt_out(numbered, "block").groupBy("block")
 
-    def sketch(texts: pa.Table) -> pa.Table:
-        windows = _Block.of(texts, window_words)
-        keys = windows.fingerprints["low"].astype(np.uint32)
-        return windows.questions(keys, slice(None), n_shards)
+    def send_sketch(texts: pa.Table) -> pa.Table:
+        sketch, _ = count_min_sketch(_Block.of(texts, window_words).windows, width)
+        return sketches.messages(sketch, texts["block"][0].as_py())
 
-    def fingerprint(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        windows = _Block.of(texts, window_words)
-        return windows.questions(windows.fingerprints, _bits(answers, exact=False), n_shards)
+    def send_suspects(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        windows = _Block.of(texts, window_words).windows
+        suspected = estimated_twice(windows, width, saturated(answers))
+        suspects = Tally(*(column[suspected] for column in windows))
+        return fingerprints.messages(suspects, texts["block"][0].as_py())
 
     def clean(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated = _bits(answers, exact=False)
-        repeated[np.flatnonzero(repeated)] = _bits(answers, exact=True)
-        return _Block.of(texts, window_words).without(repeated)
-
-    def estimate(keys: np.ndarray, twice: np.ndarray) -> np.ndarray:
-        width = math.ceil(counters_per_window * len(twice))
-        return count_min_estimates(keys.view(np.uint32), twice + np.uint32(1), width) > 1
-
-    estimated = _answers(blocks().applyInArrow(sketch, _QUESTIONS), estimate, exact=False)
-    suspects = blocks().cogroup(estimated.groupBy("block")).applyInArrow(fingerprint, _QUESTIONS)
-    confirmed = _answers(suspects, _occur_twice, exact=True)
-    answers = _dealt_out(estimated.unionByName(confirmed), "block")
-    cleaned = blocks().cogroup(answers.groupBy("block")).applyInArrow(clean, _CLEANED)
+        block, exact = _Block.of(texts, window_words), answers["exact"]
+        repeated = estimated_twice(block.windows, width, saturated(answers.filter(pc.invert(exact))))
+        repeated[np.flatnonzero(repeated)] = saturated(answers.filter(exact))
+        return block.without(repeated)
+
+    estimated = sketches.answers(blocks().applyInArrow(send_sketch, MESSAGES))
+    asked = blocks().cogroup(estimated.groupBy("sender")).applyInArrow(send_suspects, MESSAGES)
+    confirmed = fingerprints.answers(asked).withColumn("exact", F.lit(True))
+    both = dealt_out(estimated.withColumn("exact", F.lit(False)).unionByName(confirmed), "sender")
+    cleaned = blocks().cogroup(both.groupBy("sender")).applyInArrow(clean, _CLEANED)
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
-def count_min_estimates(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-    """Add up sparse sketches in one of ``width`` counters a row, and look up each key there."""
-    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
-    for row in range(_SKETCH_DEPTH):
-        cells = (scramble(keys + np.uint64(row << 32)) % np.uint64(width)).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
-
+def count_min_sketch(windows: Tally, width: int) -> tuple[Tally, np.ndarray]:
+    """The sketch of some windows, with its rows of ``width`` counters laid end to end.
 
-def _occur_twice(keys: np.ndarray, twice: np.ndarray) -> np.ndarray:
-    fingerprints = keys.view(_FINGERPRINT)
-    groups, _ = _group(fingerprints["high"], fingerprints["low"])
-    return twice | (np.bincount(groups)[groups] > 1)
+    Also returns, for each row and window, the place of its counter among the non-zero ones.
+    """
+    rows = np.arange(_SKETCH_DEPTH, dtype=np.uint64)[:, None]
+    cells = scramble(windows.keys.view(np.uint64) + rows) % np.uint64(width) + rows * np.uint64(width)
+    no_checks = np.empty((cells.size, 0), np.uint64)
+    sketch, places = add_up(cells.ravel().view(np.int64), no_checks, np.tile(windows.twice, len(rows)))
+    return sketch, places.reshape(cells.shape)
 
 
-def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct fingerprints in ascending order; also give a position of each."""
-    order = np.argsort(high)
-    starts = run_starts(high[order])
-    if (run_starts(low[order]) & ~starts).any():
-        order = np.lexsort((low, high))
-        starts = run_starts(high[order], low[order])
-    groups = np.empty(len(order), np.int64)
-    groups[order] = np.cumsum(starts) - 1
-    return groups, order[starts]
+def estimated_twice(windows: Tally, width: int, is_saturated: np.ndarray) -> np.ndarray:
+    """Whether the least of each window's counters has reached two in the merged sketch."""
+    return is_saturated[count_min_sketch(windows, width)[1]].min(axis=0)
 
 
 def _counted_rows(docs: DataFrame) -> DataFrame:
@@ -143,84 +127,30 @@ def _counted_rows(docs: DataFrame) -> DataFrame:
     return docs.withColumn("copies", F.lit(1).cast("long"))
 
 
-def _dealt_out(table: DataFrame, number: str) -> DataFrame:
-    """Deal the numbered groups to tasks in turn; hashing so few would load the tasks unevenly."""
-    return table.repartitionById(shuffle_width(table.sparkSession), F.col(number))
-
-
-def _answers(
-    questions: DataFrame, decide: Callable[[np.ndarray, np.ndarray], np.ndarray], exact: bool
-) -> DataFrame:
-    """Let each shard ``decide`` on the keys of all blocks, and give each block its bits."""
-
-    def answer(asked: pa.Table) -> pa.Table:
-        twice, bounds = flat_bytes(asked["twice"])
-        repeated = decide(flat_bytes(asked["keys"])[0], twice.view(bool))
-        packed = [np.packbits(bits).tobytes() for bits in np.split(repeated, bounds[1:-1])]
-        return pa.table(
-            {
-                "block": asked["block"],
-                "shard": asked["shard"],
-                "exact": np.full(len(asked), exact),
-                "n_keys": np.diff(bounds),
-                "repeated": packed,
-            }
-        )
-
-    answers = _dealt_out(questions, "shard").groupBy("shard").applyInArrow(answer, _ANSWERS)
-    # Ending in a shuffle lets Spark use the answers twice without working them out again.
-    return _dealt_out(answers, "block")
-
-
-def _bits(answers: pa.Table, exact: bool) -> np.ndarray:
-    """The answers to one question of a block, in the order of its keys."""
-    rows = answers.filter(pc.equal(answers["exact"], exact)).sort_by("shard").to_pylist()
-    parts = [np.unpackbits(np.frombuffer(row["repeated"], "u1"))[: row["n_keys"]] for row in rows]
-    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(bool)
-
-
 @dataclass(frozen=True)
 class _Block:
-    """A block's documents and distinct windows, which are in an order that no retry changes."""
+    """A block's documents and distinct ``windows``, which are in an order that no retry changes."""
 
     rows: pa.Table
     words: Words
     width: int
     starts: np.ndarray
-    groups: np.ndarray
-    fingerprints: np.ndarray
+    windows: Tally
+    places: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table, width: int) -> "_Block":
         words = split_words(rows["text"])
         starts = window_starts(words.bounds, width)
         high, low = (window_hashes(words.hashes(seed), width)[starts] for seed in (1, 2))
-        groups, examples = _group(high, low)
-        fingerprints = np.empty(len(examples), _FINGERPRINT)
-        fingerprints["high"], fingerprints["low"] = high[examples], low[examples]
-        return cls(rows, words, width, starts, groups, fingerprints)
-
-    def questions(self, keys: np.ndarray, chosen: np.ndarray | slice, n_shards: int) -> pa.Table:
-        """One row per shard, with the keys of the ``chosen`` distinct windows that it owns."""
-        top_bits = self.fingerprints["high"][chosen] >> np.uint64(32)
-        shards = (top_bits * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
-        firsts = np.flatnonzero(run_starts(shards))
-        bounds = np.append(firsts, len(shards))
-        copies = np.repeat(self.rows["copies"].to_numpy(), np.diff(self.words.bounds))
-        counts = np.bincount(self.groups, copies[self.starts])
-        return pa.table(
-            {
-                "block": np.full(len(firsts), self.rows["block"][0].as_py(), np.int32),
-                "shard": shards[firsts].astype(np.int32),
-                "keys": binary_array(keys[chosen], bounds),
-                "twice": binary_array(counts[chosen] > 1, bounds),
-            }
-        )
+        copied = np.repeat(rows["copies"].to_numpy() > 1, np.diff(words.bounds))[starts]
+        keys = (high >> np.uint64(64 - KEY_BITS)).view(np.int64)
+        return cls(rows, words, width, starts, *add_up(keys, low[:, None], copied))
 
     def without(self, repeated: np.ndarray) -> pa.Table:
         """The documents without the words that the ``repeated`` distinct windows cover."""
         words, bounds = self.words, self.words.bounds
-        starts = self.starts[repeated[self.groups]]
+        starts = self.starts[repeated[self.places]]
         changes = np.zeros(len(words.starts) + 1, np.int32)
         changes[starts] += 1
         changes[starts + self.width] -= 1

@@ -6,10 +6,12 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from firmpanel.llm.substrings import count_min_estimates, remove_repeated_passages
+from firmpanel.llm.substrings import count_min_sketch, estimated_twice, remove_repeated_passages
 from firmpanel.llm.tables import WORD
+from firmpanel.llm.tallies import KEY_BITS, Routes, add_up, merged
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -44,10 +46,12 @@ def test_planted_passages_and_odd_rows_at_any_sketch_width(spark, counters_per_w
     assert_rows(cleaned, expected)
 
 
-def test_random_texts_over_a_tiny_vocabulary(spark):
+@pytest.mark.parametrize("max_fan_out", [8, 3, 2], ids=["one level", "two", "three"])
+def test_random_texts_over_a_tiny_vocabulary(spark, max_fan_out):
     draw = random.Random(0)
     rows = [(n, " ".join(draw.choices("abc", k=draw.randint(0, 40)))) for n in range(150)]
-    assert_rows(remove_repeated_passages(documents(spark, rows), 9), brute_force(rows, 9))
+    cleaned = remove_repeated_passages(documents(spark, rows), 9, max_fan_out=max_fan_out)
+    assert_rows(cleaned, brute_force(rows, 9))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
@@ -55,17 +59,45 @@ def test_nothing_to_remove(spark, rows):
     assert_rows(remove_repeated_passages(documents(spark, rows)), brute_force(rows, 35))
 
 
-def test_sketch_never_underestimates_and_filters_most_unique_keys():
-    keys = np.concatenate([np.arange(20_000), np.arange(500)]).astype(np.uint32)
-    estimates = count_min_estimates(keys, np.ones(len(keys), np.uint32), 4 * len(keys))
-    assert (estimates >= np.bincount(keys)[keys]).all()
-    assert (estimates[500:20_000] > 1).mean() < 0.02
+def tally_of(keys):
+    return add_up(keys, np.empty((len(keys), 0), np.uint64), np.zeros(len(keys), bool))[0]
 
 
-def test_texts_are_shuffled_once(spark, tmp_path):
+def random_keys(n_keys):
+    return np.random.default_rng(0).integers(1 << KEY_BITS, size=n_keys)
+
+
+def test_merged_sketches_never_underestimate_and_filter_most_unique_keys():
+    keys = np.resize(random_keys(20_000), 20_500)
+    width, blocks = 8 * len(keys), [tally_of(part) for part in np.array_split(keys, 7)]
+    sketches, routes = [count_min_sketch(own, width)[0] for own in blocks], Routes(2 * width, 5, 1)
+    total, places = merged(pa.concat_tables(map(routes.messages, sketches, range(7))))
+    assert all(map(np.array_equal, total, count_min_sketch(tally_of(keys), width)[0]))
+
+    suspected = estimated_twice(blocks[0], width, total.twice[places[: len(sketches[0].keys)]])
+    repeated = np.isin(blocks[0].keys, keys[:500])
+    assert repeated.sum() == 500 and suspected[repeated].all()
+    assert suspected[~repeated].mean() < 0.02
+
+
+@pytest.mark.parametrize("n_shards", [100, 100_000, 12_000_000])
+def test_a_block_sends_few_rows_and_meets_all_others_however_many_shards_there_are(n_shards):
+    routes, tally = Routes.to(n_shards, 1 << KEY_BITS, 1000), tally_of(random_keys(400_000))
+    assert len(routes.messages(tally, sender=0)) <= 1000
+
+    def shard_reached(sender):
+        for level in range(1, routes.n_levels + 1):
+            sender = routes.messages(tally_of(tally.keys[-1:]), sender, level)["receiver"][0].as_py()
+        return sender
+
+    (shard,) = set(map(shard_reached, range(0, 3 * n_shards, n_shards // 7)))
+    assert shard >= 0.99 * (n_shards - 1)
+
+
+def test_texts_are_shuffled_once_and_no_pass_is_repeated(spark, tmp_path):
     documents(spark, [(n, prose(n % 3, 50)) for n in range(9)]).write.parquet(str(tmp_path / "d"))
     cleaned = remove_repeated_passages(spark.read.parquet(str(tmp_path / "d")))
     cleaned.collect()
     plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == 1 and plan.count("GroupsInArrow") == 5
     assert "ENSURE_REQUIREMENTS" not in plan

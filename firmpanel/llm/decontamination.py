@@ -2,15 +2,19 @@
 
 Seeds of documents are joined with seeds of benchmark items. Each hit aligns a document with an
 item, and the words along that alignment are then compared. Only documents with a hit take part.
+
+A hit within a passage that several items share is first compared with that passage alone. If that
+is an overlap, it is one with each of those items. Only otherwise are they looked at one by one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
-from firmpanel.llm.spaced_seeds import OverlapRule, bloom_filter, most_matches, with_seeds
-from firmpanel.llm.tables import doc_id, evaluated_once, row_key, whole_row, whole_text
-from firmpanel.operators.joins import broadcast_if_small
+from firmpanel.llm.benchmark_index import NO_PASSAGE, BenchmarkIndex, index_benchmark
+from firmpanel.llm.spaced_seeds import OverlapRule, most_matches, with_seeds
+from firmpanel.llm.tables import doc_id, evaluated_once, join_salted, row_key, whole_row, whole_text
+from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.sources.scratch import materialize
 
 
@@ -20,60 +24,29 @@ def benchmark_overlaps(
     """One row for each alignment of a document with an item that holds an overlap.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits, in any
-    case. Returns the document's ``row_key`` and ``doc_id``, the ``item_id``, ``item_words``,
-    ``matched_words``, and ``start`` and ``end`` of the matched words among the document's.
+    case; in scripts without spaces each character is a word. Returns the document's ``row_key``
+    and ``doc_id``, the ``item_id``, ``item_words``, ``matched_words``, and ``start`` and ``end`` of
+    the matched words among the document's. An overlap with a ``passage`` that four or more items
+    share is one row for them all, with the passage's key and words and the lowest of their ids.
     """
-    named = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
-    keyed = named.select(F.sha2(F.to_json(F.struct("*")), 256).alias("item"), "item_id", "text")
-    items = materialize(with_seeds(keyed, rule))
-    item_seeds = items.select("item", F.size("words"), F.inline("seeds"))
-    item_seeds = materialize(item_seeds.toDF("item", "item_words", "seed", "item_start", "near"))
-    texts = docs.select(row_key(), doc_id(), whole_text())
-    suspects = materialize(with_seeds(texts, rule, bloom_filter(item_seeds)))
-
-    shift = F.col("start") - F.col("item_start")
-    alignments = (
-        suspects.select("row_key", F.inline("seeds"))
-        .join(broadcast_if_small(item_seeds), "seed")
-        .filter(most_matches(F.col("around"), F.col("near")) >= _needed(rule))
-        .select("row_key", "item", "item_words", shift.alias("shift"))
-        .distinct()
-        .withColumn("doc_from", F.greatest("shift", F.lit(0)).cast("int"))
-        .withColumn("item_from", F.greatest(-F.col("shift"), F.lit(0)).cast("int"))
-    )
-    length = F.col("item_words") - F.col("item_from")
-    aligned = (
-        alignments.join(suspects.drop("seeds").dropDuplicates(["row_key"]), "row_key")
-        .withColumn("doc_part", F.slice("words", F.col("doc_from") + 1, length))
-        .drop("words")
-        .join(broadcast_if_small(items.drop("seeds")), "item")
-        .withColumn("item_part", F.slice("words", F.col("item_from") + 1, length))
-    )
-    return _verified(aligned, rule)
+    return _overlaps(docs, index_benchmark(benchmark, rule), rule)
 
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """For each input row: ``doc_id``, ``contaminated``, ``n_items`` found in it, and the
-    ``item_id`` and ``matched_words`` of its largest overlap.
+    ``item_id`` and ``matched_words`` of the largest of its :func:`benchmark_overlaps`.
 
-    Null and empty texts match nothing, on either side, and an empty benchmark leaves all documents
-    clean. Rows are judged by their own text, so ids may be null or repeated. A repeated item
-    counts once, and ties go to the lowest item id as text. Other columns are ignored.
+    Null and empty texts match nothing, on either side; an empty benchmark leaves all documents
+    clean, and an empty table gives no rows. A very long text is held whole, with working arrays of
+    about ten times its size. Rows are judged by their own text, so ids may be null or repeated. A
+    repeated item counts once, and ties go to the lowest item id as text. Other columns are ignored.
     """
-    found = (
-        benchmark_overlaps(docs, benchmark, rule)
-        .groupBy("row_key")
-        .agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
-            F.min(F.struct(-F.col("matched_words"), "item_id"))["item_id"].alias("item_id"),
-            F.max("matched_words").alias("matched_words"),
-        )
-    )
+    index = index_benchmark(benchmark, rule)
     return (
         docs.select(doc_id(), row_key())
-        .join(found, "row_key", "left")
+        .join(_by_document(_overlaps(docs, index, rule), index.passages), "row_key", "left")
         .select(
             "doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -93,25 +66,94 @@ def drop_contaminated(
     return docs.select(whole_row(), row_key()).join(leaks, "row_key", "left_anti").select("row.*")
 
 
+def _overlaps(docs: DataFrame, index: BenchmarkIndex, rule: OverlapRule) -> DataFrame:
+    texts = docs.select(row_key(), doc_id(), whole_text())
+    suspects = materialize(with_seeds(texts, rule, index.wanted))
+    hits, shared = suspects.select("row_key", F.inline("seeds")), None
+    route = ["seed"]
+    if not index.passages.isEmpty():
+        route += ["passage", "passage_start"]
+        hits = join_salted(hits, index.seeds.select(*route).distinct(), ["seed"], "row_key")
+        hits = hits.withColumn("shift", F.col("start") - F.col("passage_start"))
+        inside = hits.filter(F.col("passage") != NO_PASSAGE).withColumnRenamed("passage", "item")
+        passages = index.passages.groupBy("item", "words").agg(
+            F.min(F.struct("item_id"))["item_id"].alias("item_id")
+        )
+        shared = materialize(_verified(inside, suspects, passages, rule))
+        shared = shared.withColumnRenamed("item", "passage")
+        hits = hits.join(shared, ["row_key", "passage", "shift"], "left_anti")
+    promising = (
+        join_salted(hits, index.seeds, route, "row_key")
+        .filter(most_matches(F.col("around"), F.col("near")) >= _needed(rule))
+        .withColumn("shift", F.col("start") - F.col("item_start"))
+    )
+    own = _verified(promising, suspects, index.items.drop("seeds"), rule)
+    own = own.drop("item").withColumn("passage", F.lit(None).cast("string"))
+    return (own if shared is None else own.unionByName(shared)).drop("shift")
+
+
 def _needed(rule: OverlapRule) -> Column:
     return F.least("item_words", F.lit(rule.min_matches))
 
 
-def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verified(hits: DataFrame, suspects: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The alignments among ``hits`` that hold an overlap; the item starts at word ``shift``."""
+    shift, matches, needed = F.col("shift").cast("int"), F.col("matches"), _needed(rule)
+    doc_from, item_from = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
     equal = F.zip_with("doc_part", "item_part", lambda ours, theirs: ours == theirs)
     positions = F.array_compact(F.transform(equal, lambda same, index: F.when(same, index)))
-    matches, needed = F.col("matches"), _needed(rule)
     dense = F.filter(matches, lambda at, n: F.get(matches, n + needed - 1) - at < rule.window)
     return (
-        aligned.withColumn("matches", evaluated_once(positions))
+        join_lookup(hits.select("row_key", "item", "shift").distinct(), items, ["item"])
+        .withColumn("item_words", F.size("words"))
+        .withColumn("item_part", F.slice("words", item_from + 1, "item_words"))
+        .drop("words")
+        .join(suspects.drop("seeds").dropDuplicates(["row_key"]), "row_key")
+        .withColumn("doc_part", F.slice("words", doc_from + 1, F.size("item_part")))
+        .withColumn("matches", evaluated_once(positions))
         .filter(F.size(dense) > 0)
         .select(
             "row_key",
+            "item",
+            "shift",
             "doc_id",
             "item_id",
             "item_words",
             F.size(matches).cast("long").alias("matched_words"),
-            (F.col("doc_from") + F.array_min(matches)).alias("start"),
-            (F.col("doc_from") + F.array_max(matches) + 1).alias("end"),
+            (doc_from + F.array_min(matches)).alias("start"),
+            (doc_from + F.array_max(matches) + 1).alias("end"),
         )
     )
+
+
+def _by_document(overlaps: DataFrame, passages: DataFrame) -> DataFrame:
+    """The largest overlap of each document, and its ``n_items``.
+
+    The items that it meets through passages are counted once for each distinct set of ``quoted``
+    passages. To these it adds those that it overlaps directly and that have none of them.
+    """
+    members = passages.select(F.col("item").alias("passage"), "item_id")
+    of_items = members.groupBy("item_id").agg(F.collect_set("passage").alias("of_item"))
+    quoted = F.sort_array(F.collect_set("passage").over(Window.partitionBy("row_key")))
+    further = F.when(~F.coalesce(F.arrays_overlap("of_item", "quoted"), F.lit(False)), _any_id())
+    found = materialize(
+        join_lookup(overlaps, of_items, ["item_id"], "left")
+        .withColumn("quoted", quoted)
+        .groupBy("row_key", "quoted")
+        .agg(
+            F.count_distinct(further).alias("n_further"),
+            F.min(F.struct(-F.col("matched_words"), "item_id"))["item_id"].alias("item_id"),
+            F.max("matched_words").alias("matched_words"),
+        )
+    )
+    sets = found.select("quoted").distinct().withColumn("passage", F.explode("quoted"))
+    sharing = join_salted(members, sets, ["passage"], "item_id").groupBy("quoted")
+    counts = sharing.agg(F.count_distinct(_any_id()).alias("n_sharing"))
+    return join_lookup(found, counts, ["quoted"], "left").withColumn(
+        "n_items", F.col("n_further") + or_zero("n_sharing")
+    )
+
+
+def _any_id() -> Column:
+    """In a struct, a null id counts too."""
+    return F.struct("item_id")

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,26 +33,38 @@ _MAX_CELLS = 1 << 23
 _BIT_FIELDS = (34, 40, 46, 52, 58)
 
 _BITS_PER_WORD = 4
-_ADDED = "words array<long>, seeds array<struct<seed: long, start: long, around: array<long>>>"
+_SEED = "struct<seed: long, start: long, end: long, around: array<long>>"
+_ADDED = f"words array<long>, seeds array<{_SEED}>"
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
+# A character of a script that is written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap has ``min_matches`` equal words among ``window`` consecutive aligned words.
 
-    An item with fewer than ``min_matches`` words must occur whole. An item shorter than every
-    mask is never found, because so few words also meet by chance. The masks are checked to hit
-    every overlap, wherever its substitutions are.
+    An item with fewer than ``min_matches`` words must occur whole. One with fewer than
+    ``min_words``, such as "Yes" or "Not at all", stands in countless innocent texts, so it must be
+    the whole document. The masks are checked to hit every overlap, wherever its substitutions are.
+    An item that is shorter than every mask is a seed by itself.
     """
 
     min_matches: int = 13
     window: int = 16
     masks: Sequence[str] = ("#######", "###--#-###", "##-##--###", "###--#----###")
+    min_words: int = 4
+
+    @property
+    def shortest_mask(self) -> int:
+        """The fewest words that a mask fits into."""
+        return min(map(len, self.masks))
 
     def __post_init__(self) -> None:
         if not 0 < self.min_matches <= self.window <= 32:
             raise ValueError("the window must hold min_matches words, and at most 32")
+        if self.min_words > self.shortest_mask:
+            raise ValueError("an item that a mask fits into is always searched for within texts")
         placements = [
             {shift + offset for offset in _offsets(mask)}
             for mask in self.masks
@@ -62,25 +75,36 @@ class OverlapRule:
                 raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
 
 
+class Wanted(NamedTuple):
+    """What to look for in documents: a filter's ``cells``, and the lengths of the short items."""
+
+    cells: Broadcast
+    short_lengths: Sequence[int]
+
+
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
 
 
-def with_seeds(texts: DataFrame, rule: OverlapRule, cells: Broadcast | None = None) -> DataFrame:
-    """The texts with ``seeds`` that pass the filter, with these and their hashed ``words``."""
+def with_seeds(texts: DataFrame, rule: OverlapRule, wanted: Wanted | None = None) -> DataFrame:
+    """Items with their hashed ``words`` and ``seeds``, or documents with the ``wanted`` seeds.
+
+    Documents without any such seed are left out.
+    """
 
     def add_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, max_bytes=1 << 19):
             plain = pc.replace_substring_regex(batch["text"], _OTHER_PUNCTUATION, " ")
+            plain = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
             words = split_words(pc.utf8_lower(plain), NOT_PUNCTUATION)
             hashes = words.hashes()
-            seeds = _seeds(hashes, words.bounds, rule, cells.value if cells else None)
+            seeds = _seeds(hashes, words.bounds, rule, wanted)
             seeded = (
                 batch.drop_columns("text")
                 .append_column("words", list_array(hashes.view(np.int64), words.bounds))
                 .append_column("seeds", seeds)
             )
-            yield seeded.filter(pc.greater(seeds.value_lengths(), 0))
+            yield seeded.filter(pc.greater(seeds.value_lengths(), 0)) if wanted else seeded
 
     schema = schema_of(texts.drop("text").schema, StructType.fromDDL(_ADDED))
     return texts.mapInArrow(add_seeds, schema)
@@ -116,22 +140,28 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def _seeds(
-    hashes: np.ndarray, bounds: np.ndarray, rule: OverlapRule, cells: np.ndarray | None
+    hashes: np.ndarray, bounds: np.ndarray, rule: OverlapRule, wanted: Wanted | None
 ) -> pa.ListArray:
-    found = []
-    for number, mask in enumerate(rule.masks):
-        seeds = np.full(max(len(hashes) - len(mask) + 1, 0), number, np.uint64)
+    found, short_lengths = [], wanted.short_lengths if wanted else range(1, rule.shortest_mask)
+    for mask in [*rule.masks, *("#" * length for length in short_lengths)]:
+        shape = sum(1 << offset for offset in _offsets(mask))
+        seeds = np.full(max(len(hashes) - len(mask) + 1, 0), shape, np.uint64)
         for offset in _offsets(mask):
             seeds *= GOLDEN_STEP
             seeds += hashes[offset : offset + len(seeds)]
-        starts = np.arange(len(seeds)) if cells is None else _passing(seeds, cells)
+        starts = _passing(seeds, wanted.cells.value) if wanted else np.arange(len(seeds))
         texts = np.searchsorted(bounds, starts, "right") - 1
-        inside = starts + len(mask) <= bounds[texts + 1]
-        found.append([texts[inside], seeds[starts[inside]].view(np.int64), starts[inside]])
+        ends = starts + len(mask)
+        if len(mask) < (rule.min_words if wanted else rule.shortest_mask):
+            fits = (starts == bounds[texts]) & (ends == bounds[texts + 1])
+        else:
+            fits = ends <= bounds[texts + 1]
+        found.append([texts[fits], seeds[starts[fits]].view(np.int64), starts[fits], ends[fits]])
     columns = np.concatenate(found, axis=1)
-    texts, seeds, starts = columns[:, np.argsort(columns[0], kind="stable")]
-    around = _surroundings(hashes, starts, bounds[texts], bounds[texts + 1], rule)
-    fields = {"seed": seeds, "start": starts - bounds[texts], "around": around}
+    texts, seeds, starts, ends = columns[:, np.argsort(columns[0], kind="stable")]
+    firsts = bounds[texts]
+    around = _surroundings(hashes, starts, firsts, bounds[texts + 1], rule)
+    fields = {"seed": seeds, "start": starts - firsts, "end": ends - firsts, "around": around}
     listed = pa.record_batch(fields).to_struct_array()
     return list_array(listed, np.searchsorted(texts, np.arange(len(bounds))))
 
@@ -142,7 +172,7 @@ def _surroundings(
     """Numbers with a bit for each place near a seed: whether the text has a word there, and then
     each of that word's first few hash bits."""
     planes = np.zeros((_BITS_PER_WORD + 1, len(starts)), np.int64)
-    for offset in range(min(map(len, rule.masks)) - rule.window, rule.window):
+    for offset in range(rule.shortest_mask - rule.window, rule.window):
         places = starts + offset
         present = (firsts <= places) & (places < ends)
         bits = hashes.view(np.int64).take(places, mode="clip") << 1 | present

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
+from firmpanel.operators.joins import fits_broadcast
 from firmpanel.session import shuffle_width
 from firmpanel.sources.scratch import materialize, new_folder
 from firmpanel.sources.sinks import write_new_table
@@ -67,6 +68,30 @@ def dealt_out(table: DataFrame, number: str) -> DataFrame:
     return table.repartitionById(shuffle_width(table.sparkSession), F.col(number))
 
 
+def join_salted(rows: DataFrame, other: DataFrame, keys: list[str], identity: str) -> DataFrame:
+    """An inner join in which either side may repeat a key, and ``rows`` may have a dominant one.
+
+    ``other`` is broadcast if it fits. Otherwise a key with more than one task's share of ``rows``
+    is split by their ``identity``, and its rows of ``other`` go to every piece.
+    """
+    other = materialize(other)
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), keys)
+    counts = materialize(rows.groupBy(*keys).count())
+    share = counts.agg(or_zero(F.sum("count"))).first()[0] // shuffle_width(rows.sparkSession) + 1
+    # There are fewer such keys than tasks.
+    heavy = counts.filter(F.col("count") > share)
+    heavy = F.broadcast(heavy.select(*keys, F.ceil(F.col("count") / share).alias("_pieces")))
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, piece: Column) -> DataFrame:
+        return side.join(heavy, keys, "left").select(*side.columns, piece.alias("_piece"))
+
+    left = salted(rows, F.pmod(F.xxhash64(identity), n_pieces))
+    right = salted(other, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return left.join(right, [*keys, "_piece"]).drop("_piece")
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Write ``table`` to the shared work folder and continue from there.
 

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmpanel.llm import spaced_seeds
+from firmpanel.llm.benchmark_index import benchmark_coverage
 from firmpanel.llm.decontamination import benchmark_overlaps, contamination, drop_contaminated
 from firmpanel.llm.spaced_seeds import OverlapRule, most_matches, with_seeds
+from firmpanel.llm.tables import join_salted
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, replace_words
+from tests.settings import sql_settings
 
 
 def items(spark, rows):
@@ -67,23 +70,83 @@ def test_overlap_is_located_despite_case_punctuation_and_substitutions(spark):
     disguised = replace_words(item, range(5, 30, 6)).upper().replace(" ", "”,\n")
     docs = documents(spark, [(1, f"{prose(2, 10)} {disguised} {prose(3, 10)}")])
     found = benchmark_overlaps(docs, items(spark, [(7, item)]))
-    assert_rows(found.drop("row_key"), [(1, "7", 30, 25, 10, 39)])
+    assert_rows(found.drop("row_key"), [(1, "7", 30, 25, 10, 39, None)])
 
 
 def test_short_items_and_odd_rows(spark):
-    short, too_short, leaked = prose(1, 9), prose(2, 6), prose(907, 20)
-    benchmark = [(1, short), (2, too_short), (3, None), (4, ""), (5, leaked), (5, leaked)]
+    short, shorter, leaked = prose(1, 9), prose(2, 6), prose(907, 20)
+    benchmark = [(1, short), (2, shorter), (3, None), (4, ""), (5, leaked), (5, leaked)]
     benchmark += [(6, leaked), (None, prose(906, 15))]
-    rows = [(1, f"see {short}"), (2, replace_words(short, [8])), (3, too_short), *odd_rows()]
+    rows = [(1, f"see {short}"), (2, replace_words(short, [8])), (3, shorter), *odd_rows()]
     found = contamination(documents(spark, rows), items(spark, benchmark))
-    clean = [2, 3, 901, 902, 903, None, None, 905, 908, 909, -910]
+    clean = [2, 901, 902, 903, None, None, 905, 908, 909, -910]
     assert_rows(
         found,
         [(1, True, 1, "1", 9), (905, True, 1, None, 15), *[(907, True, 2, "5", 20)] * 2]
+        + [(3, True, 1, "2", 6)]
         + [(key, False, 0, None, 0) for key in clean],
     )
 
 
+def test_the_shortest_items_and_scripts_without_spaces(spark):
+    question = "下列哪一项不属于光合作用过程中产生的物质，请说明理由并举出两个相关例子？"
+    benchmark = items(spark, [(1, "Not at all"), (2, "Who wrote this poem?"), (3, question), (4, "?")])
+    cases = {
+        "NOT at all!": "1",
+        "It is not at all clear.": None,
+        "Guess who wrote this poem, and when.": "2",
+        "Who wrote that poem?": None,
+        question: "3",
+        f"练习三{question.replace('哪', '那').replace('两', '三')}答案见后": "3",
+        "光合作用过程中产生氧气。": None,
+    }
+    found = contamination(documents(spark, enumerate(cases)), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), enumerate(cases.values()))
+    assert_rows(
+        benchmark_coverage(benchmark).drop("item_id"),
+        [(3, "as a whole document"), (4, "word for word"), (34, "with substitutions"), (0, "never")],
+    )
+
+
+def test_a_shared_instruction_gives_rows_for_documents_and_not_for_pairs(spark):
+    instruction = prose(0, 16)
+    benchmark = items(spark, [(n, f"{instruction} q{n} {prose(n, 20)}") for n in range(100, 400)])
+    quoted = [replace_words(instruction, range(3, 3 + n % 4)) for n in range(300)]
+    docs = documents(spark, [(n, f"{own} d{n} {prose(1000 + n, 30)}") for n, own in enumerate(quoted)])
+    found = benchmark_overlaps(docs, benchmark).select("doc_id", "item_id", "matched_words")
+    assert_rows(found, [(n, "100", 16 - n % 4) for n in range(300)])
+
+
+def test_items_that_share_passages_are_counted_exactly(spark, tight_broadcasts):
+    draw = random.Random(2)
+    openings = [prose(1, 18), prose(1, 14), prose(1, 11), prose(2, 13), "so"]
+    closings = [prose(3, 15), prose(4, 5), "end"]
+
+    def text():
+        own = " ".join(draw.choices(["what", "who", "is", "the"], k=4))
+        return f"{draw.choice(openings)} {own} {draw.choice(closings)}"
+
+    def altered(words):
+        places = range(len(words.split()))
+        return replace_words(words, draw.sample(places, draw.randint(0, 4)))
+
+    benchmark, rows = [(n % 55, text()) for n in range(60)], [(n, altered(text())) for n in range(70)]
+    expected = [(n, len({key for key, item in benchmark if overlaps(own, item)})) for n, own in rows]
+    assert len({n_items for _, n_items in expected}) > 15
+    found = contamination(documents(spark, rows), items(spark, benchmark))
+    assert_rows(found.select("doc_id", "n_items"), expected)
+
+
+def test_a_dominant_seed_is_split_over_tasks(spark, tight_broadcasts):
+    hits = spark.range(24_000).withColumn("seed", F.when(F.col("id") % 2 == 0, F.col("id") % 500))
+    seeds = spark.range(1000).select((F.col("id") % 500).alias("seed"))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with sql_settings(spark, fixed_plan):
+        joined = join_salted(hits.fillna(1), seeds, ["seed"], "id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 48_000 and max(sizes) < 8_000
+
+
 def test_dropping_goes_by_text_and_keeps_all_columns(spark):
     docs = documents(spark, [(1, prose(1, 40)), (1, prose(2, 40)), (None, None)])
     kept = drop_contaminated(docs, items(spark, [(1, prose(1, 20))]))

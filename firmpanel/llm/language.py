@@ -11,68 +11,63 @@ words are rejected only if they have next to nothing in common with any language
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmpanel.llm.arrays import bounds_of, list_array, owners_of, run_starts, small_batches
-from firmpanel.llm.tables import once_per_worker, whole_row, whole_text
-from firmpanel.operators.joins import join_lookup
+from firmpanel.functions.numbers import or_zero
+from firmpanel.llm.arrays import bounds_of, flat_lists, list_array, owners_of, small_batches
+from firmpanel.llm.centroids import Centroids, count_ngrams
+from firmpanel.llm.tables import once_per_worker, whole_row, whole_text, with_total_before
+from firmpanel.operators.joins import broadcast_budget, join_lookup
 from firmpanel.sources.scratch import materialize
 
-_MAX_FEATURE_BITS = 17
-# With very many languages the features are folded further, so the centroids stay within this size.
-_MODEL_BYTES = 64 << 20
-# Odd multipliers for hashing n-grams: two of the 32-bit primes of xxHash.
-_STEP, _FINISH = np.uint32(2654435761), np.uint32(2246822519)
-
 UNDETERMINED = "und"
 
+_BYTES_PER_WEIGHT = 8
+_BATCH = {"max_bytes": 1 << 16, "max_rows": 64}
+_VERDICT = "struct<distance: double, lang: string, cosine: double, adjusted: double>"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Each column of ``centroids`` has an entry in ``languages`` and one in ``spreads``."""
+    """The ``idf`` of each feature, and a stored table with a row for each of the ``centroids``.
+
+    A row has the ``lang``, its ``spread``, and only the ``features`` with non-zero ``weights``.
+    """
 
-    languages: list[str]
-    spreads: list[float]
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: DataFrame
 
 
 def fit_languages(
-    docs: DataFrame, samples_per_language: int = 1000, centroids_per_language: int = 4
+    docs: DataFrame,
+    samples_per_language: int = 1000,
+    centroids_per_language: int = 4,
+    feature_bits: int = 17,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null label or without a letter are left out.
 
     Each language is fitted on at most ``samples_per_language`` distinct whole texts, those with
-    the lowest hashes. So neither copies nor the order of the rows change the model.
+    the lowest hashes. So neither copies nor the order of the rows change the model. N-grams are
+    hashed to ``2 ** feature_bits`` features, however many languages there are.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text())
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    cutoffs = materialize(_cutoffs(labelled, samples_per_language))
-    bytes_per_feature = 4 * centroids_per_language * max(cutoffs.count(), 1)
-    bits = int(np.clip(np.log2(_MODEL_BYTES / bytes_per_feature), 1, _MAX_FEATURE_BITS))
+    cutoffs = _cutoffs(labelled, samples_per_language)
     sample = join_lookup(labelled, cutoffs, ["lang"]).filter(F.col("draw") <= F.col("cutoff"))
-    vectors = materialize(_count_ngrams(sample.dropDuplicates(["lang", "draw"]), bits))
-    idf = _inverse_frequencies(vectors, bits)
+    vectors = materialize(_vectors(sample.dropDuplicates(["lang", "draw"]), feature_bits))
+    idf = _inverse_frequencies(vectors, feature_bits)
 
     def cluster(rows: pa.Table) -> pa.Table:
         return _cluster(rows.sort_by("draw"), idf, centroids_per_language)
 
-    fitted = (
-        vectors.groupBy("lang")
-        .applyInArrow(cluster, "lang string, spread double, centroid array<float>")
-        .toArrow()
-        .sort_by("lang")
-    )
-    centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, len(idf))
-    return LanguageModel(
-        fitted["lang"].to_pylist(), fitted["spread"].to_pylist(), idf, centroids.T.copy()
-    )
+    columns = "lang string, spread double, features array<int>, weights array<float>"
+    return LanguageModel(idf, materialize(vectors.groupBy("lang").applyInArrow(cluster, columns)))
 
 
 def identify_languages(
@@ -83,26 +78,24 @@ def identify_languages(
     Only the whole ``text`` is read. A text is rejected if its score is below ``min_cosine``, a
     limit that is eased for short texts; it still names the nearest language. A null text, one
     without a letter, and any text under a model that learned nothing is ``und`` with score 0, and
-    rejected. Ties go to the first language in code point order. All rows are kept.
-    """
-    classifier = once_per_worker(
-        docs.sparkSession, asdict(model), lambda fields: _Classifier(LanguageModel(**fields))
-    )
+    rejected. Ties go to the first language in code point order. A very long text is held whole,
+    with working arrays of about a hundred times its size. All rows are kept, also repeated ones.
 
-    @F.arrow_udf("struct<lang_pred: string, score: double, adjusted: double>")
-    def classify(texts: pa.Array) -> pa.Array:
-        verdicts = [classifier().nearest(text.as_py()) for text in texts]
-        kinds = {"lang_pred": pa.string(), "score": pa.float64(), "adjusted": pa.float64()}
-        return pa.array(verdicts, pa.struct(kinds))
-
-    verdict = classify(whole_text())
-    return docs.withColumns(
-        {
-            "lang_pred": verdict["lang_pred"],
-            "score": verdict["score"],
-            "rejected": F.coalesce(verdict["adjusted"] < min_cosine, F.lit(True)),
-        }
-    )
+    Centroids are measured before they are broadcast. If they exceed the budget, the documents pass
+    by one part of them after another, with the same result.
+    """
+    best = F.col("best")
+    judged = docs.select(whole_row(), F.lit(None).cast(_VERDICT).alias("best"))
+    for number, part in enumerate(_parts(model.centroids)):
+        judged = materialize(judged) if number else judged
+        judged = judged.withColumn("best", F.least(best, _nearest(docs.sparkSession, part, model)))
+    results = {
+        "lang_pred": F.coalesce(best["lang"], F.lit(UNDETERMINED)),
+        "score": or_zero(best["cosine"]),
+        "rejected": F.coalesce(best["adjusted"] < min_cosine, F.lit(True)),
+    }
+    given = {name: F.col("row")[name] for name in docs.columns if name.lower() not in results}
+    return judged.select(*(value.alias(name) for name, value in (given | results).items()))
 
 
 def drop_unidentified(
@@ -113,40 +106,27 @@ def drop_unidentified(
     return judged.filter(~F.col("rejected")).select("row.*")
 
 
-class _NgramCounter:
-    """Counts the hashed n-grams of lower-cased letters; any run of other characters is one gap."""
-
-    def __init__(self, bits: int) -> None:
-        self._shift = np.uint32(32 - bits)
-        self._letters = np.arange(0x110000, dtype=np.uint32)
-        self._letters[~np.strings.isalpha(self._letters.view("U1"))] = 0
+def _parts(centroids: DataFrame) -> Iterator[pa.Table]:
+    """The centroids by language, in parts that exceed the broadcast budget by at most one."""
+    size, budget = _BYTES_PER_WEIGHT * F.size("weights"), broadcast_budget(centroids.sparkSession)
+    n_bytes = centroids.agg(or_zero(F.sum(size))).first()[0]
+    parts = [centroids]
+    if n_bytes > budget:
+        placed = materialize(with_total_before(centroids, "offset", size, ["lang"]))
+        offset, starts = F.col("offset"), range(0, n_bytes, budget)
+        parts = [placed.filter(offset.between(start, start + budget - 1)) for start in starts]
+    return (rows.sort_by("lang") for part in parts if len(rows := part.toArrow()))
 
-    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        codes = self._letters.take(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4"))
-        codes = np.append(codes[:-1][(codes[:-1] | codes[1:]) != 0], np.uint32(0))
-        bigrams = (codes[:-1] + np.uint32(1)) * _STEP + codes[1:]
-        trigrams = (bigrams[:-1] ^ bigrams[:-1] >> np.uint32(15)) * _STEP + codes[2:]
-        features = np.sort(np.concatenate([bigrams, trigrams]) * _FINISH >> self._shift)
-        firsts = np.flatnonzero(run_starts(features))
-        return features[firsts].view(np.int32), np.diff(firsts, append=len(features))
 
+def _nearest(spark: SparkSession, part: pa.Table, model: LanguageModel) -> Column:
+    centroids = once_per_worker(spark, (part, model.idf), lambda payload: Centroids(*payload))
 
-class _Classifier:
-    def __init__(self, model: LanguageModel) -> None:
-        self._model = model
-        self._count = _NgramCounter(len(model.idf).bit_length() - 1)
+    @F.arrow_udf(_VERDICT)
+    def nearest(texts: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({"text": texts})], **_BATCH)
+        return pa.concat_arrays([centroids().nearest(batch["text"]) for batch in batches])
 
-    def nearest(self, text: str) -> tuple[str, float, float | None]:
-        """The language, the cosine, and the cosine adjusted for the text's length."""
-        model = self._model
-        features, counts = self._count(text)
-        if not len(features) or not model.languages:
-            return UNDETERMINED, 0.0, None
-        weights = counts.astype(np.float32) * model.idf.take(features)
-        cosines = weights @ model.centroids.take(features, axis=0) / np.linalg.norm(weights)
-        best = int(np.argmax(cosines))
-        cosine = min(float(cosines[best]), 1.0)
-        return model.languages[best], cosine, cosine * (1 + model.spreads[best] / counts.sum())
+    return nearest(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
 
 
 def _cutoffs(labelled: DataFrame, n_samples: int) -> DataFrame:
@@ -166,17 +146,16 @@ def _cutoffs(labelled: DataFrame, n_samples: int) -> DataFrame:
     )
 
 
-def _count_ngrams(sample: DataFrame, bits: int) -> DataFrame:
-    counter = once_per_worker(sample.sparkSession, bits, _NgramCounter)
-
+def _vectors(sample: DataFrame, bits: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            features, counts = zip(*map(counter(), batch["text"].to_pylist()))
-            bounds = bounds_of(np.array([len(own) for own in features]))
+        for batch in small_batches(batches, **_BATCH):
+            features, counts = count_ngrams(batch["text"], bits)
+            rows, columns = np.nonzero(counts)
+            bounds = bounds_of(np.count_nonzero(counts, axis=1))
             yield (
                 batch.select(["lang", "draw"])
-                .append_column("features", list_array(np.concatenate(features), bounds))
-                .append_column("counts", list_array(np.concatenate(counts), bounds))
+                .append_column("features", list_array(features[columns].astype(np.int32), bounds))
+                .append_column("counts", list_array(counts[rows, columns], bounds))
                 .filter(np.diff(bounds) > 0)
             )
 
@@ -193,9 +172,8 @@ def _inverse_frequencies(vectors: DataFrame, bits: int) -> np.ndarray:
 
 def _cluster(rows: pa.Table, idf: np.ndarray, n_clusters: int) -> pa.Table:
     """Spherical k-means over one language's sample, until the total cosine stops rising."""
-    lists = rows["features"].combine_chunks()
-    features, bounds = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
-    counts, texts = rows["counts"].combine_chunks().flatten().to_numpy(), owners_of(bounds)
+    (features, bounds), (counts, _) = flat_lists(rows["features"]), flat_lists(rows["counts"])
+    features, counts, texts = features.to_numpy(), counts.to_numpy(), owners_of(bounds)
     weights = counts * idf[features]
     weights /= np.sqrt(np.bincount(texts, weights**2))[texts]
     clusters, total = np.arange(len(rows)) % n_clusters, 0.0
@@ -210,11 +188,12 @@ def _cluster(rows: pa.Table, idf: np.ndarray, n_clusters: int) -> pa.Table:
             break
         total = nearest.sum()
     spread = max(np.median(np.bincount(texts, counts) * (nearest**-2 - 1)), 0.0)
-    flat = centroids.astype(np.float32).ravel()
+    filled, limits = np.nonzero(centroids), bounds_of(np.count_nonzero(centroids, axis=1))
     return pa.table(
         {
             "lang": pa.repeat(rows["lang"][0], len(used)),
             "spread": np.full(len(used), spread),
-            "centroid": list_array(flat, np.arange(len(used) + 1) * len(idf)),
+            "features": list_array(filled[1].astype(np.int32), limits),
+            "weights": list_array(centroids[filled].astype(np.float32), limits),
         }
     )

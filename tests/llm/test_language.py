@@ -1,15 +1,22 @@
 """Language identification: held-out accuracy, rejection and odd rows."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from firmpanel.llm.centroids import count_ngrams
 from firmpanel.llm.language import drop_unidentified, fit_languages, identify_languages
 from firmpanel.llm.queries import predicted_languages, read_documents
-from tests.comparing import assert_rows
+from firmpanel.operators.joins import BROADCAST_SETTING
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows
+from tests.settings import sql_settings
 
 # Made-up languages. The last two sets of syllables are two scripts of one language.
 SYLLABLES = [
@@ -75,8 +82,49 @@ def test_odd_rows(spark, model):
 
 def test_copies_and_partitioning_do_not_change_the_model(training, model):
     again = fit_languages(training.union(training).repartition(5), samples_per_language=40)
-    assert again.languages == model.languages
-    assert np.array_equal(again.centroids, model.centroids)
+    assert np.array_equal(again.idf, model.idf)
+    assert sorted(rows_of(again.centroids)) == sorted(rows_of(model.centroids))
+
+
+def test_a_batch_counts_the_n_grams_of_each_text_alone():
+    texts = ["Ab, ab!", "", "12", "x", "Še ДУ 漢字", " the  then "]
+    for text, counts in zip(texts, count_ngrams(pa.array(texts), 22)[1]):
+        spaced = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
+        plain = Counter(spaced[at : at + n] for n in (2, 3) for at in range(len(spaced) - n + 1))
+        assert sorted(counts[counts > 0]) == sorted(plain.values())
+
+
+@pytest.mark.parametrize("budget", ["67108864", "6000"], ids=["whole model", "in parts"])
+def test_verdicts_equal_cosines_with_every_centroid(spark, model, budget):
+    centroids = [(row.lang, dict(zip(row.features, row.weights))) for row in model.centroids.collect()]
+
+    def nearest(text):
+        features, (counts,) = count_ngrams(pa.array([text]), 17)
+        vector = {feature: n * float(model.idf[feature]) for feature, n in zip(features, counts)}
+        products = [(-sum(x * own.get(f, 0) for f, x in vector.items()), to) for to, own in centroids]
+        return min(products)[1], float(-min(products)[0] / math.hypot(*vector.values()))
+
+    rows = [(n, speech(" ".join(s for _, s in SYLLABLES[n % 3 :]), n, 1 + n)) for n in range(100)]
+    with sql_settings(spark, {BROADCAST_SETTING: budget}):
+        found = identify_languages(documents(spark, rows), model)
+    assert_rows(found.select("doc_id", "lang_pred", "score"), [(n, *nearest(t)) for n, t in rows])
+
+
+def test_two_hundred_languages_have_as_many_features_as_three(spark, model):
+    def text(number, seed):
+        return speech(" ".join(chr(0x4E00 + 5 * number + n) for n in range(5)), seed, 30)
+
+    rows = [(n, text(n, 0), str(n)) for n in range(200)]
+    many = fit_languages(documents(spark, rows, "lang string"))
+    assert len(many.idf) == len(model.idf) == 1 << 17
+    found = identify_languages(documents(spark, [(n, text(n, 1)) for n in range(200)]), many)
+    assert_rows(found.select("doc_id", "lang_pred"), [(n, str(n)) for n in range(200)])
+
+
+def test_ties_go_to_the_first_language_by_code_point(spark):
+    docs = documents(spark, [(1, "same words", lang) for lang in ("é", "b", "Z")], "lang string")
+    found = identify_languages(documents(spark, [(1, "words"), (2, "λόγος")]), fit_languages(docs))
+    assert_rows(found.select("lang_pred"), [("Z",), ("Z",)])
 
 
 def test_empty_tables(spark, model):

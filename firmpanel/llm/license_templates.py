@@ -1,5 +1,7 @@
 """The wording by which common licences are named and applied to a work."""
 
+from itertools import product
+
 # Names of licences that count wherever their words stand together: (label, phrase).
 PHRASES = (
     ("gpl", "gnu general public license"),
@@ -8,48 +10,112 @@ PHRASES = (
     ("mit", "mit license"),
 )
 
-# Sentences of the licences' standard notices, and customary short notices: (label, text).
-TEMPLATES = (
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms"
-        " of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    ("gpl", "Licensed under the GNU General Public License"),
-    ("gpl", "SPDX-License-Identifier: GPL"),
-    ("lgpl", "GNU Lesser General Public License"),
-    ("agpl", "GNU Affero General Public License"),
-    (
-        "apache",
-        "Unless required by applicable law or agreed to in writing, software distributed under the"
-        ' License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND',
-    ),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
-    (
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without restriction",
-    ),
-    ("mit", "Released under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
+# The six Creative Commons licences, and the ways in which their conditions are spelled out.
+_CC_CODES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+_CC_CONDITIONS = {
+    "by": ("Attribution",),
+    "sa": ("ShareAlike", "Share Alike"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "nc": ("NonCommercial", "Non Commercial"),
+}
+
+# The titles of the GNU licences.
+_GNU_TITLES = {
+    "gpl": "GNU General Public License",
+    "lgpl": "GNU Lesser General Public License",
+    "agpl": "GNU Affero General Public License",
+}
+
+# How the SPDX identifiers of some licences begin; the version follows.
+_SPDX_STEMS = ("GPL", "LGPL", "AGPL", "Apache", "MIT", "ISC", "MPL", "Unlicense")
+
+# Short names, which mean something only word for word. At any place the longest counts.
+NAMES = (
+    *_GNU_TITLES.items(),
+    ("lgpl", "GNU Library General Public License"),
+    ("mpl", "Mozilla Public License"),
+    ("bsd-2-clause", "BSD-2-Clause"),
+    ("bsd-3-clause", "BSD-3-Clause"),
+    ("cc0", "CC0 1.0"),
+    ("all-rights-reserved", "All rights reserved"),
+    *((stem.lower(), f"SPDX-License-Identifier: {stem}") for stem in _SPDX_STEMS),
+    *((f"cc-{code}", f"CC {code}") for code in _CC_CODES),
+    *((f"cc-{code}", f"creativecommons.org/licenses/{code}") for code in _CC_CODES),
+    *(
+        (f"cc-{code}", f"Creative Commons {' '.join(conditions)}")
+        for code in _CC_CODES
+        for conditions in product(*map(_CC_CONDITIONS.get, code.split("-")))
     ),
-    (
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted",
+)
+
+# The licences' standard notices, part by part. Copies often end after one of these parts.
+_GNU_NOTICE = (
+    """This program is free software: you can redistribute it and/or modify it under the terms of
+    the {title} as published by the Free Software Foundation""",
+    """either version 3 of the License, or (at your option) any later version. This program is
+    distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {title} for
+    more details.""",
+)
+_APACHE_NOTICE = (
+    "Licensed under the Apache License, Version 2.0",
+    """(the "License"); you may not use this file except in compliance with the License. You may
+    obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+    """Unless required by applicable law or agreed to in writing, software distributed under the
+    License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either
+    express or implied.""",
+)
+_MIT_NOTICE = (
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    and associated documentation files, to deal in the Software without restriction""",
+    """including without limitation the rights to use, copy, modify, merge, publish, distribute,
+    sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+    furnished to do so, subject to the following conditions: The above copyright notice and this
+    permission notice shall be included in all copies or substantial portions of the Software.""",
+)
+_BSD_NOTICE = (
+    """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met:""",
+    """Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation
+    and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written
+    permission.""",
+)
+_ISC_NOTICE = (
+    """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+    without fee is hereby granted""",
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+)
+_MPL_NOTICE = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License",
+    "v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
+)
+_UNLICENSE_NOTICE = (
+    "This is free and unencumbered software released into the public domain.",
+    """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,
+    either in source code form or as a compiled binary, for any purpose, commercial or
+    non-commercial, and by any means.""",
+)
+
+
+def _beginnings(notice: tuple[str, ...]) -> list[str]:
+    return [" ".join(notice[: n_parts + 1]) for n_parts in range(len(notice))]
+
+
+# Notices, which are recognised even when they are reworded a little: (label, text).
+TEMPLATES = (
+    *(
+        (label, text.format(title=title))
+        for label, title in _GNU_TITLES.items()
+        for text in _beginnings(_GNU_NOTICE)
     ),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("cc-by", "Licensed under a Creative Commons Attribution License"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nc", "Licensed under CC BY-NC"),
-    ("all-rights-reserved", "All rights reserved"),
+    *product(["apache"], [*_beginnings(_APACHE_NOTICE), _APACHE_NOTICE[-1]]),
+    *product(["mit"], _beginnings(_MIT_NOTICE)),
+    *zip(["bsd", "bsd-2-clause", "bsd-3-clause"], _beginnings(_BSD_NOTICE)),
+    *product(["isc"], _beginnings(_ISC_NOTICE)),
+    *product(["mpl"], _beginnings(_MPL_NOTICE)),
+    *product(["unlicense"], _beginnings(_UNLICENSE_NOTICE)),
 )

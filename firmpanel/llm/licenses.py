@@ -8,23 +8,28 @@ Words are ordered by their frequency in the whole corpus, rarest first. As in PP
 2008), prefix, length and positional filters then discard pairs that cannot reach the overlap
 needed, and lose none that can.
 
+Some notices contain others: the Lesser GPL's has every word of the GPL's. Such templates are
+*rivals*, and where several match at one place, only the one that fits best is reported. Names of a
+few words are no templates at all, since their words also meet by chance. They are matched in order.
+
 Texts are split only once. All later steps read a small table in which every word that no template
 or phrase has is null.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import combinations
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmpanel.llm.license_templates import PHRASES, TEMPLATES
+from firmpanel.llm.license_templates import NAMES, PHRASES, TEMPLATES
 from firmpanel.llm.tables import doc_id, evaluated_once, row_key, stored, whole_text
 from firmpanel.operators.joins import broadcast_if_small
 from firmpanel.sources.tables import local_table
@@ -58,22 +63,26 @@ def scan_licenses(
     templates: Labelled = TEMPLATES,
     phrases: Labelled = PHRASES,
     threshold: float = 0.9,
+    names: Labelled = NAMES,
 ) -> DataFrame:
     """Each input row's ``doc_id``, ``n_words``, ``mentions`` and ``notices``.
 
     Words are lower-cased and separated by any ASCII character but letters and digits.
     ``mentions`` has the ``start`` and ``label`` of every place where a phrase's words stand
     together. ``notices`` has, for each ``label`` with a matching block, the highest
-    ``containment`` and the ``start`` of the first block that reaches it. Words count from 0.
+    ``containment`` and the ``start`` of the first block that reaches it. The longest of the
+    ``names`` that begin at a word is a notice too, with containment 1. Words count from 0.
 
     A null or empty text has no words and empty lists. Rows are judged by their own text, so they
-    and their ids may repeat or be null. Other columns are ignored.
+    and their ids may repeat or be null. Rivals that fit equally well are both reported. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    texts = _known_words(docs, _vocabulary([*templates, *phrases]))
+    texts = _known_words(docs, _vocabulary([*templates, *phrases, *names]))
+    matches = _best_of_rivals(_containment_join(texts, templates, threshold), templates, threshold)
     best = F.min(F.struct(-F.col("containment"), "containment", "start"))
     notice = F.struct("label", "best.containment", "best.start")
     notices = (
-        _containment_join(texts, templates, threshold)
+        matches.unionByName(_longest_names(texts, names))
         .groupBy("row_key", "label")
         .agg(best.alias("best"))
         .groupBy("row_key")
@@ -130,6 +139,54 @@ def _containment_join(texts: DataFrame, templates: Labelled, threshold: float) -
     )
 
 
+def _best_of_rivals(matches: DataFrame, templates: Labelled, threshold: float) -> DataFrame:
+    """Keep the matches with the most words found, less words missing, among rivals close by."""
+    words = [set(_split(text)) for _, text in templates]
+    families = list(range(len(templates)))
+    for a, b in combinations(families, 2):
+        if len(words[a] & words[b]) >= threshold * min(len(words[a]), len(words[b])):
+            families = [families[a] if own == families[b] else own for own in families]
+    widest = dict(sorted((own, _stride(text)) for own, (_, text) in zip(families, templates)))
+
+    def of_template(numbers: list[int]) -> Column:
+        return F.get(F.lit(numbers).cast("array<int>"), "template")
+
+    fit = F.round((2 * F.col("containment") - 1) * of_template(list(map(len, words))))
+    # In these steps, any block with a part of a notice is next to one that has all of it.
+    step = F.floor(F.col("start") / of_template([widest[own] for own in families]))
+    close_by = Window.partitionBy("row_key", of_template(families)).orderBy(step).rangeBetween(-1, 1)
+    best = matches.withColumn("is_best", fit == F.max(fit).over(close_by)).filter("is_best")
+    return best.select("row_key", "label", "containment", "start")
+
+
+def _longest_names(texts: DataFrame, names: Labelled) -> DataFrame:
+    """The ``label`` of the longest name at each ``start`` where any begins."""
+    words, start = F.col("words"), F.col("start")
+    labels = {" ".join(_split(name)): label for label, name in names}
+    first_words = sorted({name.partition(" ")[0] for name in labels})
+    lengths = sorted({name.count(" ") + 1 for name in labels} | {1}, reverse=True)
+    label_of = F.map_from_arrays(_strings(labels), _strings(labels.values()))
+
+    def name_at(word: Column, start: Column) -> Column:
+        ahead = (F.array_join(F.slice(words, start + 1, n), " ", "?") for n in lengths)
+        label = F.coalesce(*(F.try_element_at(label_of, name) for name in ahead))
+        return F.when(word.isin(first_words), F.struct(label.alias("label"), start.alias("start")))
+
+    return (
+        texts.select("row_key", F.inline(F.array_compact(F.transform(words, name_at))))
+        .dropna(subset=["label"])
+        .select("row_key", "label", F.lit(1.0).alias("containment"), start.cast("long"))
+    )
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
+
+
+def _stride(template: str) -> int:
+    return max(1 << (len(_split(template)) - 1).bit_length(), _MIN_STRIDE)
+
+
 def _split(text: str) -> list[str]:
     return re.findall(_WORD, text.lower())
 
@@ -169,7 +226,7 @@ def _postings(templates: Labelled, vocabulary: list[str], threshold: float) -> l
         words = _split(text)
         tokens = sorted({token_of[word] for word in words})
         needed = math.ceil(Fraction(str(threshold)) * len(tokens))
-        stride = max(1 << (len(words) - 1).bit_length(), _MIN_STRIDE)
+        stride = _stride(text)
         postings += [
             _Posting(token, stride, template, position, label, needed, tokens)
             for position, token in enumerate(tokens[: len(tokens) - needed + 1])
@@ -179,7 +236,7 @@ def _postings(templates: Labelled, vocabulary: list[str], threshold: float) -> l
 
 def _blocks(texts: DataFrame, vocabulary: list[str], postings: list[_Posting]) -> DataFrame:
     """The blocks with a word of some template's prefix, as their sorted distinct ``tokens``."""
-    words, in_order = F.col("words"), F.lit(vocabulary).cast("array<string>")
+    words, in_order = F.col("words"), _strings(vocabulary)
 
     def prefix_words(stride: int | None = None) -> list[str]:
         return sorted({vocabulary[p.token - 1] for p in postings if stride in (None, p.stride)})
@@ -200,7 +257,7 @@ def _blocks(texts: DataFrame, vocabulary: list[str], postings: list[_Posting]) -
 
     strides = sorted({posting.stride for posting in postings} or {_MIN_STRIDE})
     return (
-        texts.filter(F.arrays_overlap(words, F.lit(prefix_words()).cast("array<string>")))
-        .withColumn("hits", evaluated_once(F.array_compact(F.transform(words, hit))))
+        texts.withColumn("hits", evaluated_once(F.array_compact(F.transform(words, hit))))
+        .filter(F.size("hits") > 0)
         .select("row_key", "doc_id", F.inline(F.concat(*map(blocks, strides))))
     )

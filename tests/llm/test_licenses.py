@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from firmpanel.llm.license_templates import TEMPLATES
 from firmpanel.llm.licenses import matching_blocks, scan_licenses
 from firmpanel.llm.queries import license_labels
 from tests.comparing import assert_rows
@@ -66,6 +67,43 @@ def test_named_licences_and_reworded_notices(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def assert_notices(spark, cases):
+    found = scan_licenses(documents(spark, enumerate(cases))).select("doc_id", "notices.label")
+    assert_rows(found, enumerate(labels.split() for labels in cases.values()))
+
+
+def test_names_count_in_order_and_the_longest_wins(spark):
+    cases = {
+        "Licensed under a Creative Commons Attribution-NonCommercial License": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution 4.0 License": "cc-by",
+        "Creative Commons Attribution-Non Commercial-NoDerivs": "cc-by-nc-nd",
+        "Licensed under the GNU Lesser General Public License": "lgpl",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "CC BY-SA, or https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd cc-by-sa",
+        "All seats were reserved for the human rights lecture": "",
+        "All film rights reserved": "",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+    }
+    assert_notices(spark, cases)
+
+
+def test_each_notice_beats_its_rivals_wherever_it_stands(spark):
+    cases = {
+        f"{prose(1, offset)} {text} {prose(2, 300)}": label
+        for label, text in TEMPLATES
+        for offset in (0, 25, 61, 120)
+    }
+    whole = dict(TEMPLATES)
+    cases[f"{whole['mit']} {whole['apache']}"] = "apache mit"
+    cases[f"{whole['bsd-2-clause']} {prose(3, 600)} {whole['bsd-3-clause']}"] = (
+        "bsd-2-clause bsd-3-clause"
+    )
+    cases[whole["bsd-3-clause"].replace("the copyright holder", "Example Ltd")] = "bsd-3-clause"
+    cases[whole["lgpl"].replace("General", "Generic")] = "lgpl"
+    assert_notices(spark, cases)
+
+
 def test_odd_rows_each_get_their_own_result(spark):
     rows = [*odd_rows(), *[(905, "All rights reserved. " * 3000)] * 2]
     found = scan_licenses(documents(spark, rows)).collect()

@@ -16,14 +16,14 @@ class Recipe:
     """The mix has ``total_share`` times the corpus's words, and no source more than
     ``max_repeats`` times its own.
 
-    Chance can leave a small source far from its target. So each source tries ``n_seeds`` seeds that
-    follow from ``seed``, and draws with the one that comes closest. With one, nothing is chosen.
+    ``seed`` decides which documents get a copy for the fraction of a rate. Every document has the
+    same chance, whatever its size, so a source meets its target on average. One of ``n`` like
+    documents misses it by up to ``0.5 / sqrt(n)`` of its size, as a standard deviation.
     """
 
     total_share: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
-    n_seeds: int = 32
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -65,8 +65,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Also returns ``doc_id``, the ``size`` in words, and the columns of :func:`source_rates`.
     """
-    sizes = _sizes(docs)
-    return _with_copies(sizes, _seeded_rates(sizes, weights, recipe))
+    sizes = materialize(_sizes(docs))
+    return _with_copies(sizes, source_rates(sizes, weights, recipe), recipe.seed)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -74,10 +74,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
     That draw is a hash of the seed, id and text, so reruns agree however the rows are partitioned
     and repeated rows share it. A null source is a source like any other. A null or empty text
-    has size 0, and a source of only such texts emits nothing. All columns are passed on unchanged.
+    has size 0, and a source of only such texts emits nothing, as does an empty table. All columns
+    are passed on unchanged.
     """
-    rates = _seeded_rates(_sizes(docs), weights, recipe)
-    planned = _with_copies(docs.select(whole_row(), "source", _identity()), rates)
+    rates = source_rates(_sizes(docs), weights, recipe)
+    planned = _with_copies(docs.select(whole_row(), "source", _identity()), rates, recipe.seed)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -86,27 +87,11 @@ def _identity() -> Column:
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select(doc_id(), "source", word_count().alias("size"), _identity()))
+    return docs.select(doc_id(), "source", word_count().alias("size"), _identity())
 
 
-def _copies(seed: Column) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64("identity", seed.cast("long")), 11) / (1 << 53)
+def _with_copies(rows: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    draw = F.shiftrightunsigned(F.xxhash64("identity", F.lit(seed).cast("long")), 11) / (1 << 53)
     whole = F.floor("rate").cast("int")
-    return whole + (draw < F.col("rate") - whole).cast("int")
-
-
-def _seeded_rates(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    def outcome(seed: Column) -> Column:
-        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
-        return F.struct(miss.alias("miss"), seed.cast("long").alias("seed"))
-
-    rates = source_rates(sizes, weights, recipe)
-    seeds = range(recipe.seed * recipe.n_seeds, (recipe.seed + 1) * recipe.n_seeds)
-    outcomes = F.array(*(outcome(F.lit(seed)) for seed in seeds))
-    best = F.array_min(outcomes)["seed"].alias("seed")
-    return join_lookup(sizes, rates, ["source"]).groupBy(*rates.columns).agg(best)
-
-
-def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    joined = join_lookup(rows, rates, ["source"])
-    return joined.withColumn("copies", _copies(F.col("seed"))).drop("identity")
+    copies = whole + (draw < F.col("rate") - whole).cast("int")
+    return join_lookup(rows, rates, ["source"]).withColumn("copies", copies).drop("identity")

@@ -1,12 +1,16 @@
 """Mixing sources to target weights."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from firmpanel.llm.mixing import Recipe, cycling_weights, mix_sources, plan_mix, source_rates
+from firmpanel.llm.queries import read_documents, source_mix
+from firmpanel.llm.tables import WORD
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, table
 
@@ -62,13 +66,40 @@ def test_copies_follow_the_rate_and_reruns_agree(spark, tight_broadcasts):
     assert emitted(docs, Recipe(seed=1)) != planned
 
 
-def test_small_sources_of_uneven_documents_come_near_their_targets(spark):
-    rows = [(n, "w " * (1 + n * n % 97) ** 2, f"s{n % 10}") for n in range(300)]
+def test_long_and_short_documents_are_both_kept_at_the_fraction(spark):
+    rows = [(n, "w " * (50 if n % 21 else 2000), f"s{n // 21}") for n in range(300 * 21)]
     docs = documents(spark, rows, "source string")
-    plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3)))
-    taken = plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")))
-    for _, target, n_words in taken.collect():
-        assert n_words == pytest.approx(target, rel=0.04)
+    plan = plan_mix(docs, cycling_weights(docs, (1,)), Recipe(total_share=0.3))
+    for _, share, n_docs in plan.groupBy("size").agg(F.avg("copies"), F.count("*")).collect():
+        assert share == pytest.approx(0.3, abs=3 * math.sqrt(0.3 * 0.7 / n_docs))
+
+
+def test_the_standard_mix_equals_plain_python(spark, sample_tables):
+    def draw(doc_id, text):
+        """Spark's xxhash64 starts from 42, and each value's hash is the seed of the next."""
+        identity = xxhash.xxh64_intdigest(text.encode(), hashed_long(doc_id, 42))
+        return (hashed_long(0, hashed_long(identity, 42)) >> 11) / (1 << 53)
+
+    def hashed_long(value, seed):
+        return xxhash.xxh64_intdigest(value.to_bytes(8, "little"), seed)
+
+    docs, totals = read_documents(spark, sample_tables).collect(), Counter()
+    sizes = [len(re.findall(WORD, doc.text)) for doc in docs]
+    for doc, size in zip(docs, sizes):
+        totals[doc.source] += size
+    weights = {source: 1 + number % 3 for number, source in enumerate(sorted(totals))}
+    low, high = 0.0, float(totals.total())
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(level * weights[source], 3.0 * totals[source]) for source in totals}
+        low, high = (level, high) if sum(targets.values()) < totals.total() else (low, level)
+    expected = []
+    for doc, size in zip(docs, sizes):
+        whole, fraction = divmod(targets[doc.source] / totals[doc.source], 1)
+        copies = int(whole) + (draw(doc.doc_id, doc.text) < fraction)
+        shares = totals[doc.source], targets[doc.source], size * copies
+        expected.append((doc.doc_id, size, *shares, doc.source, copies))
+    assert_rows(source_mix(spark, sample_tables), expected)
 
 
 def test_odd_rows_of_a_single_source_pass_unchanged(spark):

@@ -31,7 +31,7 @@ def format_turns(
     the two are identical. Returns the same four columns with the rendered ``text``, and ``loss``:
     the span of the content, in code points, if the role is one of ``loss_roles``.
 
-    A null role or text is empty. Other columns are ignored.
+    A null role or text is empty. Other columns are ignored, and an empty table gives no rows.
     """
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:

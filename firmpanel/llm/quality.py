@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into Spark expressions over each row alone."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import or_zero
 from firmpanel.llm.tables import WORD, doc_id, evaluated_once, whole_text
+from firmpanel.schemas import has_column
+
+StopWords = Mapping[str, Sequence[str]]
 
 
 class Rule(NamedTuple):
-    """A count, or its ratio to the count ``per``, must lie within these bounds or on them."""
+    """A count, or its ratio to the count ``per``, must lie within these bounds or on them.
+
+    A rule can be limited to the texts for which the column ``only_if`` is true.
+    """
 
     name: str
     count: str
     per: str | None = None
     minimum: float = 0
     maximum: float = float("inf")
+    only_if: str | None = None
 
 
 # Mostly the limits published for the Gopher corpus (Rae et al., 2021).
@@ -27,25 +34,25 @@ STANDARD_RULES = (
     Rule("word_length", "word_chars", per="n_words", minimum=3, maximum=10),
     Rule("symbols", "n_symbols", per="n_words", maximum=0.1),
     Rule("few_letters", "n_letter_words", per="n_words", minimum=0.8),
-    Rule("few_stop_words", "n_stop_words", per="n_words", minimum=0.02),
+    Rule("few_stop_words", "n_stop_words", per="n_words", minimum=0.02, only_if="has_stop_list"),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", maximum=0.3),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", maximum=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", maximum=0.3),
 )
 
 # The most frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the be to of and that have with in is it for "
-    "der die das und den von zu mit ist nicht ein "
-    "de la le les et des un une que est pour "
-    "el en y los las del por con una"
-).split()
+STOP_WORDS = {
+    "en": "the be to of and that have with in is it for".split(),
+    "de": "der die das und den von zu mit ist nicht ein".split(),
+    "fr": "de la le les et des un une que est pour".split(),
+    "es": "de la que el en y los las del por con una".split(),
+}
 
 
 def judge_quality(
     docs: DataFrame,
     rules: Sequence[Rule] = STANDARD_RULES,
-    stop_words: Sequence[str] = STOP_WORDS,
+    stop_words: StopWords = STOP_WORDS,
 ) -> DataFrame:
     """Each row's :func:`text_counts`, its ``failed_rules``, and whether it is ``kept``.
 
@@ -58,13 +65,18 @@ def judge_quality(
     )
 
 
-def text_counts(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def text_counts(docs: DataFrame, stop_words: StopWords = STOP_WORDS) -> DataFrame:
     """Each input row's ``doc_id`` and the counts that rules can name.
 
     Words are separated by ASCII white space, and only lines with a word count.
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a run of three words that
     the text has twice or more. All counts of a null or empty text are 0. Rows are counted alone,
-    so they and their ids may repeat. Other columns are ignored.
+    so they and their ids may repeat, and an empty table gives no rows. A very long text is held
+    whole, with working arrays of about twenty times its size.
+
+    ``has_stop_list`` is false where ``stop_words`` cannot judge a text: if the table has a ``lang``
+    and it is none of theirs, or, where it is missing or null, if the text is not mostly ASCII.
+    Other columns are ignored.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     letterless = F.lit(r"\s[^\p{L}\s]++(?!\S)")
@@ -84,26 +96,32 @@ def text_counts(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Data
         "n_bullet_lines": F.size(matching(lines, r"\A\s*[-*•‣◦]\s")),
         "n_ellipsis_lines": F.size(matching(lines, r"(\.\.\.|…)\s*\z")),
     }
+    lang = (F.col("lang") if has_column(docs, "lang") else F.lit(None)).cast("string")
+    mostly_ascii = F.octet_length(whole_text()) <= 1.5 * F.length(whole_text())
+    has_stop_list = F.coalesce(lang.isin(list(stop_words)), mostly_ascii).alias("has_stop_list")
+    numbers = [count.cast("long").alias(name) for name, count in counts.items()]
     return (
-        docs.select(doc_id(), whole_text())
+        docs.select(doc_id(), whole_text(), has_stop_list)
         .withColumn("lines", evaluated_once(matching(F.split(text, "\n"), WORD)))
         .withColumn("words", evaluated_once(F.regexp_extract_all(text, F.lit(WORD), 0)))
         .withColumn("hashes", evaluated_once(_sorted_hashes(words)))
         .withColumn("triples", evaluated_once(_colliding_triples(words, F.col("hashes"))))
-        .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+        .select("doc_id", *numbers, "has_stop_list")
     )
 
 
-def spellings(stop_words: Sequence[str]) -> list[str]:
+def spellings(stop_words: StopWords) -> list[str]:
     """The stop words as they are, and as they stand at the start of a sentence."""
-    return sorted({form for word in stop_words for form in (word, word.capitalize())})
+    words = {word for own in stop_words.values() for word in own}
+    return sorted(words | {word.capitalize() for word in words})
 
 
 def _holds(rule: Rule) -> Column:
     value = F.col(rule.count)
     if rule.per:
         value = or_zero(F.try_divide(value, F.col(rule.per)))
-    return value.between(rule.minimum, rule.maximum)
+    within = value.between(rule.minimum, rule.maximum)
+    return within | ~F.col(rule.only_if) if rule.only_if else within
 
 
 def _sorted_hashes(words: Column) -> Column:

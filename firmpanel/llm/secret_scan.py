@@ -26,15 +26,17 @@ _SHAPES = (
 RANDOM = "random"
 KINDS = (*(kind for kind, _, _ in _SHAPES), RANDOM)
 
-# Digests and identifiers, which look random or tokenize badly and are not secret.
+# Digests and identifiers, which look random or tokenize badly and are not secret. Only parts the
+# size of a word make an identifier; a longer run of letters has to pass the test like any key.
 _KNOWN_STRINGS = r"""
     (?i: (?:0x)? (?:[0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{64} | [0-9a-f]{128}) )  # hex digest
   | (?:sha1|sha256|sha384|sha512) - [A-Za-z0-9+/]+ =*                 # integrity digest
   | (?i: [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} )              # UUID
   | [0-7][0-9A-HJKMNP-TV-Z]{25}                                       # ULID
   | Qm[1-9A-HJ-NP-Za-km-z]{44}                                        # content address
-  | [a-z]* (?:[A-Z][a-z]{2,})+ [0-9]*                                 # camel case
-  | [_/+-]* (?: (?:[A-Z]?[a-z]+[0-9]* | [A-Z]+[0-9]* | [0-9]+) (?:[_/+-]+ | $) )*  # words, numbers
+  | [a-z]{0,15} (?:[A-Z][a-z]{2,15})+ [0-9]*                          # camel case
+  | [_/+-]* (?: (?: (?:[A-Z]?[a-z]{1,15} | [A-Z]{1,15}) [0-9]* | [0-9]+ )
+                (?:[_/+-]+ | $) )*                                    # words and numbers
 """
 
 # How the GPT-2 family of vocabularies splits a text before merging.
@@ -44,8 +46,6 @@ _FINDINGS = "array<struct<kind: string, start: long, end: long, chars_per_token:
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chars_per_token": pa.float64()}
 )
-# Merging is quadratic in the length of a string, so long ones are counted in pieces of this size.
-_PIECE_CHARS = 1024
 # A repeating pattern tokenizes badly too, but has fewer different characters than a random string.
 _MIN_DISTINCT_CHARS = 8
 
@@ -66,7 +66,8 @@ def scan_secrets(
     and is no known digest or identifier. The secrets themselves are not returned.
 
     A null or empty text has no findings. Rows are scanned alone, so they and their ids may repeat
-    or be null. Other columns are ignored.
+    or be null. Texts and strings of any length are scanned and tokenized whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     scanner = once_per_worker(
         docs.sparkSession,
@@ -126,5 +127,4 @@ class _Scanner:
         ]
 
     def _chars_per_token(self, string: str) -> float:
-        pieces = (string[at : at + _PIECE_CHARS] for at in range(0, len(string), _PIECE_CHARS))
-        return len(string) / sum(len(self._encoding.encode_ordinary(piece)) for piece in pieces)
+        return len(string) / len(self._encoding.encode_ordinary(string))

@@ -3,7 +3,7 @@
 from firmpanel.llm.quality import STOP_WORDS, spellings
 
 _WORDS = r"""
-SELECT doc_id, coalesce(text, '') AS text,
+SELECT doc_id, lang, coalesce(text, '') AS text,
        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
 FROM documents
 """
@@ -53,7 +53,8 @@ counts AS (
            length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-           coalesce(n_repeat_words, 0) AS n_repeat_words
+           coalesce(n_repeat_words, 0) AS n_repeat_words,
+           coalesce(lang IN {tuple(STOP_WORDS)}, strlen(text) <= 1.5 * length(text)) AS has_list
     FROM docs LEFT JOIN repeats USING (doc_id)),
 judged AS (
     SELECT *, greatest(n_words, 1) AS per_word, greatest(len(lines), 1) AS per_line, concat_ws(',',
@@ -63,7 +64,7 @@ judged AS (
         if(n_symbols / per_word > 0.1, 'symbols', NULL),
         if(len([w FOR w IN words IF regexp_matches(w, '\pL')]) / per_word < 0.8,
            'few_letters', NULL),
-        if(len([w FOR w IN words IF w IN {spellings(STOP_WORDS)}]) / per_word < 0.02,
+        if(has_list AND len([w FOR w IN words IF w IN {spellings(STOP_WORDS)}]) / per_word < 0.02,
            'few_stop_words', NULL),
         if(n_dup_lines / per_line > 0.3, 'repeated_lines', NULL),
         if(len([l FOR l IN lines IF regexp_matches(l, '^\s*[-*•‣◦]\s')]) / per_line > 0.9,

@@ -54,6 +54,13 @@ def test_each_rule_catches_its_case(spark):
     assert_rows(judged.select("doc_id", "failed_rules", "kept"), expected)
 
 
+def test_stop_words_judge_only_the_languages_that_have_a_list(spark):
+    latin, cyrillic = (" ".join(f"{word}{n}" for n in range(60)) for word in ("słowo", "слово"))
+    rows = [(1, cyrillic, None), (2, cyrillic, "ru"), (3, latin, "pl"), (4, latin, "en")]
+    judged = judge_quality(documents(spark, rows, "lang string")).select("doc_id", "failed_rules")
+    assert_rows(judged, [(1, []), (2, []), (3, []), (4, ["few_stop_words"])])
+
+
 def test_bounds_are_included_and_a_ratio_over_nothing_is_zero(spark):
     rules = [Rule("symbols", "n_symbols", per="n_words", minimum=0.25, maximum=0.5)]
     rows = [(1, "# a b c"), (2, "# a"), (3, "# # a"), (4, None)]

@@ -4,10 +4,12 @@ import base64
 import hashlib
 import random
 import re
+import string
 
 import pytest
+from tokenizers import Tokenizer
 
-from firmpanel.llm.queries import TOKEN_RANKS, secret_spans
+from firmpanel.llm.queries import TOKEN_RANKS, TOKENIZER, secret_spans
 from firmpanel.llm.secret_scan import scan_secrets
 from firmpanel.llm.tokenizing import vocabulary_file
 from tests.comparing import assert_rows
@@ -59,6 +61,20 @@ def test_random_strings_are_found_without_a_keyword(findings):
     assert sum(own == [("random", key)] for own, key in zip(found, keys)) >= 294
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_keys_in_a_single_case_are_not_taken_for_words(findings, letters):
+    draw = random.Random(0)
+    keys = ["".join(draw.choices(letters, k=32)) for _ in range(300)]
+    assert sum(own == [("random", key)] for own, key in zip(findings(keys), keys)) >= 285
+
+
+def test_a_long_string_is_tokenized_whole(spark):
+    key = "".join(random.Random(0).choices(string.ascii_letters, k=200_000))
+    n_tokens = len(Tokenizer.from_file(vocabulary_file(TOKENIZER)).encode(key).ids)
+    found = scan_secrets(documents(spark, [(1, key)]), vocabulary_file(TOKEN_RANKS)).first()
+    assert found.findings == [("random", 0, len(key), len(key) / n_tokens)]
+
+
 def test_digests_identifiers_and_words_are_left_alone(findings):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",

@@ -1,33 +1,45 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage gets all that the one before it kept. Its result is stored as Parquet in the shared work
-folder and read again, so a lost executor never sends the job back past the current stage.
+folder and read again, so a lost executor never sends the job back past the current stage. A run
+removes a stage's working tables when that stage ends, and the stages' results when the last ends.
 
 All stages take null and repeated ids, texts of any length and empty tables. All but the last pass
 every column on unchanged, whatever its name.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmpanel.llm.decontamination import drop_contaminated
-from firmpanel.llm.language import drop_unidentified, fit_languages
+from firmpanel.llm.language import LanguageModel, drop_unidentified, fit_languages
 from firmpanel.llm.mixing import cycling_weights, mix_sources
 from firmpanel.llm.near_duplicates import drop_near_duplicates
 from firmpanel.llm.queries import WEIGHT_CYCLE, read_benchmark, read_documents, store_and_index
-from firmpanel.sources.paths import child
-from firmpanel.sources.scratch import new_folder
+from firmpanel.llm.tables import whole_text
+from firmpanel.sources.paths import child, require_unused
+from firmpanel.sources.scratch import cleaning_up, new_folder
 from firmpanel.sources.sinks import write_new_table
 
+logger = logging.getLogger(__name__)
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts far from all.
 
-    A null text and one without a letter go too. Rows with a null ``lang`` are judged but not
-    learned from, so a table without any label keeps nothing.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts that are far from all languages of ``model``, are null or have no letter.
+
+    By default the model is learned from the documents' own ``lang``; rows where that is null are
+    judged but not learned from. With neither a model nor a label, no language can be rejected: the
+    stage warns of that and keeps every text with a letter.
     """
-    return drop_unidentified(docs, fit_languages(docs))
+    model = model or fit_languages(docs)
+    if model.centroids.isEmpty():
+        logger.warning("no language model and no text with a lang: languages are not checked")
+        return docs.filter(whole_text().rlike(r"\p{L}"))
+    return drop_unidentified(docs, model)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,13 +63,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cycling_weights(docs, WEIGHT_CYCLE))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the mix as token files, and return each copy's place in them and its checksum.
 
     A null or empty text is stored as the end id alone, and null ids come last.
     """
-    folder = new_folder(spark, "tokens")
-    logging.getLogger(__name__).info("writing token files to %s", folder)
+    folder = folder or new_folder(spark, "tokens")
+    logger.info("writing token files to %s", folder)
     return store_and_index(docs, folder)
 
 
@@ -70,9 +84,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder ``sf_dir``."""
-    docs, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = write_new_table(stage(spark, docs, sf_dir), child(folder, name))
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    language_model: LanguageModel | None = None,
+) -> DataFrame:
+    """Apply all stages to the ``documents`` table in the folder ``sf_dir``.
+
+    The new folder ``output_dir``, by default one in the shared work folder, receives the token
+    files in ``tokens`` and the returned table in ``index``. Nothing else is left behind.
+    """
+    output_dir = output_dir or new_folder(spark, "corpus")
+    require_unused(spark, output_dir)
+    given = {
+        keep_known_languages: partial(keep_known_languages, model=language_model),
+        write_tokens: partial(write_tokens, folder=child(output_dir, "tokens")),
+    }
+    docs = read_documents(spark, sf_dir)
+    with cleaning_up(spark):
+        for name, stage in STAGES:
+            folder = child(output_dir, "index") if stage is write_tokens else new_folder(spark, name)
+            with cleaning_up(spark):
+                docs = write_new_table(given.get(stage, stage)(spark, docs, sf_dir), folder)
     return docs

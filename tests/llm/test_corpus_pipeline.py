@@ -1,18 +1,24 @@
 """The corpus pipeline: each stage's decisions take effect."""
 
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
+from firmpanel.llm.language import fit_languages
+from firmpanel.llm.token_files import read_token_files
+from firmpanel.sources.scratch import shared_folder
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, replace_words, table
 
 
-def run_on(spark, folder, rows, benchmark):
+def run_on(spark, folder, rows, benchmark, **options):
     docs = documents(spark, rows, "lang string, source string")
     docs.write.parquet(str(folder / "documents.parquet"))
     items = table(spark, benchmark, "item_id long, text string")
     items.write.parquet(str(folder / "benchmark.parquet"))
-    return rows_of(corpus_pipeline.run(spark, str(folder)).orderBy("start"))
+    return rows_of(corpus_pipeline.run(spark, str(folder), **options).orderBy("start"))
 
 
 def test_planted_cases_go_and_clean_documents_are_mixed(spark, tmp_path):
@@ -42,5 +48,25 @@ def test_odd_rows(spark, tmp_path):
     assert [copies[key] for key in (901, 902, 903, None, 905, 907, 908)] == [0, 0, 0, 1, 2, 1, 1]
 
 
+def test_a_given_model_and_output_folder_are_used_and_no_scratch_is_left(spark, tmp_path):
+    samples = [(n, prose(n, 100), "xx") for n in range(100, 140)]
+    model, output = fit_languages(documents(spark, samples, "lang string")), tmp_path / "corpus"
+    rows = [(1, prose(1, 100), None, "a"), (2, "λόγος και πράξη " * 30, None, "a")]
+    before = set(Path(shared_folder(spark)).rglob("*"))
+    stored = run_on(spark, tmp_path, rows, [], output_dir=output, language_model=model)
+    assert set(Path(shared_folder(spark)).rglob("*")) <= before
+    assert [row[0] for row in stored] == [1] and not model.centroids.isEmpty()
+    assert rows_of(spark.read.parquet(str(output / "index"))) == stored
+    assert rows_of(read_token_files(spark, output / "tokens").drop("ids")) == [stored[0][:3]]
+    with pytest.raises(ValueError, match="is not empty"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+
+
+def test_without_model_or_labels_the_first_stage_warns_and_keeps_texts(spark, caplog):
+    docs = documents(spark, [(1, "words", None), (2, "12", None), (3, None, "xx")], "lang string")
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")) == [(1,)]
+    assert "languages are not checked" in caplog.text
+
+
 def test_empty_tables(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []

@@ -3,22 +3,30 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from firmpanel.llm.benchmark_index import benchmark_coverage
 from firmpanel.llm.chat import format_conversations
 from firmpanel.llm.decontamination import drop_contaminated
+from firmpanel.llm.hard_negatives import Mining, mine_hard_negatives
 from firmpanel.llm.language import fit_languages, identify_languages
 from firmpanel.llm.licenses import scan_licenses
 from firmpanel.llm.mixing import Recipe, mix_sources
 from firmpanel.llm.near_duplicates import Similarity, drop_near_duplicates
 from firmpanel.llm.quality import judge_quality
+from firmpanel.llm.quality_classifier import Training, fit_quality_model, score_quality
 from firmpanel.llm.secret_scan import scan_secrets
+from firmpanel.llm.spelling import Variants, spelling_variants, word_occurrences
 from firmpanel.llm.substrings import remove_repeated_passages
 from firmpanel.llm.token_files import write_token_files
 from firmpanel.session import build_session
 from firmpanel.sources.sinks import write_new_table
 
+Settings = TypeVar("Settings")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one operator on a table, and store what it returns in a new folder."""
@@ -38,6 +46,22 @@ def _quality(docs: DataFrame, args: Namespace) -> DataFrame:
     return judge_quality(docs)
 
 
+def _classify(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Add each document's quality score, as learned from a table of doc_id and quality."""
+    labels = docs.sparkSession.read.parquet(args.labels)
+    return score_quality(docs, fit_quality_model(docs, labels, Training(args.max_examples)))
+
+
+def _spelling(docs: DataFrame, args: Namespace) -> DataFrame:
+    """List the words of the documents, each with the more usual spelling that it stands for."""
+    return spelling_variants(word_occurrences(docs), _settings(Variants, args))
+
+
+def _negatives(embeddings: DataFrame, args: Namespace) -> DataFrame:
+    """Mine training triples from vec_id, embedding and label; --anchors is an SQL condition."""
+    return mine_hard_negatives(embeddings, F.expr(args.anchors), _settings(Mining, args))
+
+
 def _licenses(docs: DataFrame, args: Namespace) -> DataFrame:
     """List the licences that each document names or carries."""
     return scan_licenses(docs)
@@ -63,10 +87,14 @@ def _decontaminate(docs: DataFrame, args: Namespace) -> DataFrame:
     return drop_contaminated(docs, docs.sparkSession.read.parquet(args.benchmark))
 
 
+def _coverage(benchmark: DataFrame, args: Namespace) -> DataFrame:
+    """Tell for each item of a benchmark how decontamination can find it."""
+    return benchmark_coverage(benchmark)
+
+
 def _mix(docs: DataFrame, args: Namespace) -> DataFrame:
     """Repeat and thin out documents to meet a table of source and weight."""
-    recipe = Recipe(args.total_share, args.max_repeats, args.seed)
-    return mix_sources(docs, docs.sparkSession.read.parquet(args.weights), recipe)
+    return mix_sources(docs, docs.sparkSession.read.parquet(args.weights), _settings(Recipe, args))
 
 
 def _chat(turns: DataFrame, args: Namespace) -> DataFrame:
@@ -79,6 +107,10 @@ def _tokenize(docs: DataFrame, args: Namespace) -> None:
     write_token_files(docs, args.output, args.tokenizer, args.end_id)
 
 
+def _settings(kind: type[Settings], args: Namespace) -> Settings:
+    return kind(**{name: getattr(args, name) for name in vars(kind())})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmpanel.llm", description="Training corpora on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -98,11 +130,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_languages, labelled=str)
     command(_quality)
+    command(_classify, labels=str, max_examples=Training.max_examples)
+    command(_spelling, **vars(Variants()))
+    command(_negatives, anchors=str, **vars(Mining()))
     command(_licenses)
     command(_secrets, ranks=str)
     command(_dedup, threshold=Similarity.threshold)
     command(_passages, words=35)
     command(_decontaminate, benchmark=str)
+    command(_coverage)
     command(_mix, weights=str, **vars(Recipe()))
     command(_chat)
     command(_tokenize, tokenizer=str, end_id=int)

@@ -14,9 +14,11 @@ from firmpanel.operators.duplicates import (
     summarize_copies,
 )
 from firmpanel.sources.paths import child, require_apart
+from firmpanel.sources.rewrites import require_settled
 from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_YEAR, replace_partitions, replace_year
 from firmpanel.sources.tables import local_table, read_years
+from firmpanel.sources.tags import with_file_tags
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +78,8 @@ def clean_year(
     """
     output_dir = output_dir or f"{child(register_dir)}_cleaned"
     require_apart(spark, register_dir, output_dir)
-    firm_months = read_years(spark, register_dir, [year])
+    require_settled(spark, register_dir)
+    firm_months = with_file_tags(read_years(spark, register_dir, [year]))
     # Rows are shuffled once, by key. Each task then writes at most twelve files.
     replace_year(deduplicate(firm_months, prefer=prefer), output_dir, year, ["month"], gather=False)
     logger.info("%d: cleaned into %s", year, output_dir)

@@ -1,9 +1,8 @@
 """From downloaded register snapshots to a stored firm-month table.
 
 The table is stored as ``year=/month=/source_tag=``. The last level lets a delivery replace its
-own rows while other deliveries for the same month stay. The ingest log lives inside the table's
-folder, hidden from readers of the table. It says for each download folder and source which
-archives were taken and which members failed.
+own rows while other deliveries for the same month stay. For a register without that level, see
+:mod:`firmpanel.plans.extension`.
 """
 
 import logging
@@ -14,28 +13,21 @@ from pyspark.sql import functions as F
 
 from firmpanel.functions.names import source_tag
 from firmpanel.operators.records import Parsed, parse_documents
-from firmpanel.schemas import INGESTED_FIRM_MONTH, LONG, STRING, schema_of
-from firmpanel.sources.archives import MEMBER, decode_archives, snapshot_archives
+from firmpanel.plans.ingest_log import log_wave, unfinished_sources
+from firmpanel.schemas import INGESTED_FIRM_MONTH
+from firmpanel.sources.archives import decode_archives, snapshot_archives
 from firmpanel.sources.documents import decode_xml_files
 from firmpanel.sources.files import list_folder
-from firmpanel.sources.paths import child, entry_names, qualified
+from firmpanel.sources.paths import qualified
 from firmpanel.sources.scratch import temporary_folder
-from firmpanel.sources.sinks import BY_SOURCE, append_rows, replace_partitions
+from firmpanel.sources.sinks import BY_SOURCE, append_rows, replace_partitions, require_layout
 from firmpanel.sources.tables import read_or_empty
 
 logger = logging.getLogger(__name__)
 
-FAILURE = schema_of(MEMBER, reason=STRING, error=STRING)
-
 # Archive bytes that are stored and logged together: the most work that a stop can undo.
 DEFAULT_WAVE_BYTES = 64 << 30
 
-# An archive without failures has one row here too, with nulls in the member's columns.
-_LOG = schema_of(
-    FAILURE, size_bytes=LONG, modified_ns=LONG, folder=STRING, folder_id=STRING, source_tag=STRING
-)
-_ARCHIVE_VERSION = ["archive", "size_bytes", "modified_ns"]
-
 
 def read_xml_folder(spark: SparkSession, input_dir: str, error_log: str) -> DataFrame:
     """Firm-months from a folder of loose XML files. Failed files are added to ``error_log``."""
@@ -65,24 +57,46 @@ def ingest_archives(
     its rows are stored. ``resume`` skips the sources whose archives are all logged unchanged.
     ``on_stored`` is told the sources of each finished wave.
     """
-    _require_source_layout(spark, register_dir)
-    folder = F.lit(qualified(spark, input_dir))
-    archives = (
-        snapshot_archives(list_folder(spark, input_dir))
-        .withColumns({"archive": F.col("name"), "source_tag": source_tag(F.col("name"))})
-        .withColumns({"folder": folder, "folder_id": F.md5(folder)})
-    )
-    pending = _unfinished(archives, register_dir) if resume else archives
+    require_layout(spark, register_dir, BY_SOURCE)
+
+    def store(rows: DataFrame) -> None:
+        replace_partitions(rows, register_dir, BY_SOURCE)
+
     taken = []
-    for sources in _waves(pending, wave_bytes):
-        _store_wave(archives.filter(F.col("source_tag").isin(sources)), register_dir)
-        logger.info("stored %d sources, %s to %s", len(sources), sources[0], sources[-1])
+    for sources in ingest_in_waves(spark, input_dir, register_dir, store, resume, wave_bytes):
         taken += sources
         if on_stored:
             on_stored(sources)
     return taken
 
 
+def ingest_in_waves(
+    spark: SparkSession,
+    input_dir: str,
+    register_dir: str,
+    store: Callable[[DataFrame], None],
+    resume: bool,
+    wave_bytes: int,
+) -> Iterator[list[str]]:
+    """Parse a wave, ``store`` its tagged firm-months, log it and yield its sources; and so on."""
+    archives = snapshot_archives(list_folder(spark, input_dir)).withColumns(
+        {
+            "archive": F.col("name"),
+            "source_tag": source_tag(F.col("name")),
+            "folder": F.lit(qualified(spark, input_dir)),
+        }
+    )
+    pending = unfinished_sources(archives, register_dir) if resume else archives
+    for sources in _waves(pending, wave_bytes):
+        wave = archives.filter(F.col("source_tag").isin(sources))
+        with temporary_folder(spark, "records") as staging_dir:
+            parsed = parse_documents(decode_archives(wave), staging_dir)
+            store(tagged_firm_months(parsed))
+        log_wave(wave, parsed.failures, register_dir)
+        logger.info("stored %d sources, %s to %s", len(sources), sources[0], sources[-1])
+        yield sources
+
+
 def tagged_firm_months(parsed: Parsed) -> DataFrame:
     """Firm-months from archives, with the delivery in place of the archive and member."""
     tagged = parsed.firm_months.withColumn("source_tag", source_tag(F.col("archive")))
@@ -95,39 +109,12 @@ def read_register(spark: SparkSession, register_dir: str) -> DataFrame:
     return read_or_empty(spark, register_dir, INGESTED_FIRM_MONTH).fillna({"source_tag": ""})
 
 
-def read_error_log(spark: SparkSession, register_dir: str) -> DataFrame:
-    """The members that failed in the latest ingest of each source from each download folder."""
-    log = read_or_empty(spark, _log_dir(register_dir), _LOG)
-    return log.filter(F.col("reason").isNotNull()).select(*FAILURE.names, "folder")
-
-
-def _log_dir(register_dir: str) -> str:
-    return child(register_dir, "_ingest", "log")
-
-
-def _require_source_layout(spark: SparkSession, register_dir: str) -> None:
-    """Refuse a table that is stored by fewer levels; adding sources would make it unreadable."""
-    folder = register_dir
-    for level in BY_SOURCE:
-        names = [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
-        if not all(name.startswith(f"{level}=") for name in names):
-            raise ValueError(f"{register_dir} is not stored by {', '.join(BY_SOURCE)}")
-        folder = child(folder, *names[:1])
-
-
 def _set_failures_aside(parsed: Parsed, error_log: str) -> DataFrame:
     failures = parsed.failures.withColumn("logged_at", F.current_timestamp())
     append_rows(failures, error_log, gather=False)
     return parsed.firm_months
 
 
-def _unfinished(archives: DataFrame, register_dir: str) -> DataFrame:
-    """All archives of the sources that have a new or changed archive."""
-    log = read_or_empty(archives.sparkSession, _log_dir(register_dir), _LOG)
-    unseen = archives.join(log, _ARCHIVE_VERSION, "left_anti")
-    return archives.join(unseen.select("source_tag").distinct(), "source_tag", "left_semi")
-
-
 def _waves(archives: DataFrame, wave_bytes: int) -> Iterator[list[str]]:
     """Group the sources into waves. A source is never split, as it is replaced as a whole."""
     wave, filled = [], 0
@@ -139,13 +126,3 @@ def _waves(archives: DataFrame, wave_bytes: int) -> Iterator[list[str]]:
         filled += size
     if wave:
         yield wave
-
-
-def _store_wave(archives: DataFrame, register_dir: str) -> None:
-    with temporary_folder(archives.sparkSession, "records") as staging_dir:
-        parsed = parse_documents(decode_archives(archives), staging_dir)
-        replace_partitions(tagged_firm_months(parsed), register_dir, BY_SOURCE)
-    log = archives.join(parsed.failures, "archive", "left").select(*_LOG.names)
-    # A correction from another folder must not erase the original's entry, or the next resumed
-    # run would take the original for new and store it over the correction.
-    replace_partitions(log, _log_dir(register_dir), ["folder_id", "source_tag"])

@@ -9,19 +9,18 @@ from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import latest_loaded
 from firmpanel.operators.periods import filter_months_of
+from firmpanel.plans.ingest_log import copy_log
 from firmpanel.schemas import CURRENT_FIRM_MONTH, has_column, require_columns
 from firmpanel.session import core_count
 from firmpanel.sources.paths import require_apart
-from firmpanel.sources.rewrites import finish_rewrites, rewrite_partitions
+from firmpanel.sources.rewrites import finish_rewrites, require_settled, rewrite_partitions
 from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_MONTH, BY_SOURCE, replace_partitions
 from firmpanel.sources.tables import read_or_empty, read_table
+from firmpanel.sources.tags import stored_tag, with_file_tags
 
 DEFAULT_FILE_BYTES = 512 << 20
 
-# How a register without source folders records the delivery that a file came from.
-_TAGGED_FILE_NAME = r"\Apart-[0-9]+_from_(.+)\.parquet\z"
-
 # Compaction moves rows in runs of this length, so that even one huge file is shared out.
 _RUN_ROWS = 10_000
 
@@ -59,9 +58,7 @@ def adopt_register(spark: SparkSession, plain_dir: str, register_dir: str) -> No
     """
     require_apart(spark, plain_dir, register_dir)
     plain = read_table(spark, plain_dir)
-    own_tag = F.col("source_tag") if has_column(plain, "source_tag") else F.lit(None)
-    file_tag = F.nullif(F.regexp_extract("_metadata.file_name", _TAGGED_FILE_NAME, 1), F.lit(""))
-    tagged = plain.withColumn("source_tag", F.coalesce(own_tag, file_tag, F.lit("adopted")))
+    tagged = plain.withColumn("source_tag", F.coalesce(stored_tag(plain), F.lit("adopted")))
     replace_partitions(tagged, register_dir, BY_SOURCE, gather=False)
 
 
@@ -74,12 +71,14 @@ def compact_register(
 ) -> DataFrame:
     """Copy a register into files of about ``file_bytes``, by year and month; return the copy.
 
-    Sources come to share files, and no month gets more files than it had. The job fails if any
+    Sources come to share files, and no month gets more files than it had. Rows keep their source
+    tags and the copy gets the ingest log, so deliveries can go on into it. The job fails if any
     month of the copy does not have the row count of the input. Declaring the ``schema`` saves a
     pass over the footers of all files.
     """
     require_apart(spark, register_dir, output_dir)
-    register = read_table(spark, register_dir, schema)
+    require_settled(spark, register_dir)
+    register = with_file_tags(read_table(spark, register_dir, schema))
     located = register.select("*", "_metadata.file_path", "_metadata.file_size")
     months = materialize(_plan_files(located, file_bytes))
     run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _RUN_ROWS))
@@ -95,6 +94,7 @@ def compact_register(
     replace_partitions(gathered, output_dir, BY_MONTH, gather=False)
     compacted = read_or_empty(spark, output_dir, register.schema)
     _require_same_counts(months, compacted)
+    copy_log(spark, register_dir, output_dir)
     return compacted
 
 

@@ -1,9 +1,9 @@
-"""Replacing partitions with rows that were computed from those same partitions.
+"""Replacing partitions or files with rows that were computed from those same partitions or files.
 
 Spark swaps a partition by removing the old folder and then renaming the new one. For a merge, a
 stop between the two would lose rows that no rerun could bring back. The merged rows are therefore
 written, once, beside the table and then renamed into place; the next run completes any swap that
-was cut short. The folders that they replace are kept under ``_replaced`` until you remove them.
+was cut short. What they replace is kept under ``_replaced`` until you remove it.
 """
 
 import uuid
@@ -12,35 +12,84 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmpanel.sources.paths import child, entry_names, exists, hadoop_path, move, touch
+from firmpanel.schemas import STRING, schema_of
+from firmpanel.sources.paths import (
+    child,
+    entry_names,
+    exists,
+    hadoop_path,
+    move,
+    touch,
+    visible_names,
+)
 from firmpanel.sources.sinks import append_rows, partition_folders
+from firmpanel.sources.tables import read_table
 
 _PENDING, _REPLACED = "_pending", "_replaced"
+_FILES = schema_of(path=STRING)
 
 
 def finish_rewrites(spark: SparkSession, root: str, by: Sequence[str]) -> None:
     """Complete a rewrite that an earlier run left unfinished. Every writer does this first."""
-    for rewrite in entry_names(spark, child(root, _PENDING)):
-        if exists(spark, child(root, _PENDING, rewrite, "ready")):
-            _swap_in(spark, rewrite, root, by)
+    for rewrite in _unfinished(spark, root):
+        _swap_in(spark, rewrite, root, by)
+
+
+def require_settled(spark: SparkSession, root: str) -> None:
+    """Refuse to copy a table in the middle of a swap, when some of its rows are out of sight."""
+    if _unfinished(spark, root):
+        raise ValueError(f"a write to {root} was interrupted; run that job again first")
 
 
 def rewrite_partitions(merged: DataFrame, root: str, by: Sequence[str]) -> None:
     """Replace the partitions for which ``merged`` has rows."""
+    _rewrite(merged, None, root, by)
+
+
+def rewrite_files(merged: DataFrame, obsolete: DataFrame, root: str, by: Sequence[str]) -> None:
+    """Add ``merged`` in place of the ``obsolete`` files, a column of paths relative to ``root``.
+
+    All other files stay as they are, also within the same partitions.
+    """
+    _rewrite(merged, obsolete.toDF(*_FILES.names), root, by)
+
+
+def _rewrite(merged: DataFrame, obsolete: DataFrame | None, root: str, by: Sequence[str]) -> None:
     spark = merged.sparkSession
     rewrite = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     pending = child(root, _PENDING, rewrite)
     append_rows(merged, child(pending, "rows"), by)
+    if obsolete is not None:
+        append_rows(obsolete, child(pending, "obsolete"), gather=False)
     touch(spark, child(pending, "ready"))
     _swap_in(spark, rewrite, root, by)
-    # This call made the folder, and only markers are left in it.
+    # This call made the folder, and none of the table's rows are left in it.
     filesystem, location = hadoop_path(spark, pending)
     filesystem.delete(location, True)
 
 
+def _unfinished(spark: SparkSession, root: str) -> list[str]:
+    def is_marked(rewrite: str, marker: str) -> bool:
+        return exists(spark, child(root, _PENDING, rewrite, marker))
+
+    rewrites = entry_names(spark, child(root, _PENDING))
+    return [name for name in rewrites if is_marked(name, "ready") and not is_marked(name, "done")]
+
+
 def _swap_in(spark: SparkSession, rewrite: str, root: str, by: Sequence[str]) -> None:
-    rows = child(root, _PENDING, rewrite, "rows")
-    for partition in partition_folders(spark, rows, by):
-        if exists(spark, child(root, *partition)):
-            move(spark, child(root, *partition), child(root, _REPLACED, rewrite, *partition))
-        move(spark, child(rows, *partition), child(root, *partition))
+    """Each step is one rename, and a second attempt skips those that the first has made."""
+    rows, obsolete, done = (child(root, _PENDING, rewrite, x) for x in ("rows", "obsolete", "done"))
+
+    def set_aside(*path: str) -> None:
+        if exists(spark, child(root, *path)):
+            move(spark, child(root, *path), child(root, _REPLACED, rewrite, *path))
+
+    new = partition_folders(spark, rows, by)
+    if exists(spark, obsolete):
+        for (path,) in read_table(spark, obsolete, _FILES).toLocalIterator():
+            set_aside(path)
+        new = [(*path, name) for path in new for name in visible_names(spark, child(rows, *path))]
+    for path in new:
+        set_aside(*path)
+        move(spark, child(rows, *path), child(root, *path))
+    touch(spark, done)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from firmpanel.operators.records import parse_documents
-from firmpanel.plans.ingest import DEFAULT_WAVE_BYTES, FAILURE, tagged_firm_months
+from firmpanel.plans.ingest import DEFAULT_WAVE_BYTES, tagged_firm_months
+from firmpanel.plans.ingest_log import FAILURE
 from firmpanel.schemas import INGESTED_FIRM_MONTH
 from firmpanel.sources.archives import decode_archives
 from firmpanel.sources.paths import child

@@ -5,7 +5,8 @@ import pytest
 from firmpanel.plans import ingest
 from firmpanel.plans.duplicates import audit_duplicates
 from firmpanel.plans.firm_years import archives_to_firm_years
-from firmpanel.plans.ingest import ingest_archives, read_error_log, read_register
+from firmpanel.plans.ingest import ingest_archives, read_register
+from firmpanel.plans.ingest_log import read_error_log
 from firmpanel.sources.sinks import BY_MONTH, replace_partitions
 from tests.builders import (
     archive,

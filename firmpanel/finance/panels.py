@@ -39,13 +39,14 @@ def balanced_panel(firm_months: DataFrame, cohort: DataFrame, years: Iterable[in
 
 
 def linked_firm_years(firm_years: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Every firm-year of the register with the figures and stability measures of its statement.
+    """Every firm-year of the register with its statement's section, figures and measures.
 
     ``has_statement`` is false, and the figures are null, unless it has exactly one in the cohort.
     """
     figures = unambiguous_statements(cohort).select(
         *FIRM_YEAR_KEY,
         F.lit(True).alias("has_statement"),
+        "okved_section",
         *(F.col(line).alias(name) for line, name in _HEADLINE_FIGURES.items()),
         *(
             F.when(F.col("line_1600") > 0, measure).alias(name)

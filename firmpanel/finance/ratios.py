@@ -10,6 +10,15 @@ from firmpanel.operators.statements import unambiguous_statements
 from firmpanel.schemas import FIRM_YEAR_KEY
 from firmpanel.sources.scratch import materialize
 
+STABILITY_RATIOS = (
+    "equity_ratio",
+    "debt_ratio",
+    "current_ratio",
+    "own_funds_ratio",
+    "return_on_assets",
+    "interest_cover",
+)
+
 
 def stability_measures() -> dict[str, Column]:
     """The usual ratios of a statement, null where the divisor is not positive, and its type.

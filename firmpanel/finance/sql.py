@@ -57,7 +57,8 @@ QUALIFY count(*) OVER (PARTITION BY inn) = 6
 LINKED_FIRM_YEARS = f"""
 SELECT * REPLACE (coalesce(has_statement, false) AS has_statement)
 FROM ({FIRM_YEAR_ROLLUP})
-LEFT JOIN (SELECT * FROM (SELECT inn, year, true AS has_statement, {_FIGURES} FROM ({_UNAMBIGUOUS}))
+LEFT JOIN (SELECT * FROM (SELECT inn, year, true AS has_statement, okved_section, {_FIGURES}
+                          FROM ({_UNAMBIGUOUS}))
            LEFT JOIN ({FINANCIAL_RATIOS}) USING (inn, year)) USING (inn, year)
 """
 

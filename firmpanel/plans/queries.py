@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmpanel.operators.periods import filter_years
-from firmpanel.plans import extracts, firm_years, maintenance, statements
+from firmpanel.plans import extracts, firm_years, maintenance, repair, statements, support_study
 from firmpanel.sources.scratch import new_folder
 from firmpanel.sources.sinks import replace_year
 from firmpanel.sources.tables import read_years
@@ -70,3 +70,16 @@ def stratified_firm_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A tenth of the firms of every region, whose monthly histories are stored with them."""
     firm_months = Tables(spark, tables_dir).firm_months
     return extracts.store_firm_sample(firm_months, new_folder(spark, "sample"), 10, SEED)
+
+
+def repair_firm_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The irregular taxpayer numbers and their firms; the repaired register is stored with them."""
+    inputs = map(Tables(spark, tables_dir).path, ["firm_months", "annual_statements"])
+    return repair.repair_register(spark, *inputs, new_folder(spark, "repair")).irregular_ids
+
+
+def run_support_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The matched effects of support on six stability ratios, in each year before and after it."""
+    names = ["firm_months", "annual_statements", "support_grants"]
+    inputs = map(Tables(spark, tables_dir).path, names)
+    return support_study.run_support_study(spark, *inputs, new_folder(spark, "study")).effects

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmpanel.operators.rollup import firm_year_rollup
 from firmpanel.study import Tables
-from firmpanel.support import differences, matching, treatment
+from firmpanel.support import differences, matching, reach, treatment
 from firmpanel.support.bootstrap import effect_bootstrap
+from firmpanel.support.comparability import covariate_balance
+from firmpanel.support.exit_hazard import exit_hazard
 from firmpanel.support.firm_effects import effects_by_firm
 from firmpanel.support.fixed_effects import fixed_effects_estimate
 from firmpanel.support.synthetic_control import synthetic_controls
@@ -61,3 +64,21 @@ def support_synthetic_control(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each supported industry and cohort beside a mix of controls that tracks its past."""
     tables = Tables(spark, tables_dir)
     return synthetic_controls(tables.panel, tables.grants, tables.firm_months)
+
+
+def support_covariate_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How supported firms and controls differed beforehand, with and without each matching."""
+    tables = Tables(spark, tables_dir)
+    return covariate_balance(tables.panel, tables.grants)
+
+
+def support_exit_hazard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How support, size and equity change the monthly risk of leaving the register for good."""
+    tables = Tables(spark, tables_dir)
+    return exit_hazard(tables.firm_months, tables.panel, tables.grants)
+
+
+def support_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many firms receive support, how much and how unevenly, by region, size and industry."""
+    tables = Tables(spark, tables_dir)
+    return reach.support_reach(firm_year_rollup(tables.firm_months), tables.grants)

@@ -1,6 +1,6 @@
 """What this package's queries return, stated in DuckDB's SQL. The tests compare the two."""
 
-from firmpanel.operators.sql import PANEL
+from firmpanel.operators.sql import FIRM_YEAR_ROLLUP, PANEL
 
 PANEL_WITH_SUPPORT = f"""
 SELECT * FROM ({PANEL})
@@ -70,3 +70,57 @@ SELECT support_year, year, year - support_year AS event_time, t.n AS n_treated,
        t.mean - c.mean AS effect, sqrt(t.variance / t.n + c.variance / c.n) AS std_error
 FROM changes t JOIN changes c USING (support_year, year) WHERE t.treated AND NOT c.treated
 """
+
+SUPPORT_COVARIATE_BALANCE = f"""
+WITH cases AS (
+    SELECT inn, year, support_year IS NOT NULL AS treated, ln(line_1600) AS log_assets,
+           equity_ratio, line_2110 AS revenue, line_2400 AS net_profit, age::DOUBLE AS age
+    FROM ({PANEL_WITH_SUPPORT}) WHERE support_year IS NULL OR year = support_year - 1),
+weights AS (
+    SELECT 'unmatched' AS design, inn, year, 1::DOUBLE AS weight FROM cases
+    UNION ALL SELECT 'strata', inn, year, weight FROM ({SUPPORT_STRATA_WEIGHTS})
+    UNION ALL SELECT 'nearest', inn, year, count(*)
+    FROM (SELECT unnest([inn, control_inn]) AS inn, support_year - 1 AS year
+          FROM ({SUPPORT_NEAREST_CONTROL}) WHERE control_inn IS NOT NULL)
+    GROUP BY ALL),
+observed AS (
+    UNPIVOT (FROM cases JOIN weights USING (inn, year))
+    ON log_assets, equity_ratio, revenue, net_profit, age INTO NAME covariate VALUE x),
+spreads AS (
+    SELECT covariate, sqrt(avg(variance)) AS spread
+    FROM (SELECT covariate, treated, var_pop(x) AS variance, min(x) < max(x) AS varies
+          FROM observed WHERE design = 'unmatched' GROUP BY ALL)
+    GROUP BY covariate HAVING bool_or(varies)),
+shares AS (
+    SELECT *, sum(weight * treated::INT) OVER so_far / sum(weight) FILTER (treated) OVER whole
+              - sum(weight * (NOT treated)::INT) OVER so_far
+                / sum(weight) FILTER (NOT treated) OVER whole AS gap
+    FROM observed WINDOW whole AS (PARTITION BY design, covariate), so_far AS (whole ORDER BY x))
+SELECT design, covariate, count(*) FILTER (treated) AS n_treated,
+       count(*) FILTER (NOT treated) AS n_control,
+       sum(weight * x) FILTER (treated) / sum(weight) FILTER (treated) AS treated_mean,
+       sum(weight * x) FILTER (NOT treated) / sum(weight) FILTER (NOT treated) AS control_mean,
+       (treated_mean - control_mean) / max(spread) AS std_difference, max(abs(gap)) AS max_share_gap
+FROM shares LEFT JOIN spreads USING (covariate)
+GROUP BY design, covariate HAVING n_treated > 0 AND n_control > 0
+"""
+
+SUPPORT_REACH = f"""
+WITH received AS ({SUPPORT_BY_FIRM_YEAR}),
+firms AS (
+    SELECT year, unnest(['region', 'category', 'industry', 'all']) AS dimension,
+           unnest([region, prefer_category, left(main_okved, 2), NULL]) AS group_value,
+           first_support_year, coalesce(amount, 0) AS amount, greatest(amount, 0)::DOUBLE AS kept
+    FROM ({FIRM_YEAR_ROLLUP}) LEFT JOIN received USING (inn, year)),
+placed AS (
+    SELECT *, 2 * row_number() OVER (whole ORDER BY kept) - count(*) OVER whole - 1 AS lead
+    FROM firms WINDOW whole AS (PARTITION BY year, dimension, group_value))
+SELECT year, dimension, group_value, count(*) AS n_firms, count(first_support_year) AS n_recipients,
+       count(*) FILTER (first_support_year = year) AS n_first_time, sum(amount) AS amount,
+       sum(amount)::DOUBLE / max(total) AS amount_share,
+       sum(lead * kept) / nullif(count(*) * sum(kept), 0) AS gini
+FROM placed
+LEFT JOIN (SELECT year, sum(amount)::DOUBLE AS total FROM received GROUP BY year HAVING total > 0)
+  USING (year)
+GROUP BY year, dimension, group_value
+"""

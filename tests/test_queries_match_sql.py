@@ -19,7 +19,7 @@ WITHOUT_SQL = set(
     reconcile_archives record_funnel approx_distinct_firms approx_frequent_values
     approx_line_quantiles support_effect_bootstrap support_effect_by_firm support_fixed_effects
     support_synthetic_control exit_risk_model firm_segments impute_headcount statement_outlier_model
-    support_propensity
+    support_propensity support_exit_hazard
     """.split()
 )
 

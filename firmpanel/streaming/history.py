@@ -6,6 +6,7 @@ not much larger. So a batch opens a number of folders, and a row is copied a num
 grows only with the logarithm of the history. Runs are hidden from readers of the table.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from firmpanel.operators.joins import join_lookup
 from firmpanel.schemas import LONG, schema_of
 from firmpanel.sources.paths import child, entry_names, hadoop_path, stored_bytes
-from firmpanel.sources.sinks import replace_partitions
+from firmpanel.sources.sinks import partition_folders, replace_partitions
 from firmpanel.sources.tables import empty_table
 from firmpanel.streaming.batches import BatchTable
 
@@ -64,10 +65,8 @@ class BatchHistory:
 
     def of_firms_in(self, rows: DataFrame, before: int) -> DataFrame:
         """What the batches ``before`` one stored for the firms and partitions of ``rows``."""
-        spark, by = rows.sparkSession, self._table.by
-        touched = rows.select(*by).distinct().collect() if by else [()]
-        partitions = [tuple(map("{}={}".format, by, values)) for values in touched]
-        stored = {partition: self._list(spark, partition, before) for partition in partitions}
+        spark = rows.sparkSession
+        stored = {key: self._list(spark, key, before) for key in self._partitions_of(rows)}
         due = [key for key, found in stored.items() if len(found.batches) >= BATCHES_PER_MERGE]
         if due:
             self._merge(spark, {key: self._worth_merging(spark, key, stored[key]) for key in due})
@@ -81,7 +80,37 @@ class BatchHistory:
             return earlier.filter(named | F.isnull("inn") if (None,) in few else named)
         return join_lookup(earlier, firms, ["inn"], "left_semi")
 
-    def _list(self, spark: SparkSession, partition: _Partition, before: int) -> _Stored:
+    def condense(self, rows: DataFrame, through: int) -> None:
+        """Keep the partitions of ``rows`` cheap to :meth:`read`, once batch ``through`` is written.
+
+        A partition becomes a single run when all that follows its first folder is half as large as
+        that folder. So obsolete rows stay a minority, and merging costs a fixed multiple of what
+        the batches write. A replay of the batch must write the same rows.
+        """
+        spark, due = rows.sparkSession, {}
+        for partition in self._partitions_of(rows):
+            found = self._list(spark, partition, through + 1)
+            folders = [self._run_folder(partition, run) for run in found.runs]
+            folders += [self._batch_folder(partition, batch) for batch in found.batches]
+            sizes = [stored_bytes(spark, folder) for folder in folders]
+            if found.batches and 2 * sum(sizes[1:]) >= sizes[0]:
+                due[partition] = found
+            elif len(found.batches) >= BATCHES_PER_MERGE:
+                due[partition] = self._worth_merging(spark, partition, found)
+        if due:
+            self._merge(spark, due)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table, from its runs and the batches that no run has taken in yet."""
+        partitions = partition_folders(spark, self._table.root, self._table.by)
+        return self._read(spark, {key: self._list(spark, key, math.inf) for key in partitions})
+
+    def _partitions_of(self, rows: DataFrame) -> list[_Partition]:
+        by = self._table.by
+        touched = rows.select(*by).distinct().collect() if by else [()]
+        return [tuple(map("{}={}".format, by, values)) for values in touched]
+
+    def _list(self, spark: SparkSession, partition: _Partition, before: float) -> _Stored:
         def values(root: str, column: str) -> list[str]:
             names = entry_names(spark, child(root, *partition))
             return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]

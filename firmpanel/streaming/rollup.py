@@ -1,15 +1,17 @@
 """Keeping the firm-year table current while monthly rows stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmpanel.operators.duplicates import deduplicate
 from firmpanel.operators.joins import join_lookup
 from firmpanel.operators.rollup import profile_months, rollup_profiles
 from firmpanel.schemas import FIRM_YEAR, FIRM_YEAR_KEY
 from firmpanel.sources.paths import child
 from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_YEAR
-from firmpanel.streaming.batches import BatchTable, latest_versions, start
+from firmpanel.streaming.batches import BatchTable, start
 from firmpanel.streaming.history import BatchHistory
 
 _UNUSED_COLUMNS = ("other_okved", "source_tag", "loaded_at")
@@ -22,10 +24,11 @@ def start_rollup(
 
     Each batch leaves its profiles, and a touched firm-year is finished afresh from all its
     profiles. Monthly rows are read only once, and a replayed batch is not counted twice.
+    Superseded versions are merged away, so a reader scans little more than one of each firm-year.
     """
     schema = profile_months(firm_months).schema
     profiles = BatchTable(child(output_dir, "profiles"), schema, BY_YEAR)
-    history = BatchHistory(profiles)
+    history, current = BatchHistory(profiles), _current(output_dir)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = materialize(profile_months(batch))
@@ -34,6 +37,7 @@ def start_rollup(
         earlier = join_lookup(earlier, touched, FIRM_YEAR_KEY, "left_semi")
         profiles.write(new, batch_id)
         _versions(output_dir).write(rollup_profiles(earlier.unionByName(new)), batch_id)
+        current.condense(new, through=batch_id)
 
     # Columns are not pruned across foreachBatch, so the unused ones are dropped before it.
     return start(firm_months.drop(*_UNUSED_COLUMNS), revise, output_dir, every)
@@ -41,8 +45,16 @@ def start_rollup(
 
 def read_rollup(spark: SparkSession, output_dir: str) -> DataFrame:
     """The firm-year table that :func:`start_rollup` maintains."""
-    return latest_versions(_versions(output_dir).read(spark), FIRM_YEAR_KEY)
+    return _latest(_current(output_dir).read(spark)).drop("batch")
 
 
 def _versions(output_dir: str) -> BatchTable:
     return BatchTable(child(output_dir, "firm_year_versions"), FIRM_YEAR, BY_YEAR)
+
+
+def _current(output_dir: str) -> BatchHistory:
+    return BatchHistory(_versions(output_dir), condense=_latest)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return deduplicate(versions, FIRM_YEAR_KEY, prefer=[F.desc("batch")])

@@ -2,7 +2,9 @@
 
 import os
 from datetime import date
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -190,6 +192,20 @@ def test_cost_of_a_batch_does_not_follow_the_history(spark, tmp_path, monkeypatc
     assert len(list((output / "profiles/_runs/year=2024").iterdir())) <= 3
     expected = firm_year_rollup(register(spark, *(row for rows in batches for row in rows)))
     assert_rows(rollup.read_rollup(spark, str(output)), rows_of(expected))
+    assert versions_scanned(spark, output) <= 510
+
+
+def versions_scanned(spark, output):
+    files = rollup.read_rollup(spark, str(output)).inputFiles()
+    return sum(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in files)
+
+
+def test_reading_scans_one_version_when_every_batch_revises_all_firms(spark, tmp_path):
+    batches = [[month(str(n), 2024, number) for n in range(200)] for number in range(1, 7)]
+    drain(rollup.start_rollup(trickle(spark, tmp_path / "inbox", batches), str(tmp_path / "out")))
+    assert versions_scanned(spark, tmp_path / "out") == 200
+    spans = rollup.read_rollup(spark, str(tmp_path / "out")).select("first_month", "last_month")
+    assert_rows(spans, [(1, 6)] * 200)
 
 
 def test_changes_are_still_corrected_after_their_notices_were_merged(spark, tmp_path):

@@ -15,17 +15,16 @@ from firmpanel.operators.periods import filter_years
 from firmpanel.operators.sampling import lookup_firm_year, rollup_spot_check
 from firmpanel.plans.conform import conform_year
 from firmpanel.plans.duplicates import audit_duplicates, clean_year
+from firmpanel.plans.extension import extend_register
 from firmpanel.plans.extracts import store_firm_sample
 from firmpanel.plans.firm_years import archives_to_firm_years, build_firm_years, refresh_firm_years
-from firmpanel.plans.ingest import (
-    DEFAULT_WAVE_BYTES,
-    ingest_archives,
-    read_error_log,
-    read_register,
-)
+from firmpanel.plans.ingest import DEFAULT_WAVE_BYTES, ingest_archives, read_register
+from firmpanel.plans.ingest_log import read_error_log
 from firmpanel.plans.maintenance import adopt_register, compact_register, upsert_firm_months
 from firmpanel.plans.preprocessing import STAGES, run_preprocessing
+from firmpanel.plans.repair import repair_register
 from firmpanel.plans.statements import prepare_statements
+from firmpanel.plans.support_study import run_support_study
 from firmpanel.quality.register import source_counts
 from firmpanel.schemas import GRANT, LOADED_FIRM_MONTH, WIDE_FIRM_MONTH
 from firmpanel.session import build_session
@@ -81,6 +80,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_error_log(spark, args.register)
 
 
+def _extend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ingest into a register in plain month folders, and show the members that failed."""
+    loaded_at = args.loaded_at or datetime.now(timezone.utc)
+    options = {"resume": args.resume, "wave_bytes": int(args.wave_gib * _GIB)}
+    extend_register(spark, args.downloads, args.register, loaded_at, **options)
+    return read_error_log(spark, args.register)
+
+
 def _sources(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what each delivery has contributed to each month of the register."""
     return source_counts(read_register(spark, args.register)).orderBy("source_tag", "year", "month")
@@ -103,6 +110,18 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
         clean_year(spark, args.register, year, args.output)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the register with padded and shortened taxpayer numbers given back to their firms."""
+    repair = repair_register(spark, args.register, args.statements, args.output)
+    return repair.irregular_ids.orderBy("n_rows", "inn", ascending=[False, True])
+
+
+def _study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Link register, statements and grants, match firms, and estimate the effects of support."""
+    study = run_support_study(spark, args.register, args.statements, args.grants, args.output)
+    return study.effects.orderBy("measure", "event_time")
+
+
 def _statements(spark: SparkSession, args: Namespace) -> None:
     """Store the statement cohort by year."""
     prepare_statements(spark, args.statements, args.output, args.years)
@@ -241,14 +260,19 @@ def _parser() -> argparse.ArgumentParser:
     }
     sources = {"nargs": "+", "required": True, "help": "source tags of the new deliveries"}
     loaded_at = {"type": instant, "help": "the time of a load that has no loaded_at column"}
+    loaded_now = {"type": instant, "help": "the load time of the new rows; default: now"}
+    waves = {"resume": resume, "wave_gib": wave_gib}
     queries = ready_made_queries()
 
     command(_downloads, "downloads")
-    command(_ingest, "downloads", "register", resume=resume, wave_gib=wave_gib)
+    command(_ingest, "downloads", "register", **waves)
+    command(_extend, "downloads", "register", loaded_at=loaded_now, **waves)
     command(_sources, "register")
     command(_conform, "export", "output", years=years)
     command(_audit, "register", years=years, report={"help": "folder for the rows and the summary"})
     command(_clean, "register", years=years, output={"help": "default: REGISTER_cleaned"})
+    command(_repair, "register", "statements", "output")
+    command(_study, "register", "statements", "grants", "output")
     command(_statements, "statements", "output", years=years)
     command(
         _preprocess,

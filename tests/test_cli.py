@@ -43,6 +43,23 @@ def test_ingested_register_can_be_upserted_with_a_load_time(spark, tmp_path, run
     assert_rows(current.select("inn", "loaded_at"), [("007", utc(2024, 1, 11))])
 
 
+def test_compact_register_is_extended(tmp_path, run):
+    first = put_files(tmp_path / "first", {"a.zip": snapshot(record("007"))})
+    later = put_files(tmp_path / "later", {"a.zip": snapshot(record("008"), record("009"))})
+    run("extend", first, tmp_path / "register")
+    run("compact", tmp_path / "register", tmp_path / "compact")
+    run("extend", later, tmp_path / "compact", "--loaded-at", "2024-02-11")
+    assert "|a|2024|1|2|2|" in run("sources", tmp_path / "compact")
+
+
+def test_study_runs_on_a_repaired_register(sample_tables, tmp_path, run):
+    names = ("firm_months", "annual_statements", "support_grants")
+    register, statements, grants = (f"{sample_tables}/{name}.parquet" for name in names)
+    assert "|firm_inn|" in run("repair", register, statements, tmp_path / "repair")
+    shown = run("study", tmp_path / "repair/register", statements, grants, tmp_path / "study")
+    assert "|current_ratio|0|" in shown
+
+
 def test_ready_made_query_can_be_stored(spark, sample_tables, tmp_path, run):
     assert "n_cohort" in run("query", "cohort_funnel", sample_tables, "--output", tmp_path / "out")
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()

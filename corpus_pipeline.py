@@ -2,13 +2,14 @@
 
 Each stage gets all that the one before it kept. Its result is stored as Parquet in the shared work
 folder and read again, so a lost executor never sends the job back past the current stage. A run
-removes a stage's working tables when that stage ends, and the stages' results when the last ends.
+removes a stage's working tables when that stage ends, and its result when the next one ends.
 
 All stages take null and repeated ids, texts of any length and empty tables. All but the last pass
 every column on unchanged, whatever its name.
 """
 
 import logging
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from firmpanel.llm.near_duplicates import drop_near_duplicates
 from firmpanel.llm.queries import WEIGHT_CYCLE, read_benchmark, read_documents, store_and_index
 from firmpanel.llm.tables import whole_text
 from firmpanel.sources.paths import child, require_unused
-from firmpanel.sources.scratch import cleaning_up, new_folder
+from firmpanel.sources.scratch import cleaning_up, new_folder, temporary_folder
 from firmpanel.sources.sinks import write_new_table
 
 logger = logging.getLogger(__name__)
@@ -101,10 +102,14 @@ def run(
         keep_known_languages: partial(keep_known_languages, model=language_model),
         write_tokens: partial(write_tokens, folder=child(output_dir, "tokens")),
     }
-    docs = read_documents(spark, sf_dir)
-    with cleaning_up(spark):
+    docs, index_dir = read_documents(spark, sf_dir), child(output_dir, "index")
+    with ExitStack() as predecessor:
         for name, stage in STAGES:
-            folder = child(output_dir, "index") if stage is write_tokens else new_folder(spark, name)
-            with cleaning_up(spark):
-                docs = write_new_table(given.get(stage, stage)(spark, docs, sf_dir), folder)
+            with ExitStack() as own:
+                folder = own.enter_context(temporary_folder(spark, name))
+                with cleaning_up(spark):
+                    result = given.get(stage, stage)(spark, docs, sf_dir)
+                    docs = write_new_table(result, index_dir if stage is write_tokens else folder)
+                predecessor.close()
+                predecessor.push(own.pop_all())
     return docs

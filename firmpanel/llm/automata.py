@@ -51,7 +51,9 @@ class Acceptor:
         """For every arc that leaves one of ``states``: which of them, and the arc."""
         return expand(self.bounds[states], self.degrees[states])
 
-    def arcs_reading(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def arcs_reading(
+        self, states: np.ndarray, symbols: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``states`` can read the symbol beside them, and by which arc."""
         wanted = states * _N_SYMBOLS + symbols
         arcs = np.searchsorted(self._keys[:-1], wanted)
@@ -127,7 +129,9 @@ def one_edit_pairs(acceptor: Acceptor) -> np.ndarray:
     return np.hstack([edited[:, :0], *accepted])[[_LEFT + 1, _RIGHT + 1, _EDIT_POSITION]]
 
 
-def _trie(words: pa.Array | pa.ChunkedArray, first_words: np.ndarray) -> tuple[Acceptor, np.ndarray]:
+def _trie(
+    words: pa.Array | pa.ChunkedArray, first_words: np.ndarray
+) -> tuple[Acceptor, np.ndarray]:
     """The acceptor with a state for every prefix, and each state's longest way to a final one."""
     codes, bounds = code_points(words)
     text = np.insert(codes.astype(np.int64) + 1, bounds[1:], _END)

@@ -56,7 +56,7 @@ def index_benchmark(benchmark: DataFrame, rule: OverlapRule) -> BenchmarkIndex:
 
 
 def benchmark_coverage(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Each distinct item's ``item_id``, its ``n_words``, and how it can be ``found`` by the rule."""
+    """Each distinct item's ``item_id``, its ``n_words``, and how it can be ``found``."""
     n_words = F.size("words")
     found = (
         F.when(n_words == 0, "never")

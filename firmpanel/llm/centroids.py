@@ -61,9 +61,10 @@ class Centroids:
         """
         features, counts = count_ngrams(texts, len(self._idf).bit_length() - 1)
         vectors, n_ngrams = counts * self._idf[features], counts.sum(axis=1)
-        products, step = np.zeros((len(texts), len(self._spreads))), self._features_at_once
-        for start in range(0, len(features), step):
-            products += vectors[:, start : start + step] @ self._dense(features[start : start + step])
+        products = np.zeros((len(texts), len(self._spreads)))
+        step = _DENSE_WEIGHTS // len(self._spreads) + 1
+        for some in (slice(start, start + step) for start in range(0, len(features), step)):
+            products += vectors[:, some] @ self._dense(features[some])
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         cosines = np.round(products / np.maximum(lengths, 1)[:, None], _DIGITS)
         best, cosine = cosines.argmax(axis=1), np.minimum(cosines.max(axis=1), 1)
@@ -73,11 +74,8 @@ class Centroids:
             "cosine": cosine,
             "adjusted": cosine * (1 + self._spreads[best] / np.maximum(n_ngrams, 1)),
         }
-        return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(n_ngrams == 0))
-
-    @property
-    def _features_at_once(self) -> int:
-        return _DENSE_WEIGHTS // len(self._spreads) + 1
+        letterless = pa.array(n_ngrams == 0)
+        return pa.StructArray.from_arrays(fields.values(), list(fields), mask=letterless)
 
     def _dense(self, features: np.ndarray) -> np.ndarray:
         rows, entries = expand(self._starts[features], self._sizes[features])

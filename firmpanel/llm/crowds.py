@@ -42,13 +42,15 @@ def prefix_groups(
         name = F.xxhash64("token", F.lit(number)).alias("group")
         return F.struct(name, is_probe.alias("is_probe"), is_member.alias("is_member"))
 
-    def reaches(least_slack: str) -> Column:
-        return slack + F.col(least_slack) <= allowed
+    def reaches(kind: str) -> Column:
+        return F.coalesce(slack + F.col(kind) <= allowed, F.lit(False))
 
     # Of two similar texts one is tight, and of two labels one is outside the token's main label.
+    # Either one text is both, or a loose text from outside meets a tight one of the main label.
+    loose_probe = outside & ~tight & reaches("tight_inside")
     groups = F.array(
-        group(0, outside & tight, reaches("least_outside") & (F.col("least_outside") <= allowed / 2)),
-        group(1, outside & ~tight & reaches("least_main"), ~outside & tight & reaches("least_loose")),
+        group(0, is_probe=outside & tight, is_member=reaches("tight_outside")),
+        group(1, is_probe=loose_probe, is_member=~outside & reaches("loose_outside")),
     )
     return (
         join_lookup(prefixes, _mixed_tokens(prefixes, tight), ["token"], counted_in="size")
@@ -95,27 +97,24 @@ def _prefixes(texts: DataFrame, shingle_words: int, threshold: float) -> DataFra
 
 
 def _mixed_tokens(prefixes: DataFrame, tight: Column) -> DataFrame:
-    """The tokens with several labels: the ``main`` one, and the least slack of each kind of text."""
+    """Each token with several labels: the ``main`` one, and each kind of text's least slack."""
     labels = stored(
         prefixes.groupBy("token", "label").agg(
             F.count("*").alias("size"),
-            F.min("slack").alias("least"),
-            F.min(F.when(tight, float("inf")).otherwise(F.col("slack"))).alias("loose"),
+            F.min(F.when(tight, F.col("slack"))).alias("tight"),
+            F.min(F.when(~tight, F.col("slack"))).alias("loose"),
         )
     )
-    mains = (
-        labels.groupBy("token")
-        .agg(F.count("*").alias("n_labels"), F.max(F.struct("size", "label"))["label"].alias("main"))
-        .filter(F.col("n_labels") > 1)
-    )
+    main = F.max(F.struct("size", "label"))["label"].alias("main")
+    mains = labels.groupBy("token").agg(main, F.count("*").alias("n_labels"))
     outside = F.col("label") != F.col("main")
     return (
-        join_lookup(labels, mains, ["token"], counted_in="n_labels")
+        join_lookup(labels, mains.filter(F.col("n_labels") > 1), ["token"], counted_in="n_labels")
         .groupBy("token", "main")
         .agg(
             F.sum("size").alias("size"),
-            F.min(F.when(~outside, F.col("least"))).alias("least_main"),
-            F.min(F.when(outside, F.col("least"))).alias("least_outside"),
-            F.min(F.when(outside, F.col("loose"))).alias("least_loose"),
+            F.min(F.when(~outside, F.col("tight"))).alias("tight_inside"),
+            F.min(F.when(outside, F.col("tight"))).alias("tight_outside"),
+            F.min(F.when(outside, F.col("loose"))).alias("loose_outside"),
         )
     )

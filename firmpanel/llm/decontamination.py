@@ -96,7 +96,9 @@ def _needed(rule: OverlapRule) -> Column:
     return F.least("item_words", F.lit(rule.min_matches))
 
 
-def _verified(hits: DataFrame, suspects: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verified(
+    hits: DataFrame, suspects: DataFrame, items: DataFrame, rule: OverlapRule
+) -> DataFrame:
     """The alignments among ``hits`` that hold an overlap; the item starts at word ``shift``."""
     shift, matches, needed = F.col("shift").cast("int"), F.col("matches"), _needed(rule)
     doc_from, item_from = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))

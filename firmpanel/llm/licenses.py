@@ -154,7 +154,8 @@ def _best_of_rivals(matches: DataFrame, templates: Labelled, threshold: float) -
     fit = F.round((2 * F.col("containment") - 1) * of_template(list(map(len, words))))
     # In these steps, any block with a part of a notice is next to one that has all of it.
     step = F.floor(F.col("start") / of_template([widest[own] for own in families]))
-    close_by = Window.partitionBy("row_key", of_template(families)).orderBy(step).rangeBetween(-1, 1)
+    rivals = Window.partitionBy("row_key", of_template(families))
+    close_by = rivals.orderBy(step).rangeBetween(-1, 1)
     best = matches.withColumn("is_best", fit == F.max(fit).over(close_by)).filter("is_best")
     return best.select("row_key", "label", "containment", "start")
 

@@ -7,7 +7,7 @@ Every similar pair of a bucket ends up in one class, although pairs are never li
    connects a group of near copies of any size in linear time.
 2. Where a bucket then still holds several classes, the members outside its largest class are
    compared with the rest. If they are many, as with pages from one template, the bucket is a
-   *crowd*. :mod:`firmpanel.llm.crowds` finds the similar texts of all crowds by their rare shingles.
+   *crowd*. :mod:`firmpanel.llm.crowds` searches all crowds by their rare shingles instead.
 """
 
 from collections.abc import Iterator
@@ -94,7 +94,9 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     labelled = texts.select("digest", "first", "n_docs", F.col("node").alias("label"))
     labelled = materialize(reduce(relabel, _merge_steps(docs, texts, similarity), labelled))
     classes = labelled.groupBy("label").agg(
-        F.min("first").alias("head"), F.sum("n_docs").alias("class_size"), F.count("*").alias("size")
+        F.min("first").alias("head"),
+        F.sum("n_docs").alias("class_size"),
+        F.count("*").alias("size"),
     )
     # Most documents are alone in their class, and need no partner in these joins.
     copied = classes.filter(F.col("class_size") > 1)

@@ -36,7 +36,7 @@ def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judgements of some documents: ``doc_id`` and ``quality``, which is 1 for good and 0 for bad."""
+    """Judgements of some documents: ``doc_id`` and ``quality``, 1 for good and 0 for bad."""
     return spark.read.parquet(child(tables_dir, "labels.parquet"))
 
 

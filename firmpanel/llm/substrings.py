@@ -91,7 +91,8 @@ def remove_repeated_passages(
 
     def clean(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block, exact = _Block.of(texts, window_words), answers["exact"]
-        repeated = estimated_twice(block.windows, width, saturated(answers.filter(pc.invert(exact))))
+        counters = saturated(answers.filter(pc.invert(exact)))
+        repeated = estimated_twice(block.windows, width, counters)
         repeated[np.flatnonzero(repeated)] = saturated(answers.filter(exact))
         return block.without(repeated)
 
@@ -109,9 +110,9 @@ def count_min_sketch(windows: Tally, width: int) -> tuple[Tally, np.ndarray]:
     Also returns, for each row and window, the place of its counter among the non-zero ones.
     """
     rows = np.arange(_SKETCH_DEPTH, dtype=np.uint64)[:, None]
-    cells = scramble(windows.keys.view(np.uint64) + rows) % np.uint64(width) + rows * np.uint64(width)
+    cells = (scramble(windows.keys.view(np.uint64) + rows) % width + rows * width).view(np.int64)
     no_checks = np.empty((cells.size, 0), np.uint64)
-    sketch, places = add_up(cells.ravel().view(np.int64), no_checks, np.tile(windows.twice, len(rows)))
+    sketch, places = add_up(cells.ravel(), no_checks, np.tile(windows.twice, len(rows)))
     return sketch, places.reshape(cells.shape)
 
 

@@ -127,10 +127,11 @@ def merged(messages: pa.Table) -> tuple[Tally, np.ndarray]:
 
 
 def saturated(answers: pa.Table) -> np.ndarray:
-    """From the answers to one sender: for each counter of its tally, whether the sum reached two."""
+    """From the answers to one sender: which counters of its tally have a sum of two or more."""
     answers = answers.sort_by("receiver")
     packed, bounds = flat_bytes(answers["saturated"])
-    return np.unpackbits(packed).view(bool)[expand(8 * bounds[:-1], answers["n_keys"].to_numpy())[1]]
+    _, unpadded = expand(8 * bounds[:-1], answers["n_keys"].to_numpy())
+    return np.unpackbits(packed).view(bool)[unpadded]
 
 
 def _replies(inbox: pa.Table, bits: np.ndarray) -> pa.Table:

@@ -90,7 +90,7 @@ def test_short_items_and_odd_rows(spark):
 
 def test_the_shortest_items_and_scripts_without_spaces(spark):
     question = "下列哪一项不属于光合作用过程中产生的物质，请说明理由并举出两个相关例子？"
-    benchmark = items(spark, [(1, "Not at all"), (2, "Who wrote this poem?"), (3, question), (4, "?")])
+    benchmark = items(spark, enumerate(["Not at all", "Who wrote this poem?", question, "?"], 1))
     cases = {
         "NOT at all!": "1",
         "It is not at all clear.": None,
@@ -102,17 +102,15 @@ def test_the_shortest_items_and_scripts_without_spaces(spark):
     }
     found = contamination(documents(spark, enumerate(cases)), benchmark)
     assert_rows(found.select("doc_id", "item_id"), enumerate(cases.values()))
-    assert_rows(
-        benchmark_coverage(benchmark).drop("item_id"),
-        [(3, "as a whole document"), (4, "word for word"), (34, "with substitutions"), (0, "never")],
-    )
+    ways = {3: "as a whole document", 4: "word for word", 34: "with substitutions", 0: "never"}
+    assert_rows(benchmark_coverage(benchmark).drop("item_id"), ways.items())
 
 
 def test_a_shared_instruction_gives_rows_for_documents_and_not_for_pairs(spark):
     instruction = prose(0, 16)
     benchmark = items(spark, [(n, f"{instruction} q{n} {prose(n, 20)}") for n in range(100, 400)])
-    quoted = [replace_words(instruction, range(3, 3 + n % 4)) for n in range(300)]
-    docs = documents(spark, [(n, f"{own} d{n} {prose(1000 + n, 30)}") for n, own in enumerate(quoted)])
+    quoted = [replace_words(f"{instruction} d{n}", range(3, 3 + n % 4)) for n in range(300)]
+    docs = documents(spark, [(n, f"{own} {prose(1000 + n, 30)}") for n, own in enumerate(quoted)])
     found = benchmark_overlaps(docs, benchmark).select("doc_id", "item_id", "matched_words")
     assert_rows(found, [(n, "100", 16 - n % 4) for n in range(300)])
 
@@ -130,8 +128,10 @@ def test_items_that_share_passages_are_counted_exactly(spark, tight_broadcasts):
         places = range(len(words.split()))
         return replace_words(words, draw.sample(places, draw.randint(0, 4)))
 
-    benchmark, rows = [(n % 55, text()) for n in range(60)], [(n, altered(text())) for n in range(70)]
-    expected = [(n, len({key for key, item in benchmark if overlaps(own, item)})) for n, own in rows]
+    benchmark = [(n % 55, text()) for n in range(60)]
+    rows = [(n, altered(text())) for n in range(70)]
+    met = [{key for key, item in benchmark if overlaps(own, item)} for _, own in rows]
+    expected = list(enumerate(map(len, met)))
     assert len({n_items for _, n_items in expected}) > 15
     found = contamination(documents(spark, rows), items(spark, benchmark))
     assert_rows(found.select("doc_id", "n_items"), expected)

@@ -19,10 +19,11 @@ CLASHING_NAMES = "vector is_anchor pool task place rank score window windows anc
 def brute_force(rows, every):
     vectors = [(key, [math.floor(256 * x) for x in own], label) for key, own, label in rows]
     for anchor, vector, label in (row for row in vectors if row[0] % every == 0):
-        scored = [(-sum(map(mul, vector, other)), key, own) for key, other, own in vectors]
-        ranked = [(key, -score, own == label) for score, key, own in sorted(scored) if key != anchor]
+        scored = sorted((-sum(map(mul, vector, other)), key, own) for key, other, own in vectors)
+        ranked = [(key, -score, own == label) for score, key, own in scored if key != anchor]
+        others = [row for row in ranked if not row[2]]
         for positive, high, _ in [row for row in ranked if row[2]][:5]:
-            fitting = [row for row in ranked if not row[2] and 50 * high <= 100 * row[1] <= 95 * high]
+            fitting = [row for row in others if 50 * high <= 100 * row[1] <= 95 * high]
             for rank, (negative, score, _) in enumerate(fitting[:3], 1):
                 yield anchor, positive, rank, negative, high, score
 
@@ -96,7 +97,8 @@ def test_bounds_prune_most_pairs_and_lose_none():
 
 
 def test_thresholds_fall_until_a_distant_window_is_filled():
-    anchors, rows = Vectors.of(np.array([[100, 0]])), Vectors.of(np.array([[1, 900], [2, 0], [0, 1]]))
+    anchors = Vectors.of(np.array([[100, 0]]))
+    rows = Vectors.of(np.array([[1, 900], [2, 0], [0, 1]]))
     pairing = Pairing(np.zeros(1), np.zeros(3), same=True)
     windows = Windows(*np.array([[0], [0], [10**9]]))
     assert fill_windows(anchors, rows, pairing, windows, 2).T.tolist() == [[0, 1, 200], [0, 0, 100]]

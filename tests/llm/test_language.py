@@ -96,13 +96,14 @@ def test_a_batch_counts_the_n_grams_of_each_text_alone():
 
 @pytest.mark.parametrize("budget", ["67108864", "6000"], ids=["whole model", "in parts"])
 def test_verdicts_equal_cosines_with_every_centroid(spark, model, budget):
-    centroids = [(row.lang, dict(zip(row.features, row.weights))) for row in model.centroids.collect()]
+    stored = sorted(model.centroids.collect())
+    centroids = [dict(zip(row.features, row.weights)) for row in stored]
 
     def nearest(text):
         features, (counts,) = count_ngrams(pa.array([text]), 17)
         vector = {feature: n * float(model.idf[feature]) for feature, n in zip(features, counts)}
-        products = [(-sum(x * own.get(f, 0) for f, x in vector.items()), to) for to, own in centroids]
-        return min(products)[1], float(-min(products)[0] / math.hypot(*vector.values()))
+        products = [sum(x * own.get(key, 0) for key, x in vector.items()) for own in centroids]
+        return stored[np.argmax(products)].lang, float(max(products) / math.hypot(*vector.values()))
 
     rows = [(n, speech(" ".join(s for _, s in SYLLABLES[n % 3 :]), n, 1 + n)) for n in range(100)]
     with sql_settings(spark, {BROADCAST_SETTING: budget}):

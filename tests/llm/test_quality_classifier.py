@@ -144,4 +144,5 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
     found = scores("true", rows)
     assert [row[1] for row in found] == held_out
     assert all(predicted == (score >= 0.3) for _, _, score, predicted in found)
-    assert scores("flipped", [(*row[:2], row[2] ^ out) for row, out in zip(rows, held_out)]) == found
+    flipped = [(*row[:2], row[2] ^ out) for row, out in zip(rows, held_out)]
+    assert scores("flipped", flipped) == found

@@ -96,7 +96,8 @@ def test_words_that_share_most_letters_are_spread_over_small_partitions(spark):
 
 
 def test_forms_ties_and_chains_from_texts(spark):
-    counts = {"Colour": 24, "COLOR": 12, "colon": 12, "coloz": 6, "kolóz": 3, "koloz": 3, "clour": 2}
+    counts = {"Colour": 24, "COLOR": 12, "colon": 12, "coloz": 6, "kolóz": 3, "koloz": 3}
+    counts["clour"] = 2
     rows = list(enumerate(f"{word}, 1" for word in Counter(counts).elements()))
     assert_rows(
         spelling_variants(word_occurrences(documents(spark, rows))),
@@ -118,8 +119,9 @@ def test_only_plain_capitals_are_lowered_and_odd_rows_count_as_they_are(spark):
 
 
 def test_very_long_null_and_empty_words(spark):
-    counts = {"z" * 3000: 8, "z" * 2999: 3, "z" * 1500 + "y" + "z" * 1499: 4, "q" * 50_000: 3, "": 3}
-    assert_rows(spelling_variants(occurrences(spark, counts | {None: 5})), brute_force(counts))
+    counts = {"z" * 3000: 8, "z" * 2999: 3, "z" * 1500 + "y" + "z" * 1499: 4, "q" * 50_000: 3}
+    found = spelling_variants(occurrences(spark, counts | {None: 5, "": 3}))
+    assert_rows(found, brute_force(counts))
 
 
 def test_empty_table(spark):

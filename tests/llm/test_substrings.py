@@ -87,7 +87,8 @@ def test_a_block_sends_few_rows_and_meets_all_others_however_many_shards_there_a
 
     def shard_reached(sender):
         for level in range(1, routes.n_levels + 1):
-            sender = routes.messages(tally_of(tally.keys[-1:]), sender, level)["receiver"][0].as_py()
+            message = routes.messages(tally_of(tally.keys[-1:]), sender, level)
+            (sender,) = message["receiver"].to_pylist()
         return sender
 
     (shard,) = set(map(shard_reached, range(0, 3 * n_shards, n_shards // 7)))

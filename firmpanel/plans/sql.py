@@ -46,7 +46,8 @@ FROM placed WHERE n <= ceil(n_firms / 10)
 
 REPAIR_FIRM_IDS = """
 WITH known AS (
-    SELECT inn AS firm_inn FROM (SELECT inn FROM firm_months UNION SELECT inn FROM annual_statements)
+    SELECT inn AS firm_inn
+    FROM (SELECT inn FROM firm_months UNION SELECT inn FROM annual_statements)
     WHERE inn SIMILAR TO '[0-9]{10}' AND inn <> '0000000000'),
 listed AS (SELECT DISTINCT inn AS firm_inn, year, month, true AS is_listed FROM firm_months)
 SELECT inn, firm_inn, count(*) AS n_rows, count(DISTINCT (year, month)) AS n_months,

@@ -104,7 +104,8 @@ def _observations(
         return table.join(weights, list(FIRM_YEAR_KEY), "left")
 
     traits = [covariate.alias(f"of_{name}") for name, covariate in covariates.items()]
-    wide = materialize(reduce(with_weight, designs, cases.select(*FIRM_YEAR_KEY, "treated", *traits)))
+    unweighted = cases.select(*FIRM_YEAR_KEY, "treated", *traits)
+    wide = materialize(reduce(with_weight, designs, unweighted))
     weights = named({"unmatched": F.lit(1), **{name: F.col(f"in_{name}") for name in designs}})
     values = named({name: F.col(f"of_{name}") for name in covariates})
     return (

@@ -57,7 +57,8 @@ def risk_episodes(firm_months: DataFrame, panel: DataFrame, grants: DataFrame) -
     unsupported_until = F.least("granted", end)
 
     def episode(supported: float, first: Column, last: Column) -> Column:
-        return F.struct(F.lit(supported).alias("supported"), first.alias("first"), last.alias("last"))
+        span = first.alias("first"), last.alias("last")
+        return F.struct(F.lit(supported).alias("supported"), *span)
 
     before = episode(0.0, start, unsupported_until)
     after = episode(1.0, F.greatest(start, unsupported_until + 1), end)

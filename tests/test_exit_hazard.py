@@ -16,6 +16,7 @@ from tests.small_tables import accounts
 
 # Months are counted from January 2020, and this is the register's latest.
 LATEST = 47
+PLANTED = np.array([-1, 0, -0.5])
 
 
 class Firm(NamedTuple):
@@ -29,7 +30,8 @@ class Firm(NamedTuple):
 
     def terms(self, now):
         supported = self.granted is not None and now > self.granted
-        return np.array([supported, math.log(self.assets), np.clip(self.equity / self.assets, -1, 1)])
+        equity_ratio = np.clip(self.equity / self.assets, -1, 1)
+        return np.array([supported, math.log(self.assets), equity_ratio])
 
 
 def made_up_firms(n_firms):
@@ -39,7 +41,7 @@ def made_up_firms(n_firms):
         assets, first = 10.0 ** draw.randint(1, 5), draw.randint(0, 20)
         traits = draw.choice([None, "G"]), draw.randint(2018, 2021), assets, draw.gauss() * assets
         firm = Firm(*traits, first, LATEST, draw.choice([None, draw.randint(-5, 50)]))
-        risks = {now: 0.03 * math.exp(firm.terms(now) @ [-1, 0, -0.5]) for now in range(first, LATEST)}
+        risks = {now: 0.03 * math.exp(firm.terms(now) @ PLANTED) for now in range(first, LATEST)}
         yield firm._replace(last=next((now for now in risks if draw.random() < risks[now]), LATEST))
 
 
@@ -84,7 +86,7 @@ def test_estimate_is_the_maximum_of_the_partial_likelihood(estimate):
     assert gradient == pytest.approx(0, abs=1e-8)
     errors = np.sqrt(np.linalg.inv(information).diagonal())
     assert [row.std_error for row in found] == pytest.approx(errors, rel=1e-7)
-    assert (np.abs(coefficients - [-1, 0, -0.5]) < 3 * errors).all()
+    assert (np.abs(coefficients - PLANTED) < 3 * errors).all()
     n_firms = len(set().union(*risk_sets.values()))
     assert n_firms < 900 and {(row.n_firms, row.n_exits) for row in found} == {(n_firms, n_exits)}
 

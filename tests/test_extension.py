@@ -62,7 +62,8 @@ def downloads(tmp_path) -> str:
 
 @pytest.fixture
 def plain(spark, tmp_path):
-    append_rows(register(spark, *STORED).withColumn("note", F.lit("own")), tmp_path / "a b", BY_MONTH)
+    rows = register(spark, *STORED).withColumn("note", F.lit("own"))
+    append_rows(rows, tmp_path / "a b", BY_MONTH)
     return tmp_path / "a b"
 
 

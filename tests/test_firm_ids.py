@@ -32,7 +32,7 @@ FIRMS_OF = {
 
 def test_both_tables_are_written_and_a_second_repair_changes_nothing(spark, tmp_path):
     numbers = enumerate([FIRM, PLACEHOLDER, None, *FIRMS_OF, "12345678"])
-    rows = [month(inn, 2023 + n % 2, 1, headcount=float(n), other_okved=[None]) for n, inn in numbers]
+    rows = [month(inn, 2023 + n % 2, 1, headcount=n / 2, other_okved=[None]) for n, inn in numbers]
     filed = [statement(inn, 2016, eligible=0) for inn in (FILER, PLACEHOLDER, "99", None)]
     write_tables(tmp_path, firm_months=rows, annual_statements=filed)
     before, filings = data_files(tmp_path), tmp_path / "annual_statements.parquet"

@@ -43,9 +43,10 @@ def plain_effects(rows, measure):
             key = (other["year"] - base["year"] - 1, base["year"], *map(base.get, MATCHED_ON))
             change = other[measure] - base[measure]
             strata[key][base["support_year"] is None].append((base["inn"], change))
-    for time in {key[0] for key, kinds in strata.items() if all(kinds)}:
+    strata = {key: kinds for key, kinds in strata.items() if all(kinds)}
+    for time in {key[0] for key in strata}:
         gaps, by_control, n_control = [], Counter(), 0
-        for treated, controls in (own for key, own in strata.items() if key[0] == time and all(own)):
+        for treated, controls in (own for key, own in strata.items() if key[0] == time):
             mean, n_control = fmean(change for _, change in controls), n_control + len(controls)
             gaps += [change - mean for _, change in treated]
             for inn, change in controls:
@@ -86,9 +87,10 @@ def study(spark, tmp_path):
 
 
 def test_study_of_a_single_matched_firm_stores_its_tables_and_reports_the_rest(study, tmp_path):
-    equity = {"matched": (50, 80), "alone": (50, 99), "late": (None, 9), "c1": (50, 50), "c2": (40, 60)}
+    equity = {"matched": (50, 80), "alone": (50, 99), "late": (None, 9)}
+    equity |= {"steady control": (50, 50), "rising control": (40, 60)}
     filed = [
-        accounts(inn, year, {1600: 100, 1300: amount}, okved_section="F" if inn == "alone" else None)
+        accounts(inn, year, {1600: 100, 1300: amount}, okved_section={"alone": "F"}.get(inn))
         for inn, amounts in equity.items()
         for year, amount in zip((2020, 2021), amounts)
         if amount
@@ -116,13 +118,15 @@ def test_study_of_empty_tables(study):
 
 def test_balance_of_all_three_designs_equals_plain_python(spark, awkward_tables):
     tables = Tables(spark, awkward_tables)
-    cases = {(row.inn, row.year): row for row in matching_cases(tables.panel, tables.grants).collect()}
+    rows = matching_cases(tables.panel, tables.grants).collect()
+    cases = {(row.inn, row.year): row for row in rows}
     strata = queries.support_strata_weights(spark, awkward_tables).collect()
     pairs = queries.support_nearest_control(spark, awkward_tables).dropna().collect()
+    paired = [(inn, row.support_year - 1) for row in pairs for inn in (row.inn, row.control_inn)]
     designs = {
         "unmatched": dict.fromkeys(cases, 1),
         "strata": {(row.inn, row.year): row.weight for row in strata},
-        "nearest": Counter((inn, p.support_year - 1) for p in pairs for inn in (p.inn, p.control_inn)),
+        "nearest": Counter(paired),
     }
     columns = {"log_assets": "line_1600", "revenue": "line_2110", "net_profit": "line_2400"}
 
@@ -146,7 +150,7 @@ def test_balance_of_all_three_designs_equals_plain_python(spark, awkward_tables)
 
 def test_constant_and_one_sided_covariates(run_on):
     rows = [accounts("T", 2020, {1600: 10, 1300: 1, 2110: 5}, okved_section="F", age=3)]
-    rows += [accounts(f"C{n}", 2020, {1600: 10, 1300: 3}, age=age) for n, age in enumerate([1, 3, 5])]
+    rows += [accounts(f"C{age}", 2020, {1600: 10, 1300: 3}, age=age) for age in (1, 3, 5)]
     supported = [grant(1, "T", date(2021, 1, 1))]
     assert_rows(
         run_on(queries.support_covariate_balance, annual_statements=rows, support_grants=supported),
@@ -159,9 +163,9 @@ def test_constant_and_one_sided_covariates(run_on):
 
 
 def test_share_gap_and_gini_with_a_dominant_value(spark):
-    draw = random.Random(0)
+    pick = random.Random(0).choice
     rows = [
-        (draw.choice(["a", "a", None]), draw.choice([0.0, -0.0, n % 200 / 7]), n % 3 == 0, 1 + n % 4)
+        (pick(["a", "a", None]), pick([0.0, -0.0, n % 200 / 7]), n % 3 == 0, 1 + n % 4)
         for n in range(900)
     ]
     schema = StructType.fromDDL("kind string, x double, first boolean, weight int")
@@ -172,7 +176,8 @@ def test_share_gap_and_gini_with_a_dominant_value(spark):
         both = samples[0] + samples[1]
         differences = sum(abs(x - y) * v * w for (x, v), (y, w) in product(both, both))
         gaps.append((kind, plain_share_gap(*samples)))
-        ginis.append((kind, differences / 2 / sum(w for _, w in both) / sum(x * w for x, w in both)))
+        n_holders, total = sum(w for _, w in both), sum(x * w for x, w in both)
+        ginis.append((kind, differences / (2 * n_holders * total)))
     x, weight = F.col("x"), F.col("weight")
     assert_rows(largest_share_gap(given, ["kind"], x, F.col("first"), weight), gaps)
     assert_rows(gini_coefficients(given, ["kind"], x, weight), ginis)

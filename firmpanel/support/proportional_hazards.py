@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from firmpanel.functions.numbers import sum_where
 
-# Terms are scaled to unit variance. A step below this ends the fit.
-_TOLERANCE = 1e-9
-# With less curvature than this for each exit, the likelihood is flat in some direction: terms
-# depend on each other, or it keeps rising as a coefficient runs off to infinity.
+# The fit ends when a step would add less than this, for each exit, to the log likelihood.
+_TOLERANCE = 1e-17
+# With less curvature than this for each exit, and terms of unit variance, the likelihood is flat in
+# some direction: terms depend on each other, or a coefficient runs off to infinity.
 _FLAT = 1e-11
 # A fall of the likelihood by less than this share is rounding.
 _ROUNDING = 1e-12
@@ -61,7 +61,7 @@ def fit_hazards(episodes: DataFrame, terms: Sequence[str], stratum: str) -> Haza
     while np.linalg.eigvalsh(here.information)[0] > _FLAT * n_exits:
         covariance = np.linalg.inv(here.information)
         step = covariance @ here.gradient
-        if np.abs(step).max() < _TOLERANCE:
+        if step @ here.gradient < _TOLERANCE * n_exits:
             unscaled = np.array([estimate + step, np.sqrt(covariance.diagonal())]) / spreads
             return HazardFit(*unscaled.tolist())
         # Far from the maximum a full step can overshoot by any amount.

@@ -17,6 +17,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Most generated code runs once on a few rows, which is not worth optimizing.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # Results must not depend on the session's time zone, so use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

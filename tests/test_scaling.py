@@ -4,6 +4,7 @@ import io
 import subprocess
 import sys
 from contextlib import redirect_stdout
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -26,7 +27,7 @@ from firmpanel.schemas import STRING, schema_of
 from firmpanel.session import core_count
 from firmpanel.sources.documents import document_records
 from firmpanel.sources.files import open_file
-from firmpanel.sources.scratch import materialize, shared_folder
+from firmpanel.sources.scratch import cleaning_up, materialize, new_folder, shared_folder
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import local_table, read_table
 from tests.builders import month, register, statement, statements
@@ -178,6 +179,15 @@ def test_intermediate_results_are_stored_once_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_block_removes_only_the_scratch_that_it_made(spark):
+    earlier, shared = materialize(spark.range(3)), Path(shared_folder(spark))
+    before = set(shared.rglob("*"))
+    with cleaning_up(spark):
+        materialize(materialize(earlier).distinct()).write.parquet(new_folder(spark, "step"))
+        assert set(shared.rglob("*")) - before
+    assert not set(shared.rglob("*")) - before and earlier.count() == 3
+
+
 def test_small_result_of_many_tasks_is_read_back_by_few(spark):
     n_cores = core_count(spark)
     stored = materialize(spark.range(0, 1_000, 1, 10 * n_cores))

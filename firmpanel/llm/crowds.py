@@ -7,20 +7,27 @@ from there on. Their probability Jaccard index is at most ``1 / (1/a + 1/b - 1)`
 therefore meet at a shingle near the front of both, and the template, which comes last, brings
 together only pages that have next to nothing else. No link is lost.
 
-Shingles that exactly the same texts have, such as those of one shared paragraph, are one *token*.
+Shingles that about equally many texts have, and the same one first, count as one *token*. A shared
+paragraph or the core of a group of copies is then a few tokens. That can only widen the bound.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from firmpanel.llm.arrays import bounds_of, list_array, small_batches
+from firmpanel.functions.numbers import or_zero
+from firmpanel.llm.arrays import bounds_of, owners_of, scramble
 from firmpanel.llm.probminhash import weighted_shingles
-from firmpanel.llm.tables import stored
+from firmpanel.llm.tables import dealt_out, stored
 from firmpanel.operators.joins import join_lookup
+from firmpanel.sources.scratch import materialize
+
+# Bytes of text whose shingles are counted together before any of them is shuffled.
+_BLOCK_BYTES = 2 << 20
+# The bits of a token that tell its first holder. Those above tell how common it is.
+_HOLDER_BITS = 56
 
 
 def prefix_groups(
@@ -64,36 +71,62 @@ def _prefixes(texts: DataFrame, shingle_words: int, threshold: float) -> DataFra
 
     ``slack`` is the weight before the token as a multiple of that rest.
     """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            sets = weighted_shingles(batch["text"], shingle_words)
-            yield pa.record_batch(
-                {
-                    "node": batch["node"],
-                    "total": np.diff(bounds_of(sets.weights)[sets.bounds]),
-                    "shingle": list_array(sets.elements.view(np.int64), sets.bounds),
-                    "weight": list_array(sets.weights, sets.bounds),
-                }
-            )
-
-    columns = "node long, total long, shingle array<long>, weight array<long>"
-    sets = stored(texts.mapInArrow(list_shingles, columns))
-    held = sets.select("node", "total", F.inline(F.arrays_zip("shingle", "weight")))
-    shared = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("token"))
-        .filter(F.col("n_holders") > 1)
+    texts = materialize(texts)
+    n_blocks = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0] // _BLOCK_BYTES + 1
+
+    def by_block(table: DataFrame) -> GroupedData:
+        return dealt_out(table, "block").groupBy("block")
+
+    def count(block: pa.Table) -> pa.Table:
+        held = _holdings(block, shingle_words)
+        holders = scramble(held["node"].to_numpy().view(np.uint64)) >> 64 - _HOLDER_BITS
+        held = held.append_column("holder", pa.array(holders.view(np.int64)))
+        return held.group_by(["block", "shingle"]).aggregate([("holder", "min"), ([], "count_all")])
+
+    def cut(block: pa.Table, shared: pa.Table) -> pa.Table:
+        return _cut_prefixes(_holdings(block, shingle_words), shared, threshold)
+
+    numbered = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)).cast("int"))
+    columns = "block int, shingle long, holder_min long, count_all long"
+    counted = stored(by_block(numbered).applyInArrow(count, columns))
+    commonness = F.floor(F.log2(F.sum("count_all")))
+    tokens = counted.groupBy("shingle").agg(
+        (F.shiftleft(commonness, _HOLDER_BITS) + F.min("holder_min")).alias("token"),
+        F.count("*").alias("n_blocks"),
     )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "token")
+    shared = tokens.filter(F.shiftright("token", _HOLDER_BITS) > 0)
+    shared = join_lookup(counted, shared, ["shingle"], counted_in="n_blocks")
+    both = by_block(numbered).cogroup(by_block(shared.select("block", "shingle", "token")))
+    return both.applyInArrow(cut, "node long, token long, slack double")
+
+
+def _holdings(block: pa.Table, shingle_words: int) -> pa.Table:
+    """A row for each text and ``shingle``, with its ``weight`` and the text's ``total``."""
+    sets = weighted_shingles(block["text"], shingle_words)
+    owners, totals = owners_of(sets.bounds), np.diff(bounds_of(sets.weights)[sets.bounds])
     return (
-        join_lookup(held, shared, ["shingle"], counted_in="n_holders")
-        .groupBy("node", "total", "n_holders", "token")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("rest", F.sum("weight").over(commonest_first) / F.col("total"))
-        .filter(F.col("rest") >= threshold)
-        .select("node", "token", (1 / F.col("rest") - 1).alias("slack"))
+        block.drop_columns("text")
+        .take(owners)
+        .append_column("shingle", pa.array(sets.elements.view(np.int64)))
+        .append_column("weight", pa.array(sets.weights))
+        .append_column("total", pa.array(totals[owners]))
+    )
+
+
+def _cut_prefixes(held: pa.Table, shared: pa.Table, threshold: float) -> pa.Table:
+    tokens = shared["token"].take(pc.index_in(held["shingle"], shared["shingle"].combine_chunks()))
+    commonest_first = (
+        held.append_column("token", tokens)
+        .drop_null()
+        .group_by(["node", "total", "token"])
+        .aggregate([("weight", "sum")])
+        .sort_by([("node", "ascending"), ("token", "descending")])
     )
+    nodes, totals = (commonest_first[name].to_numpy() for name in ("node", "total"))
+    sums = bounds_of(commonest_first["weight_sum"].to_numpy())
+    rest = (sums[1:] - sums[np.searchsorted(nodes, nodes)]) / totals
+    prefixes = commonest_first.select(["node", "token"]).append_column("slack", [1 / rest - 1])
+    return prefixes.filter(rest >= threshold)
 
 
 def _mixed_tokens(prefixes: DataFrame, tight: Column) -> DataFrame:

@@ -6,7 +6,7 @@ Every similar pair of a bucket ends up in one class, although pairs are never li
 1. The most central text of a bucket, its *pivot*, is compared with the other members. This
    connects a group of near copies of any size in linear time.
 2. Where a bucket then still holds several classes, the members outside its largest class are
-   compared with the rest. If they are many, as with pages from one template, the bucket is a
+   compared with the rest. A large such bucket, as of the pages from one template, is a
    *crowd*. :mod:`firmpanel.llm.crowds` searches all crowds by their rare shingles instead.
 """
 
@@ -30,8 +30,8 @@ from firmpanel.sources.scratch import materialize
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
-# With more texts than this outside its largest class, a bucket is a crowd.
-_FEW_PROBES = 16
+# A bucket with several classes and more texts than this is a crowd.
+_FEW_TEXTS = 16
 
 
 @dataclass(frozen=True)
@@ -202,5 +202,5 @@ def _unsettled(members: DataFrame) -> DataFrame:
         F.col("bucket").alias("group"),
         *members.drop("bucket").columns,
         (F.col("label") != F.col("main.label")).alias("is_probe"),
-        (F.col("size") - F.col("main.size") > _FEW_PROBES).alias("is_crowd"),
+        (F.col("size") > _FEW_TEXTS).alias("is_crowd"),
     )

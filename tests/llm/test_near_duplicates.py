@@ -79,7 +79,7 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 
 def test_large_mixed_buckets_lose_no_link(spark, tight_broadcasts, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_FEW_PROBES", 5)
+    monkeypatch.setattr(near_duplicates, "_FEW_TEXTS", 30)
     monkeypatch.setattr(comparisons, "_SIDE_TEXTS", 4)
     rows, wide_buckets = family_rows(), Similarity(n_bands=12, band_size=1)
     assert_rows(near_duplicate_classes(documents(spark, rows), wide_buckets), brute_force(rows))

@@ -16,7 +16,7 @@ from firmpanel.llm.arrays import bounds_of, expand
 
 # Dimensions are indexed or omitted in slabs of this many, so that postings are small matrices.
 _SLAB = 4
-# How far each round lowers a window's threshold, as a share of the way from its top to its floor.
+# How far each join lowers a window's threshold, as a share of the way from its top to its floor.
 _DEPTHS = (0.25, 0.5, 0.65, 0.8, 1.0)
 # The most accumulators, or components being multiplied, that are held at once.
 _STEP_VALUES = 1 << 19
@@ -75,7 +75,7 @@ def fill_windows(
 ) -> np.ndarray:
     """The ``size`` highest-scoring rows within each window, as (windows, rows, scores).
 
-    Ties go to the earlier row. Each round joins at lower thresholds than the one before, for the
+    Ties go to the earlier row. Each join has lower thresholds than the one before, for the
     anchors that still have a window with too few rows. The last reaches the windows' floors.
     """
     reach = anchors.norms[windows.anchor] * rows.norms.max() * (1 + _ROUNDING)

@@ -36,3 +36,18 @@ def test_reports_are_stored_and_never_replace_a_folder(spark, run):
     assert_rows(spark.read.parquet(secrets), [(1, []), (2, [])])
     with pytest.raises(Exception, match="already exists"):
         run("secrets", "docs", "--ranks", vocabulary_file(TOKEN_RANKS))
+
+
+def test_classifier_spelling_and_negatives(spark, tmp_path, run):
+    table(spark, [(1, 1), (2, 0)], "doc_id long, quality int").write.parquet(str(tmp_path / "l"))
+    scores = spark.read.parquet(run("classify", "docs", "--labels", tmp_path / "l"))
+    assert_rows(scores.select("doc_id", scores.score > 0.5), [(1, True), (2, False)])
+
+    words = spark.read.parquet(run("spelling", "docs", "--min-count", 1, "--min-length", 2))
+    assert words.count() == len({*prose(1, 60).split(), *prose(2, 60).split()})
+
+    vectors = [(1, [1.0], "a"), (2, [1.0], "a"), (3, [0.75], "b")]
+    columns = "vec_id long, embedding array<float>, label string"
+    table(spark, vectors, columns).write.parquet(str(tmp_path / "vectors"))
+    triples = run("negatives", "vectors", "--anchors", "vec_id = 1", "--scale", 4)
+    assert_rows(spark.read.parquet(triples), [(1, 2, 1, 3, 16, 12)])

@@ -130,21 +130,12 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The sample by ``shard``, shuffled, with each example's ``progress`` through its shard."""
-    seed = F.lit(training.seed)
-    drawn = (
-        labels.select(doc_id(), F.col("quality").cast("double").alias("label"))
-        .filter(F.col("label").isin(*LABELS))
-        .distinct()
-        .join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", seed), "label")
-        .limit(training.max_examples)
-    )
-    draw = F.xxhash64("text", seed)
+    draw = F.xxhash64("text", F.lit(training.seed))
     shard = Window.partitionBy("shard")
     n_earlier = F.row_number().over(shard.orderBy(draw, "label")) - 1
     return (
         docs.select(doc_id(), whole_text())
-        .join(broadcast_if_small(drawn), "doc_id")
+        .join(broadcast_if_small(_drawn_labels(docs, labels, training)), "doc_id")
         .groupBy("doc_id", F.col("label").cast("int").alias("label"))
         .agg(F.make_valid_utf8(F.min("text")).alias("text"))
         .select(F.pmod(draw, F.lit(training.n_shards)).cast("int").alias("shard"), "label", "text")
@@ -155,6 +146,20 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     )
 
 
+def _drawn_labels(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The usable labels with the lowest hashes. Only about twice as many meet to be sorted."""
+    usable = materialize(
+        labels.select(doc_id(), F.col("quality").cast("double").alias("label"))
+        .filter(F.col("label").isin(*LABELS))
+        .distinct()
+        .join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
+    )
+    draw = F.xxhash64("doc_id", F.lit(training.seed))
+    ample_share = (2 * training.max_examples + 100) / max(usable.count(), 1)
+    lowest = usable.filter(draw / 2.0**64 + 0.5 <= ample_share)
+    return lowest.orderBy(draw, "label").limit(training.max_examples)
+
+
 def _untrained(training: Training) -> QualityModel:
     """The embeddings start at zero, so an n-gram that no example has says nothing."""
     n_vectors = len(LABELS) + (1 << training.subwords.bucket_bits)

@@ -112,7 +112,7 @@ def test_copies_unusable_labels_and_partitioning_do_not_change_the_model(spark,
 
 
 def test_no_more_examples_than_the_bound_are_learned(spark):
-    rows = [(n, chr(0x4E00 + n), 1) for n in range(60)]
+    rows = [(n, chr(0x4E00 + n), 1) for n in range(300)]
     fitted = fit_quality_model(*tables_of(spark, rows), Training(max_examples=9, n_epochs=1))
     assert sum(forward(fitted, row[1]) != forward(fitted, "") for row in rows) == 9
 

@@ -40,7 +40,7 @@ def contamination(
 
     Null and empty texts match nothing, on either side; an empty benchmark leaves all documents
     clean, and an empty table gives no rows. A very long text is held whole, with working arrays of
-    about ten times its size. Rows are judged by their own text, so ids may be null or repeated. A
+    about 12 times its size. Rows are judged by their own text, so ids may be null or repeated. A
     repeated item counts once, and ties go to the lowest item id as text. Other columns are ignored.
     """
     index = index_benchmark(benchmark, rule)

@@ -79,7 +79,7 @@ def identify_languages(
     limit that is eased for short texts; it still names the nearest language. A null text, one
     without a letter, and any text under a model that learned nothing is ``und`` with score 0, and
     rejected. Ties go to the first language in code point order. A very long text is held whole,
-    with working arrays of about a hundred times its size. All rows are kept, also repeated ones.
+    with working arrays of about 65 times its size. All rows are kept, also repeated ones.
 
     Centroids are measured before they are broadcast. If they exceed the budget, the documents pass
     by one part of them after another, with the same result.

@@ -55,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Its id is its lowest ``doc_id``, and exactly one row with that id is kept; null ids rank last.
     Null and empty texts are copies of each other, and a text of white space has only exact
     copies. Repeated rows are copies. A very long text is held whole, with working arrays of about
-    twenty times its size. Other columns are ignored, and an empty table gives no rows.
+    twelve times its size. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _classified_rows(docs, similarity)
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(

@@ -72,7 +72,7 @@ def text_counts(docs: DataFrame, stop_words: StopWords = STOP_WORDS) -> DataFram
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a run of three words that
     the text has twice or more. All counts of a null or empty text are 0. Rows are counted alone,
     so they and their ids may repeat, and an empty table gives no rows. A very long text is held
-    whole, with working arrays of about twenty times its size.
+    whole, with arrays of its words and lines.
 
     ``has_stop_list`` is false where ``stop_words`` cannot judge a text: if the table has a ``lang``
     and it is none of theirs, or, where it is missing or null, if the text is not mostly ASCII.

@@ -97,7 +97,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Only the whole ``text`` is read, so equal texts score alike. Null, empty and blank texts have
     no n-grams and get the score of the model's bias. A very long text is held whole, with working
-    arrays of about forty times its size. All rows are kept, and an empty table stays empty.
+    arrays of about 25 times its size. All rows are kept, and an empty table stays empty.
     """
     # The layer is linear, so it can be applied to the buckets before they are averaged.
     log_odds = docs.sparkSession.sparkContext.broadcast(

@@ -58,7 +58,7 @@ def remove_repeated_passages(
     Returns for each input row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of
     words (from 0, end exclusive) and ``text``, the kept words joined by single spaces. A null or
     empty text has no words, and one shorter than a window keeps them all. A very long one is held
-    whole, with working arrays of about thirty times its size. A repeated row is a copy like any
+    whole, with working arrays of about 25 times its size. A repeated row is a copy like any
     other. Ids may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     if window_words < 1:

@@ -6,7 +6,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,28 +59,31 @@ def format_conversations(
     are all kept. Null turns end section 0. Rows with a null ``conv_id`` are one conversation.
 
     An ordinary conversation is one row, and a huge one is never held whole. Each ``section_turns``
-    turn numbers are a ``section`` that a task of its own assembles, and a section that exceeds
-    ``part_chars`` continues in the next ``part``. Every row has whole turns.
+    turn numbers are a ``section`` that a task of its own assembles, and a ``part`` has the turns
+    that start in the same ``part_chars`` characters of their section. Every row has whole turns.
     """
-
-    def assemble(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
-            for part, members in enumerate(_chunks(own, part_chars)):
-                offset, loss = 0, []
-                for turn in members:
-                    loss += [(own["start"] + offset, own["end"] + offset) for own in turn["loss"]]
-                    offset += len(turn["text"])
-                text = "".join(turn["text"] for turn in members)
-                yield dict(conv_id=conv_id, section=section, part=part, text=text, loss=loss)
-
     number = F.floor(F.greatest("turn", F.lit(0)) / section_turns) if section_turns else F.lit(0)
-    ordered = (
+    section = Window.partitionBy("conv_id", "section")
+    in_order = section.orderBy(F.asc_nulls_last("turn"), "role", "text")
+    n_chars = F.length("text")
+    offset = F.sum(n_chars).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - n_chars
+    members = F.col("members")
+    return (
         format_turns(turns, template, loss_roles)
-        .withColumn("section", number)
+        .withColumn("section", number.cast("long"))
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+        .withColumn("offset", offset)
+        .groupBy("conv_id", "section", F.floor(F.col("offset") / part_chars).alias("stretch"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "text", "loss"))).alias("members"))
+        .select(
+            "conv_id",
+            "section",
+            (F.row_number().over(section.orderBy("stretch")) - 1).cast("long").alias("part"),
+            F.array_join(members["text"], "").alias("text"),
+            _joined_loss(members).alias("loss"),
+        )
+        .sortWithinPartitions("conv_id", "section", "part")
     )
-    return _map_rows(ordered, assemble, f"conv_id long, section long, part long, {_RENDERED}")
 
 
 def audit_formatting(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -121,6 +124,19 @@ def audit_formatting(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> Dat
     )
 
 
+def _joined_loss(members: Column) -> Column:
+    """The ``loss`` spans of consecutive turns, counted from the start of the first turn."""
+
+    def moved(turn: Column) -> Column:
+        shift = turn["offset"] - members[0]["offset"]
+        return F.transform(
+            turn["loss"],
+            lambda span: F.struct(*((span[side] + shift).alias(side) for side in ("start", "end"))),
+        )
+
+    return F.flatten(F.transform(members, moved))
+
+
 def _chunks(rows: Iterable[dict], n_chars: int) -> Iterator[list[dict]]:
     """Consecutive rows, up to the one with which their texts reach ``n_chars``."""
     chunk, size = [], 0

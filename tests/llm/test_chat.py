@@ -76,6 +76,21 @@ def test_a_long_conversation_is_spread_over_tasks_in_parts_of_whole_turns(spark)
     assert masked == [row[3] for row in rows]
 
 
+def test_parts_are_numbered_without_gaps_after_a_turn_longer_than_a_part(spark):
+    texts = ["a", "b" * 500, "c", "d"]
+    rows = [(1, n, "assistant", text) for n, text in enumerate(texts)]
+    parts = format_conversations(turns(spark, rows), part_chars=100).collect()
+    masked = {part.part: [part.text[span.start : span.end] for span in part.loss] for part in parts}
+    assert masked == {0: texts[:2], 1: texts[2:]}
+
+
+def test_turns_are_shuffled_once_and_assembled_without_python(spark, capsys):
+    rows = table(spark, [(1, 0, "user", "a")], "conv_id long, turn long, role string, text string")
+    format_conversations(rows).explain("formatted")
+    plan = capsys.readouterr().out
+    assert (plan.count(") Exchange"), plan.count(") MapInArrow")) == (1, 1)
+
+
 def test_empty_table(spark):
     assert audit_formatting(turns(spark, [])).count() == 0
 

@@ -34,12 +34,16 @@ class Training:
 
     A model takes ``4 * dimensions`` bytes for each bucket, 8 MiB by default. ``n_shards`` tasks
     train at once, whatever the cluster, so the same examples always give the same model.
+
+    An epoch goes round a shard until it has made ``min_steps`` steps. With only a step for each of
+    a few examples, a model ranks texts well but leaves their scores near the share of good ones.
     """
 
     max_examples: int = 20_000
     subwords: Subwords = Subwords()
     dimensions: int = 8
     n_epochs: int = 4
+    min_steps: int = 500
     learning_rate: float = 0.2
     n_shards: int = 4
     seed: int = 0
@@ -129,10 +133,11 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The sample by ``shard``, shuffled, with each example's ``progress`` through its shard."""
+    """An epoch's steps by ``shard``, shuffled, with each one's ``progress`` through the epoch."""
     draw = F.xxhash64("text", F.lit(training.seed))
     shard = Window.partitionBy("shard")
-    n_earlier = F.row_number().over(shard.orderBy(draw, "label")) - 1
+    n_rounds = F.greatest(F.ceil(training.min_steps / F.count("*").over(shard)), F.lit(1))
+    n_earlier = F.row_number().over(shard.orderBy("round", draw, "label")) - 1
     return (
         docs.select(doc_id(), whole_text())
         .join(broadcast_if_small(_drawn_labels(docs, labels, training)), "doc_id")
@@ -141,7 +146,9 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         .select(F.pmod(draw, F.lit(training.n_shards)).cast("int").alias("shard"), "label", "text")
         .repartitionById(training.n_shards, F.col("shard"))
         .distinct()
-        .withColumn("progress", n_earlier / F.count("*").over(shard))
+        .withColumn("n_rounds", n_rounds)
+        .withColumn("round", F.explode(F.sequence(F.lit(1), "n_rounds")))
+        .select("shard", (n_earlier / F.count("*").over(shard)).alias("progress"), "label", "text")
         .sortWithinPartitions("shard", "progress")
     )
 
@@ -173,7 +180,7 @@ def _untrained(training: Training) -> QualityModel:
 def _after_epoch(
     model: QualityModel, examples: DataFrame, epoch: int, training: Training
 ) -> QualityModel:
-    """The average of the models that one pass over each shard makes of ``model``."""
+    """The average of the models that each shard's steps make of ``model``."""
     start = examples.sparkSession.sparkContext.broadcast(model.weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

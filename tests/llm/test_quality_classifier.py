@@ -93,6 +93,12 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert_rows(kept.select("doc_id", "score"), [(row[0], "extra") for row in rows if row[2]])
 
 
+def test_few_examples_of_a_rare_label_give_decided_scores(spark):
+    few = [row for row in judged(range(60)) if row[2] or row[0] < 12]
+    fitted = fit_quality_model(*tables_of(spark, few))
+    assert all(abs(forward(fitted, text) - label) < 0.3 for _, text, label in few)
+
+
 def test_odd_rows_score_as_the_definition_says(spark, model):
     draw = random.Random(0)
     mixed = [(n, " ".join(draw.choices([prose(n, 5), "NO##"], k=n % 9))) for n in range(30)]

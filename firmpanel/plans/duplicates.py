@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import (
@@ -80,7 +82,19 @@ def clean_year(
     require_apart(spark, register_dir, output_dir)
     require_settled(spark, register_dir)
     firm_months = with_file_tags(read_years(spark, register_dir, [year]))
-    # Rows are shuffled once, by key. Each task then writes at most twelve files.
-    replace_year(deduplicate(firm_months, prefer=prefer), output_dir, year, ["month"], gather=False)
+    survivors = _deduplicate_by_month(firm_months, prefer)
+    replace_year(survivors, output_dir, year, ["month"], gather=False)
     logger.info("%d: cleaned into %s", year, output_dir)
     return read_years(spark, output_dir, [year], firm_months.schema)
+
+
+def _deduplicate_by_month(firm_months: DataFrame, prefer: Sequence[Column]) -> DataFrame:
+    """One row per key, in tasks that hold a single month each and so write a single file.
+
+    Every month has a shuffle of its own. A row still moves once, and the copies of a dominant key
+    are still reduced before they move, which repartitioning the year by month would prevent.
+    """
+    months = [row.month for row in firm_months.select("month").distinct().collect()]
+    parts = [firm_months.filter(F.col("month").eqNullSafe(month)) for month in months]
+    survivors = (deduplicate(part, prefer=prefer) for part in parts or [firm_months])
+    return reduce(DataFrame.union, survivors)

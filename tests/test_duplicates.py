@@ -113,6 +113,13 @@ def test_cleaning_writes_a_sibling_folder_year_by_year(spark, stored):
     assert data_files(stored) == before
 
 
+def test_cleaning_keeps_a_row_for_an_unknown_month(spark, tmp_path):
+    rows = [("A", 2024, None, 1.0), ("A", 2024, None, 2.0), ("A", 2024, 1, 3.0)]
+    firm_months = spark.createDataFrame(rows, "inn string, year int, month int, headcount double")
+    replace_partitions(firm_months, tmp_path / "register", BY_MONTH)
+    assert_rows(clean_year(spark, tmp_path / "register", 2024).select(*SHOWN), rows[::2])
+
+
 def test_report_of_a_year_that_became_clean_is_emptied(spark, stored, tmp_path):
     report = tmp_path / "report"
     audit_duplicates(spark, stored, [2024], report)

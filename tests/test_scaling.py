@@ -30,7 +30,7 @@ from firmpanel.sources.files import open_file
 from firmpanel.sources.scratch import cleaning_up, materialize, new_folder, shared_folder
 from firmpanel.sources.sinks import BY_MONTH, BY_YEAR, replace_partitions
 from firmpanel.sources.tables import local_table, read_table
-from tests.builders import month, register, statement, statements
+from tests.builders import data_files, month, register, statement, statements
 from tests.comparing import assert_rows, rows_of
 from tests.settings import sql_settings
 
@@ -103,6 +103,19 @@ def test_cleaning_shuffles_the_rows_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
     clean_year(spark, tmp_path / "register", 2024)
     assert [plan.count(") Exchange") for plan in plans] == [1]
+    assert "WindowGroupLimit" in plans[0] and ", Partial" in plans[0]
+
+
+@pytest.mark.parametrize("merging", ["true", "false"])
+def test_each_cleaning_task_writes_one_file(spark, tmp_path, merging):
+    keys = [(f"firm{n}", 2024, number) for n in range(40) for number in (1, 2, 12)]
+    firm_months = register(spark, *(month(*key) for key in 2 * keys))
+    replace_partitions(firm_months, tmp_path / "register", BY_MONTH)
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merging}):
+        cleaned = clean_year(spark, tmp_path / "register", 2024, tmp_path / "cleaned")
+    assert_rows(cleaned.select("inn", "year", "month"), keys)
+    tasks = [Path(name).name.split("-")[1] for name in data_files(tmp_path / "cleaned")]
+    assert len(set(tasks)) == len(tasks)
 
 
 @pytest.mark.parametrize("query", [queries.dedupe_firm_months, industry_concentration])

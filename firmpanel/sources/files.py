@@ -13,12 +13,12 @@ import io
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from firmpanel.schemas import LONG, STRING, schema_of
 from firmpanel.session import core_count
 from firmpanel.sources.paths import child, qualified
+from firmpanel.sources.scratch import materialize
 
 FileRow = dict[str, Any]
 
@@ -35,6 +36,7 @@ LISTING = schema_of(name=STRING, uri=STRING, size_bytes=LONG, modified_ns=LONG)
 # Stored bytes that one decoding task should get.
 TASK_BYTES = 32 << 20
 
+_FEW_FOLDERS = 32
 _READ_BUFFER_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
 _URI = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
@@ -54,25 +56,59 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
-def folder_listing(folder_uri: str, recursive: bool = False) -> pa.Table:
-    """Names, sizes and modification times of the files in a folder. No file is opened."""
-    filesystem, path = locate(folder_uri)
-    start = len(child(path, ""))
-    found = filesystem.get_file_info(FileSelector(path, recursive=recursive))
+def folder_listing(folder_uri: str) -> pa.Table:
+    """Names, sizes and modification times of the files directly in a folder. No file is opened."""
+    return _entries(folder_uri)[0]
+
+
+def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The files of ``folder`` at this moment, as a file table; ``name`` is the relative path.
+
+    The application descends a tree only while its levels have few folders. From the first wide
+    level on, tasks list the folders, and the names found there stay on the cluster.
+    """
+    root = qualified(spark, folder)
+    files, subfolders = _entries(root)
+    while recursive and 0 < len(subfolders) <= _FEW_FOLDERS:
+        tables, below = zip(*(_entries(root, name) for name in subfolders))
+        files, subfolders = pa.concat_tables([files, *tables]), list(chain.from_iterable(below))
+    listed = spark.createDataFrame(files.combine_chunks(), LISTING)
+    if recursive and subfolders:
+        return listed.union(_list_in_tasks(spark, root, subfolders))
+    return listed
+
+
+def _list_in_tasks(spark: SparkSession, root_uri: str, subfolders: list[str]) -> DataFrame:
+    """All files below ``subfolders``, stored so that every use and retry sees the same ones."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pending = batch["name"].to_pylist()
+            while pending:
+                files, below = _entries(root_uri, pending.pop())
+                pending += below
+                yield from files.to_batches()
+
+    n_tasks = min(len(subfolders), 2 * core_count(spark))
+    starts = spark.createDataFrame(pa.table({"name": subfolders})).repartition(n_tasks)
+    return materialize(starts.mapInArrow(walk, LISTING))
+
+
+def _entries(root_uri: str, subfolder: str = "") -> tuple[pa.Table, list[str]]:
+    """The files and the folders directly in ``subfolder``, all named relative to the root."""
+    filesystem, root = locate(root_uri)
+    start = len(child(root, ""))
+    found = filesystem.get_file_info(FileSelector(child(root, subfolder) if subfolder else root))
     files = [info for info in found if info.is_file]
     names = pa.array((info.path[start:] for info in files), pa.string())
     columns = [
         names,
-        pc.binary_join_element_wise(child(folder_uri), names, "/"),
+        pc.binary_join_element_wise(child(root_uri), names, "/"),
         pa.array((info.size for info in files), pa.int64()),
         pa.array((info.mtime_ns for info in files), pa.int64()),
     ]
-    return pa.table(columns, schema=to_arrow_schema(LISTING))
-
-
-def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The files of ``folder`` at this moment, as a file table; ``name`` is the relative path."""
-    return spark.createDataFrame(folder_listing(qualified(spark, folder), recursive), LISTING)
+    folders = [info.path[start:] for info in found if info.type == FileType.Directory]
+    return pa.table(columns, schema=to_arrow_schema(LISTING)), folders
 
 
 def inline_files(table: DataFrame, name: str, content: str = "content") -> DataFrame:

@@ -120,7 +120,7 @@ def snapshot(*records: str) -> bytes:
 def put_files(folder: Path, files: dict[str, bytes]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return str(folder)
 

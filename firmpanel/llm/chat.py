@@ -71,7 +71,6 @@ def format_conversations(
     return (
         format_turns(turns, template, loss_roles)
         .withColumn("section", number.cast("long"))
-        .repartition("conv_id", "section")
         .withColumn("offset", offset)
         .groupBy("conv_id", "section", F.floor(F.col("offset") / part_chars).alias("stretch"))
         .agg(F.sort_array(F.collect_list(F.struct("offset", "text", "loss"))).alias("members"))

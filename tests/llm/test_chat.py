@@ -84,9 +84,10 @@ def test_parts_are_numbered_without_gaps_after_a_turn_longer_than_a_part(spark):
     assert masked == {0: texts[:2], 1: texts[2:]}
 
 
-def test_turns_are_shuffled_once_and_assembled_without_python(spark, capsys):
+@pytest.mark.parametrize("section_turns", [50, None])
+def test_turns_are_shuffled_once_and_assembled_without_python(spark, capsys, section_turns):
     rows = table(spark, [(1, 0, "user", "a")], "conv_id long, turn long, role string, text string")
-    format_conversations(rows).explain("formatted")
+    format_conversations(rows, section_turns=section_turns).explain("formatted")
     plan = capsys.readouterr().out
     assert (plan.count(") Exchange"), plan.count(") MapInArrow")) == (1, 1)
 

@@ -1,6 +1,5 @@
 """Upkeep of a stored register: merging in loads, changing its layout and compacting it."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import latest_loaded
+from firmpanel.operators.parts import split_groups
 from firmpanel.operators.periods import filter_months_of
 from firmpanel.plans.ingest_log import copy_log
 from firmpanel.schemas import CURRENT_FIRM_MONTH, has_column, require_columns
-from firmpanel.session import core_count
 from firmpanel.sources.paths import require_apart
 from firmpanel.sources.rewrites import finish_rewrites, require_settled, rewrite_partitions
 from firmpanel.sources.scratch import materialize
@@ -82,15 +81,9 @@ def compact_register(
     located = register.select("*", "_metadata.file_path", "_metadata.file_size")
     months = materialize(_plan_files(located, file_bytes))
     run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _RUN_ROWS))
-    total_bytes = months.agg(F.sum("n_bytes")).first()[0] or 0
-    tasks = max(core_count(spark), math.ceil(total_bytes / file_bytes))
-    gathered = (
-        register.withColumn("_run", run)
-        # One row per calendar month.
-        .join(F.broadcast(months), list(BY_MONTH))
-        .repartition(tasks, *BY_MONTH, F.pmod("_run", "n_files"))
-        .select(*register.columns)
-    )
+    # One row per calendar month, and one task per file to write.
+    plan = months.select(*BY_MONTH, "n_files").collect()
+    gathered = split_groups(register, BY_MONTH, plan, run).select(*register.columns)
     replace_partitions(gathered, output_dir, BY_MONTH, gather=False)
     compacted = read_or_empty(spark, output_dir, register.schema)
     _require_same_counts(months, compacted)

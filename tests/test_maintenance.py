@@ -15,6 +15,7 @@ from firmpanel.plans.maintenance import (
     upsert_firm_months,
 )
 from firmpanel.schemas import WIDE_FIRM_MONTH
+from firmpanel.session import core_count
 from firmpanel.sources import rewrites
 from firmpanel.sources.paths import move
 from firmpanel.sources.sinks import (
@@ -139,6 +140,15 @@ def test_large_month_is_split_but_never_into_more_files_than_it_had(spark, tmp_p
     assert 1 < files_per_month(tmp_path / "compact")["month=1"] <= 6
 
 
+def test_each_compaction_task_reads_the_rows_of_one_file(spark, tmp_path):
+    n_months = 2 * core_count(spark)
+    rows = register(spark, *(month("A", 2000 + n // 12, 1 + n % 12) for n in range(n_months)))
+    replace_partitions(rows, tmp_path / "scattered", BY_SOURCE)
+    compact_register(spark, tmp_path / "scattered", tmp_path / "compact")
+    tasks = [name.split("-")[1] for name in data_files(tmp_path / "compact")]
+    assert len(set(tasks)) == len(tasks) == n_months
+
+
 def test_compaction_notices_a_month_that_is_not_from_its_input(spark, tmp_path):
     replace_partitions(register(spark, month("A", 2024, 1)), tmp_path / "scattered", BY_SOURCE)
     replace_partitions(register(spark, month("A", 2023, 7)), tmp_path / "compact", BY_MONTH)

@@ -16,6 +16,7 @@ from firmpanel.plans.maintenance import (
     read_current_firm_months,
     upsert_firm_months,
 )
+from firmpanel.session import core_count
 from firmpanel.sources import rewrites
 from firmpanel.sources.paths import move
 from firmpanel.sources.sinks import BY_MONTH, BY_SOURCE, append_rows
@@ -158,3 +159,14 @@ def test_a_delivery_without_kept_records_changes_nothing(spark, tmp_path, plain)
     extend_register(spark, downloads, plain, NOW)
     assert data_files(plain / "year=2024") == before
     assert read_plain_register(spark, tmp_path / "unwritten").count() == 0
+
+
+def test_long_history_is_compacted_by_a_task_per_month(spark, tmp_path, downloads):
+    n_old, plain, compact = 2 * core_count(spark), tmp_path / "plain", tmp_path / "compact"
+    history = [month("A", 2023 - n // 12, 1 + n % 12) for n in range(n_old)]
+    append_rows(register(spark, *history), plain, BY_MONTH)
+    extend_register(spark, downloads, plain, NOW)
+    compact_register(spark, plain, compact)
+    assert len({name.split("-")[1] for name in data_files(compact) if name[0] != "_"}) == n_old + 3
+    extend_register(spark, downloads, compact, NOW)
+    assert_rows(read_plain_register(spark, compact), rows_of(read_plain_register(spark, plain)))

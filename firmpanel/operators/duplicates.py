@@ -1,12 +1,28 @@
 """Finding, counting and removing rows that share a key."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmpanel.operators.joins import join_lookup
+from firmpanel.operators.joins import broadcast_if_small, join_lookup, join_null_safe
+from firmpanel.operators.parts import PART, split_groups
 from firmpanel.schemas import FIRM_MONTH_KEY, PARSED_ATTRIBUTES
+from firmpanel.session import core_count
+from firmpanel.sources.scratch import materialize
+
+# About the most rows of a large table that one task is given to sort.
+TASK_ROWS = 500_000
+
+# A sample with this many rows per task sizes the tasks. It never decides which rows survive.
+_SAMPLED_PER_TASK = 500
+
+# Hashed parts are uneven, so they are planned to be only this full.
+_PLANNED_FILL = 0.8
+
+# A key is crowded if its copies would take up this share of a task.
+_CROWDED_SHARE = 0.04
 
 
 def _copies(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,14 +78,56 @@ def count_by_year(table: DataFrame, years: Iterable[int]) -> DataFrame:
 
 
 def deduplicate(
-    table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY, prefer: Sequence[Column] = ()
+    table: DataFrame,
+    keys: Sequence[str] = FIRM_MONTH_KEY,
+    prefer: Sequence[Column] = (),
+    *,
+    large: bool = False,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """One whole row per key; columns of different rows are never mixed.
 
     The survivor is the first by ``prefer`` and then by the other columns in table order,
     ascending with nulls last, so reruns and retried tasks agree on it. Spark applies the
     ``row_number() = 1`` limit before the shuffle as well, so each task sends one row per key.
+
+    For that limit a task sorts all its rows, which in a scan of a ``large`` table are more than
+    fit in memory. Such a table is sampled at once, then shuffled unsorted into tasks of bounded
+    size; only the copies of crowded keys are reduced first. The rows are the same either way.
+
+    ``together`` names key columns with few values, such as year and month. The result is laid out
+    by them, so it can be written to their folders without another shuffle.
     """
+    if not set(together) <= set(keys):
+        raise ValueError("rows can be kept together only by key columns")
+    if large and (parts := _bounded_parts(table, keys, prefer, together)) is not None:
+        return _first_rows(parts, [*keys, PART], prefer).drop(PART)
+    survivors = _first_rows(table, keys, prefer)
+    return survivors.hint("rebalance", *together) if together else survivors
+
+
+def _bounded_parts(
+    table: DataFrame, keys: Sequence[str], prefer: Sequence[Column], together: Sequence[str]
+) -> DataFrame | None:
+    """The candidates of each key in one part, or None if a single task could sort the table."""
+    share = _SAMPLED_PER_TASK / TASK_ROWS
+    sample = materialize(_copies(table.select(*keys).sample(share, seed=0), keys))
+    sizes = sample.groupBy(*together).agg(F.sum("n_copies")).collect()
+    total = sum(size or 0 for *_, size in sizes)
+    if total <= _SAMPLED_PER_TASK:
+        return None
+    crowded = sample.filter(F.col("n_copies") >= _CROWDED_SHARE * _SAMPLED_PER_TASK)
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded.drop("n_copies"))
+        reduced = _first_rows(join_null_safe(table, crowded, keys, "left_semi"), keys, prefer)
+        table = join_null_safe(table, crowded, keys, "left_anti").unionByName(reduced)
+    per_core = math.ceil(total / core_count(table.sparkSession))
+    per_part = min(_PLANNED_FILL * _SAMPLED_PER_TASK, per_core)
+    plan = [(*group, math.ceil(size / per_part)) for *group, size in sizes]
+    return split_groups(table, together, plan, F.xxhash64(*keys))
+
+
+def _first_rows(table: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
     remaining = [F.col(name).asc_nulls_last() for name in table.columns if name not in keys]
     if not remaining:
         return table.distinct()

@@ -62,10 +62,11 @@ class BatchTable:
     schema: StructType
     by: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
+    def write(self, rows: DataFrame, batch_id: int, *, gather: bool = True) -> None:
+        """Store the rows of one batch. Rows that are laid out by ``by`` need no ``gather``."""
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        replace_partitions(numbered, self.root, [*self.by, "batch"], gather=bool(self.by))
+        gather = gather and bool(self.by)
+        replace_partitions(numbered, self.root, [*self.by, "batch"], gather=gather)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, each with its ``batch``."""

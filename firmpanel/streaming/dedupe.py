@@ -1,6 +1,7 @@
 """Passing on each firm-month once, however late its duplicates come."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmpanel.operators.duplicates import deduplicate
@@ -24,8 +25,12 @@ def start_dedupe(
     history = BatchHistory(table, FIRM_MONTH_KEY)
 
     def store_new_keys(batch: DataFrame, batch_id: int) -> None:
-        seen = history.of_firms_in(batch, before=batch_id)
-        table.write(deduplicate(batch).join(seen, list(FIRM_MONTH_KEY), "left_anti"), batch_id)
+        seen = history.of_firms_in(batch, before=batch_id).dropna(subset=list(FIRM_MONTH_KEY))
+        # A stored key takes part as a row that beats every new one, so one shuffle drops both
+        # kinds of duplicate and brings each month's rows together for writing.
+        rows, is_new = batch.unionByName(seen, allowMissingColumns=True), F.isnull("batch")
+        survivors = deduplicate(rows, prefer=[is_new], large=True, together=BY_MONTH)
+        table.write(survivors.filter(is_new), batch_id, gather=False)
 
     return start(firm_months.select(*WIDE_FIRM_MONTH.names), store_new_keys, output_dir, every)
 

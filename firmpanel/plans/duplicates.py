@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import (
+    TASK_ROWS,
     deduplicate,
     repeated_keys,
     rows_of_keys,
@@ -94,7 +95,10 @@ def _deduplicate_by_month(firm_months: DataFrame, prefer: Sequence[Column]) -> D
     Every month has a shuffle of its own. A row still moves once, and the copies of a dominant key
     are still reduced before they move, which repartitioning the year by month would prevent.
     """
-    months = [row.month for row in firm_months.select("month").distinct().collect()]
-    parts = [firm_months.filter(F.col("month").eqNullSafe(month)) for month in months]
-    survivors = (deduplicate(part, prefer=prefer) for part in parts or [firm_months])
+    sizes = firm_months.groupBy("month").count().collect()
+    parts = [(firm_months.filter(F.col("month").eqNullSafe(month)), n) for month, n in sizes]
+    survivors = (
+        deduplicate(part, prefer=prefer, large=n_rows > TASK_ROWS)
+        for part, n_rows in parts or [(firm_months, 0)]
+    )
     return reduce(DataFrame.union, survivors)

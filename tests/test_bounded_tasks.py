@@ -6,8 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from firmpanel.plans.duplicates import clean_year
 from firmpanel.schemas import LOADED_FIRM_MONTH
+from firmpanel.sources.sinks import BY_YEAR, replace_partitions
 from firmpanel.streaming.batches import drain, stream_table
 from firmpanel.streaming.dedupe import read_deduped, start_dedupe
 from tests.builders import month, register
@@ -53,3 +56,13 @@ def test_large_batch_is_shuffled_once_and_unsorted(spark, tmp_path, written_plan
         [(str(n), number, "5" if n < 1_500 else "1") for n in range(1_900) for number in (1, 2)],
     )
     assert most_rows_in_a_file(output) <= TASK_ROWS
+
+
+def test_large_month_is_cleaned_by_several_tasks(spark, tmp_path, written_plans):
+    keys = [(str(n), 2024, 1) for n in range(1_500)] + [("A", 2024, 2)]
+    rows = [month(*key, headcount=headcount) for key in keys for headcount in (1.0, 2.0)]
+    replace_partitions(register(spark, *rows), tmp_path / "register", BY_YEAR)
+    cleaned = clean_year(spark, tmp_path / "register", 2024, prefer=[F.desc("headcount")])
+    assert written_plans[-1].count(", Partial") == 1
+    assert most_rows_in_a_file(tmp_path / "register_cleaned") <= TASK_ROWS
+    assert_rows(cleaned.select("inn", "year", "month", "headcount"), [(*key, 2.0) for key in keys])

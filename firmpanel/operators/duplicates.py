@@ -138,4 +138,4 @@ def _first_rows(table: DataFrame, keys: Sequence[str], prefer: Sequence[Column])
 def latest_loaded(firm_months: DataFrame) -> DataFrame:
     """The most recently loaded row of each firm and month."""
     ties = [F.col(name).asc_nulls_last() for name in PARSED_ATTRIBUTES]
-    return deduplicate(firm_months, prefer=[F.col("loaded_at").desc(), *ties])
+    return deduplicate(firm_months, prefer=[F.col("loaded_at").desc(), *ties], large=True)

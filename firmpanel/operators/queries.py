@@ -134,7 +134,7 @@ def duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_firm_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole register with a single row per firm and month."""
-    return duplicates.deduplicate(Tables(spark, tables_dir).firm_months)
+    return duplicates.deduplicate(Tables(spark, tables_dir).firm_months, large=True)
 
 
 def lookup_firm_year(

@@ -63,6 +63,6 @@ def archives_to_firm_years(spark: SparkSession, archives_dir: str, output_dir: s
     register = read_register(spark, register_dir)
     if years := years_of(register):
         audit_duplicates(spark, register_dir, years, child(output_dir, "duplicates"))
-        replace_partitions(deduplicate(register), cleaned_dir, BY_MONTH)
+        replace_partitions(deduplicate(register, large=True), cleaned_dir, BY_MONTH)
         build_firm_years(read_register(spark, cleaned_dir), firm_years_dir)
     return read_firm_years(spark, firm_years_dir).select(*FIRM_YEAR.names)

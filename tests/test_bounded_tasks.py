@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from firmpanel.operators.duplicates import deduplicate
+from firmpanel.operators.queries import dedupe_firm_months
 from firmpanel.plans.duplicates import clean_year
+from firmpanel.plans.maintenance import read_current_firm_months, upsert_firm_months
 from firmpanel.schemas import LOADED_FIRM_MONTH
 from firmpanel.sources.sinks import BY_YEAR, replace_partitions
 from firmpanel.streaming.batches import drain, stream_table
 from firmpanel.streaming.dedupe import read_deduped, start_dedupe
-from tests.builders import month, register
-from tests.comparing import assert_rows
+from tests.builders import month, register, utc
+from tests.comparing import assert_rows, rows_of
 from tests.test_scaling import plan_of
 
 TASK_ROWS = 500
@@ -66,3 +69,34 @@ def test_large_month_is_cleaned_by_several_tasks(spark, tmp_path, written_plans)
     assert written_plans[-1].count(", Partial") == 1
     assert most_rows_in_a_file(tmp_path / "register_cleaned") <= TASK_ROWS
     assert_rows(cleaned.select("inn", "year", "month", "headcount"), [(*key, 2.0) for key in keys])
+
+
+def test_large_register_is_sorted_only_after_the_shuffle(run_on):
+    rows = [month(str(n), 2024, 1, region=region) for n in range(3_000) for region in "21"]
+    survivors = run_on(dedupe_firm_months, firm_months=rows)
+    assert plan_of(survivors).count(") Exchange") == 1
+    assert ", Partial" not in plan_of(survivors)
+    assert max(Counter(survivors.select(F.spark_partition_id()).collect()).values()) <= TASK_ROWS
+    assert_rows(survivors.select("inn", "region"), [(str(n), "1") for n in range(3_000)])
+
+
+@pytest.mark.parametrize("together", [(), ("year", "month")])
+def test_crowded_null_and_unsampled_keys_keep_their_survivors(spark, monkeypatch, together):
+    monkeypatch.setattr("firmpanel.operators.duplicates.TASK_ROWS", 4 * TASK_ROWS)
+    rows = [month(inn, 2024, 1, headcount=float(n)) for inn in ("0", None) for n in range(1_000)]
+    rows += [month(str(n % 700), 2024, None, headcount=float(n)) for n in range(1_000)]
+    rows += [month("rare", 2023, number) for number in range(1, 13)]
+    firm_months, prefer = register(spark, *rows), [F.desc("headcount")]
+    survivors = deduplicate(firm_months, prefer=prefer, large=True, together=together)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(survivors) and ", Partial" in plan_of(survivors)
+    assert survivors.dtypes == firm_months.dtypes
+    assert_rows(survivors, rows_of(deduplicate(firm_months, prefer=prefer)))
+
+
+def test_large_load_is_merged_without_sorting_its_scan(spark, tmp_path, written_plans):
+    for year in (2025, 2024):
+        load = [month(str(n), 2024, 1, loaded_at=utc(year, 2, 1)) for n in range(1_000)]
+        upsert_firm_months(register(spark, *load), tmp_path)
+        assert ", Partial" not in written_plans[-1]
+    current = read_current_firm_months(spark, tmp_path).select("inn", "loaded_at")
+    assert_rows(current, [(str(n), utc(2025, 2, 1)) for n in range(1_000)])

@@ -12,6 +12,9 @@ from firmpanel.sources.tables import local_table
 
 PART = "_part"
 
+# About the most rows of one group that are moved as a whole on their way to a folder.
+_GATHERED_ROWS = 250_000
+
 
 def split_groups(
     table: DataFrame, by: Sequence[str], plan: Sequence[tuple], lot: Column
@@ -32,3 +35,24 @@ def split_groups(
         part = F.coalesce(F.col("_start") + F.pmod(PART, "_n_parts"), F.xxhash64(*by))
     numbered = rows.withColumn(PART, F.pmod(part, n_parts).cast("int")).drop("_n_parts", "_start")
     return numbered.repartitionById(n_parts, PART)
+
+
+def gather_in_parts(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rebalance ``table`` for writing to the folders of ``by``, with large groups cut into parts.
+
+    A plain rebalance cannot divide what one task sends to another, and in a table that is kept in
+    order of time that is a whole month. Finding the large groups costs a pass over ``by``.
+    """
+    sizes = table.groupBy(*by).agg(F.ceil(F.count("*") / _GATHERED_ROWS).alias("_n_parts"))
+    large = sizes.filter(F.col("_n_parts") > 1).collect()
+    if not large:
+        return table.hint("rebalance", *by)
+    n_parts = F.broadcast(local_table(table.sparkSession, large, sizes.schema))
+    part = F.pmod(F.xxhash64(*_hashable_columns(table)), "_n_parts")
+    numbered = join_null_safe(table, n_parts, by, "left").withColumn(PART, part).drop("_n_parts")
+    return numbered.hint("rebalance", *by, PART).drop(PART)
+
+
+def _hashable_columns(table: DataFrame) -> list[Column]:
+    names = (name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind)
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]

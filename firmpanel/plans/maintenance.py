@@ -1,6 +1,7 @@
 """Upkeep of a stored register: merging in loads, changing its layout and compacting it."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ DEFAULT_FILE_BYTES = 512 << 20
 # Compaction moves rows in runs of this length, so that even one huge file is shared out.
 _RUN_ROWS = 10_000
 
+# Months of up to this many rows share one shuffle, which spares planning a scan for each.
+_SMALL_MONTH_ROWS = 100_000
+
 
 def upsert_firm_months(
     load: DataFrame, current_dir: str, loaded_at: datetime | None = None
@@ -80,11 +84,7 @@ def compact_register(
     register = with_file_tags(read_table(spark, register_dir, schema))
     located = register.select("*", "_metadata.file_path", "_metadata.file_size")
     months = materialize(_plan_files(located, file_bytes))
-    run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _RUN_ROWS))
-    # One row per calendar month, and one task per file to write.
-    plan = months.select(*BY_MONTH, "n_files").collect()
-    gathered = split_groups(register, BY_MONTH, plan, run).select(*register.columns)
-    replace_partitions(gathered, output_dir, BY_MONTH, gather=False)
+    replace_partitions(_task_per_file(register, months), output_dir, BY_MONTH, gather=False)
     compacted = read_or_empty(spark, output_dir, register.schema)
     _require_same_counts(months, compacted)
     copy_log(spark, register_dir, output_dir)
@@ -102,6 +102,28 @@ def _plan_files(located: DataFrame, file_bytes: int) -> DataFrame:
     )
 
 
+def _task_per_file(register: DataFrame, months: DataFrame) -> DataFrame:
+    """The register's rows, in one task for each file that ``months`` plans.
+
+    Rows are several times larger in a shuffle than in Parquet, so a large month that becomes a
+    single file is read by the task that writes it.
+    """
+    label = F.concat_ws("-", *BY_MONTH)
+    # One row per calendar month.
+    planned = months.withColumn("label", label).collect()
+    direct = {row.label for row in planned if row.n_files == 1 and row.n_rows > _SMALL_MONTH_ROWS}
+    moved = [row for row in planned if row.label not in direct]
+    plan = [(row.year, row.month, row.n_files) for row in moved]
+    run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _RUN_ROWS))
+    shuffled = split_groups(register.filter(~label.isin(direct)), BY_MONTH, plan, run)
+    parts = [shuffled.select(*register.columns)]
+    if direct:
+        parts += [register.filter(label == month).coalesce(1) for month in sorted(direct)]
+        # Spark runs a union of nothing but single tasks as one task. This empty scan prevents that.
+        parts.append(register.filter(~label.isin([row.label for row in planned])))
+    return reduce(DataFrame.union, parts)
+
+
 def _require_same_counts(months: DataFrame, compacted: DataFrame) -> None:
     counts = months.join(compacted.groupBy(*BY_MONTH).count(), list(BY_MONTH), "full")
     wrong = counts.filter(~F.col("n_rows").eqNullSafe(F.col("count"))).collect()

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmpanel.operators.parts import gather_in_parts
 from firmpanel.schemas import STRING, schema_of
 from firmpanel.sources.paths import (
     child,
@@ -43,7 +44,7 @@ def require_settled(spark: SparkSession, root: str) -> None:
 
 def rewrite_partitions(merged: DataFrame, root: str, by: Sequence[str]) -> None:
     """Replace the partitions for which ``merged`` has rows."""
-    _rewrite(merged, None, root, by)
+    _rewrite(merged.hint("rebalance", *by), None, root, by)
 
 
 def rewrite_files(merged: DataFrame, obsolete: DataFrame, root: str, by: Sequence[str]) -> None:
@@ -51,14 +52,14 @@ def rewrite_files(merged: DataFrame, obsolete: DataFrame, root: str, by: Sequenc
 
     All other files stay as they are, also within the same partitions.
     """
-    _rewrite(merged, obsolete.toDF(*_FILES.names), root, by)
+    _rewrite(gather_in_parts(merged, by), obsolete.toDF(*_FILES.names), root, by)
 
 
 def _rewrite(merged: DataFrame, obsolete: DataFrame | None, root: str, by: Sequence[str]) -> None:
     spark = merged.sparkSession
     rewrite = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     pending = child(root, _PENDING, rewrite)
-    append_rows(merged, child(pending, "rows"), by)
+    append_rows(merged, child(pending, "rows"), by, gather=False)
     if obsolete is not None:
         append_rows(obsolete, child(pending, "obsolete"), gather=False)
     touch(spark, child(pending, "ready"))

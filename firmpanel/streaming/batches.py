@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from firmpanel.operators.duplicates import deduplicate
 from firmpanel.schemas import LONG, schema_of
-from firmpanel.sources.paths import child
-from firmpanel.sources.sinks import replace_partitions
-from firmpanel.sources.tables import read_or_empty
+from firmpanel.sources.paths import child, exists
+from firmpanel.sources.sinks import partition_folders, replace_partitions
+from firmpanel.sources.tables import empty_table, read_or_empty
 
 
 def stream_table(
@@ -72,6 +72,15 @@ class BatchTable:
         """The stored rows, each with its ``batch``."""
         return read_or_empty(spark, self.root, schema_of(self.schema, batch=LONG))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch stored. The folders of other batches are not even listed."""
+        partitions = partition_folders(spark, self.root, self.by)
+        folders = (child(self.root, *names, f"batch={batch_id}") for names in partitions)
+        if not (written := [folder for folder in folders if exists(spark, folder)]):
+            return empty_table(spark, self.schema)
+        reader = spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*written).select(*self.schema.names)
+
 
 def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key of a :class:`BatchTable`, the row of the last batch that has one."""

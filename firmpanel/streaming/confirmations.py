@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmpanel.functions.months import date_period, row_period
 from firmpanel.operators.conform import union_by_name
-from firmpanel.operators.joins import join_lookup
+from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from firmpanel.sources.paths import child
-from firmpanel.sources.scratch import materialize
 from firmpanel.streaming.batches import BatchTable, latest_versions, start
 from firmpanel.streaming.history import BatchHistory
 
@@ -43,9 +42,9 @@ def start_confirmations(
 
     def confirm(batch: DataFrame, batch_id: int) -> None:
         first_loaded = F.min("loaded_at").alias("loaded_at")
-        new = materialize(batch.groupBy(*_DECISION.names).agg(first_loaded))
+        known.write(batch.groupBy(*_DECISION.names).agg(first_loaded), batch_id)
+        new = known.read_batch(batch.sparkSession, batch_id)
         earlier = history.of_firms_in(new, before=batch_id)
-        known.write(new, batch_id)
         news = _new_confirmations(union_by_name([earlier, new]))
         _confirmations(output_dir).write(news, batch_id)
 
@@ -67,7 +66,7 @@ def _new_confirmations(arrivals: DataFrame) -> DataFrame:
     decisions = arrivals.filter(is_grant)
     first_listed = (
         arrivals.filter(~is_grant)
-        .join(decisions.select(*_KEY).distinct(), _KEY, "left_semi")
+        .join(broadcast_if_small(decisions.select(*_KEY).distinct()), _KEY, "left_semi")
         .groupBy(*_KEY)
         .agg(
             F.min("loaded_at").alias("listed_at"),

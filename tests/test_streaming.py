@@ -162,6 +162,35 @@ def test_grants_are_confirmed_whichever_side_comes_first(spark, tmp_path, run_tw
     )
 
 
+def test_confirming_keeps_no_second_copy_of_the_listings(spark, tmp_path, monkeypatch):
+    grants_inbox, register_inbox, output = (str(tmp_path / name) for name in "abc")
+    decisions = grants(spark, grant(1, "7", date(2023, 5, 20)))
+    decisions.write.parquet(grants_inbox)
+    register(spark, *(month(str(n), 2023, 5) for n in range(300))).write.parquet(register_inbox)
+    copied, checkpoint = [], type(decisions).checkpoint
+
+    def count_and_checkpoint(table):
+        copied.append(table.count())
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(decisions), "checkpoint", count_and_checkpoint)
+    firm_months = stream_table(spark, register_inbox, LOADED_FIRM_MONTH)
+    grant_stream = stream_table(spark, grants_inbox, GRANT)
+    drain(confirmations.start_confirmations(grant_stream, firm_months, output))
+    assert max(copied) == 1
+    assert_rows(confirmations.read_confirmations(spark, output).select("inn"), [("7",)])
+
+
+def test_one_batch_is_read_back_without_the_others(spark, tmp_path):
+    table = BatchTable(str(tmp_path / "table"), LOADED_FIRM_MONTH, ["year", "month"])
+    assert table.read_batch(spark, 0).isEmpty()
+    batches = [[month("A", 2024, 1), month("A", 2024, 2)], [month(None, 2024, 2)] * 2, []]
+    for number, rows in enumerate(batches):
+        table.write(register(spark, *rows), number)
+    for number, rows in enumerate(batches):
+        assert_rows(table.read_batch(spark, number), rows_of(register(spark, *rows)))
+
+
 def trickle(spark, inbox, batches):
     """A stream that delivers the given lists of register rows one at a time."""
     for number, rows in enumerate(batches):

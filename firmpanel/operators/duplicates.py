@@ -46,7 +46,7 @@ def repeated_keys(table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY) -> Dat
 def rows_of_keys(table: DataFrame, repeated: DataFrame) -> DataFrame:
     """All rows of ``table`` that have one of its :func:`repeated_keys`."""
     keys = repeated.drop("n_copies").columns
-    return join_lookup(table, repeated, keys, "left_semi", counted_in="n_copies")
+    return join_lookup(table, repeated, keys, "left_semi", counted_in="n_copies", selective=True)
 
 
 def duplicate_summary(firm_months: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -18,6 +19,9 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
+# A Bloom filter is sized for this many keys in each 64-bit word, and is useless with too many.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it, and mark it for broadcast only if it fits."""
@@ -42,6 +46,8 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     counted_in: str | None = None,
+    *,
+    selective: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, without piling a hot key into one task.
 
@@ -50,12 +56,17 @@ def join_lookup(
     and the rest go through a shuffle join. If a column of ``lookup`` already counts the rows of
     every repeated key, naming it in ``counted_in`` saves that pass.
 
+    A ``selective`` join expects most rows to have no match, and drops nearly all of those before
+    the shuffle, unless it is a left join. The result is the same either way.
+
     Null keys match each other. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
     lookup = materialize(lookup)
     n_keys, capacity = lookup.agg(F.count("*"), _broadcast_capacity(lookup)).first()
     if n_keys <= capacity:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    if selective and how != "left":
+        rows = _possible_matches(rows, lookup.select(*keys), n_keys)
     if counted_in:
         counts = lookup.select(*keys, F.col(counted_in).alias("count"))
     else:
@@ -80,6 +91,35 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _possible_matches(rows: DataFrame, wanted: DataFrame, n_keys: int) -> DataFrame:
+    """All ``rows`` that have one of the ``n_keys`` keys in ``wanted``, and few others.
+
+    The keys are broadcast as a Bloom filter, in which each sets four bits of one word. If the
+    budget is too small even for that, all rows are returned.
+    """
+    n_words = min(
+        math.ceil(n_keys / _KEYS_PER_WORD),
+        broadcast_budget(rows.sparkSession) // (2 * _BYTES_PER_VALUE),
+    )
+    fields = zip(wanted.schema, rows.select(*wanted.columns).schema)
+    hashed = [key.name for key, other in fields if _hash_alike(key.dataType, other.dataType)]
+    if not hashed or n_keys > _MOST_KEYS_PER_WORD * n_words:
+        return rows
+    # The four lowest groups of six bits of the digest choose the bits; the rest chooses the word.
+    digest, one = F.xxhash64(*hashed), F.lit(1).cast("long")
+    places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6, 12, 18))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    word = F.pmod(F.shiftright(digest, 24), n_words)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
+def _hash_alike(left: T.DataType, right: T.DataType) -> bool:
+    """Whether equal values are sure to have equal hashes, unlike mixed types or collated text."""
+    return left == right and (isinstance(left, _FIXED_WIDTH) or left == T.StringType())
+
+
 def _heavy_keys(counts: DataFrame, at_most: int) -> DataFrame | None:
     """The keys with the highest ``count``, marked for broadcast, or None if none stands out."""
     total, highest, capacity = counts.agg(

@@ -27,7 +27,7 @@ def duplicate_conflicts(firm_months: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .filter(F.col("n_rows") > 1)
     )
-    rows = join_lookup(firm_months, repeated, FIRM_MONTH_KEY, counted_in="n_rows")
+    rows = join_lookup(firm_months, repeated, FIRM_MONTH_KEY, counted_in="n_rows", selective=True)
     sources = rows.groupBy(*FIRM_MONTH_KEY, "n_rows").agg(
         F.count_distinct("source_tag").alias("n_sources")
     )

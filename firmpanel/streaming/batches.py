@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -81,6 +81,15 @@ class BatchTable:
         reader = spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*written).select(*self.schema.names)
 
+    def partition_path(self) -> Column:
+        """The folder of a row's partition below the root, such as ``year=2024/month=1``."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.by))
+
+    def in_stored_partition(self, spark: SparkSession) -> Column:
+        """Whether a row belongs to a partition that exists now. Null values never match."""
+        stored = partition_folders(spark, self.root, self.by)
+        return self.partition_path().isin(list(map("/".join, stored)))
+
 
 def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key of a :class:`BatchTable`, the row of the last batch that has one."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firmpanel.operators.duplicates import deduplicate
 from firmpanel.schemas import FIRM_MONTH_KEY, WIDE_FIRM_MONTH
 from firmpanel.sources.paths import child
+from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import BY_MONTH
 from firmpanel.streaming.batches import BatchTable, start
 from firmpanel.streaming.history import BatchHistory
@@ -25,7 +26,12 @@ def start_dedupe(
     history = BatchHistory(table, FIRM_MONTH_KEY)
 
     def store_new_keys(batch: DataFrame, batch_id: int) -> None:
-        seen = history.of_firms_in(batch, before=batch_id).dropna(subset=list(FIRM_MONTH_KEY))
+        # Only rows of a stored month can repeat a stored key. Their keys are set aside, because
+        # every pass over the batch itself reads all its columns again.
+        is_late = table.in_stored_partition(batch.sparkSession)
+        late_keys = materialize(batch.filter(is_late).select(*FIRM_MONTH_KEY))
+        earlier = history.of_firms_in(late_keys, before=batch_id)
+        seen = materialize(earlier.dropna(subset=list(FIRM_MONTH_KEY)))
         # A stored key takes part as a row that beats every new one, so one shuffle drops both
         # kinds of duplicate and brings each month's rows together for writing.
         rows, is_new = batch.unionByName(seen, allowMissingColumns=True), F.isnull("batch")

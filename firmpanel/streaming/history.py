@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from firmpanel.operators.joins import join_lookup
 from firmpanel.schemas import LONG, schema_of
 from firmpanel.sources.paths import child, entry_names, hadoop_path, stored_bytes
+from firmpanel.sources.scratch import materialize
 from firmpanel.sources.sinks import partition_folders, replace_partitions
 from firmpanel.sources.tables import empty_table
 from firmpanel.streaming.batches import BatchTable
@@ -74,7 +75,7 @@ class BatchHistory:
         earlier = self._read(spark, stored)
         if not any(found.runs or found.batches for found in stored.values()):
             return earlier
-        firms = rows.select("inn").distinct()
+        firms = materialize(rows.select("inn").distinct())
         if len(few := firms.take(_FEW_FIRMS + 1)) <= _FEW_FIRMS:
             named = F.col("inn").isin([inn for (inn,) in few if inn is not None])
             return earlier.filter(named | F.isnull("inn") if (None,) in few else named)
@@ -144,10 +145,9 @@ class BatchHistory:
         run_names = F.map_from_arrays(
             F.lit(list(map("/".join, outputs))), F.lit(list(map(str, outputs.values())))
         )
-        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in by))
         merged = (
             self._condense(self._read(spark, inputs))
-            .withColumn("run", run_names[folder])
+            .withColumn("run", run_names[self._table.partition_path()])
             .hint("rebalance", *by)
             .sortWithinPartitions(*by, "run", "inn")
         )

duplicate_rows_any_year: stop shuffling rows that are sure to repeat

Symptom: Once the repeated keys outgrew the broadcast budget, nearly every row went through a shuffle join.
Evidence: 97% of rows repeat across years, so filtering by repeated keys dropped almost none. Shuffle was 43 MB at 4.4 million rows; on a tenfold copy it had reached 2,653 MB when the run hit its 2.75 GB disk limit.
Fix: With common=True, duplicate_rows goes by the single keys when they are fewer. Rows outside their Bloom filter are kept at once, and an exact join settles the rest.
Effect: at 1 GB of input CPU 1097 -> 815 s, shuffle 3.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.65 GB, longest task 27 -> 47 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5559 -> 3259 s, shuffle 22.85 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 3.91 GB, longest task 45 -> 66 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1195 -> 771 s, shuffle 3.10 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.63 GB, longest task 32 -> 48 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,7 +6,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmpanel.operators.joins import broadcast_if_small, join_lookup, join_null_safe
+from firmpanel.operators.joins import (
+    broadcast_if_small,
+    drop_unmatched,
+    join_lookup,
+    join_null_safe,
+)
 from firmpanel.operators.parts import PART, split_groups
 from firmpanel.schemas import FIRM_MONTH_KEY, PARSED_ATTRIBUTES
 from firmpanel.session import core_count
@@ -29,23 +34,45 @@ def _copies(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.groupBy(*keys).agg(F.count("*").alias("n_copies"))
 
 
-def duplicate_rows(table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY) -> DataFrame:
+def duplicate_rows(
+    table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY, *, common: bool = False
+) -> DataFrame:
     """Every row whose key occurs more than once, not only the surplus. Null is a key value.
 
     Keys are counted on their own, so whole rows are not shuffled while duplicates are rare, and
     a key with very many copies is never gathered in one task.
+
+    If duplicates may be ``common``, the counts of all keys are stored, so that the search can
+    instead drop the single keys where those are fewer. The rows are the same either way.
     """
-    return rows_of_keys(table, repeated_keys(table, keys))
+    copies = materialize(_copies(table, keys)) if common else None
+    return rows_of_keys(table, repeated_keys(table, keys, copies), copies)
+
+
+def repeated_keys(
+    table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY, copies: DataFrame | None = None
+) -> DataFrame:
+    """The keys that occur more than once, each with its ``n_copies``.
 
+    ``copies`` has the ``n_copies`` of all keys, if they are counted already.
+    """
+    return (_copies(table, keys) if copies is None else copies).filter(F.col("n_copies") > 1)
 
-def repeated_keys(table: DataFrame, keys: Sequence[str] = FIRM_MONTH_KEY) -> DataFrame:
-    """The keys that occur more than once, each with its ``n_copies``."""
-    return _copies(table, keys).filter(F.col("n_copies") > 1)
 
+def rows_of_keys(
+    table: DataFrame, repeated: DataFrame, copies: DataFrame | None = None
+) -> DataFrame:
+    """All rows of ``table`` that have one of its :func:`repeated_keys`.
 
-def rows_of_keys(table: DataFrame, repeated: DataFrame) -> DataFrame:
-    """All rows of ``table`` that have one of its :func:`repeated_keys`."""
+    Given the stored ``copies`` of all keys, it goes by the single keys if those are fewer.
+    """
     keys = repeated.drop("n_copies").columns
+    if copies is not None:
+        is_single = F.col("n_copies") == 1
+        n_single, n_repeated = copies.agg(F.count_if(is_single), F.count_if(~is_single)).first()
+        if n_single < n_repeated:
+            single = copies.filter(is_single).select(*keys)
+            return drop_unmatched(table, repeated, single, n_single, counted_in="n_copies")
     return join_lookup(table, repeated, keys, "left_semi", counted_in="n_copies", selective=True)
 
 

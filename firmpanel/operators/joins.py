@@ -82,6 +82,29 @@ def join_lookup(
     )
 
 
+def drop_unmatched(
+    rows: DataFrame, lookup: DataFrame, unmatched: DataFrame, n_unmatched: int, counted_in: str
+) -> DataFrame:
+    """The ``left_semi`` :func:`join_lookup`, for a lookup that has most keys of ``rows``.
+
+    ``unmatched`` must hold all their other keys. A row that is not in a Bloom filter of those is
+    sure to match. So the exact join needs only the few keys of ``lookup`` that the filter mistakes
+    for unmatched ones, and the sure rows are never shuffled.
+    """
+    keys = unmatched.columns
+    if (bloom := _bloom_filter(rows, unmatched, max(n_unmatched, 1))) is None:
+        return join_lookup(rows, lookup, keys, "left_semi", counted_in)
+    words, in_filter = bloom
+    words, lookup = F.broadcast(materialize(words)), lookup.withColumnRenamed(counted_in, "_count")
+    mistaken = materialize(lookup.join(words, in_filter, "left_semi").select(*keys, "_count"))
+    if fits_broadcast(mistaken):
+        marked = join_lookup(rows.join(words, in_filter, "left"), mistaken, keys, "left")
+        matches = F.isnull("_word") | F.isnotnull("_count")
+        return marked.filter(matches).drop("_word", "_bits", "_count")
+    sure, doubtful = (rows.join(words, in_filter, how) for how in ("left_anti", "left_semi"))
+    return sure.unionByName(join_lookup(doubtful, mistaken, keys, "left_semi", "_count"))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -94,8 +117,21 @@ def join_null_safe(
 def _possible_matches(rows: DataFrame, wanted: DataFrame, n_keys: int) -> DataFrame:
     """All ``rows`` that have one of the ``n_keys`` keys in ``wanted``, and few others.
 
-    The keys are broadcast as a Bloom filter, in which each sets four bits of one word. If the
-    budget is too small even for that, all rows are returned.
+    The keys are broadcast as a Bloom filter. If the budget is too small even for that, all rows
+    are returned.
+    """
+    if (bloom := _bloom_filter(rows, wanted, n_keys)) is None:
+        return rows
+    words, in_filter = bloom
+    return rows.join(F.broadcast(words), in_filter, "left_semi")
+
+
+def _bloom_filter(
+    rows: DataFrame, wanted: DataFrame, n_keys: int
+) -> tuple[DataFrame, Column] | None:
+    """The words of a filter of ``wanted``, and the join condition that tests ``rows`` against it.
+
+    Each key sets four bits of one word. None if no useful filter fits the broadcast budget.
     """
     n_words = min(
         math.ceil(n_keys / _KEYS_PER_WORD),
@@ -104,7 +140,7 @@ def _possible_matches(rows: DataFrame, wanted: DataFrame, n_keys: int) -> DataFr
     fields = zip(wanted.schema, rows.select(*wanted.columns).schema)
     hashed = [key.name for key, other in fields if _hash_alike(key.dataType, other.dataType)]
     if not hashed or n_keys > _MOST_KEYS_PER_WORD * n_words:
-        return rows
+        return None
     # The four lowest groups of six bits of the digest choose the bits; the rest chooses the word.
     digest, one = F.xxhash64(*hashed), F.lit(1).cast("long")
     places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6, 12, 18))
@@ -112,7 +148,7 @@ def _possible_matches(rows: DataFrame, wanted: DataFrame, n_keys: int) -> DataFr
     word = F.pmod(F.shiftright(digest, 24), n_words)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    return words, all_set
 
 
 def _hash_alike(left: T.DataType, right: T.DataType) -> bool:

@@ -124,7 +124,9 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_rows_any_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All register rows that share a firm and a month number, in whatever years."""
-    return duplicates.duplicate_rows(_wide_register(spark, tables_dir), ["month", "inn"])
+    keys = ["month", "inn"]
+    # Every firm that stays in the register for over a year repeats its month numbers.
+    return duplicates.duplicate_rows(_wide_register(spark, tables_dir), keys, common=True)
 
 
 def duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from firmpanel.operators.duplicates import duplicate_rows
 from firmpanel.operators.joins import BROADCAST_SETTING, join_lookup
+from firmpanel.operators.queries import duplicate_rows_any_year
 from firmpanel.plans.duplicates import audit_duplicates
 from firmpanel.quality.register import duplicate_conflicts
 from firmpanel.sources.sinks import BY_YEAR, append_rows
 from tests.builders import month, register
 from tests.comparing import assert_rows, rows_of
 from tests.settings import sql_settings
+from tests.test_scaling import plan_of
 
 SINGLE = [(f"once{n}", 2026, 1 + n % 6) for n in range(10_000)]
 TWICE = 2 * [(f"twice{n}" if n else None, 2026, 1 + n % 6) for n in range(300)]
@@ -77,3 +79,37 @@ def test_selective_left_join_keeps_rows_without_a_match(spark):
     lookup = spark.range(300).withColumn("found", F.lit(True))
     joined = join_lookup(spark.range(1000), lookup, ["id"], "left", selective=True)
     assert_rows(joined, [(n, True if n < 300 else None) for n in range(1000)])
+
+
+def test_search_across_years_shuffles_no_rows_when_most_of_them_repeat(run_on):
+    repeated = [(str(n), year, 1 + n % 12) for n in range(2_000) for year in (2024, 2025)]
+    repeated += [("0000000000", 2026, 1)] * 1_000
+    rows = [month(*key) for key in SINGLE[:200] + repeated]
+    found = run_on(duplicate_rows_any_year, firm_months=rows)
+    assert ") Exchange" not in plan_of(found)
+    assert plan_of(found).count("ReadSchema") == 1
+    assert_rows(found.select("inn", "year", "month"), repeated)
+
+
+def test_common_duplicates_beyond_the_budget_shuffle_only_doubtful_rows(spark, capsys):
+    rows = spark.range(60_400).withColumn("key", F.col("id") % 30_400)
+    found = duplicate_rows(rows, ["key"], common=True)
+    assert largest_shuffle(found, capsys) < 0.05 * 60_400
+    assert_rows(found, [(n, n % 30_400) for n in range(60_400) if n % 30_400 < 30_000])
+
+
+@pytest.mark.parametrize("budget", ["0", "100", "3000"])
+def test_common_duplicates_keep_null_keys_and_exact_copies(spark, budget):
+    keys = [(None, 1), ("A", None), (None, None), ("", 1), *((str(n), 1) for n in range(300))]
+    repeated = 2 * [month(inn, 2024, number) for inn, number in keys] + [month("0", None, 1)] * 500
+    single = [month(*key) for key in [(None, 2024, 2), ("B", 2024, None), *SINGLE[:80]]]
+    with sql_settings(spark, {BROADCAST_SETTING: budget}):
+        found = duplicate_rows(register(spark, *repeated, *single), ["month", "inn"], common=True)
+    assert found.schema == register(spark).schema
+    assert_rows(found, rows_of(register(spark, *repeated)))
+
+
+@pytest.mark.parametrize(("n_rows", "n_keys", "n_found"), [(0, 1, 0), (9, 9, 0), (9, 3, 9)])
+def test_common_duplicates_may_be_none_or_all_of_the_rows(spark, n_rows, n_keys, n_found):
+    rows = spark.range(n_rows).withColumn("key", F.col("id") % n_keys)
+    assert duplicate_rows(rows, ["key"], common=True).count() == n_found

stream_grants_to_registry: scan the stored arrivals less often

Symptom: A batch's stored arrivals were scanned up to six times, and those of earlier batches three times.
Evidence: The grants were picked out of the listings' files twice, and the look-back scanned months that no earlier batch had. For 4.4 million register rows that made 45,509,602 rows read in 35 file scans.
Fix: The grants are picked out once and reused, and the look-back starts only from months that were stored before the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 906 s, shuffle 1.55 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.42 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4766 -> 4151 s, shuffle 20.33 -> 18.44 GB, spill 0.74 -> 0.41 GB, read 31.00 -> 18.31 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 858 -> 744 s, shuffle 1.33 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.13 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,6 +9,7 @@ from firmpanel.operators.conform import union_by_name
 from firmpanel.operators.joins import broadcast_if_small, join_lookup
 from firmpanel.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from firmpanel.sources.paths import child
+from firmpanel.sources.scratch import materialize
 from firmpanel.streaming.batches import BatchTable, latest_versions, start
 from firmpanel.streaming.history import BatchHistory
 
@@ -41,10 +42,12 @@ def start_confirmations(
     ).dropna(subset=_KEY)
 
     def confirm(batch: DataFrame, batch_id: int) -> None:
+        # Only the months that are stored before this batch is written have a history.
+        has_history = known.in_stored_partition(batch.sparkSession)
         first_loaded = F.min("loaded_at").alias("loaded_at")
         known.write(batch.groupBy(*_DECISION.names).agg(first_loaded), batch_id)
         new = known.read_batch(batch.sparkSession, batch_id)
-        earlier = history.of_firms_in(new, before=batch_id)
+        earlier = history.of_firms_in(new.filter(has_history), before=batch_id)
         news = _new_confirmations(union_by_name([earlier, new]))
         _confirmations(output_dir).write(news, batch_id)
 
@@ -63,7 +66,8 @@ def _confirmations(output_dir: str) -> BatchTable:
 def _new_confirmations(arrivals: DataFrame) -> DataFrame:
     """The grants that are new, or whose earliest listing is. New rows have no ``batch`` yet."""
     is_new, is_grant = F.col("batch").isNull(), F.col("grant_id").isNotNull()
-    decisions = arrivals.filter(is_grant)
+    # The grants are needed twice, and they share their files with the far more numerous listings.
+    decisions = materialize(arrivals.filter(is_grant).drop("loaded_at"))
     first_listed = (
         arrivals.filter(~is_grant)
         .join(broadcast_if_small(decisions.select(*_KEY).distinct()), _KEY, "left_semi")

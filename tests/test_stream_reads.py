@@ -1,17 +1,24 @@
 """How often the streaming jobs read a batch and their history, and what odd rows become."""
 
+from datetime import date
+
 import pytest
 
 from firmpanel.operators.duplicates import deduplicate
-from firmpanel.schemas import LOADED_FIRM_MONTH
-from firmpanel.streaming.batches import drain, stream_table
+from firmpanel.schemas import GRANT, LOADED_FIRM_MONTH
+from firmpanel.streaming.batches import BatchTable, drain, stream_table
+from firmpanel.streaming.confirmations import read_confirmations, start_confirmations
 from firmpanel.streaming.dedupe import read_deduped, start_dedupe
-from tests.builders import month, register
-from tests.comparing import assert_rows
+from firmpanel.streaming.history import BatchHistory
+from tests.builders import grant, grants, month, register, utc
+from tests.comparing import assert_rows, rows_of
+from tests.test_scaling import plan_of
 
 # More firms than a look-up names to its scan.
 FIRMS = [str(n) for n in range(1_500)]
 
+DAY = date(2023, 5, 20)
+
 
 @pytest.fixture
 def output(tmp_path) -> str:
@@ -31,6 +38,20 @@ def dedupe(spark, tmp_path, output):
     return deliver
 
 
+@pytest.fixture
+def confirm(spark, tmp_path, output):
+    """Confirm one more batch of grants and register rows."""
+
+    def deliver(decisions, listings) -> None:
+        grants(spark, *decisions).write.mode("append").parquet(str(tmp_path / "grants"))
+        register(spark, *listings).write.mode("append").parquet(str(tmp_path / "inbox"))
+        grant_stream = stream_table(spark, tmp_path / "grants", GRANT)
+        firm_months = stream_table(spark, tmp_path / "inbox", LOADED_FIRM_MONTH)
+        drain(start_confirmations(grant_stream, firm_months, output))
+
+    return deliver
+
+
 def test_looking_back_reads_a_batch_once_at_most(spark, dedupe, output):
     january, february = ([month(inn, 2024, number) for inn in FIRMS] for number in (1, 2))
     # Two passes over each batch size the tasks and write the rows.
@@ -65,3 +86,50 @@ def test_keys_with_nulls_are_deduplicated_only_within_their_batch(spark, dedupe,
         read_deduped(spark, output).select("inn", "year", "month", "region"),
         [(*key, "2") for key in with_nulls + complete] + [(*key, "1") for key in with_nulls],
     )
+
+
+def test_arrivals_are_scanned_once_for_grants_and_once_for_listings(spark, confirm, monkeypatch):
+    frame = type(spark.range(0))
+    plans, checkpoint, write = [], frame.checkpoint, BatchTable.write
+
+    def note_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def note_and_write(table, rows, batch_id):
+        plans.append(plan_of(rows))
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(frame, "checkpoint", note_and_checkpoint)
+    monkeypatch.setattr(BatchTable, "write", note_and_write)
+    confirm([grant(1, "A", DAY)], [month("A", 2023, 5)])
+    assert sum(plan.count("ReadSchema") for plan in plans) == 2
+
+
+def test_confirming_looks_back_only_for_months_of_earlier_batches(confirm, monkeypatch):
+    asked, look_back = [], BatchHistory.of_firms_in
+
+    def note_and_look_back(history, rows, before):
+        asked.append(rows_of(rows.select("inn")))
+        return look_back(history, rows, before)
+
+    monkeypatch.setattr(BatchHistory, "of_firms_in", note_and_look_back)
+    confirm([], [month("A", 2023, 5), month("B", 2023, 5)])
+    confirm([grant(1, "A", DAY)], [month("B", 2023, 6)])
+    assert asked == [[], [("A",)]]
+
+
+def test_confirming_with_nulls_copies_and_empty_batches(spark, confirm, output):
+    early, recorded, late = (utc(year, 1, 1) for year in (2023, 2024, 2025))
+    decisions = [grant(1, "A", DAY), grant(2, "B", DAY), grant(3, "C", DAY, recorded_at=None)]
+    decisions += [grant(None, "A", DAY), grant(4, None, DAY), grant(5, "A", None)]
+    loads = {"A": late, "B": None, "C": early, None: early}
+    listings = [month(inn, 2023, 5, loaded_at=at) for inn, at in loads.items()]
+    confirm([], [])
+    confirm(2 * decisions, [month("A", None, 5, loaded_at=early)])
+    confirm(decisions[1:], 2 * listings)
+    confirm([], [])
+    assert_rows(
+        read_confirmations(spark, output),
+        [(1, "A", DAY, late, True), (2, "B", DAY, recorded, None), (3, "C", DAY, early, None)],
+    )
